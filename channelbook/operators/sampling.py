@@ -30,8 +30,6 @@ def ticket(identity: Sequence[str], seed: int = 0) -> Column:
 
 def within_share(tickets: Column, share: float) -> Column:
     """Whether a ticket is among the lowest ``share`` of all possible tickets."""
-    if not 0 <= share <= 1:
-        raise ValueError(f"share must lie between 0 and 1, not {share}")
     return F.lit(True) if share == 1 else tickets < _LOWEST_TICKET + int(share * 2**64)
 
 
@@ -53,6 +51,8 @@ class Sample:
     def __post_init__(self) -> None:
         if (self.share is None) == (self.count is None):
             raise ValueError("give exactly one of share and count")
+        if self.share is not None and not 0 <= self.share <= 1:
+            raise ValueError(f"share must lie between 0 and 1, not {self.share}")
         if self.count is not None and self.count < 0:
             raise ValueError(f"count must not be negative, not {self.count}")
 

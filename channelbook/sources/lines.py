@@ -91,13 +91,13 @@ def _unquoted(field: Column) -> Column:
 def _parse_json(lines: DataFrame, feed: Feed) -> DataFrame:
     # Spark stops reading after the first JSON value and would accept `{...} garbage`. So the line is put into
     # an array between two seals made from its own hash. Both come back only if it is exactly one value.
-    seal = F.concat(F.lit('{"_seal":'), F.col("_hash").cast("string"), F.lit("}"))
+    seal = F.concat(F.lit('{"_seal":"'), "_hash", F.lit('"}'))
     wrapped = F.concat(F.lit('{"items":['), seal, F.lit(","), "line", F.lit(","), seal, F.lit("]}"))
     # Variants keep a value's JSON kind, which tells the number 7 from the text "7".
     members = ", ".join(f"`{name}`: variant" for name in feed.columns)
-    schema = f"items array<struct<_seal: bigint, {members}>>, error string"
+    schema = f"items array<struct<_seal: string, {members}>>, error string"
     options = {**STRICT_JSON, "columnNameOfCorruptRecord": "error"}
-    decoded = lines.withColumn("_hash", F.xxhash64("line")).withColumn("_json", F.from_json(wrapped, schema, options))
+    decoded = lines.withColumn("_hash", F.hex(F.xxhash64("line"))).withColumn("_json", F.from_json(wrapped, schema, options))
 
     first, record, last = (F.get("_json.items", index) for index in range(3))
     is_sealed = (F.size("_json.items") == 3) & (first["_seal"] == F.col("_hash")) & (last["_seal"] == F.col("_hash"))

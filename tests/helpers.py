@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+import re
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 from typing import Any
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from channelbook.schemas import DATASET_TABLES
 from channelbook.session import local_frame
+from channelbook.sources.files import Document
 
 Rows = Iterable[Sequence[Any]]
 
@@ -102,3 +106,22 @@ def _is_close(a: Any, b: Any, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance)
     return a == b
+
+
+class Crash(BaseException):
+    """Stands for the process being killed, so no ordinary error handling may catch it."""
+
+
+@contextmanager
+def failing_commits(should_fail: Callable[[str], bool], error: type[BaseException] = Crash) -> Iterator[None]:
+    """Interrupt chosen table writes after their files are written but before the table points at them."""
+    save = Document.save
+
+    def interrupted(document: Document, *args: Any, **kwargs: Any) -> None:
+        table_name = re.search(r"/tables/(\w+)/", document.path(1))
+        if table_name and should_fail(table_name[1]):
+            raise error("simulated outage")
+        save(document, *args, **kwargs)
+
+    with mock.patch.object(Document, "save", interrupted):
+        yield
