@@ -98,5 +98,6 @@ def _first_event() -> Column:
 
 def _next_stage(users: DataFrame, since: str, candidates: DataFrame, reached_at: str) -> DataFrame:
     """The users who have a candidate event at or after ``since``, with the time of the earliest one."""
-    paired = salted_join(candidates, users, "user_id", identity=["event_id"])
-    return paired.where(F.col("timestamp") >= F.col(since)).groupBy(users.columns).agg(F.min("timestamp").alias(reached_at))
+    moments = candidates.select("user_id", "timestamp").distinct()
+    later = salted_join(moments, users, "user_id", identity=moments.columns).where(F.col("timestamp") >= F.col(since))
+    return later.groupBy(users.columns).agg(F.min("timestamp").alias(reached_at))

@@ -33,10 +33,10 @@ class Dataset:
         """The three feeds by the names of their staging tables."""
         return {feed.staged: self.raw(feed.name) for feed in FEEDS}
 
-    def cleaned(self) -> dict[str, DataFrame]:
-        """The three cleaned tables by name."""
+    def cleaned(self, *event_columns: str) -> dict[str, DataFrame]:
+        """The three cleaned tables by name. ``event_columns`` narrows the events, and must include their tag."""
         spend = self.spend()
-        events = cleaning.clean_web_events(self.raw(WEB_EVENTS.name), spend)
+        events = cleaning.null_unknown_campaigns(self.events(*event_columns), spend)
         return {AD_SPEND.cleaned: spend, WEB_EVENTS.cleaned: events, CRM_SALES.cleaned: self.deals()}
 
     def spend(self) -> DataFrame:

@@ -49,7 +49,7 @@ def clean_crm_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows before and after each cleaning step."""
     data = Dataset(spark, data_dir)
-    return cleaning.row_audit({feed.cleaned: data.raw(feed.name) for feed in FEEDS}, data.cleaned())
+    return cleaning.row_audit({feed.cleaned: data.raw(feed.name) for feed in FEEDS}, data.cleaned("utm_campaign_id"))
 
 
 def daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:

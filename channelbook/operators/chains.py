@@ -51,7 +51,7 @@ def _iterate(moves: DataFrame, rewards: DataFrame, states: DataFrame) -> DataFra
 
     # The null goal starts at 1 and earns nothing, so it tracks the chance that a walk has not ended yet.
     values = states.select(F.lit(None).cast("string").alias("goal"), "state", F.lit(1.0).alias("value"))
-    skew = measure_skew(onward, "next_state", onward.columns)
+    skew = measure_skew(onward, "next_state")
     for _ in range(_MOST_SWEEPS // _SWEEPS_PER_CHECKPOINT):
         for _ in range(_SWEEPS_PER_CHECKPOINT):
             reached = salted_join(onward, values.withColumnRenamed("state", "next_state"), "next_state", skew=skew)

@@ -36,7 +36,8 @@ def nearest_within_one_edit(
     words = vocabulary.select(F.col(column).alias("word"), text.alias("text"), F.length(text).alias("length"))
     reachable = words.select(F.explode(F.sequence(F.col("length") - 1, F.col("length") + 1)).alias("length"))
     asked = queries.select(column, text.alias("text"), F.length(text).alias("length"))
-    asked = asked.join(reachable.distinct(), "length", "left_semi")
+    # There are few distinct lengths: n of them take a vocabulary of at least n * n / 2 characters.
+    asked = asked.join(F.broadcast(reachable.distinct()), "length", "left_semi")
 
     index = (
         _keys(words, whole_gaps=[_WHOLE_WORD], shortened_gap=_SHORTENED_WORD)

@@ -68,10 +68,11 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that deals the rows of each hot key of ``left``, null included, over several tasks.
 
-    Rows are dealt by a hash of ``identity`` (all columns by default). Only the partners of hot keys are
-    copied, so a table without any is joined as it is. Pass ``skew`` if it has already been measured.
+    Rows are dealt by a hash of their unique ``identity``, or else of their values and the partition they are in, which
+    also splits a group of equal rows. Only the partners of hot keys are copied, so a table without any is joined as
+    it is. Pass ``skew`` if it has already been measured.
     """
-    left, right, salt = _spread(left, right, key, identity or left.columns, "_salt", skew)
+    left, right, salt = _spread(left, right, key, identity, "_salt", skew)
     return left.join(right, [key, *salt], how).drop(*salt)
 
 
@@ -101,7 +102,7 @@ def narrow_to_keys(history: DataFrame, recent: DataFrame, key: str) -> DataFrame
 
 
 def _spread(
-    dealt: DataFrame, copied: DataFrame, key: str, identity: Sequence[str], salt: str, skew: Skew | None = None
+    dealt: DataFrame, copied: DataFrame, key: str, identity: Sequence[str] | None, salt: str, skew: Skew | None = None
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Salt the hot keys of ``dealt`` and copy their partners once per salt; also returns the added join column."""
     skew = skew or measure_skew(dealt, key, identity)
@@ -109,12 +110,13 @@ def _spread(
         return dealt, copied, []
     slices_by_key = F.broadcast(skew.as_table(dealt, key))
     slices = F.coalesce("_slices", F.lit(1))
+    draw = ticket(identity) if identity else F.xxhash64(ticket(dealt.columns), F.spark_partition_id())
 
     def with_salt(df: DataFrame, value: Column) -> DataFrame:
         return null_safe_join(df, slices_by_key, [key], "left").withColumn(salt, value).drop("_slices")
 
     return (
-        with_salt(dealt, F.pmod(ticket(identity), slices).cast("int")),
+        with_salt(dealt, F.pmod(draw, slices).cast("int")),
         with_salt(copied, F.explode(F.sequence(F.lit(0), slices - 1))),
         [salt],
     )

@@ -29,7 +29,8 @@ def orphan_rows(
 
     A null key is an orphan only if ``allow_null`` is false and the parent is empty.
     """
-    joined, is_orphan = _resolve(child, column, parent, parent_column, allow_null, identity)
+    suspects = child.where(F.isnotnull(column)) if allow_null else child
+    joined, is_orphan = _resolve(suspects, column, parent, parent_column, allow_null, identity)
     return joined.where(is_orphan).select(*map(to_column, child.columns))
 
 

@@ -32,17 +32,21 @@ class Skew:
         return local_frame(df.sparkSession, self.hot_keys.items(), schema)
 
 
-def slice_sample(df: DataFrame, identity: Sequence[str], slice_rows: int) -> DataFrame:
-    """A repeatable sample with a fixed number of rows for every ``slice_rows`` of the table."""
-    return df.where(within_share(ticket(identity), _sample_share(slice_rows)))
+def slice_sample(df: DataFrame, identity: Sequence[str] | None, slice_rows: int) -> DataFrame:
+    """A sample with a fixed number of rows for every ``slice_rows`` of the table.
+
+    If the table has a unique ``identity``, rows are drawn by its hash. Spark can push that filter through an
+    upstream deduplication and down to the scan.
+    """
+    share = _sample_share(slice_rows)
+    return df.where(within_share(ticket(identity), share)) if identity else df.sample(share, seed=0)
 
 
-def measure_skew(df: DataFrame, key: str, identity: Sequence[str]) -> Skew:
+def measure_skew(df: DataFrame, key: str, identity: Sequence[str] | None = None) -> Skew:
     """Estimate which values of ``key`` outgrow a slice. The estimate only steers partitioning.
 
     A slice is at least a fixed fraction of the table, so the number of hot keys is bounded by the number
-    of shuffle partitions and not by the data. Rows are sampled by a hash of ``identity``; where these are
-    the grouping columns of an upstream deduplication, Spark pushes the sample down to the scan.
+    of shuffle partitions and not by the data.
     """
     spark = df.sparkSession
     least_rows = setting(spark, MIN_SLICE_ROWS)

@@ -22,7 +22,8 @@ _PARTITIONING = f"if({WITHHELD_TAG} IS NULL, 'settled', '{_WITHHELD}')"
 def store_with_withheld_tags(table: StoredTable, events: DataFrame, spend: DataFrame) -> None:
     """Store the events with unknown tags moved from ``utm_campaign_id`` to `WITHHELD_TAG`."""
     cleaned = null_unknown_campaigns(events.withColumn(WITHHELD_TAG, F.col("utm_campaign_id")), spend)
-    table.replace(cleaned.withColumn(WITHHELD_TAG, F.nullif(WITHHELD_TAG, "utm_campaign_id")), _PARTITIONING)
+    removed_tag = F.nullif(WITHHELD_TAG, "utm_campaign_id")
+    table.replace(cleaned.withColumn(WITHHELD_TAG, removed_tag), _PARTITIONING, rebalance=False)
 
 
 def restore_tags(table: StoredTable, late_spend: DataFrame) -> None:

@@ -41,7 +41,8 @@ def inject_values(table: DataFrame, column: str, value: Column, sample: Sample,
 
 def inject_negatives(table: DataFrame, column: str, sample: Sample, into: str | None = None) -> DataFrame:
     """Force a measure negative on the sampled rows, like a refund entered as spend. Zero and null stay."""
-    return inject_values(table, column, -F.abs(to_column(column)), sample, into)
+    value = to_column(column)
+    return inject_values(table, column, F.when(value > 0, -value).otherwise(value), sample, into)
 
 
 def inject_nulls(table: DataFrame, column: str, sample: Sample, into: str | None = None) -> DataFrame:

@@ -112,7 +112,7 @@ def staging_checks(spark: SparkSession, data_dir: str, location: str | None = No
 
 def mart_checks(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The five blocking checks on the cleaned feeds; their summary is saved in the warehouse at ``location``."""
-    results = materialize(run_checks(Dataset(spark, data_dir).cleaned(), blocking_suite()))
+    results = materialize(run_checks(Dataset(spark, data_dir).cleaned("utm_campaign_id"), blocking_suite()))
     summary.save_summary(Warehouse(spark, location), summary.BLOCKING_REPORT, results)
     return results
 
@@ -136,7 +136,7 @@ def quality_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     return summary.quality_before_after(
         summary.summarize(run_checks(data.staged(), staging_suite())),
-        summary.summarize(run_checks(data.cleaned(), blocking_suite())),
+        summary.summarize(run_checks(data.cleaned("utm_campaign_id"), blocking_suite())),
     )
 
 

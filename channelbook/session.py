@@ -22,7 +22,7 @@ Result = TypeVar("Result")
 BROADCAST_BYTES = "spark.channelbook.broadcastBytes"
 MIN_SLICE_ROWS = "spark.channelbook.minSliceRows"
 CHAIN_MEMORY_BYTES = "spark.channelbook.chainMemoryBytes"
-_DEFAULTS = {BROADCAST_BYTES: 64 << 20, MIN_SLICE_ROWS: 50_000, CHAIN_MEMORY_BYTES: 512 << 20}
+_DEFAULTS = {BROADCAST_BYTES: 64 << 20, MIN_SLICE_ROWS: 50_000, CHAIN_MEMORY_BYTES: 256 << 20}
 
 
 def setting(spark: SparkSession, name: str) -> int:
@@ -41,6 +41,7 @@ def build_session(master: str | None = None, config: Mapping[str, Any] | None =
             "spark.ui.enabled": False,
             "spark.sql.adaptive.enabled": True,
             "spark.sql.adaptive.forceOptimizeSkewedJoin": True,
+            "spark.cleaner.referenceTracking.cleanCheckpoints": True,
             # Recording a Python call site for every column makes plans several times slower to build.
             "spark.python.sql.dataFrameDebugging.enabled": False,
             **(config or {}),

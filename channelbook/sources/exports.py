@@ -6,6 +6,8 @@ damaged files line by line, use `channelbook.sources.lines`.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,7 +38,7 @@ def write_csv(df: DataFrame, folder: str) -> None:
 
     Null and empty text are both written as an empty field. Timestamps keep their microseconds.
     """
-    _replacing_export(df, folder).options(**_CSV_DIALECT).options(
+    _replacing_export(df, folder, "csv").options(**_CSV_DIALECT).options(
         emptyValue="",
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
@@ -60,7 +62,7 @@ def write_jsonl(df: DataFrame, folder: str) -> None:
     """
     floats = {name: to_column(name) for name, data_type in df.dtypes if data_type in ("double", "float")}
     finite = df.withColumns({name: F.when(F.abs(value) < float("inf"), value) for name, value in floats.items()})
-    _replacing_export(finite, folder).options(
+    _replacing_export(finite, folder, "json").options(
         ignoreNullFields=False,
         timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -93,10 +95,10 @@ def read_feed(spark: SparkSession, feed: Feed, raw_dir: str) -> DataFrame:
     return read(spark, f"{raw_dir}/{feed.file_name}", feed.schema)
 
 
-def _replacing_export(df: DataFrame, folder: str) -> DataFrameWriter:
+def _replacing_export(df: DataFrame, folder: str, extension: str) -> DataFrameWriter:
     """A writer that replaces an earlier export, and refuses a path that holds anything else."""
-    own_prefixes = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary")
-    foreign = [name for name in list_names(df.sparkSession, folder) if not name.startswith(own_prefixes)]
+    own = re.compile(rf"\.?(part-.*\.{extension}|_SUCCESS)(\.crc)?|_temporary")
+    foreign = [name for name in list_names(df.sparkSession, folder) if not own.fullmatch(name)]
     if foreign:
         raise FileExistsError(f"{folder} holds {foreign[0]!r}, which is not part of an earlier export")
     return df.write.mode("overwrite").option("maxRecordsPerFile", _ROWS_PER_FILE)

@@ -33,6 +33,7 @@ class _Pointer:
     """A version of a table: the folders that hold each partition, and the last stream batch in them."""
 
     partition_by: str | None
+    rebalance: bool = True
     schema: dict = field(default_factory=dict)
     folders: dict[str, list[str]] = field(default_factory=dict)
     batch_id: int = -1
@@ -70,10 +71,6 @@ class StoredTable:
         """The Parquet folders of the current version, for other engines and for retention policies."""
         return self._paths(self._pointer(), None)
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether a stream's batch is already in the table, so that its replay must be skipped."""
-        return self._pointer().batch_id >= batch_id
-
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the table, or of some partitions, as they are now. Later writes do not affect them."""
         pointer = self._pointer()
@@ -86,13 +83,17 @@ class StoredTable:
         """The partitions that the rows belong to: at most one per calendar period or bucket."""
         return sorted(row[0] for row in rows.select(self._pointer().partition()).distinct().collect())
 
-    def replace(self, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Replace all rows and the schema. ``partition_by`` is a SQL expression with few values, like a day."""
-        self._commit(rows, _Pointer(partition_by), self.version())
+    def replace(self, rows: DataFrame, partition_by: str | None = None, rebalance: bool = True) -> None:
+        """Replace all rows and the schema. ``partition_by`` is a SQL expression with few values, like a day.
+
+        Partitioned writes are rebalanced, which gives a small partition one file and spreads a large one over many
+        tasks. With only a handful of partitions that shuffle is not worth its cost and can be switched off.
+        """
+        self._commit(rows, _Pointer(partition_by, rebalance), self.version())
 
     def create_if_missing(self, schema: StructType, partition_by: str | None = None) -> None:
         if not self.exists():
-            self._pointers.save(asdict(_Pointer(partition_by, schema.toNullable().jsonValue())), after=0)
+            self._pointers.save(asdict(_Pointer(partition_by, schema=schema.toNullable().jsonValue())), after=0)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows without touching the stored ones."""
@@ -128,9 +129,9 @@ class StoredTable:
             rows.write.parquet(path)
             written = {_WHOLE_TABLE: folder}
         else:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            labelled = rows.withColumn(_PARTITION, pointer.partition()).hint("rebalance", _PARTITION)
-            labelled.write.partitionBy(_PARTITION).parquet(path)
+            labelled = rows.withColumn(_PARTITION, pointer.partition())
+            arranged = labelled.hint("rebalance", _PARTITION) if pointer.rebalance else labelled
+            arranged.write.partitionBy(_PARTITION).parquet(path)
             names = [name for name in list_names(self.spark, path) if name.startswith(f"{_PARTITION}=")]
             written = {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in names}
         for partition, new_folder in written.items():

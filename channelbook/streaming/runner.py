@@ -6,8 +6,10 @@ table accepts only once, or are idempotent.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,7 +33,14 @@ def first_deliveries(events: DataFrame, *columns: str) -> DataFrame:
     There is no watermark, because no event may be dropped for being late and a copy may come at any time. The price
     is one key of state per event id. Filter the stream first where only some events matter.
     """
-    return (events.select("event_id", *columns) if columns else events).dropDuplicates(["event_id"])
+
+    def without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch["event_id"]), batch["event_id"]))
+
+    narrow = events.select("event_id", *columns) if columns else events
+    # Streaming deduplication has no map-side step, so a storm of copies would otherwise all go to one task.
+    return narrow.mapInArrow(without_local_copies, narrow.schema).dropDuplicates(["event_id"])
 
 
 def start_job(

@@ -7,6 +7,7 @@ import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
+from importlib import import_module
 from pathlib import Path
 from typing import Any
 from unittest import mock
@@ -17,6 +18,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from channelbook.catalog import Query
 from channelbook.schemas import DATASET_TABLES
 from channelbook.session import local_frame
 from channelbook.sources.files import Document
@@ -64,6 +66,12 @@ def write_dataset(folder: Path, tables: Mapping[str, Rows]) -> str:
     return str(folder)
 
 
+def plain_sql_of(query: Query) -> str | None:
+    """The SQL that states the query's result, if there is any."""
+    module = query.__module__.replace(".queries", ".plain_sql")
+    return getattr(import_module(module), query.__name__.upper(), None)
+
+
 def run_sql(data_dir: str, query: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a dataset folder."""
     with duckdb.connect() as connection:

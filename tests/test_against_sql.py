@@ -2,18 +2,10 @@
 
 from __future__ import annotations
 
-from importlib import import_module
-
 import pytest
 
-from channelbook.catalog import Query, all_queries
-from tests.helpers import assert_matches_sql
-
-
-def plain_sql_of(query: Query) -> str | None:
-    module = query.__module__.replace(".queries", ".plain_sql")
-    return getattr(import_module(module), query.__name__.upper(), None)
-
+from channelbook.catalog import all_queries
+from tests.helpers import assert_matches_sql, plain_sql_of
 
 for_each_query = pytest.mark.parametrize("query", list(filter(plain_sql_of, all_queries().values())))
 

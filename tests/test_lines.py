@@ -11,6 +11,8 @@ from channelbook.marts.plain_sql import CHANNEL_PERFORMANCE_DAILY
 from channelbook.plans import queries
 from channelbook.plans.staging import UnreadableLinesError, stage_lines
 from channelbook.schemas import AD_SPEND, CRM_SALES, WEB_EVENTS
+from channelbook.session import configured
+from channelbook.sources.archives import read_archive
 from channelbook.sources.drift import schema_drift
 from channelbook.sources.lines import accepted_rows, parse_lines
 from tests.helpers import assert_matches_sql, assert_same_rows, rows_of, run_sql, table, write_dataset
@@ -131,3 +133,15 @@ def test_header_drift(spark):
     lines = table(spark, "crm_sales_lines", numbered([(header, "") for header in drifts]))
     found = schema_drift(lines, CRM_SALES).drop("feed", "file_name", "n_lines")
     assert_same_rows(found, [(header, *drift) for header, drift in drifts.items()])
+
+
+def test_an_archive_gives_each_line_its_own_file_header_across_splits(spark, tmp_path, as_if_huge):
+    expected = []
+    for header, n_lines in (("a,b", 3000), ("b,a", 5), ("only,a,header", 0)):
+        lines = [f"{n},x" for n in range(n_lines)] + [header, ""] * bool(n_lines)
+        (tmp_path / f"{n_lines}.csv").write_text("\r\n".join([header, *lines, ""]), encoding="utf-8-sig")
+        expected += [(header, line) for line in lines]
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
+        archive = read_archive(spark, CRM_SALES, str(tmp_path))
+    assert_same_rows(archive.select("header", "line"), expected)
+    assert archive.select("line_id").distinct().count() == len(expected)
