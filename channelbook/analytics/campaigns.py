@@ -100,7 +100,8 @@ def rolling_roas(spend: DataFrame, events: DataFrame, days: int = 7) -> DataFram
     """
     life = spend.groupBy("campaign_id").agg(F.sequence(F.min("date"), F.max("date")).alias("dates"))
     calendar = life.select("campaign_id", F.explode("dates").alias("date"), F.lit(True).alias("is_live"))
-    sales = events.where(is_purchase() & F.isnotnull("utm_campaign_id")).select(event_campaign(), event_date(), "revenue")
+    tagged_purchases = events.where(is_purchase() & F.isnotnull("utm_campaign_id"))
+    sales = tagged_purchases.select(event_campaign(), event_date(), "revenue")
     daily = (
         union_all([calendar, spend.select(*_CAMPAIGN_DAY, "spend"), sales])
         .groupBy(_CAMPAIGN_DAY)

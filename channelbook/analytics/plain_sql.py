@@ -129,7 +129,8 @@ weeks AS (
 ),
 followed AS (
     SELECT * EXCLUDE (revenue),
-           {total("revenue", over="OVER (PARTITION BY cohort_week, channel ORDER BY week_number)")} AS cumulative_revenue,
+           {total("revenue", over="OVER (PARTITION BY cohort_week, channel ORDER BY week_number)")}
+               AS cumulative_revenue,
            (SELECT {total("s.spend")} FROM spend s
             WHERE s.channel = weeks.channel AND s.date BETWEEN cohort_week AND cohort_week + 6) AS cohort_spend
     FROM weeks

@@ -47,7 +47,9 @@ def user_funnel(events: DataFrame) -> DataFrame:
 def signup_conversions(events: DataFrame, within_days: int = 7) -> DataFrame:
     """Each signup of a known user with their first purchase from then until ``within_days`` later, if any."""
     steps = events.where(has_user() & (is_type(SIGNUP) | is_purchase())).withColumn("is_purchase", is_purchase())
-    purchase = F.struct(F.col("event_id").alias("purchase_event_id"), F.col("timestamp").alias("purchased_at"), "revenue")
+    purchase = F.struct(
+        F.col("event_id").alias("purchase_event_id"), F.col("timestamp").alias("purchased_at"), "revenue"
+    )
     next_purchase = Nearest(F.when(is_purchase(), purchase), ahead=True)
     timeline = scan(steps, "user_id", ["timestamp", "is_purchase", "event_id"], {"match": next_purchase})
     is_in_time = F.col("match.purchased_at") - F.col("timestamp") <= F.lit(timedelta(days=within_days))

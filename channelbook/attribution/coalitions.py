@@ -45,7 +45,8 @@ def shapley_attribution(events: DataFrame, channels: Sequence[str] = STANDARD_CH
     # there before they joined. Either way its weight depends on the number of other players in it.
     is_member = F.bit_get("coalition", "player") == 1
     weights = F.lit([1 / (n * comb(n - 1, others)) for others in range(n)])
-    weight = F.when(is_member, F.get(weights, F.bit_count(coalition) - 1)).otherwise(-F.get(weights, F.bit_count(coalition)))
+    size = F.bit_count(coalition)
+    weight = F.when(is_member, F.get(weights, size - 1)).otherwise(-F.get(weights, size))
     return (
         coalitions.select("*", F.posexplode(F.lit(players)).alias("player", "channel"))
         .groupBy("channel")

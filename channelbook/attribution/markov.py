@@ -46,7 +46,8 @@ def markov_attribution(events: DataFrame) -> DataFrame:
     )
     # The fitted chain reproduces the observed counts: all journeys together visit a state once per event in it,
     # and convert once per purchase.
-    channels = states.join(solved, "state").withColumn("lost", F.col("events") / F.col("own_visits") * F.col("converts"))
+    lost = F.col("events") / F.col("own_visits") * F.col("converts")
+    channels = states.join(solved, "state").withColumn("lost", lost)
     conversions, all_lost = states.agg(F.sum("purchases")).scalar(), channels.agg(F.sum("lost")).scalar()
     return channels.select(
         F.col("utm_channel").alias("channel"),
@@ -70,7 +71,8 @@ def _fit_chain(events: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
 
 
 def _conversion_rewards(states: DataFrame) -> DataFrame:
-    return states.select(F.lit(_CONVERSION).alias("goal"), "state", (F.col("purchases") / F.col("events")).alias("value"))
+    chance = F.col("purchases") / F.col("events")
+    return states.select(F.lit(_CONVERSION).alias("goal"), "state", chance.alias("value"))
 
 
 def _state(column: str) -> Column:

@@ -78,6 +78,6 @@ def time_decay_attribution(spend: DataFrame, events: DataFrame, half_life_days:
     return (
         tags.join(costs, "campaign_id", "left")
         .groupBy(F.when(F.isnotnull("spend"), F.col("campaign_id")).alias("campaign_id"))
-        .agg(F.sum("conversions").alias("conversions"), F.sum("revenue").alias("revenue"), money_sum("spend").alias("spend"))
+        .agg(*[F.sum(name).alias(name) for name in ("conversions", "revenue")], money_sum("spend").alias("spend"))
         .withColumn("roas", F.try_divide("revenue", "spend"))
     )

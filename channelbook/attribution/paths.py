@@ -1,13 +1,14 @@
-"""The sequences of channels that people follow."""
+"""The shape of journeys: the sequences of channels that people follow, and how long they take to buy."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelbook.attribution.journeys import JOURNEY, converts, with_journeys
 from channelbook.functions.events import EVENT_ORDER
 from channelbook.functions.money import money_sum
+from channelbook.functions.times import SECONDS_PER_DAY, seconds_between
 from channelbook.operators.ordered import SLICE
 
 NO_CHANNEL = "(none)"
@@ -32,5 +33,25 @@ def conversion_paths(events: DataFrame) -> DataFrame:
     )
 
 
+def conversion_lag(events: DataFrame) -> DataFrame:
+    """Purchases and their revenue by the channel that opened the journey and the whole days it then took.
+
+    ``cumulative_share`` is the part of a channel's conversions that a lookback of that many days would still see.
+    """
+    journeys = (
+        with_journeys(events)
+        .where(converts())
+        .groupBy(*JOURNEY, "purchased_at", "order_value")
+        .agg(F.min(F.struct(*EVENT_ORDER, "utm_channel")).alias("first"))
+    )
+    lag_days = F.floor(seconds_between(F.col("first.timestamp"), "purchased_at") / SECONDS_PER_DAY).cast("int")
+    lags = journeys.groupBy(F.col("first.utm_channel").alias("channel"), lag_days.alias("lag_days")).agg(
+        F.count("*").alias("conversions"), money_sum("order_value").alias("revenue")
+    )
+    channel = Window.partitionBy("channel")
+    share = F.sum("conversions").over(channel.orderBy("lag_days")) / F.sum("conversions").over(channel)
+    return lags.withColumn("cumulative_share", share)
+
+
 def _joined_steps(*order: str) -> Column:
     return F.array_join(F.sort_array(F.collect_list(F.struct(*order, "step")))["step"], STEP_SEPARATOR)

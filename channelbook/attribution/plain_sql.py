@@ -53,6 +53,17 @@ SELECT path, count(*) AS journeys, count(*) FILTER (converts) AS conversions,
        count(*) FILTER (converts) / count(*) AS conversion_rate, {total("revenue")} AS revenue
 FROM journeys GROUP BY path"""
 
+CONVERSION_LAG = f"""
+WITH {_TOUCHES},
+lags AS (
+    SELECT utm_channel AS channel, ((epoch_us(purchased_at) - epoch_us(timestamp)) // 86400000000)::INT AS lag_days,
+           count(*) AS conversions, {total("worth")} AS revenue
+    FROM touches WHERE place = 1 AND purchased_at IS NOT NULL GROUP BY ALL
+)
+SELECT *, sum(conversions) OVER (PARTITION BY channel ORDER BY lag_days) / sum(conversions) OVER (PARTITION BY channel)
+          AS cumulative_share
+FROM lags"""
+
 LAST_TOUCH_CAC = f"""
 WITH {CLEANED},
 credited AS (

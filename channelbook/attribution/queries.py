@@ -45,6 +45,11 @@ def conversion_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return paths.conversion_paths(_channel_events(spark, data_dir))
 
 
+def conversion_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each channel's journeys take to convert, for choosing an attribution lookback."""
+    return paths.conversion_lag(_channel_events(spark, data_dir))
+
+
 def markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channels credited by how much conversion would fall without them."""
     return markov.markov_attribution(_channel_events(spark, data_dir))

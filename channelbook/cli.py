@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame
 from channelbook.catalog import all_queries
 from channelbook.dataset import Dataset
 from channelbook.plans.daily_update import update_daily_mart
-from channelbook.plans.refresh import run_backfill, run_full_refresh, run_transform
+from channelbook.plans.refresh import run_backfill, run_full_refresh, run_staging, run_transform
 from channelbook.plans.report import run_report
-from channelbook.plans.staging import stage_raw_files
 from channelbook.plans.steps import RunOptions
 from channelbook.quality.summary import QualityGateError
 from channelbook.schemas import FEEDS, PAID_CHANNELS
@@ -47,8 +46,8 @@ def _refresh(arguments: Arguments) -> None:
 
 
 def _stage(arguments: Arguments) -> None:
-    """Only load the raw files into the staging tables."""
-    stage_raw_files(_warehouse(arguments), arguments.raw_dir)
+    """Only load the raw files into the staging tables and measure their defects."""
+    run_staging(_warehouse(arguments), arguments.raw_dir)
 
 
 def _transform(arguments: Arguments) -> None:

@@ -1,6 +1,6 @@
 """What the cleaning, mart and report queries return, in plain DuckDB SQL."""
 
-from channelbook.plain_sql import CLEANED, FUNNEL_COUNTS, KNOWN_TAG, PURCHASE_REVENUE, ratio, total
+from channelbook.plain_sql import CLEANED, FUNNEL_COUNTS, KNOWN_TAG, PURCHASE_REVENUE, cleaned, ratio, total
 from channelbook.schemas import PAID_CHANNELS as _PAID
 
 VALID_SPEND = "SELECT * FROM ad_spend WHERE spend >= 0"
@@ -82,6 +82,23 @@ SPEND_CUSTOMERS_LEFT_JOIN = f"WITH {CLEANED} {_COSTS_AND_CUSTOMERS}"
 
 CUSTOMER_ACQUISITION_COST = f"WITH {CLEANED} {ACQUISITION_MART_BODY}"
 
+TABLE_ROW_COUNTS = f"""
+SELECT 'stg_ad_spend' AS table_name, count(*) AS n_rows FROM ad_spend
+UNION ALL SELECT 'stg_web_events', count(*) FROM web_events
+UNION ALL SELECT 'stg_crm_sales', count(*) FROM crm_sales
+UNION ALL SELECT 'mart_channel_performance_daily', count(*) FROM ({CHANNEL_PERFORMANCE_DAILY})
+UNION ALL SELECT 'mart_funnel_conversion', count(*) FROM ({FUNNEL_CONVERSION})
+UNION ALL SELECT 'mart_customer_acquisition_cost', count(*) FROM ({CUSTOMER_ACQUISITION_COST})"""
+
+ACQUISITION_COST_AS_OF = f"""
+WITH syncs AS (
+    SELECT * FROM crm_sales_updates WHERE exported_at <= '2026-05-08'
+    QUALIFY row_number() OVER (PARTITION BY deal_id ORDER BY exported_at DESC, update_id DESC) = 1
+),
+at_the_time AS (FROM syncs WHERE NOT is_deleted UNION ALL BY NAME FROM crm_sales ANTI JOIN syncs USING (deal_id)),
+{cleaned(deals="at_the_time")}
+{ACQUISITION_MART_BODY}"""
+
 DEALS_FROM_PURCHASES = f"""
 SELECT user_id, printf('DEAL%06d', ((user_id::HUGEINT + (1::HUGEINT << 64)) % (1::HUGEINT << 64))::UBIGINT) AS deal_id,
        max(timestamp) AS close_date, {total("revenue")} AS deal_value

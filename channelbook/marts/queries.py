@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelbook.dataset import Dataset
 from channelbook.marts import acquisition, cleaning, performance, reports
-from channelbook.schemas import FEEDS
+from channelbook.marts.deal_history import deal_history, deals_as_of
+from channelbook.operators import stacking
+from channelbook.schemas import ACQUISITION_MART, DAILY_MART, FEEDS, FUNNEL_MART
 
 # The event columns that each mart reads; only these pass through deduplication.
 _DAILY_COLUMNS = ("timestamp", "event_type", "utm_channel", "revenue")
@@ -103,6 +107,23 @@ def customer_acquisition_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.orderBy(F.asc_nulls_last("channel"))
 
 
+def acquisition_cost_as_of(spark: SparkSession, data_dir: str, moment: datetime = datetime(2026, 5, 8)) -> DataFrame:
+    """The acquisition mart with the deals as the CRM had them at ``moment``, to reproduce a past figure."""
+    data = Dataset(spark, data_dir)
+    deals = deals_as_of(deal_history(data.deals(), data.raw("crm_sales_updates")), moment)
+    return acquisition.customer_acquisition_cost(data.spend(), data.events(*_BUYER_COLUMNS), deals)
+
+
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows in each staged feed and each mart."""
+    marts = {
+        DAILY_MART: channel_performance_daily(spark, data_dir),
+        FUNNEL_MART: funnel_conversion(spark, data_dir),
+        ACQUISITION_MART: customer_acquisition_cost(spark, data_dir),
+    }
+    return stacking.table_row_counts(Dataset(spark, data_dir).staged() | marts)
+
+
 def deal_purchase_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deal and purchase pairs behind the acquisition mart."""
     data = Dataset(spark, data_dir)

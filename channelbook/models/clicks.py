@@ -46,7 +46,10 @@ def impute_missing_clicks(spend: DataFrame, train_before: date) -> DataFrame:
     estimates = [F.col(basis) * _shrunk_rate(basis, F.col(f"{basis}_prior")) for basis in _PRIOR_STRENGTH]
     predicted = F.greatest(F.coalesce(*estimates), F.lit(0.0))
     return informed.select(
-        *AD_SPEND.key, "clicks", predicted.alias("predicted_clicks"), F.coalesce("clicks", predicted).alias("filled_clicks")
+        *AD_SPEND.key,
+        "clicks",
+        predicted.alias("predicted_clicks"),
+        F.coalesce("clicks", predicted).alias("filled_clicks"),
     )
 
 

@@ -24,7 +24,7 @@ def purchase_propensity(events: DataFrame, cutoff: date, horizon_days: int = 14)
 
     A logistic regression learns how users' histories one horizon before the cutoff predicted the purchases up
     to it, and is then applied to the histories at the cutoff. Later events only fill in ``purchased``, against
-    which the scores can be judged.
+    which the scores can be evaluated.
     """
     users = materialize(
         events.where(has_user())
@@ -64,5 +64,6 @@ def _fit(examples: DataFrame) -> Column:
     vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(logged)
     model = LogisticRegression(labelCol="purchased", regParam=_RIDGE).fit(vectors)
     # Rounding removes the noise that the order of distributed sums leaves, so that reruns agree exactly.
-    terms = [round(float(weight), 6) * F.log1p(name) for name, weight in zip(_FEATURES, model.coefficients, strict=True)]
+    weights = model.coefficients.toArray().round(6).tolist()
+    terms = [weight * F.log1p(name) for name, weight in zip(_FEATURES, weights, strict=True)]
     return 1 / (1 + F.exp(-sum(terms, F.lit(round(model.intercept, 6)))))

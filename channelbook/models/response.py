@@ -86,7 +86,9 @@ def _fit_curves(days: DataFrame) -> DataFrame:
     spend, since the variance of its revenue grows with its size.
     """
     decay, usual, revenue = F.col("carry_over"), F.col("usual"), F.col("revenue")
-    carried = F.aggregate("recent", F.lit(0.0), lambda total, day: total + day.spend * F.pow(decay, F.datediff("date", day.date)))
+    carried = F.aggregate(
+        "recent", F.lit(0.0), lambda total, day: total + day.spend * F.pow(decay, F.datediff("date", day.date))
+    )
     pressure = carried * (1 - decay) / (1 - F.pow(decay, _CARRY_OVER_DAYS)) / usual
     response = usual * _saturated(F.col("pressure"))
     curve = ["channel", "carry_over", "half_saturation"]

@@ -3,20 +3,18 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from channelbook.operators.joins import salted_join, size_in_bytes
-from channelbook.operators.skew import measure_skew
+from channelbook.functions.money import sum_or_zero
+from channelbook.operators.joins import lookup_join, size_in_bytes
 from channelbook.operators.stacking import union_all
-from channelbook.session import CHAIN_MEMORY_BYTES, materialize, setting
+from channelbook.session import CHAIN_MEMORY_BYTES, cached, materialize, setting
 
-# Iteration ends when no walk has more than this chance of still being under way.
-_TOLERANCE = 1e-11
+_TOLERANCE = 1e-10
 _MOST_SWEEPS = 100_000
-_SWEEPS_PER_CHECKPOINT = 4
 _MOST_DENSE_STATES = 3_000
 _RESULT_ROW_BYTES = 64
 
@@ -28,50 +26,72 @@ def expected_rewards(moves: DataFrame, rewards: DataFrame) -> DataFrame:
     that the walk ends there. ``rewards`` has ``goal``, ``state`` and the ``value`` of one visit. States and
     goals are non-null text. The result has the columns of ``rewards``; a missing row means 0.
 
-    A chain whose measured size is within the memory limit is solved directly. A larger one stays in Spark and
-    is solved by value iteration.
+    A chain whose measured size is within the memory limit is solved directly. A larger one stays in Spark.
     """
     moves = materialize(moves)
-    states = union_all([moves, moves.select(F.col("next_state").alias("state")), rewards])
-    n_states, n_goals, size = states.agg(F.count_distinct("state"), F.count_distinct("goal"), size_in_bytes(states)).first()
-    if size + n_states * n_goals * _RESULT_ROW_BYTES <= setting(moves.sparkSession, CHAIN_MEMORY_BYTES):
+    mentions = union_all([moves, moves.select(F.col("next_state").alias("state")).distinct(), rewards])
+    extent = mentions.agg(F.count_distinct("state"), F.count_distinct("goal"), size_in_bytes(mentions))
+    n_states, n_goals, size = extent.first()
+    if size + n_states * n_goals * _RESULT_ROW_BYTES <= max(0, setting(moves.sparkSession, CHAIN_MEMORY_BYTES)):
         return _solve_directly(moves, rewards)
-    return _iterate(moves, rewards, states.select("state").distinct())
+    onward, earned = _without_stays(moves, rewards)
+    with cached(onward):
+        return _sum_steps(onward, earned, mentions.select("state").distinct())
 
 
-def _iterate(moves: DataFrame, rewards: DataFrame, states: DataFrame) -> DataFrame:
-    # Staying in a state only repeats its visit. Dividing that out makes the iteration converge much sooner.
+def _without_stays(moves: DataFrame, rewards: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """An equivalent chain in which every move leaves its state, so that walks end in far fewer steps."""
     is_stay = F.col("state") == F.col("next_state")
     stays = moves.where(is_stay).select("state", F.col("probability").alias("stay"))
     visits = 1 / (1 - F.coalesce("stay", F.lit(0.0)))
-    onward = salted_join(moves.where(~is_stay), stays, "state", "left")
-    onward = materialize(onward.select("state", "next_state", (F.col("probability") * visits).alias("probability")))
-    earned = rewards.join(stays, "state", "left")
-    earned = materialize(earned.select("goal", "state", (F.col("value") * visits).alias("value")))
-
-    # The null goal starts at 1 and earns nothing, so it tracks the chance that a walk has not ended yet.
-    values = states.select(F.lit(None).cast("string").alias("goal"), "state", F.lit(1.0).alias("value"))
-    skew = measure_skew(onward, "next_state")
-    for _ in range(_MOST_SWEEPS // _SWEEPS_PER_CHECKPOINT):
-        for _ in range(_SWEEPS_PER_CHECKPOINT):
-            reached = salted_join(onward, values.withColumnRenamed("state", "next_state"), "next_state", skew=skew)
-            later = reached.select("goal", "state", (F.col("probability") * F.col("value")).alias("value"))
-            values = earned.unionByName(later).groupBy("goal", "state").agg(F.sum("value").alias("value"))
-        values = materialize(values)
-        if values.where(F.isnull("goal") & (F.col("value") > _TOLERANCE)).isEmpty():
-            return values.where(F.isnotnull("goal"))
+    onward = lookup_join(moves.where(~is_stay), stays, "state", "left")
+    return (
+        onward.select("state", "next_state", (F.col("probability") * visits).alias("probability")),
+        rewards.join(stays, "state", "left").select("goal", "state", (F.col("value") * visits).alias("value")),
+    )
+
+
+def _sum_steps(moves: DataFrame, rewards: DataFrame, states: DataFrame) -> DataFrame:
+    """Add up the reward expected at the first, second and each later step, with one join per step.
+
+    Soon each step's ``term`` is just a constant ratio of the one before. The rest is then a geometric series and
+    is added at once. How far the terms are from that ratio bounds the error.
+    """
+    term, previous = F.col("term"), F.col("previous")
+    # The null goal pays 1 everywhere, so its term is the chance that a walk has not ended yet.
+    first_step = union_all([rewards, states.withColumn("value", F.lit(1.0))])
+    series, ratio, size = materialize(first_step.withColumn("term", F.col("value"))), 0.0, None
+    for steps in range(1, _MOST_SWEEPS):
+        terms = series.select("goal", F.col("state").alias("next_state"), "term")
+        later = lookup_join(moves, terms, "next_state", "inner", lookup_bytes=size).select(
+            "goal", "state", *[(F.col("probability") * term).alias(name) for name in ("value", "term")]
+        )
+        series = materialize(
+            union_all([series.select("goal", "state", "value", term.alias("previous")), later])
+            .groupBy("goal", "state")
+            .agg(*[sum_or_zero(name).alias(name) for name in ("value", "term", "previous")])
+        )
+        misfit, under_way, next_ratio, size = series.agg(
+            F.max(F.abs(term - ratio * previous)),
+            F.max(F.when(F.isnull("goal"), term)),
+            F.sum(term) / F.sum(previous),
+            size_in_bytes(series),
+        ).first()
+        if misfit * steps < _TOLERANCE * (1 - ratio) * (1 - under_way):
+            complete = F.col("value") + term * ratio / (1 - ratio)
+            return series.where(F.isnotnull("goal")).select("goal", "state", complete.alias("value"))
+        ratio = next_ratio if next_ratio < 1 else 0.0
     raise ArithmeticError("the chain has walks that practically never end")
 
 
 def _solve_directly(moves: DataFrame, rewards: DataFrame) -> DataFrame:
-    edges = moves.toArrow().to_pandas().sort_values(["state", "next_state"])
-    earned = rewards.toArrow().to_pandas()
-    states = pd.Index(sorted({*edges["state"], *edges["next_state"], *earned["state"]}), dtype=object)
-    goals = pd.Index(sorted(set(earned["goal"])), dtype=object)
-    source, target = states.get_indexer(edges["state"]), states.get_indexer(edges["next_state"])
+    edges, earned = moves.toArrow(), rewards.toArrow()
+    names = [*edges["state"].chunks, *edges["next_state"].chunks, *earned["state"].chunks]
+    states, goals = pc.unique(pa.chunked_array(names, pa.string())).sort(), pc.unique(earned["goal"])
+    source, target = _positions(edges["state"], states), _positions(edges["next_state"], states)
     probability = edges["probability"].to_numpy()
     per_visit = np.zeros((len(goals), len(states)))
-    per_visit[goals.get_indexer(earned["goal"]), states.get_indexer(earned["state"])] = earned["value"]
+    per_visit[_positions(earned["goal"], goals), _positions(earned["state"], states)] = earned["value"].to_numpy()
 
     if len(states) <= _MOST_DENSE_STATES:
         system = np.eye(len(states))
@@ -79,12 +99,13 @@ def _solve_directly(moves: DataFrame, rewards: DataFrame) -> DataFrame:
         values = np.linalg.solve(system, per_visit.T).T
     else:
         values = _sweep(source, target, probability, per_visit)
-    columns = {
-        "goal": pa.array(np.repeat(goals, len(states)), pa.string()),
-        "state": pa.array(np.tile(states, len(goals)), pa.string()),
-        "value": pa.array(values.ravel(), pa.float64()),
-    }
-    return moves.sparkSession.createDataFrame(pa.table(columns))
+    goal, state = np.indices(values.shape).reshape(2, -1)
+    solved = pa.table({"goal": goals.take(goal), "state": states.take(state), "value": values.ravel()})
+    return moves.sparkSession.createDataFrame(solved)
+
+
+def _positions(names: pa.ChunkedArray, among: pa.Array) -> np.ndarray:
+    return pc.index_in(names, among).to_numpy()
 
 
 def _sweep(source: np.ndarray, target: np.ndarray, probability: np.ndarray, per_visit: np.ndarray) -> np.ndarray:

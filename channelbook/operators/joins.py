@@ -13,7 +13,7 @@ from pyspark.sql.types import BinaryType, StringType
 from channelbook.functions.columns import to_column
 from channelbook.functions.money import sum_or_zero
 from channelbook.operators.sampling import ticket
-from channelbook.operators.skew import Skew, measure_skew
+from channelbook.operators.skew import measure_skew
 from channelbook.session import BROADCAST_BYTES, setting
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
@@ -48,7 +48,7 @@ def lookup_join(
     identity: Sequence[str] | None = None,
     lookup_bytes: int | None = None,
 ) -> DataFrame:
-    """Join a large table to one with a single row per key.
+    """Join a large table to a smaller one that has few rows per key.
 
     The lookup table is broadcast if its measured size allows; otherwise this is a `salted_join`.
     """
@@ -64,15 +64,14 @@ def salted_join(
     how: JoinType = "inner",
     *,
     identity: Sequence[str] | None = None,
-    skew: Skew | None = None,
 ) -> DataFrame:
     """A shuffle join that deals the rows of each hot key of ``left``, null included, over several tasks.
 
     Rows are dealt by a hash of their unique ``identity``, or else of their values and the partition they are in, which
     also splits a group of equal rows. Only the partners of hot keys are copied, so a table without any is joined as
-    it is. Pass ``skew`` if it has already been measured.
+    it is.
     """
-    left, right, salt = _spread(left, right, key, identity, "_salt", skew)
+    left, right, salt = _spread(left, right, key, identity, "_salt")
     return left.join(right, [key, *salt], how).drop(*salt)
 
 
@@ -102,10 +101,10 @@ def narrow_to_keys(history: DataFrame, recent: DataFrame, key: str) -> DataFrame
 
 
 def _spread(
-    dealt: DataFrame, copied: DataFrame, key: str, identity: Sequence[str] | None, salt: str, skew: Skew | None = None
+    dealt: DataFrame, copied: DataFrame, key: str, identity: Sequence[str] | None, salt: str
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Salt the hot keys of ``dealt`` and copy their partners once per salt; also returns the added join column."""
-    skew = skew or measure_skew(dealt, key, identity)
+    skew = measure_skew(dealt, key, identity)
     if not skew.hot_keys:
         return dealt, copied, []
     slices_by_key = F.broadcast(skew.as_table(dealt, key))

@@ -14,8 +14,3 @@ DISTINCT_KEYS = "SELECT DISTINCT campaign_id FROM ad_spend WHERE spend >= 0"
 ORPHAN_ROWS = f"SELECT * FROM web_events WHERE {_IS_ORPHAN}"
 
 NULL_ORPHAN_REFS = f"SELECT * REPLACE (if({_IS_ORPHAN}, NULL, utm_campaign_id) AS utm_campaign_id) FROM web_events"
-
-TABLE_ROW_COUNTS = """
-SELECT 'stg_ad_spend' AS table_name, count(*) AS n_rows FROM ad_spend
-UNION ALL SELECT 'stg_web_events', count(*) FROM web_events
-UNION ALL SELECT 'stg_crm_sales', count(*) FROM crm_sales"""

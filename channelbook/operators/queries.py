@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from channelbook.dataset import Dataset
-from channelbook.operators import conform, dedup, references, stacking
+from channelbook.operators import conform, dedup, references
 from channelbook.schemas import AD_SPEND
 
 
@@ -34,8 +34,3 @@ def null_orphan_refs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All raw events, with the campaign tags that match no spend row nulled."""
     data = Dataset(spark, data_dir)
     return references.null_orphan_refs(data.raw("web_events"), "utm_campaign_id", data.raw("ad_spend"), "campaign_id")
-
-
-def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of rows in each staged feed."""
-    return stacking.table_row_counts(Dataset(spark, data_dir).staged())

@@ -23,8 +23,6 @@ from channelbook.schemas import ACQUISITION_MART, AD_SPEND, CRM_SALES, DAILY_MAR
 from channelbook.session import scratch_folder
 from channelbook.sources.warehouse import Warehouse, hash_buckets
 
-_LINE_TABLES = {AD_SPEND.name: "ad_spend_lines", WEB_EVENTS.name: "web_event_lines", CRM_SALES.name: "crm_sales_lines"}
-
 
 def _landed(spark: SparkSession, data_dir: str) -> str:
     """A new raw folder that holds the dataset's feeds as CSV and JSON Lines."""
@@ -35,7 +33,7 @@ def _landed(spark: SparkSession, data_dir: str) -> str:
 
 def _loaded(feed: Feed, spark: SparkSession, data_dir: str, location: str | None, strict: bool) -> DataFrame:
     warehouse = Warehouse(spark, location)
-    stage_lines(warehouse, feed, Dataset(spark, data_dir).raw(_LINE_TABLES[feed.name]), strict)
+    stage_lines(warehouse, feed, Dataset(spark, data_dir).raw(feed.line_table), strict)
     return warehouse.read(feed.staged)
 
 
@@ -89,7 +87,7 @@ def elt_restart_after_stop(spark: SparkSession, data_dir: str, location: str | N
 def backfill_from_raw_lines(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Take the three archives of damaged lines through to the marts; returns the published daily mart."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, location)
-    run_backfill(warehouse, {feed: data.raw(table) for feed, table in _LINE_TABLES.items()})
+    run_backfill(warehouse, {feed.name: data.raw(feed.line_table) for feed in FEEDS})
     return warehouse.read(DAILY_MART)
 
 

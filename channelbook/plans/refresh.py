@@ -20,7 +20,17 @@ from channelbook.quality.checks import run_checks
 from channelbook.quality.suites import blocking_suite, staging_suite
 from channelbook.quality.summary import BLOCKING_REPORT, STAGING_REPORT, enforce_gate, save_summary
 from channelbook.quality.tags import unattributed_paid_events
-from channelbook.schemas import ACQUISITION_MART, AD_SPEND, CRM_SALES, DAILY_MART, FEEDS, FUNNEL_MART, MARTS, WEB_EVENTS, Feed
+from channelbook.schemas import (
+    ACQUISITION_MART,
+    AD_SPEND,
+    CRM_SALES,
+    DAILY_MART,
+    FEEDS,
+    FUNNEL_MART,
+    MARTS,
+    WEB_EVENTS,
+    Feed,
+)
 from channelbook.session import concurrently
 from channelbook.sources.warehouse import Warehouse
 
@@ -112,9 +122,13 @@ def run_full_refresh(
     After a stop, run it again: it carries on where it was if the raw files are unchanged, and starts over if not.
     """
     transform = Transform(warehouse, by_day)
-    load = Step("stage_feeds", lambda: stage_raw_files(warehouse, raw_dir), _STAGED)
-    inputs = f"{fingerprint_raw_files(warehouse.spark, raw_dir)}, by_day={by_day}"
-    return run_steps(warehouse, [load, transform.warning_step(), *transform.steps()], options, inputs)
+    steps = [_load_step(warehouse, raw_dir), transform.warning_step(), *transform.steps()]
+    return run_steps(warehouse, steps, options, f"{fingerprint_raw_files(warehouse.spark, raw_dir)}, by_day={by_day}")
+
+
+def run_staging(warehouse: Warehouse, raw_dir: str, options: RunOptions = RunOptions()) -> list[StepRecord]:
+    """The first half of a full refresh: from the raw files to the staging tables and their warnings."""
+    return run_steps(warehouse, [_load_step(warehouse, raw_dir), Transform(warehouse).warning_step()], options)
 
 
 def run_backfill(
@@ -126,7 +140,8 @@ def run_backfill(
         concurrently(warehouse.spark, lambda feed: stage_lines(warehouse, feed, lines[feed.name]), FEEDS)
 
     transform = Transform(warehouse, by_day)
-    return run_steps(warehouse, [Step("stage_lines", stage_all, _STAGED), transform.warning_step(), *transform.steps()], options)
+    load = Step("stage_lines", stage_all, _STAGED)
+    return run_steps(warehouse, [load, transform.warning_step(), *transform.steps()], options)
 
 
 def run_transform(
@@ -137,3 +152,7 @@ def run_transform(
 ) -> list[StepRecord]:
     """From the staging tables, or the given ``feeds``, to the cleaned tables, the marts and their audit."""
     return run_steps(warehouse, Transform(warehouse, by_day, feeds).steps(), options)
+
+
+def _load_step(warehouse: Warehouse, raw_dir: str) -> Step:
+    return Step("stage_feeds", lambda: stage_raw_files(warehouse, raw_dir), _STAGED)

@@ -38,7 +38,9 @@ def defect_detection_drill(spend: DataFrame, events: DataFrame, deals: DataFrame
     """
     spark = spend.sparkSession
     spend = materialize(spend)
-    resolved = null_unknown_campaigns(events.select("event_id", "utm_campaign_id", F.col("utm_campaign_id").alias("tag")), spend)
+    # Each event keeps its tag as sent, and the cleaned one beside it shows whether it resolves.
+    tagged = events.select("event_id", "utm_campaign_id", F.col("utm_campaign_id").alias("tag"))
+    resolved = null_unknown_campaigns(tagged, spend)
     events, deals = concurrently(spark, materialize, [resolved, deals])
     tables = {AD_SPEND.name: spend, WEB_EVENTS.name: events, CRM_SALES.name: deals}
     # Text that sorts after every campaign id cannot be one.

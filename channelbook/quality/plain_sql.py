@@ -200,7 +200,7 @@ FROM (SELECT DISTINCT channel FROM spend) LEFT JOIN once ON utm_channel = channe
 
 CAMPAIGN_TAG_AUDIT = f"""
 WITH {CLEANED},
-judged AS (
+flagged AS (
     SELECT utm_campaign_id AS campaign_id,
            NOT EXISTS (FROM spend s WHERE s.campaign_id = utm_campaign_id AND s.channel = utm_channel) AS wrong,
            NOT EXISTS (FROM spend s WHERE s.campaign_id = utm_campaign_id AND s.date = timestamp::DATE) AS off_day
@@ -208,7 +208,7 @@ judged AS (
 ),
 traffic AS (
     SELECT campaign_id, count(*) AS events, count(*) FILTER (wrong) AS wrong, count(*) FILTER (off_day) AS off_day
-    FROM judged GROUP BY ALL
+    FROM flagged GROUP BY ALL
 ),
 days AS (
     SELECT *, s.spend > 0 AND NOT EXISTS (FROM once WHERE utm_campaign_id = s.campaign_id AND timestamp::DATE = s.date)
@@ -243,7 +243,8 @@ pairs AS (
     ])
 ),
 best AS (
-    SELECT tag, count(*) AS candidates, first(campaign ORDER BY distance, campaign) AS suggested, min(distance) AS distance
+    SELECT tag, count(*) AS candidates, first(campaign ORDER BY distance, campaign) AS suggested,
+           min(distance) AS distance
     FROM pairs GROUP BY tag
 )
 SELECT utm_campaign_id, count(*) AS events, coalesce(candidates, 0) AS candidates, suggested AS suggested_campaign_id,
@@ -257,7 +258,8 @@ FROM (VALUES
     ('spend', (SELECT {total("spend.spend")} FROM spend), (SELECT {total("spend")} FROM daily)),
     ('impressions', (SELECT {total("impressions")} FROM spend), (SELECT {total("impressions")} FROM daily)),
     ('clicks', (SELECT {total("clicks")} FROM spend), (SELECT {total("clicks")} FROM daily)),
-    ('page_views', (SELECT count(*) FROM once WHERE event_type = 'page_view'), (SELECT {total("page_views")} FROM daily)),
+    ('page_views', (SELECT count(*) FROM once WHERE event_type = 'page_view'),
+                   (SELECT {total("page_views")} FROM daily)),
     ('signups', (SELECT count(*) FROM once WHERE event_type = 'signup'), (SELECT {total("signups")} FROM daily)),
     ('purchases', (SELECT count(*) FROM purchases), (SELECT {total("purchases")} FROM daily)),
     ('revenue', (SELECT {total("revenue")} FROM purchases), (SELECT {total("revenue")} FROM daily)),
@@ -282,7 +284,9 @@ FROM customers"""
 
 DEFECT_DETECTION_DRILL = f"""
 WITH {CLEANED},
-tags AS (SELECT utm_campaign_id IN (SELECT campaign_id FROM spend) AS known FROM once WHERE utm_campaign_id IS NOT NULL),
+tags AS (
+    SELECT utm_campaign_id IN (SELECT campaign_id FROM spend) AS known FROM once WHERE utm_campaign_id IS NOT NULL
+),
 planned(defect, injected, violations_before) AS (
     SELECT 'spend_duplicates', count(*) // 50, 0 FROM spend
     UNION ALL SELECT 'event_duplicates', count(*) // 100, 0 FROM once

@@ -41,13 +41,17 @@ def _joined(*parts: T.StructType) -> T.StructType:
 
 @dataclass(frozen=True)
 class Feed:
-    """A source system's export: its columns, intended key and the columns no record may lack."""
+    """A source system's export.
+
+    No record may lack the ``required`` columns. ``line_table`` is the dataset table that archives its raw lines.
+    """
 
     name: str
     file_format: Literal["csv", "jsonl"]
     schema: T.StructType
     key: tuple[str, ...]
     required: tuple[str, ...]
+    line_table: str
 
     @property
     def columns(self) -> list[str]:
@@ -87,6 +91,7 @@ AD_SPEND = Feed(
     ),
     key=("campaign_id", "date"),
     required=("date", "channel", "campaign_id"),
+    line_table="ad_spend_lines",
 )
 
 WEB_EVENTS = Feed(
@@ -103,6 +108,7 @@ WEB_EVENTS = Feed(
     ),
     key=("event_id",),
     required=("event_id", "timestamp"),
+    line_table="web_event_lines",
 )
 
 CRM_SALES = Feed(
@@ -118,6 +124,7 @@ CRM_SALES = Feed(
     ),
     key=("deal_id",),
     required=("deal_id",),
+    line_table="crm_sales_lines",
 )
 
 FEEDS = (AD_SPEND, WEB_EVENTS, CRM_SALES)

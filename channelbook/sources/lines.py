@@ -7,7 +7,7 @@ expressions only and needs no shuffle, so it works the same on batches and strea
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -50,6 +50,15 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.isnotnull("reason")).select("file_name", "line_id", "reason", "line")
 
 
+def rejection_summary(parsed: DataFrame) -> DataFrame:
+    """Per file and reason: the unreadable ``lines``, their share of the file, and the first of them to look at."""
+    reasons = parsed.groupBy("file_name", "reason").agg(
+        F.count("*").alias("lines"), F.min("line_id").alias("first_line_id")
+    )
+    share = F.col("lines") / F.sum("lines").over(Window.partitionBy("file_name"))
+    return reasons.withColumn("share_of_file", share).where(F.isnotnull("reason"))
+
+
 def _parse_csv(lines: DataFrame, feed: Feed) -> DataFrame:
     split = lines.withColumns({"_header": _csv_fields("header"), "_fields": _csv_fields("line")})
     named = split.withColumn("_names", F.transform("_header", _unquoted))
@@ -97,7 +106,8 @@ def _parse_json(lines: DataFrame, feed: Feed) -> DataFrame:
     members = ", ".join(f"`{name}`: variant" for name in feed.columns)
     schema = f"items array<struct<_seal: string, {members}>>, error string"
     options = {**STRICT_JSON, "columnNameOfCorruptRecord": "error"}
-    decoded = lines.withColumn("_hash", F.hex(F.xxhash64("line"))).withColumn("_json", F.from_json(wrapped, schema, options))
+    hashed = lines.withColumn("_hash", F.hex(F.xxhash64("line")))
+    decoded = hashed.withColumn("_json", F.from_json(wrapped, schema, options))
 
     first, record, last = (F.get("_json.items", index) for index in range(3))
     is_sealed = (F.size("_json.items") == 3) & (first["_seal"] == F.col("_hash")) & (last["_seal"] == F.col("_hash"))

@@ -8,10 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from channelbook.dataset import Dataset
-from channelbook.schemas import AD_SPEND, CRM_SALES, WEB_EVENTS
+from channelbook.operators.stacking import stack_tables
+from channelbook.schemas import AD_SPEND, CRM_SALES, FEEDS, WEB_EVENTS
 from channelbook.session import scratch_folder
 from channelbook.sources import exports
 from channelbook.sources.drift import schema_drift
+from channelbook.sources.lines import parse_lines, rejection_summary
 from channelbook.sources.warehouse import Warehouse
 
 _DEALS_BY_LEAD_SOURCE = """
@@ -50,3 +52,10 @@ def export_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     spend_files = schema_drift(data.raw("ad_spend_lines"), AD_SPEND)
     return spend_files.unionByName(schema_drift(data.raw("crm_sales_lines"), CRM_SALES))
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the lines of each archived file are unreadable, to tell a broken exporter from stray damage."""
+    data = Dataset(spark, data_dir)
+    summaries = {feed.name: rejection_summary(parse_lines(data.raw(feed.line_table), feed)) for feed in FEEDS}
+    return stack_tables(summaries).withColumnRenamed("table_name", "feed")

@@ -68,9 +68,18 @@ class StoredTable:
         return sorted(self._pointer().folders)
 
     def folders(self) -> list[str]:
-        """The Parquet folders of the current version, for other engines and for retention policies."""
+        """The Parquet folders of the current version, for other engines to read."""
         return self._paths(self._pointer(), None)
 
+    def unused_folders(self) -> list[str]:
+        """What replaced versions and failed writes left behind, for a retention policy to remove while no job runs."""
+        used = {folder for folders in self._pointer().folders.values() for folder in folders}
+        partly_used = {folder.rpartition("/")[0] for folder in used}
+        unused = []
+        for write in (f"data/{name}" for name in list_names(self.spark, f"{self._folder}/data")):
+            unused += self._partition_folders(write).values() if write in partly_used else [write]
+        return sorted(f"{self._folder}/{folder}" for folder in unused if folder not in used)
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the table, or of some partitions, as they are now. Later writes do not affect them."""
         pointer = self._pointer()
@@ -115,6 +124,12 @@ class StoredTable:
             pointer.folders.pop(partition, None)
         self._commit(rows, pointer, version)
 
+    def compact(self) -> None:
+        """Rewrite the partitions that appends have scattered over several folders. The rows stay the same."""
+        scattered = [name for name, folders in self._pointer().folders.items() if len(folders) > 1]
+        if scattered:
+            self.replace_partitions(self.read(scattered), scattered)
+
     def _pointer(self, version: int | None = None) -> _Pointer:
         return _Pointer(**self._pointers.load(version))
 
@@ -122,6 +137,11 @@ class StoredTable:
         wanted = pointer.folders.keys() if partitions is None else pointer.folders.keys() & set(partitions)
         return [f"{self._folder}/{folder}" for name in sorted(wanted) for folder in pointer.folders[name]]
 
+    def _partition_folders(self, write: str) -> dict[str, str]:
+        prefix = f"{_PARTITION}="
+        names = [name for name in list_names(self.spark, f"{self._folder}/{write}") if name.startswith(prefix)]
+        return {unquote(name.removeprefix(prefix)): f"{write}/{name}" for name in names}
+
     def _commit(self, rows: DataFrame, pointer: _Pointer, version: int) -> None:
         folder = f"data/{uuid.uuid4().hex}"
         path = f"{self._folder}/{folder}"
@@ -132,8 +152,7 @@ class StoredTable:
             labelled = rows.withColumn(_PARTITION, pointer.partition())
             arranged = labelled.hint("rebalance", _PARTITION) if pointer.rebalance else labelled
             arranged.write.partitionBy(_PARTITION).parquet(path)
-            names = [name for name in list_names(self.spark, path) if name.startswith(f"{_PARTITION}=")]
-            written = {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in names}
+            written = self._partition_folders(folder)
         for partition, new_folder in written.items():
             pointer.folders.setdefault(partition, []).append(new_folder)
         pointer.schema = rows.schema.toNullable().jsonValue()

@@ -76,7 +76,8 @@ def sliding_funnel(
 
 def running_deals(events: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep each buyer's purchases, value and latest channel in `RUNNING_DEALS`, for syncing to the CRM."""
-    purchases = first_deliveries(events.where(is_purchase() & has_user()), "timestamp", "user_id", "utm_channel", "revenue")
+    relevant = events.where(is_purchase() & has_user())
+    purchases = first_deliveries(relevant, "timestamp", "user_id", "utm_channel", "revenue")
     latest = F.max(F.struct(*EVENT_ORDER, "utm_channel"))
     totals = purchases.groupBy("user_id").agg(
         F.count("*").alias("purchases"),

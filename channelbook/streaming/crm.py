@@ -28,7 +28,8 @@ def acquisition_cost(
     """
     spark = warehouse.spark
     stored, mart = warehouse.table(SYNCED_DEALS), warehouse.table(ACQUISITION_MART)
-    costs, buyers = concurrently(spark, materialize, [acquisition.channel_spend(spend), acquisition.buyer_channels(events)])
+    static_sides = [acquisition.channel_spend(spend), acquisition.buyer_channels(events)]
+    costs, buyers = concurrently(spark, materialize, static_sides)
 
     def publish() -> None:
         customers = acquisition.channel_customers(live_deals(stored.read()), buyers)

@@ -40,7 +40,9 @@ def ingested_files(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def clean_events(events: DataFrame, spend: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+def clean_events(
+    events: DataFrame, spend: DataFrame, warehouse: Warehouse, interval: str | None = None
+) -> StreamingQuery:
     """Append each event once to the cleaned table, nulling tags that the clean ``spend`` did not have at the start."""
     campaigns = materialize(known_campaigns(spend))
     table = warehouse.table(WEB_EVENTS.cleaned)

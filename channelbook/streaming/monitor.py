@@ -64,14 +64,16 @@ def _row_counts(arrivals: DataFrame, campaigns: DataFrame) -> DataFrame:
         F.count("*").alias("n_rows"), F.count_if(F.isnull("user_id")).alias("null_users")
     )
     orphans = F.when(F.isnotnull("campaign_id") & F.isnull("is_known"), F.col("n_rows"))
-    return tags.join(campaigns, "campaign_id", "left").withColumns({"redeliveries": F.col("n_rows"), "orphans": orphans})
+    looked_up = tags.join(campaigns, "campaign_id", "left")
+    return looked_up.withColumns({"redeliveries": F.col("n_rows"), "orphans": orphans})
 
 
 def _earlier_receipts(batch: DataFrame, originals: DataFrame) -> DataFrame:
     """The batch's events that are new or were received in an earlier hour than the ``previous`` earliest one."""
     earliest = batch.groupBy("event_id").agg(F.min("hour_start").alias("hour_start"))
     known = narrow_to_keys(originals, batch, "event_id").groupBy("event_id").agg(F.min("hour_start").alias("previous"))
-    return earliest.join(known, "event_id", "left").where(F.isnull("previous") | (F.col("hour_start") < F.col("previous")))
+    is_earlier = F.isnull("previous") | (F.col("hour_start") < F.col("previous"))
+    return earliest.join(known, "event_id", "left").where(is_earlier)
 
 
 def _totalled(counts: DataFrame) -> DataFrame:

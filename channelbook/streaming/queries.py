@@ -76,5 +76,6 @@ def stream_acquisition_cost(spark: SparkSession, data_dir: str, location: str |
     """Keep the acquisition mart current as CRM syncs stream in."""
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, location)
     events = data.events("user_id", "event_type", "utm_channel")
-    crm.acquisition_cost(data.stream("crm_sales_updates"), data.spend(), events, data.deals(), warehouse).awaitTermination()
+    syncs = data.stream("crm_sales_updates")
+    crm.acquisition_cost(syncs, data.spend(), events, data.deals(), warehouse).awaitTermination()
     return warehouse.read(ACQUISITION_MART)

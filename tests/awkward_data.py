@@ -14,7 +14,8 @@ _DAYS = 16
 _SPEND_CHANNELS = ["google_ads", "google_ads", "facebook_ads", "tiktok_ads", "podcast_ads"]
 _EVENT_CHANNELS = [*_SPEND_CHANNELS[:4], "linkedin_ads", "organic", "direct", "Google_Ads", "(none)", "", "é🌿", None]
 _CAMPAIGNS = ["GO-1", "GO-1", "GO-1", "GO-11", "go-1", "FA-2", "FA-22", "TI-🌿", "TI-￮", "X" * 80]
-_BAD_TAGS = [" go-1 ", "GO-", "GO-12", "GO-111", "FA2", "TI-é", "X" * 79, "X" * 40 + "y" + "X" * 39, "", "NEW-1", "NEG-1"]
+_LONG_TYPOS = ["X" * 79, "X" * 40 + "y" + "X" * 39]
+_BAD_TAGS = [" go-1 ", "GO-", "GO-12", "GO-111", "FA2", "TI-é", *_LONG_TYPOS, "", "NEW-1", "NEG-1"]
 _EVENT_TYPES = ["page_view"] * 6 + ["signup"] * 2 + ["purchase"] * 2 + ["Purchase", "refund", None]
 _USERS = [7] * 20 + [None] * 4 + [-5, 0, 2**63 - 1, *range(100, 130)]
 _NAMES = ["spring", " spaced ", 'a "b", c', "two\nlines", "back\\slash", "茶碗", None]
@@ -46,7 +47,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     spend_rows += [(_FIRST_DAY.date(), "linkedin_ads", "NEG-1", None, -1.0, 1, 1.0), *spend_rows[:10] * 2]
     events = [event(number, range(_DAYS)) for number in range(900)]
     deals = [deal(range(60)) for _ in range(90)]
-    deliveries = {(row[0], row[-1]): row for row in ((*event(pick(range(880, 980)), later), moment(later)) for _ in range(200))}
+    received = [(*event(pick(range(880, 980)), later), moment(later)) for _ in range(200)]
+    deliveries = {(row[0], row[-1]): row for row in received}
     busy_deal = [deal(range(1)) for _ in range(2)]
     return {
         "ad_spend": spend_rows,

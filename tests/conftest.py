@@ -7,10 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from channelbook.session import BROADCAST_BYTES, CHAIN_MEMORY_BYTES, MIN_SLICE_ROWS, build_session, configured
+from channelbook.session import build_session, configured
 from channelbook.sources.warehouse import Warehouse
 from tests.awkward_data import awkward_tables
-from tests.helpers import write_dataset
+from tests.helpers import AS_IF_HUGE, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": 8,
             "spark.driver.memory": "8g",
+            "spark.sql.codegen.cache.maxEntries": 5000,
             "spark.ui.showConsoleProgress": False,
             "spark.checkpoint.dir": folder / "shared",
             "spark.sql.warehouse.dir": folder / "catalog",
@@ -59,17 +60,5 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
-    """Make small tables take the code paths of huge ones: nothing fits in memory and busy keys are sliced.
-
-    The session also gets a time zone whose clocks change within the test data, and leaves ANSI mode.
-    """
-    settings = {
-        BROADCAST_BYTES: -1,
-        CHAIN_MEMORY_BYTES: -1,
-        MIN_SLICE_ROWS: 5,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.session.timeZone": "America/New_York",
-        "spark.sql.ansi.enabled": False,
-    }
-    with configured(spark, settings):
+    with configured(spark, AS_IF_HUGE):
         yield

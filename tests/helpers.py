@@ -20,11 +20,22 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from channelbook.catalog import Query
 from channelbook.schemas import DATASET_TABLES
-from channelbook.session import local_frame
+from channelbook.session import BROADCAST_BYTES, CHAIN_MEMORY_BYTES, MIN_SLICE_ROWS, local_frame
 from channelbook.sources.files import Document
 
 Rows = Iterable[Sequence[Any]]
 
+# Makes small tables take the code paths of huge ones: nothing fits in memory and busy keys are sliced. The session
+# also leaves ANSI mode and gets a time zone whose clocks change within the test data.
+AS_IF_HUGE = {
+    BROADCAST_BYTES: -1,
+    CHAIN_MEMORY_BYTES: -1,
+    MIN_SLICE_ROWS: 5,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.ansi.enabled": False,
+    "spark.sql.session.timeZone": "America/New_York",
+}
+
 
 def day(text: str) -> date:
     """A day of 2026, written like ``03-01``."""
@@ -121,13 +132,17 @@ class Crash(BaseException):
 
 
 @contextmanager
-def failing_commits(should_fail: Callable[[str], bool], error: type[BaseException] = Crash) -> Iterator[None]:
-    """Interrupt chosen table writes after their files are written but before the table points at them."""
+def failing_commits(
+    should_fail: Callable[[str], bool], error: type[BaseException] = Crash, just_after: bool = False
+) -> Iterator[None]:
+    """Interrupt the writes of chosen tables just before the table points at their files, or ``just_after``."""
     save = Document.save
 
     def interrupted(document: Document, *args: Any, **kwargs: Any) -> None:
         table_name = re.search(r"/tables/(\w+)/", document.path(1))
         if table_name and should_fail(table_name[1]):
+            if just_after:
+                save(document, *args, **kwargs)
             raise error("simulated outage")
         save(document, *args, **kwargs)
 

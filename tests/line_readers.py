@@ -40,7 +40,8 @@ def _csv_record(feed: Feed, header: str, line: str) -> dict:
     names = _fields(header)
     values = dict(zip(names, _fields(line), strict=True))
     _require(all(names.count(name) == 1 for name in feed.columns))
-    return {f.name: _typed(values[f.name], f.dataType.simpleString(), " ") if values[f.name] else None for f in feed.schema}
+    kinds = {field.name: field.dataType.simpleString() for field in feed.schema}
+    return {name: _typed(values[name], kind, " ") if values[name] else None for name, kind in kinds.items()}
 
 
 def _json_record(feed: Feed, line: str) -> dict:

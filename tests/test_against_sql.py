@@ -1,29 +1,42 @@
-"""Every query that plain SQL can state returns exactly what that SQL does."""
+"""Every query that plain SQL can state returns exactly what that SQL does, and the others survive empty tables."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from channelbook.catalog import all_queries
-from tests.helpers import assert_matches_sql, plain_sql_of
-
-for_each_query = pytest.mark.parametrize("query", list(filter(plain_sql_of, all_queries().values())))
-
-
-@for_each_query
-def test_on_sample_data(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), sample_dir, plain_sql_of(query))
-
-
-@for_each_query
-def test_on_awkward_data_as_if_huge(spark, awkward_dir, as_if_huge, query):
-    assert_matches_sql(query(spark, awkward_dir), awkward_dir, plain_sql_of(query))
-
-
-@pytest.mark.parametrize("query", all_queries().values())
-def test_on_empty_tables(spark, empty_dir, query):
-    result = query(spark, empty_dir)
-    if plain_sql_of(query):
-        assert_matches_sql(result, empty_dir, plain_sql_of(query))
-    else:
-        result.collect()
+from channelbook.session import configured
+from tests.helpers import AS_IF_HUGE, assert_matches_sql, plain_sql_of
+
+QUERIES = all_queries()
+CASES = [
+    (name, dataset)
+    for name, query in QUERIES.items()
+    for dataset in (["sample", "awkward", "empty"] if plain_sql_of(query) else ["empty"])
+]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
+    """The selected cases, running side by side in sessions of their own, as one alone leaves most cores idle."""
+    datasets = {"sample": (sample_dir, {}), "awkward": (awkward_dir, AS_IF_HUGE), "empty": (empty_dir, {})}
+
+    def compare(name: str, dataset: str) -> None:
+        (data_dir, settings), query, session = datasets[dataset], QUERIES[name], spark.newSession()
+        with configured(session, settings):
+            if plain_sql_of(query):
+                assert_matches_sql(query(session, data_dir), data_dir, plain_sql_of(query))
+            else:
+                query(session, data_dir).collect()
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {item.nodeid: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "dataset"), CASES)
+def test_query(request, comparisons, name, dataset):
+    comparisons[request.node.nodeid].result()

@@ -73,7 +73,8 @@ def test_campaign_values_solve_the_chain(spark, data_dir):
 
 def test_shapley_values_equal_the_mean_over_all_orders_of_joining(spark, data_dir):
     players = [*STANDARD_CHANNELS, "other"]
-    journeys = [({c if c in STANDARD_CHANNELS else "other" for c in states}, won) for states, won in journeys_of(data_dir)]
+    player_of_event = f"if(utm_channel IN {STANDARD_CHANNELS}, utm_channel, 'other')"
+    journeys = [(set(states), won) for states, won in journeys_of(data_dir, player_of_event)]
 
     @cache
     def worth(coalition: frozenset) -> float:

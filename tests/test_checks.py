@@ -59,7 +59,8 @@ def test_the_parts_of_a_composite_key_do_not_run_together(spark):
 
 
 def test_only_a_failed_blocking_check_is_fatal(spark):
-    assert [run_one(spark, Uniqueness("t", "v", severity), [1, 1]).fatal for severity in ("fail", "warn")] == [True, False]
+    assert run_one(spark, Uniqueness("t", "v", "fail"), [1, 1]).fatal
+    assert not run_one(spark, Uniqueness("t", "v", "warn"), [1, 1]).fatal
     with pytest.raises(ValueError, match="severity"):
         run_one(spark, Uniqueness("t", "v", "error"), [1])
 

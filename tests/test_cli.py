@@ -58,4 +58,4 @@ def test_queries_are_listed_and_run_by_name(spark, awkward_dir, tmp_path, capsys
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())
     main(["query", "table_row_counts", "--data-dir", awkward_dir, "--output", str(tmp_path / "counts")])
-    assert spark.read.parquet(str(tmp_path / "counts")).count() == 3
+    assert spark.read.parquet(str(tmp_path / "counts")).count() == 6

@@ -3,8 +3,6 @@ from __future__ import annotations
 import logging
 import math
 
-from pyspark.sql import functions as F
-
 from channelbook.dataset import Dataset
 from channelbook.operators.sampling import Sample
 from channelbook.quality import defects, queries
@@ -56,9 +54,10 @@ def test_only_paid_events_become_orphans_and_their_number_is_logged(spark, sampl
 
 
 def test_defects_keep_the_schema_of_any_table_and_hit_all_rows_if_there_are_too_few(spark):
-    amounts = local_frame(spark, [(3,), (-2,), (0,), (None,)], "`net amount` int").withColumn("tags", F.array(F.lit("a")))
+    amounts = local_frame(spark, [(n, ["a"]) for n in (3, -2, 0, None)], "`net amount` int, tags array<string>")
     everything = Sample(count=10)
-    assert_same_rows(defects.inject_negatives(amounts, "net amount", everything), [(n, ["a"]) for n in (-3, -2, 0, None)])
+    negated = defects.inject_negatives(amounts, "net amount", everything)
+    assert_same_rows(negated, [(n, ["a"]) for n in (-3, -2, 0, None)])
     assert_same_rows(defects.inject_nulls(amounts, "net amount", everything), [(None, ["a"])] * 4)
     doubled = defects.inject_duplicates(amounts, everything)
     assert doubled.dtypes == amounts.dtypes

@@ -24,7 +24,8 @@ TEXTS = ["".join(part) for length in (1, 2, 3) for part in itertools.product('a"
 
 
 def test_csv_round_trip_loses_nothing(spark, tmp_path, as_if_huge):
-    rows = [(text, 2**63 - 1, at("03-08 02:30:00.000001"), 12345678.91, None, text) for text in [*TEXTS, "x" * 100_000, "null"]]
+    texts = [*TEXTS, "x" * 100_000, "null"]
+    rows = [(text, 2**63 - 1, at("03-08 02:30:00.000001"), 12345678.91, None, text) for text in texts]
     write_csv(table(spark, "crm_sales", rows), str(tmp_path))
     assert_same_rows(read_csv(spark, str(tmp_path), CRM_SALES.schema), rows, tolerance=0)
 
@@ -34,7 +35,7 @@ def test_csv_round_trip_loses_nothing(spark, tmp_path, as_if_huge):
             header, *body = csv.reader(lines, strict=True)
         assert header == CRM_SALES.columns
         records += body
-    assert sorted((record[0], record[4], record[5]) for record in records) == sorted((row[0], "", row[5]) for row in rows)
+    assert sorted((record[0], *record[4:]) for record in records) == sorted((text, "", text) for text in texts)
 
 
 def test_jsonl_round_trip_loses_nothing(spark, tmp_path, as_if_huge):
@@ -47,7 +48,8 @@ def test_jsonl_round_trip_loses_nothing(spark, tmp_path, as_if_huge):
 def test_jsonl_has_every_key_and_no_nan(spark, tmp_path):
     write_jsonl(table(spark, "web_events", [("e", at("03-01 10:00"), *[None] * 4, float("nan"))]), str(tmp_path))
     (line,) = [line for file in tmp_path.glob("*.json") for line in file.read_text().splitlines()]
-    assert json.loads(line) == dict.fromkeys(WEB_EVENTS.columns) | {"event_id": "e", "timestamp": "2026-03-01T10:00:00.000000"}
+    filled = {"event_id": "e", "timestamp": "2026-03-01T10:00:00.000000"}
+    assert json.loads(line) == dict.fromkeys(WEB_EVENTS.columns) | filled
 
 
 @pytest.mark.parametrize(("write", "read"), [(write_csv, read_csv), (write_jsonl, read_jsonl)])
@@ -64,7 +66,7 @@ def test_an_export_replaces_an_earlier_one_but_nothing_else(spark, tmp_path, wri
 
 def test_csv_columns_bind_by_name(spark, tmp_path):
     file = tmp_path / "deals.csv"
-    file.write_bytes(b"note,lead_source,sales_rep,deal_value,close_date,user_id,deal_id\r\nx,inbound,rep1,100,,1.0,d1\r\n")
+    file.write_text(f"note,{','.join(reversed(CRM_SALES.columns))}\r\nx,inbound,rep1,100,,1.0,d1\r\n")
     assert_same_rows(read_csv(spark, str(file), CRM_SALES.schema), [deal_row("d1")])
 
 

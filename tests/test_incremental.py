@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from channelbook.dataset import Dataset
 from channelbook.marts.cleaning import clean_web_events, valid_spend
@@ -56,7 +55,8 @@ def test_a_merge_counts_its_rows_and_rewrites_only_changed_days(spark, warehouse
     stored = warehouse.table("spend")
     stored.replace(table(spark, "ad_spend", [spend_row("03-01"), spend_row("03-02")]), "date")
     first_day = stored.folders()[0]
-    rows = [spend_row("03-01", spend=-1.0), spend_row("03-02", spend=1.0), spend_row("03-02", spend=2.0), spend_row("03-03")]
+    amounts = [("03-01", -1.0), ("03-02", 1.0), ("03-02", 2.0), ("03-03", 3.0)]
+    rows = [spend_row(on, spend=amount) for on, amount in amounts]
     updates = table(spark, "ad_spend_updates", [(n, at("03-04 08:00"), *row) for n, row in enumerate(rows)])
     assert merges.merge_spend(stored, updates) == merges.MergeCounts(inserted=1, replaced=1, ignored=2)
     assert first_day in stored.folders()
@@ -96,7 +96,9 @@ def test_the_daily_mart_catches_up_after_a_stop_at_each_write(spark, awkward_dir
 def test_only_affected_days_are_rewritten_and_only_past_the_gate(spark, warehouse):
     visit = event_row("e1", "03-01 10:00")
     publish_daily_mart(
-        warehouse, table(spark, "ad_spend", [spend_row("03-01"), spend_row("03-02")]), table(spark, "web_events", [visit])
+        warehouse,
+        table(spark, "ad_spend", [spend_row("03-01"), spend_row("03-02")]),
+        table(spark, "web_events", [visit]),
     )
     mart = warehouse.table(DAILY_MART)
     before = mart.folders()
@@ -110,7 +112,8 @@ def test_only_affected_days_are_rewritten_and_only_past_the_gate(spark, warehous
     redelivered = table(spark, "web_event_updates", [(*visit, at("03-05 08:00"))])
     assert update_daily_mart(warehouse, moved, redelivered) == ["2026-03-02"]
     assert mart.folders()[0] == before[0]
-    assert_same_rows(mart.read().select("date", "channel"), [(day("03-01"), "google_ads"), (day("03-02"), "tiktok_ads")])
+    remaining = [(day("03-01"), "google_ads"), (day("03-02"), "tiktok_ads")]
+    assert_same_rows(mart.read().select("date", "channel"), remaining)
 
 
 def test_restoring_tags_twice_equals_cleaning_with_all_spend_known(spark, awkward_dir, warehouse):

@@ -4,21 +4,22 @@ from __future__ import annotations
 
 import json
 import random
+from collections import Counter
 
 import pytest
 
 from channelbook.marts.plain_sql import CHANNEL_PERFORMANCE_DAILY
 from channelbook.plans import queries
 from channelbook.plans.staging import UnreadableLinesError, stage_lines
-from channelbook.schemas import AD_SPEND, CRM_SALES, WEB_EVENTS
+from channelbook.schemas import AD_SPEND, CRM_SALES, FEEDS, WEB_EVENTS
 from channelbook.session import configured
 from channelbook.sources.archives import read_archive
 from channelbook.sources.drift import schema_drift
 from channelbook.sources.lines import accepted_rows, parse_lines
+from channelbook.sources.queries import quarantine_summary
 from tests.helpers import assert_matches_sql, assert_same_rows, rows_of, run_sql, table, write_dataset
 from tests.line_readers import readable_rows
 
-LINE_TABLES = {AD_SPEND: "ad_spend_lines", WEB_EVENTS: "web_event_lines", CRM_SALES: "crm_sales_lines"}
 DEAL_HEADER = ",".join(CRM_SALES.columns)
 EVENT = '"event_id": "e", "timestamp": "2026-03-08T02:30:00"'
 
@@ -41,7 +42,7 @@ def damaged(line: str, alphabet: str, n: int) -> list[str]:
 
 
 def assert_parsed_like_python(spark, feed, lines):
-    parsed = parse_lines(table(spark, LINE_TABLES[feed], lines).repartition(4), feed)
+    parsed = parse_lines(table(spark, feed.line_table, lines).repartition(4), feed)
     expected = readable_rows(feed, lines)
     assert 0 < len(expected) < len(lines)
     assert_same_rows(accepted_rows(parsed).drop("file_name"), expected, tolerance=0)
@@ -52,7 +53,7 @@ def assert_parsed_like_python(spark, feed, lines):
     [(AD_SPEND, queries.load_ad_spend), (WEB_EVENTS, queries.load_web_events), (CRM_SALES, queries.load_crm_sales)],
 )
 def test_every_sample_line_is_staged_or_quarantined(spark, sample_dir, warehouse, feed, load):
-    lines = rows_of(run_sql(sample_dir, f"FROM {LINE_TABLES[feed]}"))
+    lines = rows_of(run_sql(sample_dir, f"FROM {feed.line_table}"))
     readable = readable_rows(feed, lines)
     assert_same_rows(load(spark, sample_dir, warehouse.location), readable, tolerance=0)
     staged_ids = {row[0] for row in readable}
@@ -60,10 +61,19 @@ def test_every_sample_line_is_staged_or_quarantined(spark, sample_dir, warehouse
     assert_same_rows(warehouse.read(feed.quarantine).dropna().drop("reason"), unreadable)
 
 
+def test_unreadable_lines_are_summarized_per_file(spark, sample_dir):
+    expected = Counter()
+    for feed in FEEDS:
+        lines = rows_of(run_sql(sample_dir, f"FROM {feed.line_table}"))
+        expected.update((feed.name, line[1]) for line in lines if not readable_rows(feed, [line]))
+    found = quarantine_summary(spark, sample_dir).groupBy("feed", "file_name").sum("lines")
+    assert_same_rows(found, [(*file, n) for file, n in expected.items()])
+
+
 def test_backfill_publishes_the_mart_of_the_readable_lines(spark, sample_dir, tmp_path):
     feeds = {
-        feed.name: [row[1:] for row in readable_rows(feed, rows_of(run_sql(sample_dir, f"FROM {lines}")))]
-        for feed, lines in LINE_TABLES.items()
+        feed.name: [row[1:] for row in readable_rows(feed, rows_of(run_sql(sample_dir, f"FROM {feed.line_table}")))]
+        for feed in FEEDS
     }
     mart = queries.backfill_from_raw_lines(spark, sample_dir)
     assert_matches_sql(mart, write_dataset(tmp_path, feeds), CHANNEL_PERFORMANCE_DAILY)
@@ -71,7 +81,8 @@ def test_backfill_publishes_the_mart_of_the_readable_lines(spark, sample_dir, tm
 
 def test_csv_edge_cases_and_random_damage(spark, as_if_huge):
     good = 'd1,-12,2026-03-08 02:30:00.25,10.50," a ""b"", 🌿 ",'
-    times = ["2026-02-29 00:00:00", "2026-01-01 24:00:00", "2026-01-01 23:59:60", "0000-01-01 00:00:00", "0001-01-01 00:00:00"]
+    days, clocks = ["2026-02-29", "0000-01-01", "0001-01-01"], ["00:00:00", "24:00:00", "23:59:60"]
+    times = [f"{day} {clock}" for day in days for clock in clocks]
     numbers = [str(2**63), str(-(2**63)), "007", "+1", "1.0", " 1", "1e3", "١", ".5", "5.", "NaN", '"5"', '""', "1\n"]
     lines = [
         *[f"d,1,{time},1,," for time in times],
@@ -80,19 +91,31 @@ def test_csv_edge_cases_and_random_damage(spark, as_if_huge):
         "d,,,,," + '"' + 'x"",' * 50_000 + '"',
         *damaged(good, '",. -1x\\\n', 3000),
     ]
-    headers = [f'"deal_id",{DEAL_HEADER[8:]}', DEAL_HEADER.upper(), f"{DEAL_HEADER},deal_id", f'{DEAL_HEADER},"a,b"', f'"{DEAL_HEADER}']
-    texts = [(DEAL_HEADER, line) for line in lines] + [(header, line) for header in headers for line in (good, good + ",x")]
+    headers = [
+        DEAL_HEADER.replace("deal_id", '"deal_id"'),
+        DEAL_HEADER.upper(),
+        f"{DEAL_HEADER},deal_id",
+        f'{DEAL_HEADER},"a,b"',
+        f'"{DEAL_HEADER}',
+    ]
+    texts = [(DEAL_HEADER, line) for line in lines]
+    texts += [(header, line) for header in headers for line in (good, good + ",x")]
     assert_parsed_like_python(spark, CRM_SALES, numbered(texts))
 
 
 def test_json_edge_cases_and_random_damage(spark, as_if_huge):
-    values = ["null", "1", "-0", "1.0", "1e2", "01", str(2**63), str(-(2**63)), '"1"', '""', "true", "[]", "{}", "NaN", '"NaN"']
+    values = f'null 1 -0 1.0 1e2 01 {2**63} {-(2**63)} "1" "" true [] {{}} NaN "NaN"'.split()
     good = json.dumps(
-        {"revenue": 1.5, "event_id": "é\"\n", "x": {"user_id": [None]}, "timestamp": "2026-03-08T02:30:00.5", "user_id": 7}
+        dict(revenue=1.5, event_id='é"\n', x={"user_id": [None]}, timestamp="2026-03-08T02:30:00.5", user_id=7)
     )
     lines = [
-        *[f'{{{EVENT}, "{name}": {value}}}' for name in (*WEB_EVENTS.columns, "extra", "_seal", "error") for value in values],
-        *[f"{{{EVENT}}}{tail}" for tail in ("", " \t", " x", "{}", ",{}", "]", "]}", '],"items":[{' + EVENT + "}", "// note")],
+        *[
+            f'{{{EVENT}, "{name}": {value}}}'
+            for name in (*WEB_EVENTS.columns, "extra", "_seal", "error")
+            for value in values
+        ],
+        *[f"{{{EVENT}}}{tail}" for tail in ("", " \t", " x", "{}", ",{}", "]", "]}", "// note")],
+        f'{{{EVENT}}}],"items":[{{{EVENT}}}',
         *[f'{{"user_id": {first}, {EVENT}, "user_id": 2}}' for first in ('"guest"', '{"a": 1}', "NaN")],
         f'{{{EVENT}, "x": {{"a": 1, "a": 2}}, "USER_ID": "x", "user\\u005fid": 3}}',
         *[f"[{{{EVENT}}}]", "{" + EVENT.replace('"', "'") + "}", "", " ", "null", '""', "7"],
@@ -128,7 +151,12 @@ def test_header_drift(spark):
         DEAL_HEADER: ("", "", False, True),
         f"x,{DEAL_HEADER},x,": ("", "x,x,", False, True),
         f"{DEAL_HEADER},deal_id": ("", "", False, False),
-        "user_id,deal_id, close_date,Deal_Value,sales_rep,lead_source": ("close_date,deal_value", " close_date,Deal_Value", True, False),
+        "user_id,deal_id, close_date,Deal_Value,sales_rep,lead_source": (
+            "close_date,deal_value",
+            " close_date,Deal_Value",
+            True,
+            False,
+        ),
     }
     lines = table(spark, "crm_sales_lines", numbered([(header, "") for header in drifts]))
     found = schema_drift(lines, CRM_SALES).drop("feed", "file_name", "n_lines")

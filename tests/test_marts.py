@@ -35,7 +35,8 @@ def example(tmp_path_factory) -> str:
         deal_row("d2", 2, "03-02 08:00", 70.0),
         deal_row("d3", 3, None, 10.0),
     ]
-    return write_dataset(tmp_path_factory.mktemp("example"), {"ad_spend": spend, "web_events": events, "crm_sales": deals})
+    feeds = {"ad_spend": spend, "web_events": events, "crm_sales": deals}
+    return write_dataset(tmp_path_factory.mktemp("example"), feeds)
 
 
 def test_raw_defects_are_counted_and_cleaning_removes_them(spark, example):

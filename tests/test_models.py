@@ -1,4 +1,4 @@
-"""Models are judged on held-out data, and must not be influenced by it."""
+"""Models are evaluated on held-out data, and must not be influenced by it."""
 
 from __future__ import annotations
 
@@ -21,7 +21,8 @@ def area_under_roc(scores, outcomes) -> float:
 
 def test_click_estimates_beat_one_overall_rate_on_later_days(spark, sample_dir):
     spend = Dataset(spark, sample_dir).spend().select("campaign_id", "date", "impressions")
-    rows = queries.impute_missing_clicks(spark, sample_dir).join(spend, ["campaign_id", "date"]).dropna().toArrow().to_pandas()
+    estimates = queries.impute_missing_clicks(spark, sample_dir)
+    rows = estimates.join(spend, ["campaign_id", "date"]).dropna().toArrow().to_pandas()
     train, test = rows[rows.date < HOLDOUT_START], rows[rows.date >= HOLDOUT_START]
     baseline = test.impressions * train.clicks.sum() / train.impressions.sum()
     assert (test.predicted_clicks - test.clicks).abs().sum() < 0.5 * (baseline - test.clicks).abs().sum()
@@ -71,19 +72,21 @@ def test_the_media_mix_recovers_planted_curves_and_moves_budget_to_the_better_ch
         for usual in (50.0, 100.0, 200.0):
             amounts = [usual * factor for factor in draw.sample([0.2, 0.5, 1, 1.5, 3] * 12, 60)]
             for n, amount in enumerate(amounts):
-                carried = sum(earlier * carry_over**lag for lag, earlier in enumerate(amounts[n::-1])) * (1 - carry_over)
+                carried = (1 - carry_over) * sum(past * carry_over**lag for lag, past in enumerate(amounts[n::-1]))
                 extra = effect * usual * carried / (carried + half_saturation * usual)
                 incremental[channel] += extra
                 campaign, moment = f"{channel}-{usual}", datetime(2026, 3, 1) + timedelta(days=n)
                 spend.append((moment.date(), channel, campaign, None, amount, 1, 1.0))
                 if effect:
-                    events.append((f"{campaign}-{n}", moment, 1, "purchase", channel, campaign, round(2 * usual + extra, 2)))
+                    revenue = round(2 * usual + extra, 2)
+                    events.append((f"{campaign}-{n}", moment, 1, "purchase", channel, campaign, revenue))
 
     mix = response.media_mix_budget(table(spark, "ad_spend", spend), table(spark, "web_events", events))
     strong, untracked, weak = mix.orderBy("channel").collect()
     for found in (strong, weak):
         assert (found.carry_over, found.half_saturation) == planted[found.channel][:2]
         assert found.incremental_revenue == pytest.approx(incremental[found.channel], rel=0.01)
-    assert strong.proposed_budget - strong.current_budget == pytest.approx(weak.current_budget - weak.proposed_budget, abs=0.02)
+    gained, given_up = strong.proposed_budget - strong.current_budget, weak.current_budget - weak.proposed_budget
+    assert gained == pytest.approx(given_up, abs=0.02)
     assert strong.expected_revenue_change > -weak.expected_revenue_change > 0
     assert (untracked.measurable, untracked.proposed_budget) == (False, untracked.current_budget)

@@ -175,7 +175,9 @@ def test_fuzzy_matches_equal_comparing_every_pair(spark):
     assert_same_rows(nearest_within_one_edit(queries, vocabulary, "id"), expected)
 
 
-@pytest.mark.parametrize(("n_states", "memory"), [(40, 10**9), (3_100, 10**9), (40, 0)], ids=["dense", "sparse", "spark"])
+@pytest.mark.parametrize(
+    ("n_states", "memory"), [(40, 10**9), (3_100, 10**9), (40, 0)], ids=["dense", "sparse", "spark"]
+)
 def test_every_way_of_solving_a_chain_agrees_with_linear_algebra(spark, n_states, memory):
     draw = np.random.default_rng(3)
     transitions, reward = np.zeros((n_states, n_states)), draw.random(n_states)

@@ -40,7 +40,7 @@ def logged_steps(warehouse) -> list[tuple]:
     return [(line["step"], line["status"], line["attempts"]) for line in warehouse.report(RUN_LOG).load()["steps"]]
 
 
-def test_a_refresh_killed_in_mid_write_resumes_and_ends_like_an_undisturbed_one(spark, awkward_dir, warehouse, tmp_path):
+def test_a_refresh_killed_in_mid_write_resumes_to_the_same_warehouse(spark, awkward_dir, warehouse, tmp_path):
     raw_dir = str(tmp_path / "raw")
     land_raw_files(spark, Dataset(spark, awkward_dir).feeds(), raw_dir)
     with failing_commits(lambda name: name == "int_web_events"), pytest.raises(Crash):
@@ -101,7 +101,7 @@ def test_an_ordinary_failure_is_retried_twice(warehouse):
         (None, "same", False, "succeeded"),
     ],
 )
-def test_a_step_is_skipped_only_while_its_earlier_result_holds(spark, warehouse, stop_after, inputs, is_table_changed, status):
+def test_a_step_is_skipped_only_while_its_result_holds(spark, warehouse, stop_after, inputs, is_table_changed, status):
     load = Step("load", lambda: warehouse.table("numbers").replace(spark.range(1)), ["numbers"])
     steps = [load, Step("last", lambda: None)]
     run_steps(warehouse, steps, RunOptions(stop_after=stop_after), "same")

@@ -33,8 +33,9 @@ def assert_counts_close(estimated: dict, exact: dict) -> None:
 
 def test_campaign_reach(spark, data_dir):
     exact = """SELECT utm_campaign_id, count(DISTINCT user_id), count(DISTINCT user_id) FILTER (event_type = 'purchase')
-               FROM web_events WHERE utm_campaign_id IN (SELECT campaign_id FROM ad_spend WHERE spend >= 0) GROUP BY ALL"""
-    assert_counts_close(by_key(analytics.approx_campaign_reach(spark, data_dir), 1), by_key(run_sql(data_dir, exact), 1))
+               FROM web_events SEMI JOIN ad_spend ON utm_campaign_id = campaign_id AND spend >= 0 GROUP BY ALL"""
+    estimated = analytics.approx_campaign_reach(spark, data_dir)
+    assert_counts_close(by_key(estimated, 1), by_key(run_sql(data_dir, exact), 1))
 
 
 def test_rolling_reach(spark, data_dir):
@@ -81,7 +82,8 @@ def test_dominant_sources(spark, data_dir):
 def test_order_value_quantiles(spark, data_dir):
     exact = """SELECT utm_channel, list(revenue) FROM (SELECT DISTINCT * FROM web_events)
                WHERE event_type = 'purchase' AND revenue IS NOT NULL GROUP BY ALL"""
-    orders, estimated = by_key(run_sql(data_dir, exact), 1), by_key(quality.approx_order_value_quantiles(spark, data_dir), 1)
+    orders = by_key(run_sql(data_dir, exact), 1)
+    estimated = by_key(quality.approx_order_value_quantiles(spark, data_dir), 1)
     assert estimated.keys() == orders.keys()
     for channel, (n, *quantiles) in estimated.items():
         (values,) = orders[channel]

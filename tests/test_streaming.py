@@ -12,14 +12,34 @@ from pyspark.sql import DataFrame
 
 from channelbook.dataset import Dataset
 from channelbook.schemas import DATASET_TABLES, WEB_EVENTS
+from channelbook.session import configured
 from channelbook.streaming import plain_sql, queries, visits
 from tests.awkward_data import awkward_tables
-from tests.helpers import assert_matches_sql, assert_same_rows, at, event_row, failing_commits, rows_of, run_sql, write_table
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    event_row,
+    failing_commits,
+    rows_of,
+    run_sql,
+    write_table,
+)
 from tests.line_readers import readable_rows
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    """Every start of a stream opens one state store per shuffle partition, and these tests start many."""
+    with configured(spark, {"spark.sql.shuffle.partitions": 2}):
+        yield
+
+
 def run_with_stops(spark, query, warehouse, folder: Path, tables: dict, source: str) -> DataFrame:
-    """Deliver the source in three shuffled files. While the second is processed, each table's first write fails."""
+    """Deliver the source in three shuffled files.
+
+    The job is stopped before it can store the first file, and each time a table has accepted the second.
+    """
     for name in DATASET_TABLES.keys() - {source}:
         write_table(folder / f"{name}.parquet", name, tables.get(name, []))
     rows = random.Random(4).sample(tables[source], len(tables[source]))
@@ -28,6 +48,8 @@ def run_with_stops(spark, query, warehouse, folder: Path, tables: dict, source:
         write_table(folder / f"{source}.parquet" / f"{number}.parquet", source, rows[number::3])
 
     deliver(0)
+    with failing_commits(lambda name: bool(spark.streams.active), OSError), pytest.raises(StreamingQueryException):
+        query(spark, str(folder), warehouse.location)
     query(spark, str(folder), warehouse.location)
 
     deliver(1)
@@ -37,7 +59,7 @@ def run_with_stops(spark, query, warehouse, folder: Path, tables: dict, source:
         writes[name] += bool(spark.streams.active)
         return bool(spark.streams.active) and writes[name] == 1
 
-    with failing_commits(is_first_write, OSError):
+    with failing_commits(is_first_write, OSError, just_after=True):
         for _ in warehouse.table_names():
             with pytest.raises(StreamingQueryException, match="simulated outage"):
                 query(spark, str(folder), warehouse.location)
@@ -84,7 +106,8 @@ def test_a_late_event_merges_two_stored_sessions_while_the_stream_runs(spark, wa
     try:
         stream.processAllAvailable()
         assert warehouse.read(visits.SESSIONS).count() == 2
-        write_table(tmp_path / "late.parquet", "web_events", [event_row("b", "03-02 00:00", kind="purchase", revenue=5.0)])
+        late = event_row("b", "03-02 00:00", kind="purchase", revenue=5.0)
+        write_table(tmp_path / "late.parquet", "web_events", [late])
         (landing / "1.parquet").hardlink_to(tmp_path / "late.parquet")
         stream.processAllAvailable()
     finally:

@@ -18,13 +18,15 @@ def test_a_replaced_table_outlives_the_session_and_answers_sql(spark, warehouse)
 
 
 def test_a_write_that_fails_halfway_changes_nothing(spark, warehouse):
-    failing = spark.range(100, numPartitions=10).withColumn("id", F.when(F.col("id") < 99, 1).otherwise(F.raise_error("lost")))
+    fails_at_the_end = F.when(F.col("id") < 99, 1).otherwise(F.raise_error("lost"))
+    failing = spark.range(100, numPartitions=10).withColumn("id", fails_at_the_end)
     warehouse.table("old").replace(spark.range(3))
     for name in ("old", "new"):
         with pytest.raises(PySparkException, match="lost"):
             warehouse.table(name).replace(failing)
     assert warehouse.table_names() == ["old"]
     assert_same_rows(warehouse.read("old"), spark.range(3))
+    assert not set(warehouse.table("old").unused_folders()) & set(warehouse.table("old").folders())
 
 
 def test_replacing_partitions_leaves_the_others_and_earlier_readers_alone(spark, warehouse):
@@ -35,15 +37,19 @@ def test_replacing_partitions_leaves_the_others_and_earlier_readers_alone(spark,
     stored.replace_partitions(local_frame(spark, [("b/c d%", 20)], "part string, n int"), ["b/c d%", "gone"])
     assert_same_rows(stored.read(), [("a", 1), ("b/c d%", 20), (None, 4)])
     assert len(earlier_folders & set(stored.folders())) == 2
+    assert set(stored.unused_folders()) == earlier_folders - set(stored.folders())
     assert_same_rows(earlier_reader, rows)
 
 
-def test_a_batch_is_accepted_only_once(spark, warehouse):
+def test_a_batch_is_accepted_only_once_even_after_compaction(spark, warehouse):
     stored = warehouse.table("numbers")
     stored.create_if_missing(spark.range(0).schema)
     for batch_id in (0, 0, 1, 1):
         stored.append(spark.range(1), batch_id)
+    stored.compact()
+    stored.append(spark.range(1), batch_id=1)
     assert stored.read().count() == 2
+    assert (len(stored.folders()), len(stored.unused_folders())) == (1, 2)
 
 
 def test_added_rows_may_bring_new_columns_but_not_change_old_ones(spark, warehouse):
