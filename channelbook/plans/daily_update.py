@@ -7,18 +7,26 @@ import logging
 from pyspark.sql import DataFrame
 
 from channelbook.marts.cleaning import null_unknown_campaigns, valid_spend
-from channelbook.marts.performance import channel_performance_daily
+from channelbook.marts.performance import (
+    DAILY_KEY,
+    EVENT_MEASURES,
+    channel_performance_daily,
+    daily_events,
+    daily_spend,
+    spend_events_full_join,
+    with_roas,
+)
 from channelbook.operators.changes import overlay
 from channelbook.operators.stacking import union_all
 from channelbook.plans.deliveries import new_events
-from channelbook.plans.merges import winning_updates
+from channelbook.plans.merges import upsert, winning_updates
 from channelbook.plans.refresh import DAY_PARTITIONS
 from channelbook.quality.checks import run_checks
 from channelbook.quality.suites import blocking_suite
 from channelbook.quality.summary import enforce_gate
 from channelbook.schemas import AD_SPEND, DAILY_MART, WEB_EVENTS
 from channelbook.session import concurrently, materialize
-from channelbook.sources.warehouse import Warehouse
+from channelbook.sources.warehouse import StoredTable, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -36,36 +44,43 @@ def publish_daily_mart(warehouse: Warehouse, spend: DataFrame, events: DataFrame
 def update_daily_mart(warehouse: Warehouse, spend_updates: DataFrame, event_updates: DataFrame) -> list[str]:
     """Apply both kinds of update to a warehouse that is stored by day, and return the days that changed.
 
-    Those days are recomputed whole, so rows that lost their last spend vanish and the result equals a full rebuild.
-    The blocking checks run on them before anything is written. The mart is written before the cleaned tables:
-    until these hold an update it still counts as a change, so a rerun after a stop finishes the work.
+    Those days are replaced whole, so the result equals a full rebuild. The blocking checks run on the changed data
+    before anything is written. The mart is written before the cleaned tables: until these hold an update it still
+    counts as a change, so a rerun after a stop finishes the work.
     """
-    spend, events, mart = (warehouse.table(name) for name in (AD_SPEND.cleaned, WEB_EVENTS.cleaned, DAILY_MART))
-    for table in (spend, events, mart):
-        if table.partitioning() != DAY_PARTITIONS[table.name]:
-            raise ValueError(f"{table.name} is not stored by day; refresh the warehouse with by_day first")
-
+    spend, events = _stored_by_day(warehouse, AD_SPEND.cleaned), _stored_by_day(warehouse, WEB_EVENTS.cleaned)
+    mart = _stored_by_day(warehouse, DAILY_MART)
     restated = winning_updates(spend, valid_spend(spend_updates), AD_SPEND.key).drop("is_new")
     campaigns = union_all([spend.read(), restated])
-    arrived = materialize(new_events(events.read(), event_updates).select(WEB_EVENTS.columns))
-    arrived = null_unknown_campaigns(arrived, campaigns)
-    spend_days, event_days = spend.partitions_of(restated), events.partitions_of(arrived)
+    unseen = materialize(new_events(events.read(), event_updates).select(WEB_EVENTS.columns))
+    spend_days, event_days = spend.partitions_of(restated), events.partitions_of(unseen)
     days = sorted({*spend_days, *event_days})
     if not days:
         return days
 
-    changed = {
-        spend.name: overlay(spend.read(days), restated, AD_SPEND.key),
-        events.name: events.read(days).unionByName(arrived),
-    }
+    arrived = null_unknown_campaigns(unseen, campaigns)
+    old_spend = spend.read(days)
+    new_spend = overlay(old_spend, restated, AD_SPEND.key)
+    spend_totals = materialize(daily_spend(new_spend))
+    # Restatements reach far back, and events are by far the largest table. So where only spend changed, the event
+    # totals are taken from the mart, unless a channel lost its last spend and only its events can keep its row.
+    vanished = daily_spend(old_spend).join(spend_totals, DAILY_KEY, "left_anti")
+    recounted = {*event_days, *mart.partitions_of(vanished)}
+    changed = {spend.name: new_spend, events.name: events.read(recounted).unionByName(arrived)}
     checks = [check for check in blocking_suite(campaigns="campaigns") if check.table in changed]
     enforce_gate(warehouse, UPDATE_REPORT, run_checks(changed | {"campaigns": campaigns}, checks))
 
-    mart.replace_partitions(channel_performance_daily(changed[spend.name], changed[events.name]), days)
-    writes = [
-        lambda: spend.replace_partitions(overlay(spend.read(spend_days), restated, AD_SPEND.key), spend_days),
-        lambda: events.append(arrived),
-    ]
+    reused = mart.read(set(days) - recounted).select(*DAILY_KEY, *EVENT_MEASURES)
+    event_totals = daily_events(changed[events.name]).unionByName(reused)
+    mart.replace_partitions(with_roas(spend_events_full_join(spend_totals, event_totals)), days)
+    writes = [lambda: upsert(spend, restated, AD_SPEND.key), lambda: events.append(arrived)]
     concurrently(warehouse.spark, lambda write: write(), writes)
-    logger.info("%s: %d of %d days rewritten", mart.name, len(days), len(mart.partitions()))
+    logger.info("%s: %d days rewritten, events recounted on %d", mart.name, len(days), len(recounted))
     return days
+
+
+def _stored_by_day(warehouse: Warehouse, name: str) -> StoredTable:
+    table = warehouse.table(name)
+    if table.partitioning() != DAY_PARTITIONS[name]:
+        raise ValueError(f"{name} is not stored by day; refresh the warehouse with by_day first")
+    return table

@@ -100,7 +100,10 @@ class Transform:
         after = cleaned | {name: self.warehouse.read(name) for name in MARTS}
         self._replace(AUDIT_TABLE, cleaning.row_audit(before, after))
         for table in sorted(self.warehouse.read(AUDIT_TABLE).collect()):
-            logger.info("%s: %s rows before, %s after, %s removed", *table)
+            if table.rows_before is None:
+                logger.info("%s: %d rows", table.table_name, table.rows_after)
+            else:
+                logger.info("%s: %d rows before, %d after, %d removed", *table)
         channels = unattributed_paid_events(cleaned[WEB_EVENTS.cleaned], cleaned[AD_SPEND.cleaned])
         logger.info("%d events on paid channels have no campaign", channels.agg(sum_or_zero("unattributed")).first()[0])
 

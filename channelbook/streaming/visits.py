@@ -18,7 +18,6 @@ from channelbook.analytics.visitors import signup_conversions
 from channelbook.functions.events import has_user
 from channelbook.functions.times import day_of
 from channelbook.operators.joins import narrow_to_keys
-from channelbook.operators.stacking import union_all
 from channelbook.plans.merges import upsert
 from channelbook.schemas import PURCHASE, SIGNUP
 from channelbook.session import cached
@@ -28,6 +27,15 @@ from channelbook.streaming.runner import first_deliveries, start_job
 SESSIONS = "sessions"
 SIGNUP_CONVERSIONS = "signup_conversions"
 
+# Sessions are stored by their first day, except for the few long ones, which have a partition of their own. An event
+# can then only touch that partition and the days around it, although a session has no length limit.
+_LONG_SESSION_HOURS = 6
+_LONG_SESSIONS = "long"
+_SESSION_PARTITIONS = (
+    f"if(session_end - session_start > INTERVAL {_LONG_SESSION_HOURS} HOURS, "
+    f"'{_LONG_SESSIONS}', string(to_date(session_start)))"
+)
+
 
 def track_sessions(
     events: DataFrame, warehouse: Warehouse, interval: str | None = None, gap: timedelta = SESSION_GAP
@@ -35,19 +43,14 @@ def track_sessions(
     """Keep every visit, open ones included, in `SESSIONS`, replacing those that a late event extends or connects."""
     arrivals = first_deliveries(events.where(has_user()), "timestamp", "user_id", "event_type", "revenue")
     table = warehouse.table(SESSIONS)
-    table.create_if_missing(activity_spans(arrivals, gap).schema, partition_by="to_date(session_end)")
+    table.create_if_missing(activity_spans(arrivals, gap).schema, _SESSION_PARTITIONS)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        # A session has no length limit, so any that ends after the batch's first event, less the gap, may be reached.
-        first_day = str(batch.agg(day_of(F.min("timestamp") - F.lit(gap))).first()[0])
-        stored = table.read([day for day in table.partitions() if day >= first_day])
-        spans = union_all([stored, activity_spans(batch, gap).withColumn("is_changed", F.lit(True))])
-        with cached(merge_spans(spans, gap, F.max("is_changed").alias("is_changed"))) as merged:
-            # The sessions that a changed one absorbed ended on one of the days that it covers.
-            covered = F.explode(F.sequence(day_of("session_start"), day_of("session_end"))).alias("session_end")
-            days = table.partitions_of(merged.where("is_changed").select(covered))
-            rewritten = merged.where(day_of("session_end").cast("string").isin(days)).drop("is_changed")
-            table.replace_partitions(rewritten, days, batch_id)
+        moment, reach_back = F.col("timestamp"), gap + timedelta(hours=_LONG_SESSION_HOURS)
+        start_days = F.explode(F.sequence(day_of(moment - F.lit(reach_back)), day_of(moment + F.lit(gap))))
+        nearby = [_LONG_SESSIONS, *(str(day) for (day,) in batch.select(start_days).distinct().collect())]
+        merged = merge_spans(table.read(nearby).unionByName(activity_spans(batch, gap)), gap)
+        table.replace_partitions(merged, nearby, batch_id)
 
     return start_job(arrivals, warehouse, SESSIONS, apply_batch, interval)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 import pytest
 
 from channelbook.dataset import Dataset
@@ -116,6 +118,21 @@ def test_only_affected_days_are_rewritten_and_only_past_the_gate(spark, warehous
     assert_same_rows(mart.read().select("date", "channel"), remaining)
 
 
+def test_restated_spend_recounts_events_only_where_a_channel_lost_its_spend(spark, warehouse, caplog):
+    caplog.set_level(logging.INFO, "channelbook")
+    spend = table(spark, "ad_spend", [spend_row("03-01"), spend_row("03-02")])
+    events = [event_row("e1", "03-01 10:00", 1, "purchase", revenue=8.0), event_row("e2", "03-02 10:00", 1, "refund")]
+    publish_daily_mart(warehouse, spend, table(spark, "web_events", events))
+    restated = [spend_row("03-01", spend=4.0), spend_row("03-02", channel="tiktok_ads")]
+    updates = table(spark, "ad_spend_updates", [(n, at("03-05 08:00"), *row) for n, row in enumerate(restated)])
+    update_daily_mart(warehouse, updates, table(spark, "web_event_updates", []))
+    assert f"{DAILY_MART}: 2 days rewritten, events recounted on 1" in caplog.messages
+    assert_same_rows(
+        warehouse.read(DAILY_MART).select("date", "channel", "roas"),
+        [(day("03-01"), "google_ads", 2.0), (day("03-02"), "google_ads", None), (day("03-02"), "tiktok_ads", 0.0)],
+    )
+
+
 def test_restoring_tags_twice_equals_cleaning_with_all_spend_known(spark, awkward_dir, warehouse):
     data, stored = Dataset(spark, awkward_dir), warehouse.table("events")
     late_spend = valid_spend(data.raw("ad_spend_updates"))

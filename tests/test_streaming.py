@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -115,6 +116,16 @@ def test_a_late_event_merges_two_stored_sessions_while_the_stream_runs(spark, wa
     assert rows_of(warehouse.read(visits.SESSIONS)) == [(1, at("03-01 23:30"), at("03-02 00:30"), 3, 1, 5.0)]
 
 
+def test_a_session_that_lasts_for_days_is_assembled_from_its_pieces(spark, warehouse, tmp_path):
+    start, step = at("03-01 00:10"), timedelta(minutes=30)
+    deliveries = [range(2, 200, 2), range(3, 200, 2), [1, 200], [0]]
+    for number, places in enumerate(deliveries):
+        events = [(f"e{n}", start + n * step, 1, "page_view", None, None, None) for n in places]
+        write_table(tmp_path / "web_events.parquet" / f"{number}.parquet", "web_events", events)
+        sessions = queries.stream_sessions(spark, str(tmp_path), warehouse.location)
+    assert rows_of(sessions) == [(1, start, start + 200 * step, 201, 0, 0.0)]
+
+
 def test_a_failed_hour_warns(spark, awkward_dir, caplog):
     queries.stream_quality_monitor(spark, awkward_dir)
     assert any("redeliveries or orphan campaigns" in message for message in caplog.messages)
