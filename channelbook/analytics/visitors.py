@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from channelbook.functions.events import EVENT_ORDER, event_channel, has_user, is_purchase, is_type
 from channelbook.functions.money import money_sum
-from channelbook.functions.times import SECONDS_PER_HOUR, seconds_between, week_of
+from channelbook.functions.times import in_units, week_of
 from channelbook.operators.joins import salted_join
 from channelbook.operators.ordered import Nearest, scan
 from channelbook.operators.stacking import union_all
@@ -31,16 +31,17 @@ def user_funnel(events: DataFrame) -> DataFrame:
     )
     members = _next_stage(viewers, "entered_at", known.where(is_type(SIGNUP)), "signed_up_at")
     buyers = _next_stage(members, "signed_up_at", known.where(is_type(PURCHASE)), "bought_at")
+    hours = in_units(F.col("bought_at") - F.col("entered_at"), timedelta(hours=1))
     stages = [
         viewers.select("channel", "entered_at"),
         members.select("channel", "signed_up_at"),
-        buyers.select("channel", seconds_between("entered_at", "bought_at").alias("seconds_to_purchase")),
+        buyers.select("channel", hours.alias("hours_to_purchase")),
     ]
     return union_all(stages).groupBy("channel").agg(
         F.count("entered_at").alias("viewers"),
         F.count("signed_up_at").alias("signed_up"),
-        F.count("seconds_to_purchase").alias("bought"),
-        (F.avg("seconds_to_purchase").cast("double") / SECONDS_PER_HOUR).alias("mean_hours_to_purchase"),
+        F.count("hours_to_purchase").alias("bought"),
+        F.avg("hours_to_purchase").alias("mean_hours_to_purchase"),
     )
 
 

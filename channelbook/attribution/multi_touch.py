@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelbook.attribution.journeys import JOURNEY, converts, with_journeys
 from channelbook.functions.events import EVENT_ORDER, event_campaign, event_channel, is_purchase
 from channelbook.functions.money import money_sum
-from channelbook.functions.times import SECONDS_PER_DAY, seconds_between
+from channelbook.functions.times import in_units
 from channelbook.operators.ordered import SLICE
 from channelbook.session import materialize
 
@@ -51,18 +53,18 @@ def multi_touch_attribution(events: DataFrame) -> DataFrame:
     )
 
 
-def time_decay_attribution(spend: DataFrame, events: DataFrame, half_life_days: float = 7) -> DataFrame:
-    """Conversions, revenue and return per campaign, when a touch's weight halves every ``half_life_days``.
+def time_decay_attribution(spend: DataFrame, events: DataFrame, half_life: timedelta = timedelta(days=7)) -> DataFrame:
+    """Conversions, revenue and return per campaign, when a touch's weight halves every ``half_life``.
 
     Touches without a known campaign are credited to the null campaign, so every purchase is shared out whole.
     """
-    age = seconds_between("timestamp", "purchased_at").cast("double") / SECONDS_PER_DAY
+    half_lives = in_units(F.col("purchased_at") - F.col("timestamp"), half_life)
     stretch = [*JOURNEY, SLICE]
     touches = materialize(
         with_journeys(events)
         .where(converts())
         .groupBy(*stretch, "order_value", event_campaign())
-        .agg(F.sum(F.pow(0.5, age / half_life_days)).alias("weight"))
+        .agg(F.sum(F.pow(0.5, half_lives)).alias("weight"))
     )
     # One journey may touch any number of campaigns, so its total is added up and handed back slice by slice.
     totals = (

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelbook.attribution.journeys import JOURNEY, converts, with_journeys
 from channelbook.functions.events import EVENT_ORDER
 from channelbook.functions.money import money_sum
-from channelbook.functions.times import SECONDS_PER_DAY, seconds_between
+from channelbook.functions.times import whole_units
 from channelbook.operators.ordered import SLICE
 
 NO_CHANNEL = "(none)"
@@ -44,7 +46,7 @@ def conversion_lag(events: DataFrame) -> DataFrame:
         .groupBy(*JOURNEY, "purchased_at", "order_value")
         .agg(F.min(F.struct(*EVENT_ORDER, "utm_channel")).alias("first"))
     )
-    lag_days = F.floor(seconds_between(F.col("first.timestamp"), "purchased_at") / SECONDS_PER_DAY).cast("int")
+    lag_days = whole_units(F.col("purchased_at") - F.col("first.timestamp"), timedelta(days=1)).cast("int")
     lags = journeys.groupBy(F.col("first.utm_channel").alias("channel"), lag_days.alias("lag_days")).agg(
         F.count("*").alias("conversions"), money_sum("order_value").alias("revenue")
     )

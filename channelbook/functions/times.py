@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from channelbook.functions.columns import ColumnOrName, to_column
 
-SECONDS_PER_HOUR = 3600
-SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
+_MICROSECOND = timedelta(microseconds=1)
 
 
 def day_of(moment: ColumnOrName) -> Column:
@@ -22,12 +21,16 @@ def week_of(moment: ColumnOrName) -> Column:
     return F.trunc(day_of(moment), "week")
 
 
-def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """Elapsed seconds as an exact decimal, microseconds included."""
-    return (to_column(end) - to_column(start)).cast("decimal(18,6)")
+def whole_units(interval: Column, unit: timedelta) -> Column:
+    """How many whole ``unit``s fit into an interval, such as the difference of two timestamps."""
+    return F.call_function("div", interval, F.lit(unit))
+
+
+def in_units(interval: Column, unit: timedelta) -> Column:
+    """An interval as a fractional number of ``unit``s."""
+    return whole_units(interval, _MICROSECOND) / (unit / _MICROSECOND)
 
 
 def period_start(moment: ColumnOrName, length: timedelta) -> Column:
-    """The start of the clock period that holds a timestamp, for periods of whole seconds counted from midnight."""
-    elapsed = seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), moment)
-    return to_column(moment) - F.make_dt_interval(secs=F.pmod(elapsed, F.lit(int(length.total_seconds()))))
+    """The start of the clock period of that length which holds a timestamp. Rows without one drop out."""
+    return F.window(to_column(moment), f"{length // _MICROSECOND} microseconds")["start"]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelbook.functions.events import purchase_count, purchase_revenue
-from channelbook.functions.times import day_of, seconds_between
+from channelbook.functions.times import day_of, whole_units
 from channelbook.marts.cleaning import is_valid_spend
 from channelbook.operators.changes import unseen_rows
 from channelbook.operators.dedup import keep_first
@@ -64,11 +64,11 @@ def spend_delivery_sla(
     first_exports = keep_first(updates.select(*key, *EXPORT_VERSION, "channel"), key, EXPORT_VERSION)
     new_days = first_exports.join(raw_spend.select(key).distinct(), key, "left_anti")
     deadline = F.date_add("date", 1).cast("timestamp_ntz") + F.lit(due_at)
-    delay = seconds_between(deadline, "exported_at")
+    delay = F.greatest("exported_at", deadline) - deadline
     days = new_days.groupBy("date", "channel").agg(
         F.count("*").alias("campaigns"),
-        F.count_if(delay > 0).alias("late"),
-        F.call_function("div", F.greatest(F.max(delay), F.lit(0)), F.lit(60)).alias("worst_delay_minutes"),
+        F.count_if(F.col("exported_at") > deadline).alias("late"),
+        whole_units(F.max(delay), timedelta(minutes=1)).alias("worst_delay_minutes"),
     )
     return days.withColumn("met", F.col("late") == 0)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from channelbook.functions.money import money_sum, rounded_ratio
 from channelbook.functions.text import dollar_text, padded_id, percent_text
-from channelbook.functions.times import period_start, seconds_between, week_of
+from channelbook.functions.times import in_units, period_start, week_of
 from channelbook.session import local_frame
 from tests.helpers import at, day, rows_of
 
@@ -43,7 +43,7 @@ def test_ids_are_padded_but_never_cut(spark):
 def test_time_arithmetic_ignores_clock_changes_in_the_session_zone(spark, as_if_huge):
     rows = [(at("03-08 01:00"), at("03-08 02:45:00.000001")), (datetime(1969, 1, 1), datetime(1969, 1, 1, 0, 59))]
     values = F.struct(
-        seconds_between("a", "b").cast("double").alias("seconds"),
+        in_units(F.col("b") - F.col("a"), timedelta(seconds=1)).alias("seconds"),
         period_start("b", timedelta(minutes=30)).alias("period"),
         week_of("b").alias("week"),
     )
