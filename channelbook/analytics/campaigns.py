@@ -18,7 +18,7 @@ from channelbook.functions.events import (
     purchase_revenue,
     regrouped_measures,
 )
-from channelbook.functions.money import exact, money_sum, sum_or_zero, to_cents
+from channelbook.functions.money import money_sum, sum_or_zero, to_cents
 from channelbook.functions.times import week_of
 from channelbook.marts.cleaning import known_campaigns
 from channelbook.marts.performance import EVENT_MEASURES, SPEND_MEASURES
@@ -56,7 +56,7 @@ def campaign_ranking(spend: DataFrame, events: DataFrame) -> DataFrame:
         sum_or_zero("clicks").alias("clicks"),
     )
     sales = events.where(is_purchase()).groupBy(event_campaign()).agg(purchase_count(), purchase_revenue())
-    net_return = to_cents(exact("revenue") - exact("spend"))
+    net_return = to_cents(F.col("revenue") - F.col("spend"))
     campaigns = (
         costs.join(sales, "campaign_id", "left")
         .fillna(0, ["purchases", "revenue"])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelbook.functions.events import event_campaign, event_channel, event_date, has_user, is_purchase
-from channelbook.functions.sketches import SKETCH_BITS, distinct_sketch
+from channelbook.functions.sketches import SKETCH_BITS, distinct_sketch, merge_group
 
 
 def campaign_reach(spend: DataFrame, events: DataFrame) -> DataFrame:
@@ -46,8 +46,10 @@ def audience_overlap(events: DataFrame) -> DataFrame:
     """
     reached = events.where(has_user() & F.isnotnull("utm_channel"))
     audiences = (
-        reached.groupBy(event_channel())
+        reached.groupBy(event_channel(), merge_group(events.sparkSession))
         .agg(F.theta_sketch_agg("user_id", SKETCH_BITS).alias("sketch"))
+        .groupBy("channel")
+        .agg(F.theta_union_agg("sketch", SKETCH_BITS).alias("sketch"))
         .withColumn("number", F.row_number().over(Window.orderBy("channel")))
     )
     earlier = audiences.toDF("channel_a", "a", "number")

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date, datetime
+from typing import get_type_hints
 
 from pyspark.sql import DataFrame
 
@@ -25,6 +28,8 @@ logger = logging.getLogger(__name__)
 # Lets a scheduler tell bad data, which no retry can fix, from any other failure.
 EXIT_BLOCKED = 3
 
+_PARSERS = {int: int, float: float, bool: json.loads, date: date.fromisoformat, datetime: datetime.fromisoformat}
+
 Arguments = argparse.Namespace
 
 
@@ -85,7 +90,13 @@ def _sql(arguments: Arguments) -> None:
 
 def _query(arguments: Arguments) -> None:
     """Run a ready-made query on a dataset folder."""
-    _deliver(all_queries()[arguments.name](build_session(), arguments.data_dir), arguments)
+    query, parameters = all_queries()[arguments.name], {}
+    types = {name: hint for name, hint in get_type_hints(query).items() if name not in ("spark", "data_dir", "return")}
+    for name, _, text in (setting.partition("=") for setting in arguments.set):
+        if name not in types:
+            raise SystemExit(f"{arguments.name} has no parameter {name!r}; it has: {', '.join(types) or 'none'}")
+        parameters[name] = _PARSERS.get(types[name], str)(text)
+    _deliver(query(build_session(), arguments.data_dir, **parameters), arguments)
 
 
 def _list(arguments: Arguments) -> None:
@@ -135,6 +146,8 @@ def _parser() -> argparse.ArgumentParser:
     add(_update, dataset, warehouse)
     add(_report, warehouse).add_argument("--paid", nargs="+", default=PAID_CHANNELS, help="the paid channels")
     add(_sql, warehouse, output).add_argument("statement")
-    add(_query, dataset, output).add_argument("name", choices=all_queries(), metavar="name")
+    query = add(_query, dataset, output)
+    query.add_argument("name", choices=all_queries(), metavar="name")
+    query.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query")
     add(_list)
     return parser

@@ -1,43 +1,53 @@
 """Arithmetic on amounts that gives the same answer however the rows are partitioned.
 
-Tables hold money as doubles, whose sums depend on the order of addition. Amounts are therefore added
-and divided as decimals with six places, and only the result is turned back into a double.
+Tables hold money as doubles, whose sums depend on the order of addition. Amounts are therefore added and divided
+as decimals with six places, and only the result is turned back into a double. An absurd amount that no decimal can
+hold falls back to floating point: it should show up in the figures, not stop the job or vanish.
 """
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from channelbook.functions.columns import ColumnOrName, to_column
 
-
-def exact(amount: ColumnOrName) -> Column:
-    return to_column(amount).cast("decimal(28,6)")
+_DECIMAL = "decimal(28,6)"
+_DECIMAL_LIMIT = 1e22
+_WHOLE_DOUBLE_LIMIT = 2.0**53
 
 
 def money_sum(amount: ColumnOrName, over: WindowSpec | None = None) -> Column:
     """The exact total of a group or window as a double, skipping nulls; 0 if there is nothing to add."""
-    total = F.sum(exact(amount))
-    return F.coalesce((total if over is None else total.over(over)).cast("double"), F.lit(0.0))
+    value = to_column(amount)
+    oversized = F.when(F.abs(value).between(_DECIMAL_LIMIT, sys.float_info.max), value)
+    totals = [F.sum(value.try_cast(_DECIMAL)), F.sum(oversized)]
+    exact, rest = (F.zeroifnull(total if over is None else total.over(over)).cast("double") for total in totals)
+    return exact + rest
 
 
-def sum_or_zero(count: ColumnOrName) -> Column:
-    """The total of whole numbers in their own type, skipping nulls; 0 if there is nothing to add."""
-    return F.coalesce(F.sum(count), F.lit(0))
+def sum_or_zero(value: ColumnOrName) -> Column:
+    """A plain total in the values' own type, skipping nulls; 0 if there is nothing to add."""
+    return F.coalesce(F.sum(value), F.lit(0))
 
 
 def to_cents(amount: ColumnOrName) -> Column:
     """An amount to two places, halves away from zero."""
-    return F.round(exact(amount), 2).cast("double")
+    value = to_column(amount)
+    return F.coalesce(F.round(value.try_cast(_DECIMAL), 2).cast("double"), value)
 
 
 def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName, places: int) -> Column:
     """``numerator / denominator`` to ``places``, halves away from zero; null unless the divisor is positive.
 
-    Integer division decides the last digit, so a ratio that lies exactly on a half is never pushed to
-    the wrong side by binary fractions.
+    Integer division decides the last digit, so a ratio that lies exactly on a half is never pushed to the wrong side
+    by binary fractions.
     """
-    top, bottom, scale = exact(numerator), exact(denominator), 10**places
+    top, bottom = (to_column(side).try_cast(_DECIMAL) for side in (numerator, denominator))
+    scale, plain = 10**places, F.try_divide(numerator, denominator)
     units = F.call_function("div", F.abs(top) * (2 * scale) + bottom, bottom * 2)
-    return F.when(bottom > 0, F.signum(top).cast("bigint") * units / scale)
+    has_places = (bottom > 0) & (F.abs(plain) < _WHOLE_DOUBLE_LIMIT / scale)
+    rounded = F.when(has_places, F.signum(top).cast("bigint") * units / scale)
+    return F.when(to_column(denominator) > 0, F.coalesce(rounded, plain))

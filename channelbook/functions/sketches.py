@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from channelbook.functions.columns import ColumnOrName
+from channelbook.session import shuffle_partitions
 
 # 2^14 registers give a standard error of 0.8%. Small sets are stored sparsely and counted almost exactly.
 SKETCH_BITS = 14
+_MERGE_GROUPS = 1000
 
 
 def distinct_sketch(values: ColumnOrName) -> Column:
     """An aggregate: the HyperLogLog sketch of the non-null 64-bit ``values``. Repeats do not change it."""
     return F.hll_sketch_agg(values, SKETCH_BITS)
+
+
+def merge_group(spark: SparkSession) -> Column:
+    """An extra grouping column for sketches that have few groups of their own.
+
+    Every scan task emits a sketch, so one task would have to merge hundreds of thousands of them. Grouping by this
+    first and merging again afterwards shares that work. The error bounds hold however rows are grouped.
+    """
+    return (F.spark_partition_id() % min(_MERGE_GROUPS, shuffle_partitions(spark))).alias("merge_group")

@@ -6,12 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from channelbook.functions.columns import ColumnOrName, to_column
-from channelbook.functions.money import exact
 
 
 def dollar_text(amount: ColumnOrName) -> Column:
     """An amount written like ``$1,234.50``; null stays null."""
-    return F.concat(F.lit("$"), F.format_number(exact(amount), 2))
+    return F.concat(F.lit("$"), F.format_number(amount, 2))
 
 
 def percent_text(part: ColumnOrName, whole: ColumnOrName) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelbook.functions.events import event_channel, has_user, is_purchase
-from channelbook.functions.money import exact, money_sum, rounded_ratio, to_cents
+from channelbook.functions.money import money_sum, rounded_ratio, to_cents
 from channelbook.functions.text import padded_id
 from channelbook.marts.cleaning import closed_deals
 from channelbook.operators.joins import many_to_many_join
@@ -51,7 +51,7 @@ def channel_customers(deals: DataFrame, buyers: DataFrame) -> DataFrame:
         .groupBy("channel")
         .agg(
             F.count("*").alias("n_customers"),
-            money_sum(exact("deal_total") * F.col("purchases")).alias("total_revenue"),
+            money_sum(F.col("deal_total") * F.col("purchases")).alias("total_revenue"),
         )
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelbook.functions.events import FUNNEL_STAGES
-from channelbook.functions.money import exact, money_sum, rounded_ratio
+from channelbook.functions.money import money_sum, rounded_ratio
 from channelbook.functions.text import dollar_text
 from channelbook.schemas import PAID_CHANNELS
 
@@ -40,8 +40,8 @@ def funnel_ranking(funnel_mart: DataFrame) -> DataFrame:
     percentages = funnel_mart.select(
         "channel",
         *FUNNEL_STAGES,
-        (exact("page_view_to_signup_rate") * 100).cast("double").alias("signup_percent"),
-        (exact("signup_to_purchase_rate") * 100).cast("double").alias("purchase_percent"),
+        F.round(F.col("page_view_to_signup_rate") * 100, 2).alias("signup_percent"),
+        F.round(F.col("signup_to_purchase_rate") * 100, 2).alias("purchase_percent"),
     )
     return _ranked(percentages, F.desc("page_views"))
 

@@ -72,14 +72,14 @@ class Transform:
         save_summary(self.warehouse, STAGING_REPORT, run_checks(staged, staging_suite()))
 
     def clean_spend(self) -> None:
-        self._replace(AD_SPEND.cleaned, cleaning.clean_ad_spend(self._staged(AD_SPEND)))
+        self._store_cleaned(AD_SPEND, cleaning.clean_ad_spend(self._staged(AD_SPEND)))
 
     def clean_events(self) -> None:
         spend = self.warehouse.read(AD_SPEND.cleaned)
-        self._replace(WEB_EVENTS.cleaned, cleaning.clean_web_events(self._staged(WEB_EVENTS), spend))
+        self._store_cleaned(WEB_EVENTS, cleaning.clean_web_events(self._staged(WEB_EVENTS), spend))
 
     def clean_deals(self) -> None:
-        self._replace(CRM_SALES.cleaned, cleaning.clean_crm_sales(self._staged(CRM_SALES)))
+        self._store_cleaned(CRM_SALES, cleaning.clean_crm_sales(self._staged(CRM_SALES)))
 
     def gate(self) -> None:
         enforce_gate(self.warehouse, BLOCKING_REPORT, run_checks(self._cleaned(), blocking_suite()))
@@ -94,16 +94,13 @@ class Transform:
         concurrently(self.warehouse.spark, lambda name: self._replace(name, marts[name]), marts)
 
     def audit(self) -> None:
-        """Store and log how many rows each table has, and how many of its input cleaning removed."""
+        """Store how many rows each table has, and how many of its input cleaning removed."""
         cleaned = self._cleaned()
         before = {feed.cleaned: self._staged(feed) for feed in FEEDS}
         after = cleaned | {name: self.warehouse.read(name) for name in MARTS}
         self._replace(AUDIT_TABLE, cleaning.row_audit(before, after))
-        for table in sorted(self.warehouse.read(AUDIT_TABLE).collect()):
-            if table.rows_before is None:
-                logger.info("%s: %d rows", table.table_name, table.rows_after)
-            else:
-                logger.info("%s: %d rows before, %d after, %d removed", *table)
+        for mart in self.warehouse.read(AUDIT_TABLE).where("rows_before IS NULL").collect():
+            logger.info("%s: %d rows", mart.table_name, mart.rows_after)
         channels = unattributed_paid_events(cleaned[WEB_EVENTS.cleaned], cleaned[AD_SPEND.cleaned])
         logger.info("%d events on paid channels have no campaign", channels.agg(sum_or_zero("unattributed")).first()[0])
 
@@ -113,6 +110,11 @@ class Transform:
     def _cleaned(self) -> dict[str, DataFrame]:
         return {feed.cleaned: self.warehouse.read(feed.cleaned) for feed in FEEDS}
 
+    def _store_cleaned(self, feed: Feed, rows: DataFrame) -> None:
+        self._replace(feed.cleaned, rows)
+        before, after = self._staged(feed).count(), self.warehouse.read(feed.cleaned).count()
+        logger.info("%s: %d rows before, %d after, %d removed", feed.cleaned, before, after, before - after)
+
     def _replace(self, name: str, rows: DataFrame) -> None:
         self.warehouse.table(name).replace(rows, DAY_PARTITIONS.get(name) if self.by_day else None)
 

@@ -49,10 +49,14 @@ def stage_lines(warehouse: Warehouse, feed: Feed, lines: DataFrame, strict: bool
     Every line ends up in one of the two. Staged rows keep their ``line_id``. In ``strict`` mode an unreadable
     line raises once the quarantine is written, and the staging table stays as it was.
     """
+    staging, quarantine = warehouse.table(feed.staged), warehouse.table(feed.quarantine)
     with cached(parse_lines(lines, feed)) as parsed:
-        warehouse.table(feed.quarantine).replace(rejected_lines(parsed))
-        n_lines, n_rejected = parsed.agg(F.count("*"), F.count("reason")).first()
+        quarantine.replace(rejected_lines(parsed))
+        n_lines, n_rejected = parsed.count(), quarantine.read().count()
         if strict and n_rejected:
             raise UnreadableLinesError(f"{n_rejected} of {n_lines} lines are unreadable; see {feed.quarantine}")
-        warehouse.table(feed.staged).replace(accepted_rows(parsed).drop("file_name"))
-    logger.info("%s: %d lines read, %d staged, %d quarantined", feed.name, n_lines, n_lines - n_rejected, n_rejected)
+        staging.replace(accepted_rows(parsed).drop("file_name"))
+    n_staged = staging.read().count()
+    logger.info("%s: %d lines read, %d staged, %d quarantined", feed.name, n_lines, n_staged, n_rejected)
+    if n_staged + n_rejected != n_lines:
+        raise RuntimeError(f"the stored rows of {feed.name} do not add up to its lines; did its files change?")

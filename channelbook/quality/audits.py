@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelbook.functions.events import event_campaign, event_date
-from channelbook.functions.money import exact, sum_or_zero
+from channelbook.functions.money import sum_or_zero
 from channelbook.marts.cleaning import clean_ad_spend, is_valid_spend, known_campaigns
 from channelbook.operators.copies import subtract_rows
 from channelbook.schemas import AD_SPEND
@@ -75,7 +75,7 @@ def spend_anomalies(spend: DataFrame, cutoff: float = ANOMALY_CUTOFF) -> DataFra
     campaign and day, so the exact medians are over no more rows than the calendar has days.
     """
     campaign = Window.partitionBy("campaign_id")
-    deviation = (exact("spend") - exact("median_spend")).cast("double")
+    deviation = F.round(F.col("spend") - F.col("median_spend"), 6)
     return (
         spend.select(*AD_SPEND.key, "spend")
         .withColumn("median_spend", F.median("spend").over(campaign))

@@ -2,7 +2,7 @@
 
 from channelbook.marts import plain_sql as marts
 from channelbook.plain_sql import CLEANED, NEW_EVENTS, PURCHASE_REVENUE, SPEND_COLUMNS, total
-from channelbook.schemas import AD_SPEND, CRM_SALES, Feed
+from channelbook.schemas import AD_SPEND, CRM_SALES, FEEDS, Feed
 
 
 def _result(name: str, table: str, severity: str, violations: str, detail: str, passed: str = "n = 0") -> str:
@@ -297,3 +297,40 @@ planned(defect, injected, violations_before) AS (
     UNION ALL SELECT 'orphan_campaigns', count(*) FILTER (known) // 20, count(*) FILTER (NOT known) FROM tags
 )
 SELECT *, violations_before + injected AS violations_after FROM planned"""
+
+_COLUMNS = [(feed.name, field.name, field.dataType.simpleString()) for feed in FEEDS for field in feed.schema]
+
+# SQL cannot take column names from data, so every row becomes JSON and the rules pick their values from that.
+CONFIGURED_CHECKS = f"""
+WITH types(name, field, type) AS (VALUES {", ".join(map(str, _COLUMNS))}),
+records AS ({" UNION ALL ".join(f"SELECT '{f.name}' AS name, to_json(t) AS record FROM {f.name} t" for f in FEEDS)}),
+cells AS (
+    SELECT check_rules.*, record ->> column_name AS value,
+           if(second_column IS NULL, '', record ->> second_column) AS second
+    FROM check_rules JOIN records ON name = table_name
+),
+parents AS (SELECT rule_id, record ->> parent_column AS value FROM check_rules JOIN records ON name = parent_table),
+counts AS (
+    SELECT rule_id, count(*) AS n_rows, CASE kind
+        WHEN 'uniqueness' THEN count(*) - count(DISTINCT (value, second)) FILTER (value || second IS NOT NULL)
+        WHEN 'completeness' THEN count(*) - count(value)
+        WHEN 'value_range' THEN count(*) FILTER (try_cast(value AS DOUBLE) NOT BETWEEN min_value AND max_value)
+        ELSE count(value) FILTER (value NOT IN (SELECT p.value FROM parents p WHERE p.rule_id = cells.rule_id))
+    END AS n
+    FROM cells GROUP BY rule_id, kind
+),
+rules AS (
+    SELECT check_rules.*, coalesce(own.type IS NOT NULL AND CASE kind
+        WHEN 'uniqueness' THEN second_column IS NULL OR (table_name, second_column) IN (SELECT (name, field) FROM types)
+        WHEN 'completeness' THEN true
+        WHEN 'value_range' THEN own.type IN ('bigint', 'double')
+        WHEN 'referential_integrity' THEN own.type = parent.type
+    END, false) AS runnable
+    FROM check_rules
+    LEFT JOIN types own ON own.name = table_name AND own.field = column_name
+    LEFT JOIN types parent ON parent.name = parent_table AND parent.field = parent_column
+)
+SELECT rule_id, runnable, if(runnable, coalesce(n, 0), NULL) AS n_violations,
+       runnable AND coalesce(n / n_rows, 0) <= if(kind = 'completeness', coalesce(max_null_rate, 0), 0) AS passed,
+       NOT passed AND severity IS NOT DISTINCT FROM 'fail' AS fatal
+FROM rules LEFT JOIN counts USING (rule_id)"""

@@ -2,56 +2,64 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from channelbook.functions.columns import to_column
 from channelbook.functions.events import event_channel, is_purchase
-from channelbook.functions.sketches import distinct_sketch
+from channelbook.functions.sketches import distinct_sketch, merge_group
+from channelbook.session import local_frame
 
 # Quantiles are off by at most one rank in this many.
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 2_000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def approx_column_profile(table: DataFrame) -> DataFrame:
     """Per column: exact rows and nulls, and an estimate of the distinct values. One scan; no rows are shuffled."""
 
-    def estimate(value: Column) -> Column:
-        return F.hll_sketch_estimate(distinct_sketch(F.when(value.isNotNull(), F.xxhash64(value))))
+    def sketch(value: Column) -> Column:
+        return distinct_sketch(F.when(value.isNotNull(), F.xxhash64(value))).alias("sketch")
 
-    null_rate = F.coalesce(F.try_divide("n_nulls", "n_rows"), F.lit(0.0)).alias("null_rate")
-    return _profile(table, estimate).select(
-        "column_name", "n_rows", "n_nulls", null_rate, F.col("n_distinct").alias("approx_distinct")
+    parts = _profile(table.groupBy(merge_group(table.sparkSession)), table.columns, sketch)
+    columns = parts.groupBy("column_name").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("n_nulls").alias("n_nulls"),
+        (F.sum("n_nulls") / F.sum("n_rows")).alias("null_rate"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
     )
+    names = local_frame(table.sparkSession, zip(table.columns), "column_name string")
+    return names.join(columns, "column_name", "left").fillna(0)
 
 
 def exact_column_profile(table: DataFrame) -> DataFrame:
     """Per column: exact rows, nulls and distinct values. One scan, but every distinct value is shuffled."""
-    return _profile(table, F.count_distinct)
+    return _profile(table.groupBy(), table.columns, lambda value: F.count_distinct(value).alias("n_distinct"))
 
 
 def dominant_values(table: DataFrame, columns: Sequence[str], min_share: float = 0.002) -> DataFrame:
     """The values that fill more than ``min_share`` of a column, such as a shared terminal's user id.
 
-    A Misra-Gries sketch of fixed size finds candidates without missing any, and a second scan counts just
-    those. Unlike a plain count per value, neither scan shuffles the long tail of rare values.
+    A frequent-items sketch finds them in one scan, without shuffling the long tail of rare values. It misses none,
+    and overstates a value's rows by less than half of ``min_share`` of the table.
     """
+    most_values = math.ceil(2 / min_share)
+    counters = 5 * most_values
     texts = table.select(*[to_column(name).cast("string").alias(name) for name in columns])
-    sketches = texts.freqItems(list(columns), min_share / 2).toDF(*columns)
-    candidates = sketches.unpivot([], None, "column_name", "values").select(
-        "column_name", F.explode("values").alias("value")
+    parts = (
+        texts.unpivot([], None, "column_name", "value")
+        .groupBy("column_name", merge_group(table.sparkSession))
+        .agg(F.count("*").alias("n_rows"), F.expr(f"approx_top_k_accumulate(value, {counters})").alias("sketch"))
     )
-    matched = texts.unpivot([], None, "column_name", "value").join(
-        F.broadcast(candidates.withColumn("key_value", F.col("value"))), ["column_name", "value"], "left"
+    frequent = parts.groupBy("column_name").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most_values})").alias("values"),
     )
-    # All other values, nulls included, fall into one group that only adds to the total.
-    counts = matched.groupBy("column_name", "key_value").agg(F.count("*").alias("approx_rows"))
-    share = F.col("approx_rows") / F.sum("approx_rows").over(Window.partitionBy("column_name"))
-    dominant = counts.withColumn("share", share).where(F.isnotnull("key_value") & (F.col("share") > min_share))
-    return dominant.drop("share")
+    values = frequent.select("column_name", "n_rows", F.inline("values").alias("key_value", "approx_rows"))
+    return values.where(F.isnotnull("key_value") & (F.col("approx_rows") > min_share * F.col("n_rows"))).drop("n_rows")
 
 
 def order_value_quantiles(events: DataFrame) -> DataFrame:
@@ -65,14 +73,15 @@ def order_value_quantiles(events: DataFrame) -> DataFrame:
     return channels.select("channel", "orders", *quantiles)
 
 
-def _profile(table: DataFrame, count_distinct: Callable[[Column], Column]) -> DataFrame:
+def _profile(groups: GroupedData, names: Sequence[str], describe: Callable[[Column], Column]) -> DataFrame:
+    """A row per group and column, with its rows, its nulls and the aggregate that ``describe`` makes of it."""
     columns = [
         F.struct(
             F.lit(name).alias("column_name"),
             F.count("*").alias("n_rows"),
             F.count_if(to_column(name).isNull()).alias("n_nulls"),
-            count_distinct(to_column(name)).alias("n_distinct"),
+            describe(to_column(name)),
         )
-        for name in table.columns
+        for name in names
     ]
-    return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    return groups.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))

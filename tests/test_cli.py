@@ -59,3 +59,11 @@ def test_queries_are_listed_and_run_by_name(spark, awkward_dir, tmp_path, capsys
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())
     main(["query", "table_row_counts", "--data-dir", awkward_dir, "--output", str(tmp_path / "counts")])
     assert spark.read.parquet(str(tmp_path / "counts")).count() == 6
+
+
+def test_a_query_takes_its_parameters_from_the_command_line(spark, awkward_dir, capsys):
+    command = ["query", "check_freshness", "--data-dir", awkward_dir]
+    main([*command, "--set", "as_of=2026-03-02"])
+    assert "2026-03-01" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="first_day, as_of"):
+        main([*command, "--set", "today=2026-03-02"])

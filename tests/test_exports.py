@@ -85,6 +85,13 @@ def test_a_bad_csv_file_stops_the_load(spark, tmp_path, text, error):
         read_csv(spark, str(tmp_path), CRM_SALES.schema).collect()
 
 
+def test_a_csv_file_with_another_header_stops_the_load_instead_of_being_misread(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"{HEADER}\nd1,1,,1,rep1,inbound\n")
+    (tmp_path / "b.csv").write_text("deal_id,user_id,close_date,deal_value,lead_source,sales_rep\nd2,1,,1,web,rep1\n")
+    with pytest.raises(JOB_FAILURE):
+        read_csv(spark, str(tmp_path), CRM_SALES.schema).collect()
+
+
 @pytest.mark.parametrize("change", [{"timestamp": 1767225600}, {"user_id": "guest"}, {"revenue": float("nan")}])
 def test_a_bad_json_value_stops_the_load(spark, tmp_path, change):
     (tmp_path / "events.jsonl").write_text(json.dumps(dict.fromkeys(WEB_EVENTS.columns) | change))

@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from channelbook.functions.money import money_sum, rounded_ratio
+from channelbook.functions.money import money_sum, rounded_ratio, to_cents
 from channelbook.functions.text import dollar_text, padded_id, percent_text
 from channelbook.functions.times import in_units, period_start, week_of
 from channelbook.session import local_frame
@@ -25,6 +25,13 @@ def test_ratios_round_halves_away_from_zero(spark):
     assert evaluate(spark, "a double, b double", cases, rounded_ratio("a", "b", 2)) == list(cases.values())
 
 
+def test_absurd_amounts_show_up_instead_of_stopping_the_job(spark):
+    assert evaluate(spark, "amount double", [(1e22,), (3e22,), (5.0,)], money_sum("amount")) == [4e22]
+    assert evaluate(spark, "amount double", [(1e30,), (1.005,)], to_cents("amount")) == [1e30, 1.01]
+    ratios = [(1e30, 2.0), (1e20, 0.5), (1.0, 2.0**-30)]
+    assert evaluate(spark, "a double, b double", ratios, rounded_ratio("a", "b", 3)) == [5e29, 2e20, 2.0**30]
+
+
 def test_percentages_round_halves_to_even(spark):
     cases = {(1, 16): "6.2%", (3, 16): "18.8%", (3, 2000): "0.2%", (0, 0): "0.0%", (5, 5): "100.0%"}
     assert evaluate(spark, "part long, whole long", cases, percent_text("part", "whole")) == list(cases.values())

@@ -90,3 +90,12 @@ def test_the_media_mix_recovers_planted_curves_and_moves_budget_to_the_better_ch
     assert gained == pytest.approx(given_up, abs=0.02)
     assert strong.expected_revenue_change > -weak.expected_revenue_change > 0
     assert (untracked.measurable, untracked.proposed_budget) == (False, untracked.current_budget)
+
+
+def test_a_proposal_keeps_the_total_budget_and_stays_within_bounds_on_odd_data(spark, awkward_dir):
+    channels = queries.media_mix_budget(spark, awkward_dir).collect()
+    assert sum(row.proposed_budget - row.current_budget for row in channels) == pytest.approx(0, abs=0.05)
+    assert sum(row.expected_revenue_change for row in channels) >= 0
+    for row in channels:
+        assert abs(row.proposed_budget - row.current_budget) <= response.MAX_SHIFT * row.current_budget + 0.01
+        assert 0 <= row.incremental_revenue <= row.tracked_revenue
