@@ -112,16 +112,17 @@ def _with_slice(df: DataFrame, key: str, order: Sequence[str], skew: Skew) -> Da
     for bit in reversed(range(max(skew.hot_keys.values()).bit_length())):
         probe = F.col(SLICE) + (1 << bit)
         is_past = F.try_element_at("_cuts", probe) <= position
-        sliced = sliced.withColumn(SLICE, F.when(is_past, probe).otherwise(F.col(SLICE)))
+        # Exploding the one value keeps the optimizer from inlining the steps, which would triple in size with each.
+        sliced = sliced.withColumn(SLICE, F.explode(F.array(F.when(is_past, probe).otherwise(F.col(SLICE)))))
     return sliced.withColumn("_is_cut", F.isnotnull("_cuts")).drop("_cuts")
 
 
 def _cut_points(df: DataFrame, key: str, order: Sequence[str], skew: Skew) -> DataFrame:
     """For each hot key, the positions at which its second and later slices begin.
 
-    They are quantiles of the whole order, so a burst of rows at one instant is split like any other. There
-    are fewer cut points, and later slice summaries, than `measure_skew` allows slices, which bounds both
-    broadcasts.
+    They are quantiles of the whole order, so a burst of rows at one instant is split like any other. There is at most
+    one cut point, and later one summary, per slice. `measure_skew` allows only a few slices per shuffle partition,
+    which bounds both broadcasts.
     """
     sample = slice_sample(df, [key, *order], skew.slice_rows).select(key, F.struct(*order).alias("_position"))
     sample = null_safe_join(sample, F.broadcast(skew.as_table(df, key)), [key], "inner")

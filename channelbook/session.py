@@ -90,7 +90,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it survives the loss of any executor."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    # Renaming gives the columns new identities, without which the result cannot always be joined to its own source.
+    return df.toDF(*df.columns).checkpoint()
 
 
 @contextmanager

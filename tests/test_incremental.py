@@ -15,6 +15,7 @@ from channelbook.plans.deliveries import Delivery, append_deliveries
 from channelbook.plans.refresh import run_transform
 from channelbook.quality.summary import QualityGateError
 from channelbook.schemas import DAILY_MART
+from channelbook.session import configured
 from channelbook.sources.warehouse import hash_buckets
 from tests.helpers import (
     Crash,
@@ -118,6 +119,16 @@ def test_only_affected_days_are_rewritten_and_only_past_the_gate(spark, warehous
     assert_same_rows(mart.read().select("date", "channel"), remaining)
 
 
+@pytest.mark.parametrize("is_adaptive", [True, False])
+def test_an_update_may_bring_nothing_but_new_days(spark, warehouse, is_adaptive):
+    publish_daily_mart(warehouse, table(spark, "ad_spend", [spend_row("03-01")]), table(spark, "web_events", []))
+    spend = table(spark, "ad_spend_updates", [(1, at("03-03 08:00"), *spend_row("03-02"))])
+    events = table(spark, "web_event_updates", [(*event_row("e1", "03-02 10:00"), at("03-02 10:01"))])
+    with configured(spark, {"spark.sql.adaptive.enabled": is_adaptive}):
+        assert update_daily_mart(warehouse, spend, events) == ["2026-03-02"]
+    assert_same_rows(warehouse.read(DAILY_MART).select("date", "page_views"), [(day("03-01"), 0), (day("03-02"), 1)])
+
+
 def test_restated_spend_recounts_events_only_where_a_channel_lost_its_spend(spark, warehouse, caplog):
     caplog.set_level(logging.INFO, "channelbook")
     spend = table(spark, "ad_spend", [spend_row("03-01"), spend_row("03-02")])

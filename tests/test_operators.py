@@ -20,7 +20,7 @@ from channelbook.operators.ordered import SLICE, Nearest, RunningSum, scan
 from channelbook.operators.references import null_orphan_refs, orphan_rows
 from channelbook.operators.sampling import Sample
 from channelbook.operators.skew import measure_skew
-from channelbook.session import CHAIN_MEMORY_BYTES, configured, local_frame
+from channelbook.session import CHAIN_MEMORY_BYTES, MIN_SLICE_ROWS, configured, local_frame
 from tests.helpers import assert_same_rows, rows_of
 
 
@@ -122,6 +122,14 @@ def test_a_sliced_scan_equals_brute_force_even_if_all_times_are_equal(spark, as_
     assert scanned.groupBy("key", SLICE).count().agg(F.max("count")).first()[0] <= 40
 
 
+def test_a_key_can_be_cut_into_as_many_slices_as_a_large_cluster_needs(spark):
+    rows = spark.range(50_000).withColumn("key", F.lit(1))
+    with configured(spark, {"spark.sql.shuffle.partitions": 20_000, MIN_SLICE_ROWS: 1}):
+        ranked = scan(rows, "key", ["id"], {"rank": RunningSum(F.lit(1))})
+        n_right, last_slice = ranked.agg(F.count_if(F.col("rank") == F.col("id") + 1), F.max(SLICE)).first()
+    assert n_right == 50_000 and last_slice > 2**15
+
+
 def test_a_large_group_of_copies_is_numbered_by_several_tasks(spark):
     bag = spark.range(45_002).select(F.greatest("id", F.lit(45_000)).alias("value"))
     groups = number_copies(bag).withColumn("task", F.spark_partition_id()).groupBy("value")
