@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame
 from channelbook.catalog import all_queries
 from channelbook.dataset import Dataset
 from channelbook.plans.daily_update import update_daily_mart
-from channelbook.plans.refresh import run_backfill, run_full_refresh, run_staging, run_transform
+from channelbook.plans.refresh import RefreshOptions, run_backfill, run_full_refresh, run_staging, run_transform
 from channelbook.plans.report import run_report
-from channelbook.plans.steps import RunOptions
 from channelbook.quality.summary import QualityGateError
 from channelbook.schemas import FEEDS, PAID_CHANNELS
 from channelbook.session import build_session
@@ -47,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _refresh(arguments: Arguments) -> None:
     """Load the raw files, check and clean them, and publish the marts."""
-    run_full_refresh(_warehouse(arguments), arguments.raw_dir, _options(arguments), arguments.by_day)
+    run_full_refresh(_warehouse(arguments), arguments.raw_dir, _options(arguments))
 
 
 def _stage(arguments: Arguments) -> None:
@@ -57,14 +56,14 @@ def _stage(arguments: Arguments) -> None:
 
 def _transform(arguments: Arguments) -> None:
     """Rebuild the cleaned tables and the marts from the staging tables."""
-    run_transform(_warehouse(arguments), _options(arguments), arguments.by_day)
+    run_transform(_warehouse(arguments), _options(arguments))
 
 
 def _backfill(arguments: Arguments) -> None:
     """Like refresh, but set unreadable lines aside instead of stopping."""
     warehouse = _warehouse(arguments)
     lines = {feed.name: read_archive(warehouse.spark, feed, f"{arguments.raw_dir}/{feed.file_name}") for feed in FEEDS}
-    run_backfill(warehouse, lines, _options(arguments), arguments.by_day)
+    run_backfill(warehouse, lines, _options(arguments))
 
 
 def _update(arguments: Arguments) -> None:
@@ -109,8 +108,8 @@ def _warehouse(arguments: Arguments) -> Warehouse:
     return Warehouse(build_session(), arguments.warehouse)
 
 
-def _options(arguments: Arguments) -> RunOptions:
-    return RunOptions(retries=arguments.retries, stop_after=arguments.stop_after)
+def _options(arguments: Arguments) -> RefreshOptions:
+    return RefreshOptions(retries=arguments.retries, stop_after=arguments.stop_after, by_day=arguments.by_day)
 
 
 def _deliver(result: DataFrame, arguments: Arguments) -> None:
@@ -126,7 +125,7 @@ def _parser() -> argparse.ArgumentParser:
     raw.add_argument("--raw-dir", required=True, help=f"folder with {', '.join(feed.file_name for feed in FEEDS)}")
     dataset.add_argument("--data-dir", required=True, help="folder of Parquet tables")
     run.add_argument("--by-day", action="store_true", help="partition by day, which the update command needs")
-    run.add_argument("--retries", type=int, default=RunOptions.retries, help="further attempts at a failed step")
+    run.add_argument("--retries", type=int, default=RefreshOptions.retries, help="further attempts at a failed step")
     run.add_argument("--stop-after", metavar="STEP", help="end the run early, after this step")
     output.add_argument("--output", help="new folder to write the whole result to, as Parquet")
     output.add_argument("--rows", type=int, default=20, help="rows to print if there is no --output")

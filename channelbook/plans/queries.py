@@ -14,10 +14,17 @@ from channelbook.marts.cleaning import null_unknown_campaigns, valid_spend
 from channelbook.operators.stacking import stack_tables
 from channelbook.plans import daily_update, late_tags, merges
 from channelbook.plans.deliveries import append_deliveries
-from channelbook.plans.refresh import AUDIT_TABLE, Transform, run_backfill, run_full_refresh, run_transform
+from channelbook.plans.refresh import (
+    AUDIT_TABLE,
+    RefreshOptions,
+    Transform,
+    run_backfill,
+    run_full_refresh,
+    run_transform,
+)
 from channelbook.plans.report import run_report
 from channelbook.plans.staging import land_raw_files, stage_lines, stage_raw_files
-from channelbook.plans.steps import RunOptions, run_steps
+from channelbook.plans.steps import run_steps
 from channelbook.quality.profiling import exact_column_profile
 from channelbook.schemas import ACQUISITION_MART, AD_SPEND, CRM_SALES, DAILY_MART, FEEDS, WEB_EVENTS, Feed
 from channelbook.session import scratch_folder
@@ -79,7 +86,7 @@ def elt_restart_after_stop(spark: SparkSession, data_dir: str, location: str | N
     Returns the published acquisition mart, which equals that of an undisturbed run.
     """
     warehouse, raw_dir = Warehouse(spark, location), _landed(spark, data_dir)
-    run_full_refresh(warehouse, raw_dir, RunOptions(stop_after="clean_ad_spend"))
+    run_full_refresh(warehouse, raw_dir, RefreshOptions(stop_after="clean_ad_spend"))
     run_full_refresh(warehouse, raw_dir)
     return warehouse.read(ACQUISITION_MART)
 
@@ -95,7 +102,7 @@ def warehouse_report(spark: SparkSession, data_dir: str, location: str | None =
     """Publish the warehouse and build the report on it; returns the paid channels ranked by return."""
     warehouse = Warehouse(spark, location)
     transform = Transform(warehouse, feeds=Dataset(spark, data_dir).feeds())
-    run_steps(warehouse, [transform.warning_step(), *transform.steps()])
+    run_steps(warehouse, [transform.warning_step(), *transform.steps()], transform.options)
     run_report(warehouse)
     return warehouse.read("overall_roas")
 

@@ -1,13 +1,13 @@
 """Rebuilding a warehouse: stage, warn, clean, gate, publish.
 
-The gate comes before the marts are written, so a run with bad data leaves the published ones as they were. Each
-table is replaced atomically, but the three marts are not replaced in the same instant.
+The gate comes before the marts are written, so a run with bad data leaves the published ones as they were.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from channelbook.functions.money import sum_or_zero
 from channelbook.marts import acquisition, cleaning, performance
 from channelbook.plans.staging import fingerprint_raw_files, stage_lines, stage_raw_files
 from channelbook.plans.steps import RunOptions, Step, StepRecord, run_steps
-from channelbook.quality.checks import run_checks
+from channelbook.quality.checks import Check, run_checks
 from channelbook.quality.suites import blocking_suite, staging_suite
 from channelbook.quality.summary import BLOCKING_REPORT, STAGING_REPORT, enforce_gate, save_summary
 from channelbook.quality.tags import unattributed_paid_events
@@ -41,17 +41,31 @@ _STAGED = [feed.staged for feed in FEEDS]
 DAY_PARTITIONS = {AD_SPEND.cleaned: "date", WEB_EVENTS.cleaned: "to_date(timestamp)", DAILY_MART: "date"}
 
 
+@dataclass(frozen=True)
+class RefreshOptions(RunOptions):
+    """The checks that warn and block, and how the tables are laid out.
+
+    With ``by_day``, cleaned spend, cleaned events and the daily mart are partitioned by day. That costs a shuffle
+    now and lets incremental loads read and rewrite single days later.
+    """
+
+    by_day: bool = False
+    warnings: Sequence[Check] = tuple(staging_suite())
+    blocking: Sequence[Check] = tuple(blocking_suite())
+
+
+_DEFAULTS = RefreshOptions()
+
+
 @dataclass(frozen=True)
 class Transform:
     """The steps that lead from the staging tables to the marts.
 
-    With ``by_day``, cleaned spend, cleaned events and the daily mart are partitioned by day. That costs a shuffle
-    now and lets incremental loads read and rewrite single days later. ``feeds`` may hold the three feeds by name,
-    to be used in place of the warehouse's staging tables.
+    ``feeds`` may hold the three feeds by name, to be used in place of the warehouse's staging tables.
     """
 
     warehouse: Warehouse
-    by_day: bool = False
+    options: RefreshOptions = _DEFAULTS
     feeds: Mapping[str, DataFrame] | None = None
 
     def warning_step(self) -> Step:
@@ -69,7 +83,7 @@ class Transform:
 
     def warn(self) -> None:
         staged = {feed.staged: self._staged(feed) for feed in FEEDS}
-        save_summary(self.warehouse, STAGING_REPORT, run_checks(staged, staging_suite()))
+        save_summary(self.warehouse, STAGING_REPORT, run_checks(staged, self.options.warnings))
 
     def clean_spend(self) -> None:
         self._store_cleaned(AD_SPEND, cleaning.clean_ad_spend(self._staged(AD_SPEND)))
@@ -82,7 +96,7 @@ class Transform:
         self._store_cleaned(CRM_SALES, cleaning.clean_crm_sales(self._staged(CRM_SALES)))
 
     def gate(self) -> None:
-        enforce_gate(self.warehouse, BLOCKING_REPORT, run_checks(self._cleaned(), blocking_suite()))
+        enforce_gate(self.warehouse, BLOCKING_REPORT, run_checks(self._cleaned(), self.options.blocking))
 
     def publish(self) -> None:
         spend, events, deals = self._cleaned().values()
@@ -91,14 +105,14 @@ class Transform:
             FUNNEL_MART: performance.funnel_conversion(events),
             ACQUISITION_MART: acquisition.customer_acquisition_cost(spend, events, deals),
         }
-        concurrently(self.warehouse.spark, lambda name: self._replace(name, marts[name]), marts)
+        self._replace(marts)
 
     def audit(self) -> None:
         """Store how many rows each table has, and how many of its input cleaning removed."""
         cleaned = self._cleaned()
         before = {feed.cleaned: self._staged(feed) for feed in FEEDS}
         after = cleaned | {name: self.warehouse.read(name) for name in MARTS}
-        self._replace(AUDIT_TABLE, cleaning.row_audit(before, after))
+        self._replace({AUDIT_TABLE: cleaning.row_audit(before, after)})
         for mart in self.warehouse.read(AUDIT_TABLE).where("rows_before IS NULL").collect():
             logger.info("%s: %d rows", mart.table_name, mart.rows_after)
         channels = unattributed_paid_events(cleaned[WEB_EVENTS.cleaned], cleaned[AD_SPEND.cleaned])
@@ -111,53 +125,49 @@ class Transform:
         return {feed.cleaned: self.warehouse.read(feed.cleaned) for feed in FEEDS}
 
     def _store_cleaned(self, feed: Feed, rows: DataFrame) -> None:
-        self._replace(feed.cleaned, rows)
+        self._replace({feed.cleaned: rows})
         before, after = self._staged(feed).count(), self.warehouse.read(feed.cleaned).count()
         logger.info("%s: %d rows before, %d after, %d removed", feed.cleaned, before, after, before - after)
 
-    def _replace(self, name: str, rows: DataFrame) -> None:
-        self.warehouse.table(name).replace(rows, DAY_PARTITIONS.get(name) if self.by_day else None)
+    def _replace(self, tables: Mapping[str, DataFrame]) -> None:
+        self.warehouse.replace_tables(tables, DAY_PARTITIONS if self.options.by_day else None)
 
 
-def run_full_refresh(
-    warehouse: Warehouse, raw_dir: str, options: RunOptions = RunOptions(), by_day: bool = False
-) -> list[StepRecord]:
+def run_full_refresh(warehouse: Warehouse, raw_dir: str, options: RefreshOptions = _DEFAULTS) -> list[StepRecord]:
     """From the three raw files in ``raw_dir`` to the published marts.
 
     After a stop, run it again: it carries on where it was if the raw files are unchanged, and starts over if not.
     """
-    transform = Transform(warehouse, by_day)
+    transform = Transform(warehouse, options)
     steps = [_load_step(warehouse, raw_dir), transform.warning_step(), *transform.steps()]
-    return run_steps(warehouse, steps, options, f"{fingerprint_raw_files(warehouse.spark, raw_dir)}, by_day={by_day}")
+    inputs = (fingerprint_raw_files(warehouse.spark, raw_dir), options.by_day, options.warnings, options.blocking)
+    return run_steps(warehouse, steps, options, hashlib.sha256(repr(inputs).encode()).hexdigest())
 
 
-def run_staging(warehouse: Warehouse, raw_dir: str, options: RunOptions = RunOptions()) -> list[StepRecord]:
+def run_staging(warehouse: Warehouse, raw_dir: str, options: RefreshOptions = _DEFAULTS) -> list[StepRecord]:
     """The first half of a full refresh: from the raw files to the staging tables and their warnings."""
-    return run_steps(warehouse, [_load_step(warehouse, raw_dir), Transform(warehouse).warning_step()], options)
+    return run_steps(warehouse, [_load_step(warehouse, raw_dir), Transform(warehouse, options).warning_step()], options)
+
+
+def run_transform(
+    warehouse: Warehouse, options: RefreshOptions = _DEFAULTS, feeds: Mapping[str, DataFrame] | None = None
+) -> list[StepRecord]:
+    """The second half: from the staging tables, or the given ``feeds``, to the cleaned tables, marts and audit."""
+    return run_steps(warehouse, Transform(warehouse, options, feeds).steps(), options)
 
 
 def run_backfill(
-    warehouse: Warehouse, lines: Mapping[str, DataFrame], options: RunOptions = RunOptions(), by_day: bool = False
+    warehouse: Warehouse, lines: Mapping[str, DataFrame], options: RefreshOptions = _DEFAULTS
 ) -> list[StepRecord]:
     """From each feed's archive of raw lines, given by feed name, to the marts, setting unreadable lines aside."""
 
     def stage_all() -> None:
         concurrently(warehouse.spark, lambda feed: stage_lines(warehouse, feed, lines[feed.name]), FEEDS)
 
-    transform = Transform(warehouse, by_day)
+    transform = Transform(warehouse, options)
     load = Step("stage_lines", stage_all, _STAGED)
     return run_steps(warehouse, [load, transform.warning_step(), *transform.steps()], options)
 
 
-def run_transform(
-    warehouse: Warehouse,
-    options: RunOptions = RunOptions(),
-    by_day: bool = False,
-    feeds: Mapping[str, DataFrame] | None = None,
-) -> list[StepRecord]:
-    """From the staging tables, or the given ``feeds``, to the cleaned tables, the marts and their audit."""
-    return run_steps(warehouse, Transform(warehouse, by_day, feeds).steps(), options)
-
-
 def _load_step(warehouse: Warehouse, raw_dir: str) -> Step:
     return Step("stage_feeds", lambda: stage_raw_files(warehouse, raw_dir), _STAGED)

@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from channelbook.operators.stacking import table_row_counts
 from channelbook.schemas import FEEDS, Feed
 from channelbook.session import cached, concurrently
 from channelbook.sources.exports import read_feed, write_feed
@@ -34,13 +35,11 @@ def fingerprint_raw_files(spark: SparkSession, raw_dir: str) -> str:
 
 
 def stage_raw_files(warehouse: Warehouse, raw_dir: str) -> None:
-    """Replace the three staging tables from the raw files. A missing column or a failed cast raises."""
-
-    def stage(feed: Feed) -> None:
-        warehouse.table(feed.staged).replace(read_feed(warehouse.spark, feed, raw_dir))
-        logger.info("%s: %d rows", feed.staged, warehouse.read(feed.staged).count())
-
-    concurrently(warehouse.spark, stage, FEEDS)
+    """Replace the staging tables from the raw files. A missing column or failed cast raises and replaces none."""
+    feeds = {feed.staged: read_feed(warehouse.spark, feed, raw_dir) for feed in FEEDS}
+    warehouse.replace_tables(feeds)
+    for table in table_row_counts({name: warehouse.read(name) for name in feeds}).collect():
+        logger.info("%s: %d rows", *table)
 
 
 def stage_lines(warehouse: Warehouse, feed: Feed, lines: DataFrame, strict: bool = False) -> None:

@@ -46,7 +46,7 @@ class StepRecord:
 
 
 def run_steps(
-    warehouse: Warehouse, steps: Sequence[Step], options: RunOptions = RunOptions(), inputs: str | None = None
+    warehouse: Warehouse, steps: Sequence[Step], options: RunOptions, inputs: str | None = None
 ) -> list[StepRecord]:
     """Run the steps, saving the report `RUN_LOG` after each, and raise the error of the first that fails for good.
 

@@ -7,6 +7,7 @@ expression or a `Column`. A failed check of severity ``"fail"`` is fatal; one of
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -19,7 +20,6 @@ from pyspark.sql import functions as F
 from channelbook.functions.money import sum_or_zero
 from channelbook.functions.text import percent_text
 from channelbook.operators.stacking import union_all
-from channelbook.session import local_frame
 
 Severity = Literal["fail", "warn"]
 Target = str | Column
@@ -30,7 +30,7 @@ RESULT_COLUMNS = ["position", "check_name", "table_name", "passed", "severity",
 class Wording(NamedTuple):
     """A check's name and details. ``{violations}``, ``{rows}`` and ``{rate}`` stand for what was measured."""
 
-    name: str
+    check_name: str
     on_pass: str
     on_failure: str
 
@@ -165,14 +165,15 @@ def _count_orphans(tables: Mapping[str, DataFrame], check: ReferentialIntegrity,
 
 
 def _with_verdicts(measurements: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    declared = local_frame(
-        measurements.sparkSession,
-        [
-            (position, check.table, check.severity, _tolerated_rate(check), *check.wording())
-            for position, check in enumerate(checks, 1)
-        ],
-        "position int, table_name string, severity string, tolerated_rate double, "
-        "check_name string, on_pass string, on_failure string",
+    described = [
+        {"table_name": check.table, "severity": check.severity, "tolerated_rate": _tolerated_rate(check)}
+        | check.wording()._asdict()
+        for check in checks
+    ]
+    descriptions = F.from_json(
+        F.lit(json.dumps(described)),
+        "array<struct<table_name: string, severity: string, tolerated_rate: double, "
+        "check_name: string, on_pass: string, on_failure: string>>",
     )
     passed = F.coalesce(F.try_divide("n_violations", "rows_checked"), F.lit(0.0)) <= F.col("tolerated_rate")
     detail = F.when(passed, F.col("on_pass")).otherwise(F.col("on_failure"))
@@ -183,7 +184,8 @@ def _with_verdicts(measurements: DataFrame, checks: Sequence[Check]) -> DataFram
     }.items():
         detail = F.replace(detail, F.lit(placeholder), value)
     return (
-        measurements.join(F.broadcast(declared), "position")
+        measurements.withColumn("check", F.element_at(descriptions, F.col("position")))
+        .select("*", "check.*")
         .withColumns({"passed": passed, "detail": detail, "fatal": ~passed & (F.col("severity") == "fail")})
         .select(*RESULT_COLUMNS, "rows_checked")
     )

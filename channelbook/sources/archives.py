@@ -36,3 +36,13 @@ def read_archive(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
     )
     headed = lookup_join(lines, headers, "file_name", "inner", identity=["line_id"])
     return headed.where(F.col("line_id") != F.col("header_id")).select("line_id", "file_name", "header", "line")
+
+
+def stream_json_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """The lines of the files that land in ``folder``, as a stream for `channelbook.streaming.ingest`.
+
+    A stream cannot count its rows off, so ``line_id`` is a hash that equal lines of one file share.
+    """
+    lines = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder, recursiveFileLookup=True)
+    file_name, line = F.col("_metadata.file_path"), F.col("value")
+    return lines.select(F.xxhash64(file_name, line).alias("line_id"), file_name.alias("file_name"), line.alias("line"))

@@ -8,7 +8,7 @@ Nothing is ever deleted, so readers of an earlier version are not disturbed. A t
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from channelbook.session import local_frame, scratch_folder, shuffle_partitions
+from channelbook.session import concurrently, local_frame, scratch_folder, shuffle_partitions
 from channelbook.sources.files import Document, list_names
 
 _PARTITION = "_partition"
@@ -30,13 +30,13 @@ def hash_buckets(spark: SparkSession, column: str) -> str:
 
 @dataclass
 class _Pointer:
-    """A version of a table: the folders that hold each partition, and the last stream batch in them."""
+    """A version of a table: the folders that hold each partition and, if a stream writes it, its last batch."""
 
     partition_by: str | None
     rebalance: bool = True
     schema: dict = field(default_factory=dict)
     folders: dict[str, list[str]] = field(default_factory=dict)
-    batch_id: int = -1
+    batch_id: int | None = None
 
     def partition(self) -> Column:
         if self.partition_by is None:
@@ -44,6 +44,18 @@ class _Pointer:
         return F.expr(f"coalesce(nullif(cast({self.partition_by} AS string), ''), 'none')")
 
 
+@dataclass(frozen=True)
+class PendingWrite:
+    """Files that are written but not yet part of their table."""
+
+    pointers: Document
+    pointer: _Pointer
+    follows_version: int
+
+    def commit(self) -> None:
+        self.pointers.save(asdict(self.pointer), after=self.follows_version)
+
+
 class StoredTable:
     """One table of a warehouse. Partitions are named by the text of their value, as in ``2026-03-01``."""
 
@@ -98,11 +110,27 @@ class StoredTable:
         Partitioned writes are rebalanced, which gives a small partition one file and spreads a large one over many
         tasks. With only a handful of partitions that shuffle is not worth its cost and can be switched off.
         """
-        self._commit(rows, _Pointer(partition_by, rebalance), self.version())
+        self.prepare_replacement(rows, partition_by, rebalance).commit()
+
+    def prepare_replacement(
+        self, rows: DataFrame, partition_by: str | None = None, rebalance: bool = True
+    ) -> PendingWrite:
+        """Write the files of a `replace`, leaving it to the caller to commit them."""
+        return self._write(rows, _Pointer(partition_by, rebalance), self.version())
+
+    def open_for_stream(self, initial: StructType | DataFrame, partition_by: str | None = None) -> None:
+        """Create the table from a schema or from its first rows, unless an earlier run of the stream has.
 
-    def create_if_missing(self, schema: StructType, partition_by: str | None = None) -> None:
-        if not self.exists():
-            self._pointers.save(asdict(_Pointer(partition_by, schema=schema.toNullable().jsonValue())), after=0)
+        A table that a batch job wrote is refused, since the stream would add the same records to it again.
+        """
+        pointer = _Pointer(partition_by, batch_id=-1)
+        if self.exists():
+            self._last_batch(self._pointer())
+        elif isinstance(initial, StructType):
+            pointer.schema = initial.toNullable().jsonValue()
+            self._pointers.save(asdict(pointer), after=0)
+        else:
+            self._write(initial, pointer, 0).commit()
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows without touching the stored ones."""
@@ -113,7 +141,7 @@ class StoredTable:
         version = self.version()
         pointer = self._pointer(version)
         if batch_id is not None:
-            if batch_id <= pointer.batch_id:
+            if batch_id <= self._last_batch(pointer):
                 return
             pointer.batch_id = batch_id
         types = dict(rows.dtypes)
@@ -122,7 +150,7 @@ class StoredTable:
                 raise ValueError(f"rows for {self.name} need the column {column.simpleString()}")
         for partition in partitions:
             pointer.folders.pop(partition, None)
-        self._commit(rows, pointer, version)
+        self._write(rows, pointer, version).commit()
 
     def compact(self) -> None:
         """Rewrite the partitions that appends have scattered over several folders. The rows stay the same."""
@@ -133,6 +161,11 @@ class StoredTable:
     def _pointer(self, version: int | None = None) -> _Pointer:
         return _Pointer(**self._pointers.load(version))
 
+    def _last_batch(self, pointer: _Pointer) -> int:
+        if pointer.batch_id is None:
+            raise ValueError(f"{self.name} was written by a batch job; give the stream a warehouse of its own")
+        return pointer.batch_id
+
     def _paths(self, pointer: _Pointer, partitions: Collection[str] | None) -> list[str]:
         wanted = pointer.folders.keys() if partitions is None else pointer.folders.keys() & set(partitions)
         return [f"{self._folder}/{folder}" for name in sorted(wanted) for folder in pointer.folders[name]]
@@ -142,7 +175,7 @@ class StoredTable:
         names = [name for name in list_names(self.spark, f"{self._folder}/{write}") if name.startswith(prefix)]
         return {unquote(name.removeprefix(prefix)): f"{write}/{name}" for name in names}
 
-    def _commit(self, rows: DataFrame, pointer: _Pointer, version: int) -> None:
+    def _write(self, rows: DataFrame, pointer: _Pointer, version: int) -> PendingWrite:
         folder = f"data/{uuid.uuid4().hex}"
         path = f"{self._folder}/{folder}"
         if pointer.partition_by is None:
@@ -156,7 +189,7 @@ class StoredTable:
         for partition, new_folder in written.items():
             pointer.folders.setdefault(partition, []).append(new_folder)
         pointer.schema = rows.schema.toNullable().jsonValue()
-        self._pointers.save(asdict(pointer), after=version)
+        return PendingWrite(self._pointers, pointer, version)
 
 
 class Warehouse:
@@ -178,6 +211,15 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def replace_tables(self, tables: Mapping[str, DataFrame], partition_by: Mapping[str, str] | None = None) -> None:
+        """Replace tables that belong together. None of them changes before the files of all are written."""
+
+        def prepare(name: str) -> PendingWrite:
+            return self.table(name).prepare_replacement(tables[name], (partition_by or {}).get(name))
+
+        for write in concurrently(self.spark, prepare, tables):
+            write.commit()
+
     def table_names(self) -> list[str]:
         names = list_names(self.spark, f"{self.location}/tables")
         return sorted(name for name in names if name.isidentifier() and self.table(name).exists())

@@ -37,9 +37,8 @@ def channel_performance(
 ) -> StreamingQuery:
     """Keep the daily mart current. On the first start it is seeded with the days of the clean ``spend``."""
     mart, key = warehouse.table(DAILY_MART), performance.DAILY_KEY
-    if not mart.exists():
-        no_events = local_frame(warehouse.spark, [], events.schema)
-        mart.replace(performance.channel_performance_daily(spend, no_events), partition_by="trunc(date, 'month')")
+    no_events = local_frame(warehouse.spark, [], events.schema)
+    mart.open_for_stream(performance.channel_performance_daily(spend, no_events), partition_by="trunc(date, 'month')")
 
     def apply_batch(totals: DataFrame, batch_id: int) -> None:
         spent = mart.read().select(*key, *performance.SPEND_MEASURES)
@@ -93,5 +92,5 @@ def _keep_current(
     totals: DataFrame, warehouse: Warehouse, name: str, key: Sequence[str], partition_by: str, interval: str | None
 ) -> StreamingQuery:
     table = warehouse.table(name)
-    table.create_if_missing(totals.schema, partition_by)
+    table.open_for_stream(totals.schema, partition_by)
     return start_job(totals, warehouse, name, lambda changed, batch_id: upsert(table, changed, key, batch_id), interval)

@@ -20,7 +20,7 @@ def ingest_event_lines(lines: DataFrame, warehouse: Warehouse, interval: str | N
     parsed = parse_lines(lines, WEB_EVENTS)
     outputs = {WEB_EVENTS.staged: accepted_rows, WEB_EVENTS.quarantine: rejected_lines}
     for name, part_of in outputs.items():
-        warehouse.table(name).create_if_missing(part_of(parsed).schema)
+        warehouse.table(name).open_for_stream(part_of(parsed).schema)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         for name, part_of in outputs.items():
@@ -46,7 +46,7 @@ def clean_events(
     """Append each event once to the cleaned table, nulling tags that the clean ``spend`` did not have at the start."""
     campaigns = materialize(known_campaigns(spend))
     table = warehouse.table(WEB_EVENTS.cleaned)
-    table.create_if_missing(events.schema)
+    table.open_for_stream(events.schema)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         table.append(null_unknown_campaigns(batch, campaigns), batch_id)

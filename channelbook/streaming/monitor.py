@@ -38,8 +38,8 @@ def monitor_quality(
         period_start("received_at", timedelta(hours=1)).alias("hour_start"), "event_id", "user_id", event_campaign()
     )
     hours, originals = warehouse.table(HOURLY_QUALITY), warehouse.table("first_receipts")
-    hours.create_if_missing(_totalled(_row_counts(arrivals, campaigns)).schema, "trunc(to_date(hour_start), 'month')")
-    originals.create_if_missing(arrivals.select("event_id", "hour_start").schema)
+    hours.open_for_stream(_totalled(_row_counts(arrivals, campaigns)).schema, "trunc(to_date(hour_start), 'month')")
+    originals.open_for_stream(arrivals.select("event_id", "hour_start").schema)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(_earlier_receipts(batch, originals.read())) as earlier:

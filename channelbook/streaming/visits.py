@@ -43,7 +43,7 @@ def track_sessions(
     """Keep every visit, open ones included, in `SESSIONS`, replacing those that a late event extends or connects."""
     arrivals = first_deliveries(events.where(has_user()), "timestamp", "user_id", "event_type", "revenue")
     table = warehouse.table(SESSIONS)
-    table.create_if_missing(activity_spans(arrivals, gap).schema, _SESSION_PARTITIONS)
+    table.open_for_stream(activity_spans(arrivals, gap).schema, _SESSION_PARTITIONS)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         moment, reach_back = F.col("timestamp"), gap + timedelta(hours=_LONG_SESSION_HOURS)
@@ -62,8 +62,8 @@ def match_signups(
     relevant = events.where(has_user() & F.col("event_type").isin(SIGNUP, PURCHASE))
     arrivals = first_deliveries(relevant, "timestamp", "user_id", "event_type", "utm_channel", "revenue")
     seen, matches = warehouse.table("signups_and_purchases"), warehouse.table(SIGNUP_CONVERSIONS)
-    seen.create_if_missing(arrivals.schema, partition_by="to_date(timestamp)")
-    matches.create_if_missing(signup_conversions(seen.read([]), within_days).schema, "to_date(signed_up_at)")
+    seen.open_for_stream(arrivals.schema, partition_by="to_date(timestamp)")
+    matches.open_for_stream(signup_conversions(seen.read([]), within_days).schema, "to_date(signed_up_at)")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         seen.append(batch, batch_id)

@@ -116,6 +116,11 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, query: str) -> None:
     assert_same_rows(rows_of(got), wanted)
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text, as ``explain`` prints it."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [repr(round(value, 5) + 0.0 if isinstance(value, float) else value) for value in row]

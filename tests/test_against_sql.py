@@ -1,14 +1,18 @@
-"""Every query that plain SQL can state returns exactly what that SQL does, and the others survive empty tables."""
+"""Every query that plain SQL can state returns exactly what that SQL does, and the others survive empty tables.
+
+None may pair all rows with each other or call Python row by row.
+"""
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from channelbook.catalog import all_queries
 from channelbook.session import configured
-from tests.helpers import AS_IF_HUGE, assert_matches_sql, plain_sql_of
+from tests.helpers import AS_IF_HUGE, assert_matches_sql, plain_sql_of, plan_of
 
 QUERIES = all_queries()
 CASES = [
@@ -26,10 +30,12 @@ def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
     def compare(name: str, dataset: str) -> None:
         (data_dir, settings), query, session = datasets[dataset], QUERIES[name], spark.newSession()
         with configured(session, settings):
+            result = query(session, data_dir)
+            assert not re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
             if plain_sql_of(query):
-                assert_matches_sql(query(session, data_dir), data_dir, plain_sql_of(query))
+                assert_matches_sql(result, data_dir, plain_sql_of(query))
             else:
-                query(session, data_dir).collect()
+                result.collect()
 
     selected = [item for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)

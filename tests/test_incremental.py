@@ -12,7 +12,7 @@ from channelbook.operators.stacking import union_all
 from channelbook.plans import late_tags, merges, plain_sql
 from channelbook.plans.daily_update import publish_daily_mart, update_daily_mart
 from channelbook.plans.deliveries import Delivery, append_deliveries
-from channelbook.plans.refresh import run_transform
+from channelbook.plans.refresh import RefreshOptions, run_transform
 from channelbook.quality.summary import QualityGateError
 from channelbook.schemas import DAILY_MART
 from channelbook.session import configured
@@ -87,7 +87,7 @@ def test_an_interrupted_or_repeated_delivery_doubles_nothing(spark, warehouse):
 def test_the_daily_mart_catches_up_after_a_stop_at_each_write(spark, awkward_dir, warehouse):
     data = Dataset(spark, awkward_dir)
     updates = data.raw("ad_spend_updates"), data.raw("web_event_updates")
-    run_transform(warehouse, by_day=True, feeds=data.feeds())
+    run_transform(warehouse, RefreshOptions(by_day=True), data.feeds())
     for victim in (DAILY_MART, "int_ad_spend", "int_web_events"):
         with failing_commits(victim.__eq__), pytest.raises(Crash):
             update_daily_mart(warehouse, *updates)

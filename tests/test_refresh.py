@@ -6,11 +6,13 @@ import pytest
 
 from channelbook.dataset import Dataset
 from channelbook.marts import plain_sql
-from channelbook.plans.refresh import run_full_refresh, run_transform
+from channelbook.plans.refresh import RefreshOptions, run_full_refresh, run_transform
 from channelbook.plans.report import run_report
 from channelbook.plans.staging import land_raw_files
 from channelbook.plans.steps import RUN_LOG, RunOptions, Step, run_steps
+from channelbook.quality.checks import ValueRange
 from channelbook.quality.plain_sql import QUALITY_BEFORE_AFTER
+from channelbook.quality.suites import blocking_suite
 from channelbook.quality.summary import BLOCKING_REPORT, QualityGateError
 from channelbook.schemas import MARTS
 from channelbook.sources.plain_sql import CSV_SINK
@@ -71,6 +73,12 @@ def test_a_failed_gate_is_not_retried_and_leaves_the_marts_untouched(spark, awkw
     assert_matches_sql(warehouse.read("mart_funnel_conversion"), awkward_dir, plain_sql.FUNNEL_CONVERSION)
 
 
+def test_a_team_can_add_its_own_blocking_check(spark, awkward_dir, warehouse):
+    options = RefreshOptions(blocking=[*blocking_suite(), ValueRange("int_crm_sales", "deal_value", min_value=0)])
+    with pytest.raises(QualityGateError, match="1 blocking"):
+        run_transform(warehouse, options, Dataset(spark, awkward_dir).feeds())
+
+
 def flaky_step(failures: int) -> Step:
     remaining = [OSError("simulated outage")] * failures
 
@@ -107,4 +115,4 @@ def test_a_step_is_skipped_only_while_its_result_holds(spark, warehouse, stop_af
     run_steps(warehouse, steps, RunOptions(stop_after=stop_after), "same")
     if is_table_changed:
         load.action()
-    assert [record.status for record in run_steps(warehouse, steps, inputs=inputs)] == [status, "succeeded"]
+    assert [record.status for record in run_steps(warehouse, steps, NO_WAIT, inputs)] == [status, "succeeded"]

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from channelbook.dataset import Dataset
 from channelbook.schemas import DATASET_TABLES, WEB_EVENTS
 from channelbook.session import configured
-from channelbook.streaming import plain_sql, queries, visits
+from channelbook.sources.archives import stream_json_lines
+from channelbook.streaming import ingest, plain_sql, queries, visits
 from tests.awkward_data import awkward_tables
 from tests.helpers import (
     assert_matches_sql,
@@ -100,6 +101,16 @@ def test_every_line_is_ingested_once(spark, sample_dir, warehouse, tmp_path):
     assert_same_rows(run_with_stops(spark, query, warehouse, tmp_path / "data", tables, "web_event_lines"), expected)
 
 
+def test_text_files_are_ingested_as_they_land(spark, warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name in ("a.jsonl", "b.jsonl"):
+        # One good and one damaged line, made up for the test.
+        (landing / name).write_text('{"event_id": "e1", "timestamp": "2026-03-01T10:00:00"}\n{"event_id": \n')
+        ingest.ingest_event_lines(stream_json_lines(spark, str(landing)), warehouse).awaitTermination()
+    assert rows_of(ingest.ingested_files(warehouse).drop("file_name")) == [(1, 1, 1, at("03-01 10:00"))] * 2
+
+
 def test_a_late_event_merges_two_stored_sessions_while_the_stream_runs(spark, warehouse, tmp_path):
     landing = tmp_path / "web_events.parquet"
     write_table(landing / "0.parquet", "web_events", [event_row("a", "03-01 23:30"), event_row("c", "03-02 00:30")])

@@ -43,7 +43,7 @@ def test_replacing_partitions_leaves_the_others_and_earlier_readers_alone(spark,
 
 def test_a_batch_is_accepted_only_once_even_after_compaction(spark, warehouse):
     stored = warehouse.table("numbers")
-    stored.create_if_missing(spark.range(0).schema)
+    stored.open_for_stream(spark.range(0).schema)
     for batch_id in (0, 0, 1, 1):
         stored.append(spark.range(1), batch_id)
     stored.compact()
@@ -52,6 +52,23 @@ def test_a_batch_is_accepted_only_once_even_after_compaction(spark, warehouse):
     assert (len(stored.folders()), len(stored.unused_folders())) == (1, 2)
 
 
+def test_a_stream_refuses_a_table_that_a_batch_job_wrote(spark, warehouse):
+    stored, rows = warehouse.table("numbers"), spark.range(1)
+    stored.replace(rows)
+    with pytest.raises(ValueError, match="batch job"):
+        stored.open_for_stream(rows.schema)
+    with pytest.raises(ValueError, match="batch job"):
+        stored.append(rows, batch_id=0)
+
+
+def test_tables_that_belong_together_all_stay_if_one_cannot_be_written(spark, warehouse):
+    warehouse.replace_tables({"first": spark.range(1), "second": spark.range(1)})
+    failing = spark.range(2).where(F.raise_error("lost").isNull())
+    with pytest.raises(PySparkException, match="lost"):
+        warehouse.replace_tables({"first": spark.range(2), "second": failing})
+    assert [warehouse.read(name).count() for name in ("first", "second")] == [1, 1]
+
+
 def test_added_rows_may_bring_new_columns_but_not_change_old_ones(spark, warehouse):
     stored = warehouse.table("numbers")
     stored.replace(spark.range(1))
