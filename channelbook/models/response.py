@@ -44,7 +44,8 @@ def media_mix_budget(spend: DataFrame, events: DataFrame, budget_days: int = 28)
 
     A campaign's daily revenue is modelled as its own baseline plus its channel's response to a decaying average
     of recent spend. A channel without tracked revenue or without changes in spend is not ``measurable`` and
-    keeps its budget. The estimates are observational; confirm a large shift with an experiment.
+    keeps its budget. ``r_squared`` is the share of the day-to-day variation within campaigns that the curve explains.
+    The estimates are observational; confirm a large shift with an experiment.
     """
     curves = materialize(_fit_curves(_campaign_days(spend, events, budget_days)))
     incremental = F.when(F.col("measurable"), F.col("effect") * F.col("response"))
@@ -54,6 +55,7 @@ def media_mix_budget(spend: DataFrame, events: DataFrame, budget_days: int = 28)
         "total_spend",
         "tracked_revenue",
         *[F.when(F.col("measurable"), F.col(name)).alias(name) for name in ("carry_over", "half_saturation")],
+        F.round(F.try_divide("explained", "yy"), 4).alias("r_squared"),
         to_cents(incremental).alias("incremental_revenue"),
         F.round(F.try_divide(incremental, F.col("total_spend")), 3).alias("incremental_roas"),
         "current_budget",
@@ -100,10 +102,11 @@ def _fit_curves(days: DataFrame) -> DataFrame:
         .agg(
             (F.regr_sxx(revenue, response) / usual).alias("xx"),
             (F.regr_sxy(revenue, response) / usual).alias("xy"),
+            (F.regr_syy(revenue, response) / usual).alias("yy"),
             F.sum(response).alias("response"),
         )
     )
-    candidates = campaigns.groupBy(curve).agg(*[F.sum(name).alias(name) for name in ("xx", "xy", "response")])
+    candidates = campaigns.groupBy(curve).agg(*[F.sum(name).alias(name) for name in ("xx", "xy", "yy", "response")])
     totals = days.groupBy("channel").agg(
         money_sum("spend").alias("total_spend"),
         money_sum("revenue").alias("tracked_revenue"),

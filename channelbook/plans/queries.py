@@ -127,7 +127,7 @@ def upsert_ad_spend(spark: SparkSession, data_dir: str, location: str | None = N
 def merge_crm_updates(spark: SparkSession, data_dir: str, location: str | None = None, batches: int = 2) -> DataFrame:
     """Store the cleaned deals and merge the later syncs into them in landing order; returns the live deals."""
     data, table = Dataset(spark, data_dir), Warehouse(spark, location).table(merges.SYNCED_DEALS)
-    table.replace(data.deals(), partition_by=hash_buckets(spark, "deal_id"))
+    table.replace(data.deals(), partition_by=hash_buckets("deal_id"))
     for batch in merges.landing_batches(data.raw("crm_sales_updates"), batches):
         merges.merge_deals(table, batch)
     return merges.live_deals(table.read()).select(*CRM_SALES.columns, "is_open_deal", "update_id")

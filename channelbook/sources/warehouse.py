@@ -16,16 +16,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from channelbook.session import concurrently, local_frame, scratch_folder, shuffle_partitions
+from channelbook.session import concurrently, local_frame, scratch_folder
 from channelbook.sources.files import Document, list_names
 
 _PARTITION = "_partition"
 _WHOLE_TABLE = "all"
 
 
-def hash_buckets(spark: SparkSession, column: str) -> str:
-    """A partitioning for tables that have no date in their key: one bucket per shuffle partition."""
-    return f"pmod(xxhash64({column}), {shuffle_partitions(spark)})"
+def hash_buckets(column: str, buckets: int = 16) -> str:
+    """A partitioning for tables that have no date in their key.
+
+    A large bucket is still read and written by many tasks. More buckets only let a small batch rewrite less.
+    """
+    return f"pmod(xxhash64({column}), {buckets})"
 
 
 @dataclass

@@ -84,8 +84,7 @@ def running_deals(events: DataFrame, warehouse: Warehouse, interval: str | None
         to_cents(money_sum("revenue")).alias("deal_value"),
         latest["utm_channel"].alias("last_channel"),
     )
-    buckets = hash_buckets(warehouse.spark, "user_id")
-    return _keep_current(totals, warehouse, RUNNING_DEALS, ["user_id"], buckets, interval)
+    return _keep_current(totals, warehouse, RUNNING_DEALS, ["user_id"], hash_buckets("user_id"), interval)
 
 
 def _keep_current(

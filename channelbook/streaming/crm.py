@@ -26,10 +26,9 @@ def acquisition_cost(
     Spend and events are static and are reduced once, at the start. The merge goes by version and the mart is derived
     from its result, so neither a replay nor the order of arrival matters.
     """
-    spark = warehouse.spark
     stored, mart = warehouse.table(SYNCED_DEALS), warehouse.table(ACQUISITION_MART)
     static_sides = [acquisition.channel_spend(spend), acquisition.buyer_channels(events)]
-    costs, buyers = concurrently(spark, materialize, static_sides)
+    costs, buyers = concurrently(warehouse.spark, materialize, static_sides)
 
     def publish() -> None:
         customers = acquisition.channel_customers(live_deals(stored.read()), buyers)
@@ -40,6 +39,6 @@ def acquisition_cost(
         publish()
 
     if not stored.exists():
-        stored.replace(deals, partition_by=hash_buckets(spark, "deal_id"))
+        stored.replace(deals, partition_by=hash_buckets("deal_id"))
     publish()
     return start_job(syncs, warehouse, ACQUISITION_MART, apply_batch, interval)

@@ -21,6 +21,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": 8,
             "spark.driver.memory": "8g",
+            # Thousands of tiny jobs never repay the work of the JVM's optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+            "spark.buffer.pageSize": "2m",
+            "spark.sql.artifact.isolation.enabled": False,
             "spark.sql.codegen.cache.maxEntries": 5000,
             "spark.ui.showConsoleProgress": False,
             "spark.checkpoint.dir": folder / "shared",

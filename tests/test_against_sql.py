@@ -38,7 +38,7 @@ def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
                 result.collect()
 
     selected = [item for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {item.nodeid: pool.submit(compare, **item.callspec.params) for item in selected}
     pool.shutdown(cancel_futures=True)
 

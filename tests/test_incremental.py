@@ -49,7 +49,7 @@ def test_spend_merges_in_any_order(spark, awkward_dir, warehouse):
 
 def test_deals_merge_in_any_order_without_reviving_deleted_ones(spark, awkward_dir, warehouse):
     data, stored = Dataset(spark, awkward_dir), warehouse.table("deals")
-    stored.replace(data.deals(), hash_buckets(spark, "deal_id"))
+    stored.replace(data.deals(), hash_buckets("deal_id"))
     merge_backwards_with_a_crash_and_a_replay(merges.merge_deals, stored, data.raw("crm_sales_updates"))
     assert_matches_sql(merges.live_deals(stored.read()).drop("exported_at"), awkward_dir, plain_sql.MERGE_CRM_UPDATES)
 

@@ -85,6 +85,7 @@ def test_the_media_mix_recovers_planted_curves_and_moves_budget_to_the_better_ch
     strong, untracked, weak = mix.orderBy("channel").collect()
     for found in (strong, weak):
         assert (found.carry_over, found.half_saturation) == planted[found.channel][:2]
+        assert found.r_squared > 0.99
         assert found.incremental_revenue == pytest.approx(incremental[found.channel], rel=0.01)
     gained, given_up = strong.proposed_budget - strong.current_budget, weak.current_budget - weak.proposed_budget
     assert gained == pytest.approx(given_up, abs=0.02)
