@@ -42,6 +42,8 @@ def build_session(master: str | None = None, config: Mapping[str, Any] | None =
             "spark.sql.adaptive.enabled": True,
             "spark.sql.adaptive.forceOptimizeSkewedJoin": True,
             "spark.cleaner.referenceTracking.cleanCheckpoints": True,
+            # Streams and iterations repeat more plans than the default cache of generated code holds.
+            "spark.sql.codegen.cache.maxEntries": 5000,
             # Recording a Python call site for every column makes plans several times slower to build.
             "spark.python.sql.dataFrameDebugging.enabled": False,
             **(config or {}),

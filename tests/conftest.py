@@ -25,7 +25,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
             "spark.buffer.pageSize": "2m",
             "spark.sql.artifact.isolation.enabled": False,
-            "spark.sql.codegen.cache.maxEntries": 5000,
             "spark.ui.showConsoleProgress": False,
             "spark.checkpoint.dir": folder / "shared",
             "spark.sql.warehouse.dir": folder / "catalog",
