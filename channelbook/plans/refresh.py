@@ -37,8 +37,8 @@ from channelbook.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 AUDIT_TABLE = "transform_audit"
-_STAGED = [feed.staged for feed in FEEDS]
 DAY_PARTITIONS = {AD_SPEND.cleaned: "date", WEB_EVENTS.cleaned: "to_date(timestamp)", DAILY_MART: "date"}
+_STAGED = [feed.staged for feed in FEEDS]
 
 
 @dataclass(frozen=True)
@@ -115,7 +115,8 @@ class Transform:
         self._replace({AUDIT_TABLE: cleaning.row_audit(before, after)})
         for mart in self.warehouse.read(AUDIT_TABLE).where("rows_before IS NULL").collect():
             logger.info("%s: %d rows", mart.table_name, mart.rows_after)
-        channels = unattributed_paid_events(cleaned[WEB_EVENTS.cleaned], cleaned[AD_SPEND.cleaned])
+        untagged = cleaned[WEB_EVENTS.cleaned].where("utm_campaign_id IS NULL")
+        channels = unattributed_paid_events(untagged, cleaned[AD_SPEND.cleaned])
         logger.info("%d events on paid channels have no campaign", channels.agg(sum_or_zero("unattributed")).first()[0])
 
     def _staged(self, feed: Feed) -> DataFrame:
