@@ -25,9 +25,11 @@ def pack(docs: DataFrame, **working: Column) -> DataFrame:
 
 def unpack(packed: DataFrame, results: dict[str, Column]) -> DataFrame:
     """The caller's columns and the results. A result takes the place of a column of the same name."""
+    # The results come first, or a caller's column could shadow a working column that one of them mentions.
+    computed = packed.select(ROW, *(value.alias(f"_{n}") for n, value in enumerate(results.values())))
     columns = {name.lower(): F.col(ROW)[name].alias(name) for name in packed.schema[ROW].dataType.names}
-    columns |= {name.lower(): value.alias(name) for name, value in results.items()}
-    return packed.select(*columns.values())
+    columns |= {name.lower(): F.col(f"_{n}").alias(name) for n, name in enumerate(results)}
+    return computed.select(*columns.values())
 
 
 def with_fields(docs: DataFrame, struct: Column) -> DataFrame:
