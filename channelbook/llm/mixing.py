@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Mapping
 
 import numpy as np
@@ -87,7 +88,7 @@ def poisson_quantiles(means: np.ndarray, draws: np.ndarray) -> np.ndarray:
     counts = np.zeros(len(means), np.int64)
     by_mean = np.argsort(means)
     for rows in np.split(by_mean, np.flatnonzero(run_starts(means[by_mean])))[1:]:
-        mean = means[rows[0]]
+        mean = max(means[rows[0]], sys.float_info.min)
         reach = _DEVIATIONS * (math.sqrt(mean) + 2)
         possible = np.arange(max(0, int(mean - reach)), int(mean + reach))
         # In logarithms, because the probability of 0 underflows for large means.
