@@ -22,6 +22,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,7 +79,7 @@ def encode_texts(docs: DataFrame, ranks: Ranks, *, text: str = "text", block_byt
         raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
     spark = docs.sparkSession
     buckets = shuffle_partitions(spark)
-    classes, vocabulary = spark.sparkContext.broadcast(class_table()), spark.sparkContext.broadcast(ranks)
+    classes, vocabulary = map(spark.sparkContext.broadcast, (class_table(_tiktoken_members), ranks))
     rows = pack(docs, text=to_column(text)).withColumn(ROW, F.col(ROW).withField(f"`{text}`", F.lit(False)))
     encoded = StructType([rows.schema[ROW], StructField("ids", ArrayType(IntegerType()))])
 
@@ -116,6 +117,13 @@ def decode_ids(docs: DataFrame, ranks: Ranks, *, ids: str = "ids") -> DataFrame:
     return docs.withColumn("decoded", F.arrow_udf(decode, "binary")(to_column(ids)))
 
 
+def _tiktoken_members(character_class: str, text: str) -> str:
+    """An encoding of single bytes that splits by the class lets only the class's members through."""
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    sieve = tiktoken.Encoding("sieve", pat_str=character_class, mergeable_ranks=single_bytes, special_tokens={})
+    return bytes(sieve.encode_ordinary(text)).decode()
+
+
 def _join_token_bytes(lists: pa.Array, token_bytes: pa.Array) -> pa.Array:
     ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(token_bytes) - 1
     joined = token_bytes.take(np.where((ids < 0) | (ids > unknown), unknown, ids))

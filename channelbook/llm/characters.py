@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
 from functools import cache
 
 import numpy as np
@@ -18,19 +19,24 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
 
-def code_point_table(patterns: dict[int, str]) -> np.ndarray:
+def regex_members(character_class: str, text: str) -> str:
+    """The characters of the text that belong to a class, such as ``\\p{L}``."""
+    return "".join(regex.findall(f"{character_class}+", text))
+
+
+def code_point_table(classes: dict[int, str], members: Callable[[str, str], str] = regex_members) -> np.ndarray:
     """For every code point, the number of the character class that it belongs to, or 0."""
-    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
-    table = np.zeros(len(everything), np.uint8)
-    for number, pattern in patterns.items():
-        for run in regex.finditer(f"{pattern}+", everything):
-            table[run.start() : run.end()] = number
+    table = np.zeros(sys.maxunicode + 1, np.uint8)
+    everything = np.arange(len(table), dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    for number, character_class in classes.items():
+        table[np.frombuffer(members(character_class, everything).encode("utf-32-le"), "<u4")] = number
     return table
 
 
 @cache
-def class_table() -> np.ndarray:
-    return code_point_table({LETTER: r"\p{L}", NUMBER: r"\p{N}", SPACE: r"\p{White_Space}"})
+def class_table(members: Callable[[str, str], str] = regex_members) -> np.ndarray:
+    """The classes of the split pattern. Libraries know different versions of Unicode, so each can be asked itself."""
+    return code_point_table({LETTER: r"\p{L}", NUMBER: r"\p{N}", SPACE: r"\p{White_Space}"}, members)
 
 
 def byte_classes(data: np.ndarray, table: np.ndarray) -> np.ndarray:

@@ -27,7 +27,7 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, normalizers
 
 from channelbook.functions.columns import to_column
 from channelbook.llm import ragged
@@ -64,7 +64,8 @@ def write_token_files(
     spark, folder = docs.sparkSession, _absolute(folder)
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
-    shared = spark.sparkContext.broadcast((definition, class_table() if _splits_as_usual(definition) else None))
+    classes = class_table(_tokenizers_members) if _splits_as_usual(definition) else None
+    shared = spark.sparkContext.broadcast((definition, classes))
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _write_shards(_encoded(batches, _Encoder(*shared.value), end_id), folder, shard_tokens)
@@ -180,6 +181,10 @@ def _absolute(folder: str) -> str:
     return folder.rstrip("/") if ":/" in folder else os.path.abspath(folder)
 
 
+def _tokenizers_members(character_class: str, text: str) -> str:
+    return normalizers.Replace(Regex(f"[^{character_class}]+"), "").normalize_str(text)
+
+
 def _splits_as_usual(definition: str) -> bool:
     """Whether the tokenizer encodes each match of the usual byte-level split pattern on its own, byte for byte."""
     parts = json.loads(definition)

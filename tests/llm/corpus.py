@@ -33,6 +33,7 @@ ODD_TEXTS = [
     "it's we'll  they've 'tis ''s\n\n\n  x y  z\x1c\x85",
     "naïve 東京 🙂 ǅ İ ٣ ½ \x00 end ",
     "a <|endoftext|> b",
+    "letters new to Unicode: \u088f's \U00011de0's \u1c89's",
     "12345 ... ###",
 ]
 
