@@ -5,10 +5,8 @@ They report counts and digests in place of texts and ids, so that two runs are c
 
 from __future__ import annotations
 
-import hashlib
 import os
 import zlib
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -62,7 +60,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return bpe.decode_ids(encoded, ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        _decimal_sha256(F.col("ids"), max(ranks.values())).alias("ids_sha256"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -132,18 +130,6 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, base_failed.alias("base_failed"), "kept", "failed_rules")
 
 
-def _decimal_sha256(ids: Column, largest_id: int) -> Column:
-    """The digest of the ids in decimal, separated by single spaces."""
-
-    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        spelled = pa.array([f" {number}" for number in range(largest_id + 1)], pa.large_string())
-        for batch in batches:
-            lines = (ragged.text_bytes(spelled.take(row.values))[0][1:] for row in batch)
-            yield pa.array([hashlib.sha256(line).hexdigest() for line in lines], pa.string())
-
-    return F.arrow_udf(digest, "string")(ids)
-
-
 def _crc32(ids: Column) -> Column:
     """The checksum of the ids as little-endian 32-bit numbers."""
 
