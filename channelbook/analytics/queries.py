@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from channelbook.analytics import campaigns, reach, sessions, visitors
+from channelbook.analytics import campaigns, confidence, reach, sessions, visitors
 from channelbook.dataset import Dataset
 from channelbook.marts.performance import channel_performance_daily
 
@@ -36,6 +36,13 @@ def rolling_roas(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.rolling_roas(data.spend(), data.events(*_CAMPAIGN_COLUMNS))
 
 
+def roas_confidence(spark: SparkSession, data_dir: str, resamples: int = 2000) -> DataFrame:
+    """How sure each channel's return on ad spend is, and its chance of being the best."""
+    data = Dataset(spark, data_dir)
+    events = data.events("user_id", "event_type", "utm_channel", "revenue")
+    return confidence.roas_confidence(data.spend(), events, resamples)
+
+
 def session_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits, bounces and converting visits per day and entry channel."""
     return sessions.session_performance(Dataset(spark, data_dir).events("user_id", *_CHANNEL_COLUMNS))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from channelbook.functions.events import event_campaign, event_channel, event_date, has_user, is_purchase
 from channelbook.functions.sketches import SKETCH_BITS, distinct_sketch, merge_group
+from channelbook.session import materialize
 
 
 def campaign_reach(spend: DataFrame, events: DataFrame) -> DataFrame:
@@ -42,19 +43,23 @@ def rolling_reach(events: DataFrame, periods: Sequence[int] = (1, 7, 28)) -> Dat
 def audience_overlap(events: DataFrame) -> DataFrame:
     """For each pair of channels: the estimated users that either reaches, and that both reach.
 
-    Each channel's audience becomes one theta sketch, which can be intersected. Only those are paired up.
+    Each channel's audience becomes one theta sketch, which can be intersected. The channels' names are paired up
+    and the sketches joined to them, so no task has to hold all sketches.
     """
     reached = events.where(has_user() & F.isnotnull("utm_channel"))
-    audiences = (
+    audiences = materialize(
         reached.groupBy(event_channel(), merge_group(events.sparkSession))
         .agg(F.theta_sketch_agg("user_id", SKETCH_BITS).alias("sketch"))
         .groupBy("channel")
         .agg(F.theta_union_agg("sketch", SKETCH_BITS).alias("sketch"))
-        .withColumn("number", F.row_number().over(Window.orderBy("channel")))
     )
-    earlier = audiences.toDF("channel_a", "a", "number")
-    later = audiences.where(F.col("number") > 1).toDF("channel_b", "b", "number")
-    pairs = earlier.join(later.withColumn("number", F.explode(F.sequence(F.lit(1), F.col("number") - 1))), "number")
+    names = audiences.select("channel")
+    pairs = (
+        names.toDF("channel_a")
+        .join(names.toDF("channel_b"), F.col("channel_a") < F.col("channel_b"))
+        .join(audiences.toDF("channel_a", "a").hint("merge"), "channel_a")
+        .join(audiences.toDF("channel_b", "b").hint("merge"), "channel_b")
+    )
     combined = F.theta_sketch_estimate(F.theta_union("a", "b", SKETCH_BITS))
     shared = F.least(F.theta_sketch_estimate(F.theta_intersection("a", "b")), combined)
     return pairs.select("channel_a", "channel_b", combined.alias("combined_users"), shared.alias("shared_users"))

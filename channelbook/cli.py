@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 
 from channelbook.catalog import all_queries
 from channelbook.dataset import Dataset
-from channelbook.plans.daily_update import update_daily_mart
 from channelbook.plans.refresh import RefreshOptions, run_backfill, run_full_refresh, run_staging, run_transform
 from channelbook.plans.report import run_report
+from channelbook.plans.update import update_warehouse
 from channelbook.quality.summary import QualityGateError
 from channelbook.schemas import FEEDS, PAID_CHANNELS
 from channelbook.session import build_session
@@ -67,10 +67,10 @@ def _backfill(arguments: Arguments) -> None:
 
 
 def _update(arguments: Arguments) -> None:
-    """Apply a dataset's later spend and event deliveries to the daily mart."""
+    """Apply a dataset's later spend, event and CRM deliveries to the cleaned tables and all marts."""
     warehouse = _warehouse(arguments)
     data = Dataset(warehouse.spark, arguments.data_dir)
-    update_daily_mart(warehouse, data.raw("ad_spend_updates"), data.raw("web_event_updates"))
+    update_warehouse(warehouse, *data.updates())
 
 
 def _report(arguments: Arguments) -> None:

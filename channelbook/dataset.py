@@ -29,6 +29,10 @@ class Dataset:
         """The three feeds by their own names."""
         return {feed.name: self.raw(feed.name) for feed in FEEDS}
 
+    def updates(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The later deliveries of spend, events and deals."""
+        return self.raw("ad_spend_updates"), self.raw("web_event_updates"), self.raw("crm_sales_updates")
+
     def staged(self) -> dict[str, DataFrame]:
         """The three feeds by the names of their staging tables."""
         return {feed.staged: self.raw(feed.name) for feed in FEEDS}

@@ -1,14 +1,12 @@
 """Arithmetic on amounts that gives the same answer however the rows are partitioned.
 
 Tables hold money as doubles, whose sums depend on the order of addition. Amounts are therefore added and divided
-as decimals with six places, and only the result is turned back into a double. An absurd amount that no decimal can
-hold falls back to floating point: it should show up in the figures, not stop the job or vanish.
+as decimals with six places, and only the result is turned back into a double. An amount that no decimal can hold,
+infinity and NaN included, falls back to floating point: it should show up in the figures, not stop the job or vanish.
 """
 
 from __future__ import annotations
 
-import sys
-
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
@@ -22,7 +20,7 @@ _WHOLE_DOUBLE_LIMIT = 2.0**53
 def money_sum(amount: ColumnOrName, over: WindowSpec | None = None) -> Column:
     """The exact total of a group or window as a double, skipping nulls; 0 if there is nothing to add."""
     value = to_column(amount)
-    oversized = F.when(F.abs(value).between(_DECIMAL_LIMIT, sys.float_info.max), value)
+    oversized = F.when(F.abs(value) >= _DECIMAL_LIMIT, value)
     totals = [F.sum(value.try_cast(_DECIMAL)), F.sum(oversized)]
     exact, rest = (F.zeroifnull(total if over is None else total.over(over)).cast("double") for total in totals)
     return exact + rest

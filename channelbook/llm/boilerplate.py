@@ -48,7 +48,8 @@ def drop_boilerplate_lines(
     ratios = salted_join(recurring, totals, "host", identity=["line"])
     boilerplate = ratios.where(F.col("line_pages") / F.col("host_pages") > max_ratio).select("line")
 
-    numbered = packed.select(page, line_keys.alias("keys")).select("page", F.posexplode_outer("keys").alias("at", "line"))
+    keyed = packed.select(page, line_keys.alias("keys"))
+    numbered = keyed.select("page", F.posexplode_outer("keys").alias("at", "line"))
     hits = attach(numbered, boilerplate, "line", "left_semi")
     drops = hits.groupBy("page").agg(F.collect_set("at").alias("dropped"))
     marked = attach(packed.select(ROW, page), drops, "page", "left").withColumn("lines", lines)

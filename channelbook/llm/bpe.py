@@ -4,9 +4,9 @@ A *word* is a pre-token: one match of `characters.SPLIT_PATTERN`. Encoding takes
 
 1. Each task explodes its texts into words, a block of texts at a time. A block keeps a *layout*, which says which of
    its distinct words stands at each position, and deals these words into buckets by their hash.
-2. The first shuffle brings each bucket's words from all blocks together. Each distinct one is encoded, and its ids are
-   joined back to every block that asked for it.
-3. The second shuffle returns the ids to their blocks, whose texts are reassembled by position.
+2. The first shuffle brings each bucket's words from all blocks together, and each distinct one is encoded. It also
+   puts each layout where its block will be reassembled.
+3. The second shuffle moves only ids. They are joined back to the layouts, and the texts are reassembled by position.
 
 A block asks for a word once however often it uses it, so frequent words cause no skew. What a block sends to a bucket
 travels as one compressed *parcel*, because a row per word would take more room than the corpus itself.
@@ -26,17 +26,22 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from channelbook.functions.columns import to_column
 from channelbook.llm import ragged
 from channelbook.llm.characters import class_table, pretokenize
 from channelbook.llm.frames import ROW, pack, unpack
-from channelbook.session import shuffle_partitions
+from channelbook.session import local_frame, shuffle_partitions
 
 Ranks = dict[bytes, int]
 
-_PARCELS = "block long, bucket int, is_layout boolean, parcel binary"
+# A layout is addressed to its block, and words to the complement of their bucket's number, which is negative.
+_SENT = pa.schema([pa.field("address", pa.int64(), nullable=False), pa.field("parcel", pa.binary())])
+_ANSWERED = pa.schema([*_SENT, pa.field("bucket", pa.int64())])
+_BUCKETS_PER_PARTITION = 2
+_TOKENS_AT_ONCE = 1 << 18
 
 
 def read_ranks(path: str) -> Ranks:
@@ -69,7 +74,7 @@ def encode_word(word: bytes, ranks: Ranks) -> list[int]:
 def encode_texts(docs: DataFrame, ranks: Ranks, *, text: str = "text", block_bytes: int = 16 << 20) -> DataFrame:
     """Replace the text column by ``ids``, its token ids. There are no special tokens.
 
-    There is one bucket per shuffle partition, and a task holds the distinct words of one bucket or one block of texts.
+    A task holds one block of texts, or the distinct words of one shuffle partition.
 
     - A null or empty text gets no ids. Texts and words of any length are encoded whole.
     - Every row is returned, repeated ones too, so no key is needed. An empty table gives an empty table.
@@ -78,43 +83,39 @@ def encode_texts(docs: DataFrame, ranks: Ranks, *, text: str = "text", block_byt
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
     spark = docs.sparkSession
-    buckets = shuffle_partitions(spark)
+    buckets = _BUCKETS_PER_PARTITION * shuffle_partitions(spark)
     classes, vocabulary = map(spark.sparkContext.broadcast, (class_table(_tiktoken_members), ranks))
     rows = pack(docs, text=to_column(text)).withColumn(ROW, F.col(ROW).withField(f"`{text}`", F.lit(False)))
     encoded = StructType([rows.schema[ROW], StructField("ids", ArrayType(IntegerType()))])
-
-    def reassemble(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _reassemble(parcels)
-
-    result = (
+    sent = (
         # With its rows in a fixed order, a task that is run again forms the same blocks.
         rows.sortWithinPartitions(F.xxhash64("text"), F.col(ROW).cast("string"))
-        .mapInArrow(lambda batches: _explode_words(batches, classes.value, buckets, block_bytes), _PARCELS)
-        .repartitionById(buckets, "bucket")
-        .mapInArrow(lambda batches: _encode_bucket(batches, vocabulary.value), _PARCELS)
-        .groupBy("block")
-        .applyInArrow(reassemble, encoded)
+        .mapInArrow(lambda texts: _explode_words(texts, classes.value, buckets, block_bytes), from_arrow_schema(_SENT))
+        .repartition(shuffle_partitions(spark), "address")
     )
+    answers = (
+        sent.mapInArrow(lambda parcels: _encode_words(parcels, vocabulary.value), from_arrow_schema(_ANSWERED))
+        .repartition(shuffle_partitions(spark), "address")
+        .groupBy("address")
+        .agg(F.sort_array(F.collect_list(F.struct("bucket", "parcel")))["parcel"].alias("answers"))
+    )
+    result = sent.join(answers.hint("merge"), "address").mapInArrow(_reassemble_all, encoded)
     return unpack(result, {"ids": F.col("ids")}).drop(text)
 
 
 def decode_ids(docs: DataFrame, ranks: Ranks, *, ids: str = "ids") -> DataFrame:
     """Add ``decoded``, the bytes that the ids stand for, or replace a column of that name.
 
-    The ids are joined to the table of each token's bytes. That table is as large as the vocabulary, so it is
-    broadcast and the documents need no shuffle. A null list, a null id or an unknown id gives null.
+    The ids are exploded and joined to the table of each token's bytes. That table is as large as the vocabulary, so it
+    is broadcast, and each document's tokens stay together and in order. A null list, null id or unknown id gives null.
     """
-    tokens: list[bytes | None] = [None] * (max(ranks.values()) + 2)
-    for token, rank in ranks.items():
-        tokens[rank] = token
-    token_bytes = docs.sparkSession.sparkContext.broadcast(pa.array(tokens, pa.binary()))
-
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for portion in ragged.slices_by_weight(ragged.list_lengths(batch), ragged.PORTION_BYTES):
-                yield _join_token_bytes(batch[portion], token_bytes.value)
-
-    return docs.withColumn("decoded", F.arrow_udf(decode, "binary")(to_column(ids)))
+    token_bytes = local_frame(docs.sparkSession, ranks.items(), "token binary, id int")
+    packed = pack(docs, id=F.coalesce(to_column(ids), F.array()))
+    # Only the first token of a document carries its row.
+    tokens = packed.select(F.inline(F.arrays_zip(F.array(ROW).alias(ROW), "id")))
+    joined = tokens.join(F.broadcast(token_bytes), "id", "left").select(ROW, "token")
+    decoded = joined.mapInArrow(_concatenate, StructType([packed.schema[ROW]]).add("decoded", "binary"))
+    return unpack(decoded, {"decoded": F.when(F.size(F.col(ROW)[ids]) == 0, b"").otherwise(F.col("decoded"))})
 
 
 def _tiktoken_members(character_class: str, text: str) -> str:
@@ -124,11 +125,24 @@ def _tiktoken_members(character_class: str, text: str) -> str:
     return bytes(sieve.encode_ordinary(text)).decode()
 
 
-def _join_token_bytes(lists: pa.Array, token_bytes: pa.Array) -> pa.Array:
-    ids, unknown = lists.flatten().fill_null(-1).to_numpy(), len(token_bytes) - 1
-    joined = token_bytes.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-    offsets = ragged.offsets_of(ragged.list_lengths(lists)).astype(np.int32)
-    return pc.binary_join(pa.ListArray.from_arrays(offsets, joined, mask=lists.is_null()), b"")
+def _concatenate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row with the bytes of the tokens from it up to the next row."""
+
+    def documents(whole: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows, tokens = pa.concat_batches(whole).columns
+        starts = np.flatnonzero(rows.is_valid())
+        texts = pc.binary_join(ragged.list_array(tokens, np.append(starts, len(tokens))), b"")
+        return pa.record_batch({ROW: rows.take(starts), "decoded": texts})
+
+    held, n_tokens = [], 0
+    for batch in batches:
+        if n_tokens >= _TOKENS_AT_ONCE and len(starts := np.flatnonzero(batch[ROW].is_valid())):
+            yield documents([*held, batch[: starts[0]]])
+            held, n_tokens, batch = [], 0, batch[starts[0] :]
+        held.append(batch)
+        n_tokens += len(batch)
+    if held:
+        yield documents(held)
 
 
 def _explode_words(
@@ -154,41 +168,48 @@ def _explode_words(
             uses=_planes(uses[sent]),
             codes=_planes(code_of[positions]),
         )
-        parcels = [((task * 31 + number) % buckets, True, layout)]
-        for share in np.split(sent, np.flatnonzero(ragged.run_starts(bucket_of[sent])))[1:]:
+        address = task << 32 | number
+        parcels = {address: layout}
+        # A block without words still sends one parcel, so that the join finds an answer for it.
+        for share in np.split(sent, np.flatnonzero(np.diff(bucket_of[sent])) + 1):
             data, offsets = ragged.text_bytes(words.take(share))
-            parcels.append((int(bucket_of[share[0]]), False, _parcel(data=data, lengths=_planes(np.diff(offsets)))))
-        yield _parcel_batch([(task << 32 | number, *parcel) for parcel in parcels])
+            request = _parcel(sender=np.array([address]), data=data, lengths=_planes(np.diff(offsets)))
+            parcels[~int(bucket_of[share].max(initial=0))] = request
+        yield pa.record_batch([list(parcels), list(parcels.values())], schema=_SENT)
 
 
-def _encode_bucket(batches: Iterable[pa.RecordBatch], ranks: Ranks) -> Iterator[pa.RecordBatch]:
+def _encode_words(batches: Iterable[pa.RecordBatch], ranks: Ranks) -> Iterator[pa.RecordBatch]:
     ids_of: dict[bytes, tuple[int, ...]] = {}
 
-    def answer(parcel: bytes) -> bytes:
-        asked = _open(parcel)
+    def answer(bucket: int, asked: dict[str, pa.Array]) -> pa.RecordBatch:
         words = ragged.binary_array(asked["data"].to_numpy(), ragged.offsets_of(_numbers(asked["lengths"]))).to_pylist()
         ids = [ids_of.get(word) or ids_of.setdefault(word, tuple(encode_word(word, ranks))) for word in words]
         flat = np.fromiter(chain.from_iterable(ids), np.uint32)
-        narrow = flat.astype(np.min_scalar_type(flat.max()))
-        return _parcel(ids=narrow, lengths=_planes(np.fromiter(map(len, ids), np.uint32)))
+        narrow = flat.astype(np.min_scalar_type(flat.max(initial=0)))
+        parcel = _parcel(ids=narrow, lengths=_planes(np.fromiter(map(len, ids), np.uint32)))
+        return pa.record_batch([asked["sender"], [parcel], [bucket]], schema=_ANSWERED)
 
     for batch in batches:
-        for block, bucket, is_layout, parcel in _parcel_rows([batch]):
-            yield _parcel_batch([(block, bucket, is_layout, parcel if is_layout else answer(parcel))])
+        for address, parcel in zip(batch["address"].to_pylist(), batch["parcel"], strict=True):
+            if address < 0:
+                yield answer(~address, _open(parcel))
 
 
-def _reassemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    in_order = sorted((is_layout, bucket, parcel) for _, bucket, is_layout, parcel in _parcel_rows(batches))
-    *answers, layout = (_open(parcel) for *_, parcel in in_order)
-    nothing = np.empty(0, np.int32)
-    ids = np.concatenate([nothing, *(answer["ids"].to_numpy().astype(np.int32) for answer in answers)])
-    lengths = np.concatenate([nothing, *(_numbers(answer["lengths"]) for answer in answers)])
+def _reassemble_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for layout, answers in zip(batch["parcel"], batch["answers"], strict=True):
+            yield from _reassemble(_open(layout), list(map(_open, answers.values)))
+
+
+def _reassemble(layout: dict[str, pa.Array], answers: list[dict[str, pa.Array]]) -> Iterator[pa.RecordBatch]:
+    ids = np.concatenate([answer["ids"].to_numpy().astype(np.int32) for answer in answers])
+    lengths = np.concatenate([_numbers(answer["lengths"]) for answer in answers])
     word_of = _by_use(_numbers(layout["uses"]))
     starts, lengths = ragged.offsets_of(lengths)[word_of], lengths[word_of]
 
     codes, n_words = _numbers(layout["codes"]), _numbers(layout["n_words"])
     first_word = ragged.offsets_of(n_words)
-    for portion in ragged.slices_by_weight(n_words, ragged.PORTION_BYTES // 8):
+    for portion in ragged.slices_by_weight(n_words, _TOKENS_AT_ONCE):
         edges = first_word[portion.start : portion.stop + 1]
         words = codes[edges[0] : edges[-1]]
         flat = ids[ragged.ranges(starts[words], lengths[words])]
@@ -233,17 +254,6 @@ def _parcel(**columns: np.ndarray | pa.Array) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _open(parcel: bytes) -> dict[str, pa.Array]:
-    batch = pa.ipc.open_stream(parcel, options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
+def _open(parcel: pa.Scalar) -> dict[str, pa.Array]:
+    batch = pa.ipc.open_stream(parcel.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
     return {name: batch[name].flatten() for name in batch.schema.names}
-
-
-def _parcel_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, bool, bytes]]:
-    for batch in batches:
-        for row in zip(*batch.columns, strict=True):
-            yield tuple(value.as_py() for value in row)
-
-
-def _parcel_batch(rows: list[tuple[int, int, bool, bytes]]) -> pa.RecordBatch:
-    schema = pa.schema({"block": pa.int64(), "bucket": pa.int32(), "is_layout": pa.bool_(), "parcel": pa.binary()})
-    return pa.record_batch(list(map(list, zip(*rows, strict=True))), schema=schema)

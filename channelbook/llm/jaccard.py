@@ -225,7 +225,9 @@ def _meetings(keys: DataFrame, leaves: DataFrame, threshold: Fraction) -> DataFr
     return loaded.select("left", F.when(F.col("left_tree") != F.col("right_tree"), F.col("right")).alias("right"))
 
 
-def _traverse_all(batches: Iterable[pa.RecordBatch], shingle_words: int, threshold: Fraction) -> Iterator[pa.RecordBatch]:
+def _traverse_all(
+    batches: Iterable[pa.RecordBatch], shingle_words: int, threshold: Fraction
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [
             _traverse(left.values, right.values, shingle_words, threshold)

@@ -80,7 +80,8 @@ def fit_language_model(
         features, scripts = _learn_language(group["text"].combine_chunks(), *tables.value)
         return pa.table({"lang": group["lang"][:1], "features": [features.tobytes()], "scripts": [scripts.tobytes()]})
 
-    learned = sorted(sample.groupBy("lang").applyInArrow(learn, "lang string, features binary, scripts binary").collect())
+    profiles = sample.groupBy("lang").applyInArrow(learn, "lang string, features binary, scripts binary")
+    learned = sorted(profiles.collect())
     features = np.frombuffer(b"".join(row.features for row in learned), np.float32).reshape(-1, 1 << _FEATURE_BITS)
     scripts = np.frombuffer(b"".join(row.scripts for row in learned), bool).reshape(-1, len(SCRIPTS) + 1)
     return LanguageModel([row.lang for row in learned], features.T.copy(), scripts.T.copy())
@@ -94,7 +95,7 @@ def identify_languages(
     The prediction is the language whose spans hold the most letters, measured in bytes. Its score is that share of the
     letters times the model's confidence in those words. Letters of a script that no language uses count for none.
 
-    - A text that is null or has no letter gets ``und``, score 0 and no spans, and so does any text if the model is empty.
+    - A text that is null or has no letter gets ``und``, score 0 and no spans. So does any text if the model is empty.
     - Ties go to the language that is first in the alphabet.
     - Each row is judged alone and on its whole text, so nothing is shuffled. An empty table gives an empty table.
     - Other columns pass through, unless they have the name of a result.
@@ -201,7 +202,9 @@ def _score_spellings(words: _Words, model: LanguageModel) -> np.ndarray:
     return np.where(candidates, np.maximum(scores, _WORST_WORD_SCORE), _WRONG_SCRIPT_SCORE)
 
 
-def _identify(texts: pa.Array, model: LanguageModel, classes: np.ndarray, scripts: np.ndarray, penalty: float) -> pa.Array:
+def _identify(
+    texts: pa.Array, model: LanguageModel, classes: np.ndarray, scripts: np.ndarray, penalty: float
+) -> pa.Array:
     names, n_languages = pa.array([*model.languages, UNDETERMINED]), len(model.languages)
     words = _Words(texts if n_languages else pa.nulls(len(texts), pa.string()), classes, scripts)
     owners = ragged.owners_of(words.offsets)

@@ -172,7 +172,7 @@ def _passages(text: str) -> list[list[int]]:
 
 
 def _lattice(text: str, tokens: list[re.Match]) -> Lattice:
-    """Single tokens, and runs within a line that begin and end with a word or number, with features of the whole run."""
+    """Single tokens, and runs within a line from one word or number to another, with features of the whole run."""
     words = [token[0].lower() for token in tokens]
     exact = [_shape(token[0]) for token in tokens]
     brief = [_ROLE_OF.get(word) or _outline(shape) for word, shape in zip(words, exact, strict=True)]

@@ -33,7 +33,11 @@ ENTITY_TEMPLATES = {
         "<{word} [at] {word} [dot] {com|org|net}>",
         "<{word}(at){word}.{com|org|net}>",
     ),
-    "ip": ("<{byte}.{byte}.{byte}.{byte}>", "<2001:db8:{x:1-4}:{x:1-4}:{x:4}:{x:4}:{x:1-4}:{x:4}>", "<fe80::{x:4}:{x:1-4}>"),
+    "ip": (
+        "<{byte}.{byte}.{byte}.{byte}>",
+        "<2001:db8:{x:1-4}:{x:1-4}:{x:4}:{x:4}:{x:1-4}:{x:4}>",
+        "<fe80::{x:4}:{x:1-4}>",
+    ),
     "card": ("<{card}>", "{card|Visa|card number:} <{card}>"),
     "phone": (
         "<+1 ({9:3}) {9:3}-{9:4}>",
@@ -43,7 +47,11 @@ ENTITY_TEMPLATES = {
         "{call|Call|phone:|Tel.|tel:|fax|mobile} <{9:3}{ |.}{9:3}{ |.}{9:4}>",
         "{call|Phone:|Tel.|Telefon|mobile:} <0{9:2-4} {9:6-7}>",
     ),
-    "national_id": ("<{9:3}-{9:2}-{9:4}>", "{SSN|SSN:|ssn is} <{9:3}-{9:2}-{9:4}>", "{SSN|passport|Passport:} <{A:0-1}{9:9}>"),
+    "national_id": (
+        "<{9:3}-{9:2}-{9:4}>",
+        "{SSN|SSN:|ssn is} <{9:3}-{9:2}-{9:4}>",
+        "{SSN|passport|Passport:} <{A:0-1}{9:9}>",
+    ),
     "bank_account": ("{IBAN |IBAN: |}<{DE|ES|AT}{9:18-22}>", "{IBAN |}<{DE|ES}{9:2} {9:4} {9:4} {9:4} {9:4} {9:2-4}>"),
     "secret": (
         "<AKIA{K:16}>",

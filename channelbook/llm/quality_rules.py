@@ -89,7 +89,7 @@ def apply_quality_rules(
 ) -> DataFrame:
     """Add the `COUNTS`, ``failed_rules`` (their measures, in table order) and ``kept``. Nothing is shuffled.
 
-    Words are separated by ASCII white space. Lines end at ``\\n`` and count if they hold a word. A duplicate line equals
+    ASCII white space separates words. Lines end at ``\\n`` and count if they hold a word. A duplicate line equals
     an earlier one, and a repeated word lies in three consecutive words that occur twice or more in the text.
 
     - A null text counts as empty. A ratio with a denominator of 0 breaks no rule, and nor does a value at a limit.
@@ -154,7 +154,10 @@ def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
     """The items that share their key with another. The key must be what the items sort by first."""
 
     def beside_a_twin(ordered: Column) -> Column:
-        return F.filter(ordered, lambda item, at: key(item).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))))
+        def has_twin(item: Column, at: Column) -> Column:
+            return key(item).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1)))
+
+        return F.filter(ordered, has_twin)
 
     return _let(F.sort_array(items), beside_a_twin)
 

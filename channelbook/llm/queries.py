@@ -6,14 +6,11 @@ They report counts and digests in place of texts and ids, so that two runs are c
 from __future__ import annotations
 
 import os
-import zlib
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelbook.llm import bpe, ragged
+from channelbook.llm import bpe
 from channelbook.llm.boilerplate import drop_boilerplate_lines
 from channelbook.llm.jaccard import jaccard_join
 from channelbook.llm.language import fit_language_model, identify_languages
@@ -74,8 +71,8 @@ def token_file_index(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     """Export the documents as token files in the shared folder, and list what reading the files back finds."""
     folder, tokenizer_file = scratch_folder(spark, "tokens"), vocabulary_file("byte_bpe_50k.json", tokenizer_dir)
     write_token_files(read_documents(spark, data_dir), folder, tokenizer_file, end_id=2)
-    return read_token_files(spark, folder).select(
-        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), _crc32(F.col("ids")).alias("ids_crc32")
+    return read_token_files(spark, folder, packed=True).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
 
 
@@ -128,13 +125,3 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     base_failed = (F.col("n_words") < 50) | (2 * F.col("n_repeat_words") > F.col("n_words"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, base_failed.alias("base_failed"), "kept", "failed_rules")
-
-
-def _crc32(ids: Column) -> Column:
-    """The checksum of the ids as little-endian 32-bit numbers."""
-
-    def checksum(batch: pa.Array) -> pa.Array:
-        rows = np.split(batch.flatten().to_numpy(), np.cumsum(ragged.list_lengths(batch))[:-1])
-        return pa.array([zlib.crc32(row.astype("<u4")) for row in rows], pa.int64())
-
-    return F.arrow_udf(checksum, "long")(ids)

@@ -8,7 +8,7 @@ No machine could hold the corpus's suffix array, so the suffixes are dealt into
 2. A piece whose anchor occurs nowhere else holds no repeat, and its text is never shuffled. Equal pieces are combined
    into one with a number of copies.
 3. The pieces are grouped into blocks by anchor, and `suffix_sort` finds the equal windows in each block.
-4. If one anchor has too many different pieces for a block, they are cut again, with longer anchors. In the end an anchor
+4. If an anchor has too many different pieces for a block, they are cut again with longer anchors. At last an anchor
    is a whole window, so this always comes to an end and no suffix is left out.
 """
 
@@ -87,7 +87,8 @@ def _repeat_starts(texts: DataFrame, length: int, choices: int, block_bytes: int
     is_crowded = (F.col("load") > 2 * block_bytes) & F.lit(choices > 1)
     total_bytes, any_crowded = loads.agg(F.sum("load"), F.bool_or(is_crowded)).first()
 
-    wanted = distinct.groupBy("owner").agg(F.collect_list(F.struct("key", "piece", "copies", "start", "stop")).alias("wanted"))
+    request = F.struct("key", "piece", "copies", "start", "stop")
+    wanted = distinct.groupBy("owner").agg(F.collect_list(request).alias("wanted"))
     # Copies of a text all find their pieces. They are combined before the shuffle that gathers the blocks.
     examples = attach(texts.select("owner", "body"), wanted.select("owner"), "owner", "left_semi").distinct()
     bodies = (
@@ -125,7 +126,8 @@ def _pieces(length: int, choices: int) -> Column:
                 flat = np.array([piece for pieces in by_text for piece in pieces], np.uint64).reshape(-1, 5)
                 key, piece, start, stop, anchors = np.ascontiguousarray(flat.T).view(np.int64)
                 votes = count_votes(key, anchors * np.repeat(copies[portion].to_numpy(), np.diff(offsets)))
-                fields = dict(key=key, piece=piece, start=start.astype(np.int32), stop=stop.astype(np.int32), votes=votes)
+                start, stop = start.astype(np.int32), stop.astype(np.int32)
+                fields = {"key": key, "piece": piece, "start": start, "stop": stop, "votes": votes}
                 yield ragged.struct_array(**{name: ragged.list_array(field, offsets) for name, field in fields.items()})
 
     return F.arrow_udf(cut, _PIECES)("body", "copies")
@@ -172,9 +174,11 @@ def _sort_blocks(bodies: DataFrame, length: int, n_blocks: int) -> DataFrame:
         starts, lengths = ragged.true_runs(repeated, offsets)
         rows = np.searchsorted(offsets, starts, "right") - 1
         first = (starts - offsets[rows]).astype(np.int32)
-        return pa.table({"piece_id": block["piece_id"].take(rows), "start": first, "stop": first + lengths.astype(np.int32)})
+        stop = first + lengths.astype(np.int32)
+        return pa.table({"piece_id": block["piece_id"].take(rows), "start": first, "stop": stop})
 
-    blocks = bodies.select(F.pmod("key", F.lit(n_blocks)).alias("block"), _piece_id().alias("piece_id"), "copies", "body")
+    block = F.pmod("key", F.lit(n_blocks)).alias("block")
+    blocks = bodies.select(block, _piece_id().alias("piece_id"), "copies", "body")
     return blocks.groupBy("block").applyInArrow(sort_block, "piece_id binary, start int, stop int")
 
 

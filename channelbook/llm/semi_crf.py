@@ -96,7 +96,8 @@ class SemiCrf:
     def _score(self, lattices: Sequence[Lattice]) -> tuple[np.ndarray, tuple[np.ndarray, ...], np.ndarray]:
         """Scores by start, length less one, sequence and label, with the places and features of the candidates."""
         starts, lengths, features = (
-            np.concatenate([getattr(lattice, name) for lattice in lattices]) for name in ("starts", "lengths", "features")
+            np.concatenate([getattr(lattice, name) for lattice in lattices])
+            for name in ("starts", "lengths", "features")
         )
         rows = ragged.owners_of(ragged.offsets_of([len(lattice.starts) for lattice in lattices]))
         scores = np.full((starts.max() + 1, lengths.max(), len(lattices), len(self.transitions)), _IMPOSSIBLE)
@@ -144,7 +145,8 @@ class SemiCrf:
                 start = stop - 1
                 if label != OUTSIDE:
                     back = np.arange(min(scores.shape[1], stop))
-                    start -= int((beginning[start - back, row, label] + scores[start - back, back, row, label]).argmax())
+                    totals = beginning[start - back, row, label] + scores[start - back, back, row, label]
+                    start -= int(totals.argmax())
                     entities.append((start, stop, label))
                 stop, label = start, int((ending[start, row] + self.transitions[:, label]).argmax())
             found.append(entities[::-1])

@@ -14,9 +14,11 @@ is never listed, and an export without a manifest is incomplete.
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
 import uuid
+from array import array
 from collections.abc import Iterable, Iterator
 from itertools import accumulate, chain
 
@@ -39,7 +41,10 @@ _MAGIC = b"TOKDAC01"
 _WRITTEN = "task int, file string, offset long, n_docs long, n_tokens long"
 _MANIFEST = "file string, start long, n_docs long, n_tokens long"
 _REMEMBERED_WORDS = 500_000
-_WORDS_PER_CALL = 256
+
+# The character that stands for each byte in a byte-level vocabulary: itself if it is visible, else the next from U+0100.
+_INVISIBLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_BYTE_ALPHABET = "".join(chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
 
 
 def write_token_files(
@@ -84,19 +89,22 @@ def write_token_files(
     manifest.write.parquet(f"{folder}/manifest")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document of an export: ``doc_id``, ``start`` (the tokens before it) and ``ids``, with the end id."""
+def read_token_files(spark: SparkSession, folder: str, *, packed: bool = False) -> DataFrame:
+    """Each document of an export: ``doc_id``, ``start`` (the tokens before it) and ``ids``, with the end id.
+
+    The ids are an array or, if ``packed``, the bytes of little-endian 32-bit numbers.
+    """
     folder = _absolute(folder)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(folder)
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             with files.open_input_file(f"{root}/{entry['file']}") as file:
-                yield from _documents(TokenShard(file.read_at), entry["start"])
+                yield from _documents(TokenShard(file.read_at), entry["start"], packed)
 
     manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
     spread = manifest.repartition(max(1, manifest.count() // 2))
-    return spread.mapInArrow(read, "doc_id long, start long, ids array<int>")
+    return spread.mapInArrow(read, f"doc_id long, start long, ids {'binary' if packed else 'array<int>'}")
 
 
 class TokenShard:
@@ -133,10 +141,11 @@ def _shard_bytes(doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> b
     return b"".join([_MAGIC, tables.tobytes(), by_use.astype("<i4").tobytes(), encode(place_of.take(ids))])
 
 
-def _documents(shard: TokenShard, start: int) -> Iterator[pa.RecordBatch]:
+def _documents(shard: TokenShard, start: int, packed: bool) -> Iterator[pa.RecordBatch]:
     for portion in ragged.slices_by_weight(np.diff(shard.offsets), ragged.PORTION_BYTES // 4):
         edges = shard.offsets[portion.start : portion.stop + 1]
-        ids = ragged.list_array(shard.read(int(edges[0]), int(edges[-1])), edges - edges[0])
+        flat, offsets = shard.read(int(edges[0]), int(edges[-1])), edges - edges[0]
+        ids = ragged.binary_array(flat.view(np.uint8), 4 * offsets) if packed else ragged.list_array(flat, offsets)
         yield pa.record_batch({"doc_id": shard.doc_ids[portion], "start": start + edges[:-1], "ids": ids})
 
 
@@ -186,11 +195,10 @@ def _tokenizers_members(character_class: str, text: str) -> str:
 
 
 def _splits_as_usual(definition: str) -> bool:
-    """Whether the tokenizer encodes each match of the usual byte-level split pattern on its own, byte for byte."""
+    """Whether the tokenizer encodes each match of the usual byte-level split pattern on its own."""
     parts = json.loads(definition)
-    splitter, model = parts.get("pre_tokenizer") or {}, parts["model"]
-    extras = [parts.get("normalizer"), splitter.get("add_prefix_space"), model.get("unk_token"), model.get("dropout")]
-    extras += [model.get("continuing_subword_prefix"), model.get("end_of_word_suffix")]
+    splitter = parts.get("pre_tokenizer") or {}
+    extras = [parts.get("normalizer"), splitter.get("add_prefix_space"), parts["model"].get("dropout")]
     return splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not any(extras)
 
 
@@ -204,9 +212,7 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._tokenize = self._tokenizer.model.tokenize
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -215,7 +221,8 @@ class _Encoder:
         whole = np.full(len(texts), self._classes is None)
         for token in self._added:
             whole |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
-        lists = pa.array(self._ask(texts.filter(whole).to_pylist()), pa.list_(pa.int32()))
+        encodings = self._tokenizer.encode_batch_fast(texts.filter(whole).to_pylist(), add_special_tokens=False)
+        lists = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
         if not whole.all():
             lists = pa.concat_arrays([self._encode_by_word(texts.filter(~whole)), lists])
             lists = lists.take(np.argsort(np.argsort(whole, kind="stable"))) if whole.any() else lists
@@ -227,20 +234,11 @@ class _Encoder:
         distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
-        self._learn([word for word in distinct if word not in self._known])
-        packed = pa.array(list(map(self._known.get, distinct)), pa.large_binary())
+        packed = pa.array([self._known.get(word) or self._learn(word) for word in distinct], pa.large_binary())
         data, offsets = ragged.text_bytes(packed.take(numbered.indices))
         return ragged.list_array(data.view(np.int32), offsets[word_offsets] // 4)
 
-    def _learn(self, words: list[bytes]) -> None:
-        spelled = [word.decode() for word in words]
-        calls = [spelled[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL)]
-        ids = np.fromiter(chain.from_iterable(self._ask(calls, is_pretokenized=True)), np.int32)
-        # A word's ids end where their bytes add up to its own.
-        edges = np.searchsorted(ragged.offsets_of(self._token_bytes[ids]), ragged.offsets_of(list(map(len, words))))
-        packed = ragged.binary_array(ids.view(np.uint8), 4 * edges)
-        self._known.update(zip(words, packed.to_numpy(zero_copy_only=False).tolist(), strict=True))
-
-    def _ask(self, inputs: list, is_pretokenized: bool = False) -> list[list[int]]:
-        encodings = self._tokenizer.encode_batch_fast(inputs, is_pretokenized, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+    def _learn(self, word: bytes) -> bytes:
+        spelled, _ = codecs.charmap_decode(word, "strict", _BYTE_ALPHABET)
+        ids = self._known[word] = array("i", [token.id for token in self._tokenize(spelled)]).tobytes()
+        return ids

@@ -39,6 +39,11 @@ def buyer_channels(events: DataFrame) -> DataFrame:
     return purchases.groupBy("user_id", event_channel()).agg(F.count("*").alias("purchases"))
 
 
+def total_purchases(buyers: DataFrame) -> DataFrame:
+    """Add up the results of `buyer_channels` for several batches of events."""
+    return buyers.groupBy("user_id", "channel").agg(F.sum("purchases").alias("purchases"))
+
+
 def channel_customers(deals: DataFrame, buyers: DataFrame) -> DataFrame:
     """Distinct customers and paired deal value per channel, given the result of `buyer_channels`.
 
@@ -56,6 +61,16 @@ def channel_customers(deals: DataFrame, buyers: DataFrame) -> DataFrame:
     )
 
 
+def corrected_customers(totals: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Update a result of `channel_customers`, given the same for just the affected users before and after a change."""
+    measures = ["n_customers", "total_revenue"]
+    withdrawn = before.withColumns({name: -F.col(name) for name in measures})
+    changes = totals.select("channel", *measures).unionByName(withdrawn).unionByName(after)
+    return changes.groupBy("channel").agg(
+        F.sum("n_customers").alias("n_customers"), money_sum("total_revenue").alias("total_revenue")
+    )
+
+
 def spend_customers_left_join(spend_by_channel: DataFrame, customers_by_channel: DataFrame) -> DataFrame:
     """Every channel with spend, with 0 where it won no customers. Unpaid channels drop out."""
     joined = spend_by_channel.join(customers_by_channel, "channel", "left")

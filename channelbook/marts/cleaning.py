@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelbook.operators.dedup import dedup_by_key
-from channelbook.operators.references import null_orphan_refs
+from channelbook.operators.references import null_orphan_refs, orphan_rows
 from channelbook.operators.stacking import table_row_counts, union_all
 from channelbook.schemas import AD_SPEND, CRM_SALES, WEB_EVENTS
 
@@ -49,6 +49,11 @@ def null_unknown_campaigns(events: DataFrame, spend: DataFrame) -> DataFrame:
     return null_orphan_refs(events, "utm_campaign_id", spend, "campaign_id", identity=WEB_EVENTS.key)
 
 
+def unknown_campaign_events(events: DataFrame, spend: DataFrame) -> DataFrame:
+    """The events whose tag `null_unknown_campaigns` removes, with that tag."""
+    return orphan_rows(events, "utm_campaign_id", spend, "campaign_id", identity=WEB_EVENTS.key)
+
+
 def clean_web_events(events: DataFrame, clean_spend: DataFrame) -> DataFrame:
     """One row per event id, even where copies disagree, with unknown campaign tags nulled."""
     return null_unknown_campaigns(dedup_by_key(events, WEB_EVENTS.key), clean_spend)

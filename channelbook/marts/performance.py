@@ -50,7 +50,15 @@ def funnel_conversion(events: DataFrame) -> DataFrame:
 
     It counts events and not people, in no particular order, so a rate can exceed 1.
     """
-    counts = events.groupBy(event_channel()).agg(*funnel_counts())
+    return _with_rates(events.groupBy(event_channel()).agg(*funnel_counts()))
+
+
+def funnel_from_totals(totals: DataFrame) -> DataFrame:
+    """The funnel mart from funnel counts at any finer grain, such as those of `daily_events`."""
+    return _with_rates(totals.groupBy("channel").agg(*[F.sum(name).alias(name) for name in FUNNEL_STAGES]))
+
+
+def _with_rates(counts: DataFrame) -> DataFrame:
     return counts.withColumns(
         {
             "page_view_to_signup_rate": rounded_ratio("signups", "page_views", 4),

@@ -49,12 +49,14 @@ SPEND_EVENTS_FULL_JOIN = f"WITH {CLEANED} {_BOTH_SIDES}"
 
 CHANNEL_PERFORMANCE_DAILY = f"WITH {CLEANED} {DAILY_MART_BODY}"
 
-FUNNEL_CONVERSION = f"""
-WITH {CLEANED}
+# The funnel mart of whatever table the enclosing WITH clause calls `once`.
+FUNNEL_MART_BODY = f"""
 SELECT *, {ratio("signups", "page_views", 4)} AS page_view_to_signup_rate,
        {ratio("purchases", "signups", 4)} AS signup_to_purchase_rate
 FROM (SELECT utm_channel AS channel, {FUNNEL_COUNTS} FROM once GROUP BY ALL)"""
 
+FUNNEL_CONVERSION = f"WITH {CLEANED} {FUNNEL_MART_BODY}"
+
 _PAIRS = """
 SELECT deal_id, event_id, user_id, close_date, deal_value, timestamp AS purchased_at, utm_channel AS channel, revenue
 FROM deals JOIN purchases USING (user_id) WHERE close_date IS NOT NULL"""

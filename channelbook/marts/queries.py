@@ -42,7 +42,7 @@ def clean_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_web_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event once, with tags of unknown campaigns nulled."""
     data = Dataset(spark, data_dir)
-    return cleaning.null_unknown_campaigns(data.events(), data.spend())
+    return cleaning.clean_web_events(data.raw("web_events"), data.spend())
 
 
 def clean_crm_sales(spark: SparkSession, data_dir: str) -> DataFrame:

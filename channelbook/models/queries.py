@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from channelbook.dataset import Dataset
-from channelbook.models import clicks, propensity, response
+from channelbook.models import clicks, media_mix, propensity, response
 
 # By default, data from this day on is kept out of training so that predictions can be checked against it.
 HOLDOUT_START = date(2026, 4, 20)
@@ -29,7 +29,8 @@ def spend_response_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return response.spend_response_curves(data.spend(), data.events("timestamp", "event_type", "utm_campaign_id"))
 
 
-def media_mix_budget(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each channel's incremental revenue and its proposed part of the next four weeks' budget."""
+def media_mix_budget(spark: SparkSession, data_dir: str, carry_over_days: int = 28) -> DataFrame:
+    """Each channel's incremental revenue, with an interval, and its proposed part of the next four weeks' budget."""
     data = Dataset(spark, data_dir)
-    return response.media_mix_budget(data.spend(), data.events("timestamp", "event_type", "utm_campaign_id", "revenue"))
+    events = data.events("timestamp", "event_type", "utm_campaign_id", "revenue")
+    return media_mix.media_mix_budget(data.spend(), events, carry_over_days=carry_over_days)

@@ -1,24 +1,12 @@
-"""How traffic and revenue respond to spend, learned from the days of all campaigns."""
+"""How traffic responds to spend, learned from the days of all campaigns."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from channelbook.functions.events import event_campaign, event_date, is_purchase, is_type, purchase_revenue
-from channelbook.functions.money import money_sum, sum_or_zero, to_cents
+from channelbook.functions.events import event_campaign, event_date, is_type
 from channelbook.schemas import AD_SPEND, PAGE_VIEW
-from channelbook.session import materialize
-
-# The curves that the media mix tries for each channel: the share of a day's effect that lasts into the next,
-# and the multiple of a campaign's usual spend at which half of the greatest possible effect is reached.
-CARRY_OVERS = (0.0, 0.25, 0.5, 0.75)
-HALF_SATURATIONS = (0.5, 1.0, 2.0, 4.0, 8.0)
-_CARRY_OVER_DAYS = 14
-
-# A proposal moves a channel's budget by at most this share, in this many steps: the data says little about more.
-MAX_SHIFT = 0.5
-_BUDGET_STEPS = 20
 
 
 def spend_response_curves(spend: DataFrame, events: DataFrame) -> DataFrame:
@@ -37,118 +25,3 @@ def spend_response_curves(spend: DataFrame, events: DataFrame) -> DataFrame:
         F.when(x_varies, F.regr_intercept(y, x)).alias("intercept"),
         F.when(x_varies & y_varies, F.regr_r2(y, x)).alias("r_squared"),
     )
-
-
-def media_mix_budget(spend: DataFrame, events: DataFrame, budget_days: int = 28) -> DataFrame:
-    """Each channel's incremental revenue, and a better split of what was spent in the last ``budget_days``.
-
-    A campaign's daily revenue is modelled as its own baseline plus its channel's response to a decaying average
-    of recent spend. A channel without tracked revenue or without changes in spend is not ``measurable`` and
-    keeps its budget. ``r_squared`` is the share of the day-to-day variation within campaigns that the curve explains.
-    The estimates are observational; confirm a large shift with an experiment.
-    """
-    curves = materialize(_fit_curves(_campaign_days(spend, events, budget_days)))
-    incremental = F.when(F.col("measurable"), F.col("effect") * F.col("response"))
-    return curves.join(_reallocate(curves.where("measurable")), "channel", "left").select(
-        "channel",
-        "measurable",
-        "total_spend",
-        "tracked_revenue",
-        *[F.when(F.col("measurable"), F.col(name)).alias(name) for name in ("carry_over", "half_saturation")],
-        F.round(F.try_divide("explained", "yy"), 4).alias("r_squared"),
-        to_cents(incremental).alias("incremental_revenue"),
-        F.round(F.try_divide(incremental, F.col("total_spend")), 3).alias("incremental_roas"),
-        "current_budget",
-        to_cents(F.coalesce("proposed_budget", "current_budget")).alias("proposed_budget"),
-        to_cents(F.coalesce("revenue_change", F.lit(0.0))).alias("expected_revenue_change"),
-    )
-
-
-def _campaign_days(spend: DataFrame, events: DataFrame, budget_days: int) -> DataFrame:
-    """Clean spend with each day's revenue, the campaign's ``usual`` spend and its ``recent`` spend rows."""
-    last_day = spend.agg(F.max("date")).first()[0]
-    sales = events.where(is_purchase()).groupBy(event_campaign(), event_date()).agg(purchase_revenue())
-    campaign = Window.partitionBy("campaign_id")
-    lately = campaign.orderBy(F.unix_date("date")).rangeBetween(1 - _CARRY_OVER_DAYS, 0)
-    return spend.join(sales, list(AD_SPEND.key), "left").select(
-        *AD_SPEND.key,
-        "channel",
-        "spend",
-        F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
-        F.coalesce(F.median(F.nullifzero("spend")).over(campaign), F.lit(1.0)).alias("usual"),
-        F.collect_list(F.struct("date", "spend")).over(lately).alias("recent"),
-        (F.datediff(F.lit(last_day), "date") < budget_days).alias("is_current"),
-    )
-
-
-def _fit_curves(days: DataFrame) -> DataFrame:
-    """Per channel, the candidate curve that explains most of the variation within its campaigns.
-
-    All candidates are fitted in one pass from sums of squares. A campaign weighs by the inverse of its usual
-    spend, since the variance of its revenue grows with its size.
-    """
-    decay, usual, revenue = F.col("carry_over"), F.col("usual"), F.col("revenue")
-    carried = F.aggregate(
-        "recent", F.lit(0.0), lambda total, day: total + day.spend * F.pow(decay, F.datediff("date", day.date))
-    )
-    pressure = carried * (1 - decay) / (1 - F.pow(decay, _CARRY_OVER_DAYS)) / usual
-    response = usual * _saturated(F.col("pressure"))
-    curve = ["channel", "carry_over", "half_saturation"]
-    campaigns = (
-        days.withColumn("carry_over", F.explode(F.lit(list(CARRY_OVERS))))
-        .withColumn("pressure", pressure)
-        .withColumn("half_saturation", F.explode(F.lit(list(HALF_SATURATIONS))))
-        .groupBy(*curve, "campaign_id", "usual")
-        .agg(
-            (F.regr_sxx(revenue, response) / usual).alias("xx"),
-            (F.regr_sxy(revenue, response) / usual).alias("xy"),
-            (F.regr_syy(revenue, response) / usual).alias("yy"),
-            F.sum(response).alias("response"),
-        )
-    )
-    candidates = campaigns.groupBy(curve).agg(*[F.sum(name).alias(name) for name in ("xx", "xy", "yy", "response")])
-    totals = days.groupBy("channel").agg(
-        money_sum("spend").alias("total_spend"),
-        money_sum("revenue").alias("tracked_revenue"),
-        money_sum(F.when(F.col("is_current"), F.col("spend"))).alias("current_budget"),
-        sum_or_zero(F.when(F.col("is_current"), usual)).alias("usual_budget"),
-    )
-    # Spend can neither reduce revenue nor explain more of it than there was.
-    xx, xy = F.col("xx"), F.col("xy")
-    effect = F.greatest(F.lit(0.0), F.least(F.try_divide(xy, xx), F.try_divide("tracked_revenue", "response")))
-    best_first = Window.partitionBy("channel").orderBy(F.desc("explained"), "carry_over", "half_saturation")
-    return (
-        candidates.join(totals, "channel")
-        .withColumns({"effect": effect, "explained": effect * (2 * xy - effect * xx)})
-        .withColumn("rank", F.row_number().over(best_first))
-        .where(F.col("rank") == 1)
-        .withColumn("measurable", (F.col("tracked_revenue") > 0) & (xx > 1e-9))
-    )
-
-
-def _reallocate(curves: DataFrame) -> DataFrame:
-    """Cut every budget to its floor, then hand the freed money back in steps, the most productive first."""
-    current, step = F.col("current_budget"), F.col("step")
-    floor, width = current * (1 - MAX_SHIFT), current * (2 * MAX_SHIFT / _BUDGET_STEPS)
-
-    def revenue_at(budget: Column) -> Column:
-        return F.col("effect") * F.col("usual_budget") * _saturated(budget / F.col("usual_budget"))
-
-    productivity = (revenue_at(floor + step * width) - revenue_at(floor + (step - 1) * width)) / width
-    in_turn = Window.orderBy(F.desc("productivity"), "step", "channel")
-    freed = F.sum(width / 2).over(in_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    left = freed - F.sum(width).over(in_turn.rowsBetween(Window.unboundedPreceding, 0)) + width
-    proposed = floor + F.sum("granted")
-    return (
-        curves.where(current > 0)
-        .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(_BUDGET_STEPS))))
-        .withColumn("productivity", productivity)
-        .withColumn("granted", F.greatest(F.lit(0.0), F.least(width, left)))
-        .groupBy("channel", "current_budget", "usual_budget", "effect", "half_saturation")
-        .agg(proposed.alias("proposed_budget"), (revenue_at(proposed) - revenue_at(current)).alias("revenue_change"))
-        .select("channel", "proposed_budget", "revenue_change")
-    )
-
-
-def _saturated(pressure: Column) -> Column:
-    return pressure / (pressure + F.col("half_saturation"))

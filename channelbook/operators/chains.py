@@ -1,22 +1,34 @@
-"""Expected rewards in an absorbing Markov chain that is given as a table of moves."""
+"""Expected rewards in an absorbing Markov chain that is given as a table of moves.
+
+The values solve ``(I - P) v = r``. That system is solved by GMRES (Saad and Schultz, 1986) at every size: the vectors
+stay in a Spark table, each step is one join with the moves, and only a handful of dot products reach the driver. Unlike
+summing walks step by step, it is not slowed down by walks that go back and forth for a long time.
+"""
 
 from __future__ import annotations
 
+import logging
+import math
+
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from channelbook.functions.money import sum_or_zero
 from channelbook.operators.joins import lookup_join, size_in_bytes
 from channelbook.operators.stacking import union_all
-from channelbook.session import CHAIN_MEMORY_BYTES, cached, materialize, setting
+from channelbook.session import materialize
+
+logger = logging.getLogger(__name__)
 
 _TOLERANCE = 1e-10
-_MOST_SWEEPS = 100_000
-_MOST_DENSE_STATES = 3_000
-_RESULT_ROW_BYTES = 64
+_FIRST_CYCLE_STEPS = 32
+# A new direction this much shorter than the vector that it was taken from is mostly rounding error.
+_NEGLIGIBLE = 1e-7
+
+# An extra goal pays the same small amount for every visit. Its values tell how long walks last, and the error of any
+# value is at most the largest residual times that length.
+_DURATION = ""
+_DURATION_REWARD = 1e-6
 
 
 def expected_rewards(moves: DataFrame, rewards: DataFrame) -> DataFrame:
@@ -24,99 +36,120 @@ def expected_rewards(moves: DataFrame, rewards: DataFrame) -> DataFrame:
 
     ``moves`` has ``state``, ``next_state`` and ``probability``; what a state's moves leave to 1 is the chance
     that the walk ends there. ``rewards`` has ``goal``, ``state`` and the ``value`` of one visit. States and
-    goals are non-null text. The result has the columns of ``rewards``; a missing row means 0.
+    goals are non-empty text. The result has the columns of ``rewards``; a missing row means 0.
 
-    A chain whose measured size is within the memory limit is solved directly. A larger one stays in Spark.
+    Values are checked to be within 1e-10 of the solution, or as close as floating point gets. There is no limit on the
+    number of steps. An ArithmeticError means that some walks never end.
     """
-    moves = materialize(moves)
-    mentions = union_all([moves, moves.select(F.col("next_state").alias("state")).distinct(), rewards])
-    extent = mentions.agg(F.count_distinct("state"), F.count_distinct("goal"), size_in_bytes(mentions))
-    n_states, n_goals, size = extent.first()
-    if size + n_states * n_goals * _RESULT_ROW_BYTES <= max(0, setting(moves.sparkSession, CHAIN_MEMORY_BYTES)):
-        return _solve_directly(moves, rewards)
-    onward, earned = _without_stays(moves, rewards)
-    with cached(onward):
-        return _sum_steps(onward, earned, mentions.select("state").distinct())
+    moves, rewards = _without_stays(materialize(moves), rewards)
+    states = union_all([moves, moves.select(F.col("next_state").alias("state")), rewards]).select("state").distinct()
+    durations = states.withColumns({"goal": F.lit(_DURATION), "reward": F.lit(_DURATION_REWARD)})
+    solver = _Solver(moves, union_all([rewards, durations]))
+
+    cycle_steps, expected_norm = _FIRST_CYCLE_STEPS, math.inf
+    while True:
+        norm, largest_residual, longest_walk = solver.measure()
+        if largest_residual * longest_walk <= _TOLERANCE or norm > expected_norm:
+            break
+        wanted = min(_TOLERANCE, norm) / (1000 if math.isinf(longest_walk) else 10 * longest_walk)
+        # If a cycle ends early and yet the true residual does not halve, only rounding error is left.
+        expected_norm = norm / 2 if solver.improve(norm, wanted, cycle_steps) else math.inf
+        cycle_steps *= 2
+    if math.isinf(longest_walk):
+        raise ArithmeticError("the chain has walks that never end")
+    logger.info("chain solved in %d steps, error at most %.1e", solver.steps, largest_residual * longest_walk)
+    return solver.vectors.where(F.col("goal") != _DURATION).select("goal", "state", "value")
 
 
 def _without_stays(moves: DataFrame, rewards: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """An equivalent chain in which every move leaves its state, so that walks end in far fewer steps."""
+    """An equivalent chain in which every move leaves its state, which takes far fewer steps to solve."""
     is_stay = F.col("state") == F.col("next_state")
     stays = moves.where(is_stay).select("state", F.col("probability").alias("stay"))
     visits = 1 / (1 - F.coalesce("stay", F.lit(0.0)))
     onward = lookup_join(moves.where(~is_stay), stays, "state", "left")
     return (
-        onward.select("state", "next_state", (F.col("probability") * visits).alias("probability")),
-        rewards.join(stays, "state", "left").select("goal", "state", (F.col("value") * visits).alias("value")),
+        materialize(onward.select("state", "next_state", (F.col("probability") * visits).alias("probability"))),
+        rewards.join(stays, "state", "left").select("goal", "state", (F.col("value") * visits).alias("reward")),
     )
 
 
-def _sum_steps(moves: DataFrame, rewards: DataFrame, states: DataFrame) -> DataFrame:
-    """Add up the reward expected at the first, second and each later step, with one join per step.
+class _Solver:
+    """All goals as one long vector, with a row per goal and state.
 
-    Soon each step's ``term`` is just a constant ratio of the one before. The rest is then a geometric series and
-    is added at once. How far the terms are from that ratio bounds the error.
+    A row has its ``reward``, its ``value`` so far, its part of each search direction in ``basis``, and in ``moved``
+    its part of the latest product with the moves.
     """
-    term, previous = F.col("term"), F.col("previous")
-    # The null goal pays 1 everywhere, so its term is the chance that a walk has not ended yet.
-    first_step = union_all([rewards, states.withColumn("value", F.lit(1.0))])
-    series, ratio, size = materialize(first_step.withColumn("term", F.col("value"))), 0.0, None
-    for steps in range(1, _MOST_SWEEPS):
-        terms = series.select("goal", F.col("state").alias("next_state"), "term")
-        later = lookup_join(moves, terms, "next_state", "inner", lookup_bytes=size).select(
-            "goal", "state", *[(F.col("probability") * term).alias(name) for name in ("value", "term")]
-        )
-        series = materialize(
-            union_all([series.select("goal", "state", "value", term.alias("previous")), later])
+
+    def __init__(self, moves: DataFrame, rewards: DataFrame):
+        self._moves, self._bytes = moves, 0
+        self.steps = 0
+        start = {"value": F.lit(0.0), "moved": F.lit(0.0), "basis": F.array(F.lit(0.0))}
+        self.vectors = materialize(rewards.withColumns(start))
+
+    def measure(self) -> tuple[float, float, float]:
+        """The residual's length and largest entry, and a bound on the expected length of any walk."""
+        residual, is_duration = F.abs(_residual()), F.col("goal") == _DURATION
+        figures = [
+            F.sqrt(F.sum(residual * residual)),
+            F.max(residual),
+            F.max(F.when(is_duration, F.col("value"))),
+            F.max(F.when(is_duration, residual)),
+            size_in_bytes(self.vectors),
+        ]
+        norm, largest, duration, doubt, self._bytes = self.vectors.agg(*map(F.zeroifnull, figures)).first()
+        return norm, largest, duration / (_DURATION_REWARD - doubt) if doubt < _DURATION_REWARD / 2 else math.inf
+
+    def improve(self, norm: float, wanted: float, most_steps: int) -> bool:
+        """Run a cycle from the current residual, whose length is ``norm``. True if it needed fewer than all steps."""
+        self.vectors = self.vectors.withColumn("basis", F.array(_residual() / norm))
+        gram, moved_basis = np.eye(most_steps + 1), np.zeros((most_steps + 1, most_steps))
+        for n in range(1, most_steps + 1):
+            self._move(F.element_at("basis", -1), n)
+            with_latest, with_moved = self._dot_products()
+            # The directions are only nearly orthogonal. Working with their measured products saves a second pass.
+            gram[n - 1, :n] = gram[:n, n - 1] = with_latest[:n]
+            known = np.linalg.solve(gram[:n, :n], with_moved[:n])
+            new = math.sqrt(max(with_moved[n] - known @ with_moved[:n], 0))
+            moved_basis[: n + 1, n - 1] = *known, new
+
+            metric = np.linalg.cholesky(gram[: n + 1, : n + 1]).T
+            system, target = metric @ (np.eye(n + 1, n) - moved_basis[: n + 1, :n]), norm * metric[:, 0]
+            weights = np.linalg.lstsq(system, target, rcond=None)[0]
+            is_done = np.linalg.norm(system @ weights - target) <= wanted or new <= _NEGLIGIBLE * with_moved[n] ** 0.5
+            if is_done or n == most_steps:
+                break
+            direction = (F.col("moved") - _combination(known)) / new
+            self.vectors = self.vectors.withColumn("basis", F.array_append("basis", direction))
+        self.vectors = self.vectors.withColumn("value", F.col("value") + _combination(weights))
+        self._move(F.col("value"), n)
+        return is_done
+
+    def _move(self, vector: Column, n_directions: int) -> None:
+        terms = self.vectors.select("goal", F.col("state").alias("next_state"), vector.alias("term"))
+        moved = (
+            lookup_join(self._moves, terms, "next_state", "inner", lookup_bytes=self._bytes)
             .groupBy("goal", "state")
-            .agg(*[sum_or_zero(name).alias(name) for name in ("value", "term", "previous")])
+            .agg(F.sum(F.col("probability") * F.col("term")).alias("moved"))
         )
-        misfit, under_way, next_ratio, size = series.agg(
-            F.max(F.abs(term - ratio * previous)),
-            F.max(F.when(F.isnull("goal"), term)),
-            F.sum(term) / F.sum(previous),
-            size_in_bytes(series),
-        ).first()
-        if misfit * steps < _TOLERANCE * (1 - ratio) * (1 - under_way):
-            complete = F.col("value") + term * ratio / (1 - ratio)
-            return series.where(F.isnotnull("goal")).select("goal", "state", complete.alias("value"))
-        ratio = next_ratio if next_ratio < 1 else 0.0
-    raise ArithmeticError("the chain has walks that practically never end")
-
-
-def _solve_directly(moves: DataFrame, rewards: DataFrame) -> DataFrame:
-    edges, earned = moves.toArrow(), rewards.toArrow()
-    names = [*edges["state"].chunks, *edges["next_state"].chunks, *earned["state"].chunks]
-    states, goals = pc.unique(pa.chunked_array(names, pa.string())).sort(), pc.unique(earned["goal"])
-    source, target = _positions(edges["state"], states), _positions(edges["next_state"], states)
-    probability = edges["probability"].to_numpy()
-    per_visit = np.zeros((len(goals), len(states)))
-    per_visit[_positions(earned["goal"], goals), _positions(earned["state"], states)] = earned["value"].to_numpy()
-
-    if len(states) <= _MOST_DENSE_STATES:
-        system = np.eye(len(states))
-        system[source, target] -= probability
-        values = np.linalg.solve(system, per_visit.T).T
-    else:
-        values = _sweep(source, target, probability, per_visit)
-    goal, state = np.indices(values.shape).reshape(2, -1)
-    solved = pa.table({"goal": goals.take(goal), "state": states.take(state), "value": values.ravel()})
-    return moves.sparkSession.createDataFrame(solved)
-
-
-def _positions(names: pa.ChunkedArray, among: pa.Array) -> np.ndarray:
-    return pc.index_in(names, among).to_numpy()
-
-
-def _sweep(source: np.ndarray, target: np.ndarray, probability: np.ndarray, per_visit: np.ndarray) -> np.ndarray:
-    """Value iteration on sparse arrays, for chains with too many states for a dense matrix."""
-
-    def step(values: np.ndarray) -> np.ndarray:
-        return np.bincount(source, probability * values[target], minlength=len(values))
-
-    values, under_way = np.zeros_like(per_visit), np.ones(per_visit.shape[1])
-    for _ in range(_MOST_SWEEPS):
-        values, under_way = per_visit + [step(row) for row in values], step(under_way)
-        if under_way.max() <= _TOLERANCE:
-            return values
-    raise ArithmeticError("the chain has walks that practically never end")
+        joined = self.vectors.drop("moved").join(moved, ["goal", "state"], "full").fillna(0.0)
+        zeros = F.lit(np.zeros(n_directions))
+        self.vectors = materialize(joined.withColumn("basis", F.coalesce("basis", zeros)))
+        self.steps += 1
+
+    def _dot_products(self) -> tuple[np.ndarray, np.ndarray]:
+        """The products of every direction and of ``moved``, with the latest direction and with ``moved``."""
+        entries = self.vectors.select("*", F.posexplode(F.array_append("basis", F.col("moved"))).alias("n", "entry"))
+        products = [F.sum(F.col("entry") * other) for other in (F.element_at("basis", -1), F.col("moved"))]
+        totals = entries.groupBy("n").agg(*products, size_in_bytes(self.vectors)).collect()
+        _, with_latest, with_moved, sizes = np.array(sorted(totals)).T
+        self._bytes = int(sizes[0])
+        return with_latest, with_moved
+
+
+def _residual() -> Column:
+    return F.col("reward") + F.col("moved") - F.col("value")
+
+
+def _combination(weights: np.ndarray) -> Column:
+    terms = F.zip_with("basis", F.lit(weights), lambda entry, weight: entry * weight)
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)

@@ -6,10 +6,25 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StringType, StructField, StructType
+from pyspark.sql import types as T
 
 from channelbook.functions.columns import to_column
 
+# How values must be spelled. Spark's casts alone would also take "12d", "Infinity", "2026" or "2026-03-01 junk", and
+# would drop the offset from a time that is to have no zone.
+DAY = r"(?!0000)\d{4}-\d\d-\d\d"
+CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
+_ZONE = r"(?:Z|[+-]\d\d:\d\d)"
+_SPELLINGS = {
+    T.DateType: DAY,
+    T.TimestampNTZType: f"{DAY}[ T]{CLOCK}",
+    T.TimestampType: f"{DAY}[ T]{CLOCK}{_ZONE}?",
+    # Dataframe tools write the whole numbers of a column that has gaps as "10.0".
+    T.IntegralType: r"-?\d+(?:\.0+)?",
+    T.FractionalType: r"-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?",
+    T.BooleanType: "(?i:true|false)",
+}
+
 
 class MissingColumnError(ValueError):
     """The input lacks columns that the schema declares."""
@@ -19,11 +34,12 @@ class MissingColumnError(ValueError):
         super().__init__(f"missing column(s): {', '.join(self.columns)}")
 
 
-def conform_schema(df: DataFrame, schema: StructType) -> DataFrame:
+def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Pick the schema's columns by exact name, cast them and drop all others.
 
     A missing column raises at once. A value that cannot be cast fails the action that reaches it, with
-    or without ANSI mode, instead of turning into a null that would pass for missing data.
+    or without ANSI mode, instead of turning into a null that would pass for missing data. Text must spell out
+    a whole date, a whole time or a finite number, and nothing else.
     """
     found = {field.name: field.dataType for field in df.schema}
     missing = [name for name in schema.names if name not in found]
@@ -32,13 +48,19 @@ def conform_schema(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*[_cast_or_fail(field, found[field.name]).alias(field.name) for field in schema])
 
 
-def _cast_or_fail(field: StructField, found: DataType) -> Column:
+def _cast_or_fail(field: T.StructField, found: T.DataType) -> Column:
     value = to_column(field.name)
     if found == field.dataType:
         return value
-    attempts = [value.try_cast(field.dataType)]
-    if isinstance(found, StringType) and isinstance(field.dataType, IntegralType):
-        # Dataframe tools write the whole numbers of a column that has gaps as "10.0".
-        attempts.append(F.regexp_replace(value, r"\.0*\z", "").try_cast(field.dataType))
+    cast = _parsed(value, field.dataType) if isinstance(found, T.StringType) else value.try_cast(field.dataType)
     message = F.concat(F.lit(f"{field.name} is not a {field.dataType.simpleString()}: "), value.cast("string"))
-    return F.when(value.isNotNull(), F.coalesce(*attempts, F.raise_error(message)))
+    return F.when(value.isNotNull(), F.coalesce(cast, F.raise_error(message)))
+
+
+def _parsed(text: Column, data_type: T.DataType) -> Column:
+    """The value that the text spells, or null."""
+    spelling = next((pattern for kind, pattern in _SPELLINGS.items() if isinstance(data_type, kind)), "(?s).*")
+    value = (F.substring_index(text, ".", 1) if isinstance(data_type, T.IntegralType) else text).try_cast(data_type)
+    if isinstance(data_type, T.FractionalType):
+        value = F.when(F.abs(value) < float("inf"), value)
+    return F.when(text.rlike(rf"\A{spelling}\z"), value)

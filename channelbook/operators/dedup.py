@@ -1,14 +1,14 @@
 """Keeping one row per key.
 
-Every variant is an aggregation rather than a window, so copies collapse on the map side and a key with
-any number of them sends one row per task through the shuffle. Null keys form one group.
+In every variant copies collapse on the map side, by partial aggregation or by Spark's limit on ranked groups, so a
+key with any number of them sends one row per task through the shuffle. Null keys form one group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelbook.functions.columns import to_column
@@ -19,10 +19,11 @@ def dedup_by_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
 
     Copies may disagree, so the survivor is chosen by value and not by where it happened to lie.
     """
-    ranking = []
-    for index, name in enumerate(_other_columns(df, key)):
-        ranking += [to_column(name).isNull().alias(f"_is_null_{index}"), to_column(name)]
-    return _one_per_key(df, key, F.min, ranking)
+    order = [to_column(name).asc_nulls_last() for name in _other_columns(df, key)]
+    if not order:
+        return df.distinct()
+    rank = F.row_number().over(Window.partitionBy(*map(to_column, key)).orderBy(order))
+    return df.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
 def keep_first(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 from typing import Literal
@@ -13,8 +14,8 @@ from pyspark.sql.types import BinaryType, StringType
 from channelbook.functions.columns import to_column
 from channelbook.functions.money import sum_or_zero
 from channelbook.operators.sampling import ticket
-from channelbook.operators.skew import measure_skew
-from channelbook.session import BROADCAST_BYTES, setting
+from channelbook.operators.skew import measure_pair_grids, measure_skew
+from channelbook.session import BROADCAST_BYTES, setting, shuffle_partitions
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
@@ -71,17 +72,36 @@ def salted_join(
     also splits a group of equal rows. Only the partners of hot keys are copied, so a table without any is joined as
     it is.
     """
-    left, right, salt = _spread(left, right, key, identity, "_salt")
-    return left.join(right, [key, *salt], how).drop(*salt)
+    skew = measure_skew(left, key, identity)
+    if not skew.hot_keys:
+        return left.join(right, key, how)
+    hashable = [name for name, kind in left.dtypes if not re.search(r"\b(map<|variant\b)", kind)]
+    draw = ticket(identity) if identity else F.xxhash64(ticket(hashable), F.spark_partition_id())
+    slices = F.broadcast(skew.as_table(left, key))
+    left = null_safe_join(left, slices, [key], "left").withColumn("_slices", _one_slice("_slices", draw))
+    right = null_safe_join(right, slices, [key], "left").withColumn("_slices", _every_slice("_slices"))
+    return left.join(right, [key, "_slices"], how).drop("_slices")
 
 
 def many_to_many_join(
     left: DataFrame, right: DataFrame, key: str, left_identity: Sequence[str], right_identity: Sequence[str]
 ) -> DataFrame:
-    """An inner join in which either side may have hot keys. A key hot on both is cut into a grid of tasks."""
-    left, right, left_salt = _spread(left, right, key, left_identity, "_left_salt")
-    right, left, right_salt = _spread(right, left, key, right_identity, "_right_salt")
-    return left.join(right, [key, *left_salt, *right_salt]).drop(*left_salt, *right_salt)
+    """An inner join that cuts each key with too many pairs for one task into a grid of tasks."""
+    grids = measure_pair_grids(left, right, key)
+    if grids is None:
+        return left.join(right, key)
+    cell = [key, "_grid_rows", "_grid_columns"]
+
+    def placed(side: DataFrame, identity: Sequence[str], dealt_over: str, copied_over: str) -> DataFrame:
+        gridded = side.join(F.broadcast(grids), key, "left")
+        dealt = gridded.withColumn(dealt_over, _one_slice(dealt_over, ticket(identity)))
+        copied = dealt.withColumn(copied_over, _every_slice(copied_over))
+        # The work lies in the output. Left to itself, Spark would merge the small input partitions into one task again.
+        return copied.repartition(shuffle_partitions(side.sparkSession), *cell)
+
+    rows, columns = cell[1:]
+    left, right = placed(left, left_identity, rows, columns), placed(right, right_identity, columns, rows)
+    return left.join(right, cell).drop(rows, columns)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: JoinType) -> DataFrame:
@@ -100,22 +120,9 @@ def narrow_to_keys(history: DataFrame, recent: DataFrame, key: str) -> DataFrame
     return history.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else history
 
 
-def _spread(
-    dealt: DataFrame, copied: DataFrame, key: str, identity: Sequence[str] | None, salt: str
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Salt the hot keys of ``dealt`` and copy their partners once per salt; also returns the added join column."""
-    skew = measure_skew(dealt, key, identity)
-    if not skew.hot_keys:
-        return dealt, copied, []
-    slices_by_key = F.broadcast(skew.as_table(dealt, key))
-    slices = F.coalesce("_slices", F.lit(1))
-    draw = ticket(identity) if identity else F.xxhash64(ticket(dealt.columns), F.spark_partition_id())
-
-    def with_salt(df: DataFrame, value: Column) -> DataFrame:
-        return null_safe_join(df, slices_by_key, [key], "left").withColumn(salt, value).drop("_slices")
-
-    return (
-        with_salt(dealt, F.pmod(draw, slices).cast("int")),
-        with_salt(copied, F.explode(F.sequence(F.lit(0), slices - 1))),
-        [salt],
-    )
+def _one_slice(slices: str, draw: Column) -> Column:
+    return F.pmod(draw, F.coalesce(slices, F.lit(1))).cast("int")
+
+
+def _every_slice(slices: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.coalesce(slices, F.lit(1)) - 1))

@@ -4,8 +4,6 @@ from channelbook.plain_sql import SPEND_COLUMNS
 
 _IS_ORPHAN = "utm_campaign_id IS NOT NULL AND utm_campaign_id NOT IN (SELECT campaign_id FROM ad_spend)"
 
-CONFORM_SCHEMA = f"SELECT {SPEND_COLUMNS} FROM ad_spend_updates"
-
 DEDUP_BY_KEY = f"""
 SELECT * FROM ad_spend QUALIFY row_number() OVER (PARTITION BY campaign_id, date ORDER BY {SPEND_COLUMNS}) = 1"""
 

@@ -5,15 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from channelbook.dataset import Dataset
-from channelbook.operators import conform, dedup, references
+from channelbook.operators import dedup, references
 from channelbook.schemas import AD_SPEND
 
 
-def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The later spend exports in the staging schema, without their delivery columns."""
-    return conform.conform_schema(Dataset(spark, data_dir).raw("ad_spend_updates"), AD_SPEND.schema)
-
-
 def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """One raw spend row per campaign and day, whether its amount is valid or not."""
     return dedup.dedup_by_key(Dataset(spark, data_dir).raw("ad_spend"), AD_SPEND.key)

@@ -67,5 +67,32 @@ def measure_skew(df: DataFrame, key: str, identity: Sequence[str] | None = None)
     return Skew(slice_rows, {value: n for value, n in slices.items() if n > 1})
 
 
+def measure_pair_grids(left: DataFrame, right: DataFrame, key: str) -> DataFrame | None:
+    """The keys whose left rows times right rows outgrow a slice, with ``_grid_rows`` and ``_grid_columns`` for each.
+
+    Cells are as square as can be, which copies the fewest rows. As in `measure_skew`, the number of keys is bounded.
+    """
+    spark = left.sparkSession
+    most_slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
+    left_counts = left.groupBy(key).agg(F.count("*").alias("_left"))
+    counts = left_counts.join(right.groupBy(key).agg(F.count("*").alias("_right")), key)
+    pairs = F.sum(F.col("_left").cast("double") * F.col("_right")).alias("_pairs")
+    largest = (
+        counts.rollup(key)
+        .agg(F.grouping(key).alias("_is_total"), F.max("_left"), F.max("_right"), pairs)
+        .where(F.col("_pairs") > setting(spark, MIN_SLICE_ROWS))
+        .orderBy(F.desc("_is_total"), F.desc("_pairs"))
+        .take(most_slices + 1)
+    )
+    grids = []
+    for value, _, n_left, n_right, n_pairs in largest[1:]:
+        cells = math.ceil(n_pairs / max(setting(spark, MIN_SLICE_ROWS), largest[0]["_pairs"] / most_slices))
+        rows = min(cells, math.ceil(math.sqrt(cells * n_left / n_right)))
+        if cells > 1:
+            grids.append((value, rows, math.ceil(cells / rows)))
+    schema = StructType([left.schema[key]]).add("_grid_rows", IntegerType()).add("_grid_columns", IntegerType())
+    return local_frame(spark, grids, schema) if grids else None
+
+
 def _sample_share(slice_rows: int) -> float:
     return min(1.0, _SAMPLES_PER_SLICE / slice_rows)

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -19,68 +22,116 @@ from channelbook.marts.performance import (
 from channelbook.operators.changes import overlay
 from channelbook.operators.stacking import union_all
 from channelbook.plans.deliveries import new_events
-from channelbook.plans.merges import upsert, winning_updates
-from channelbook.plans.refresh import DAY_PARTITIONS
+from channelbook.plans.merges import winning_updates
+from channelbook.plans.refresh import UPDATABLE_LAYOUTS
 from channelbook.quality.checks import run_checks
 from channelbook.quality.suites import blocking_suite
 from channelbook.quality.summary import enforce_gate
-from channelbook.schemas import AD_SPEND, DAILY_MART, WEB_EVENTS
-from channelbook.session import concurrently, materialize
-from channelbook.sources.warehouse import StoredTable, Warehouse
+from channelbook.schemas import AD_SPEND, DAILY_MART, FUNNEL_MART, WEB_EVENTS
+from channelbook.session import materialize
+from channelbook.sources.warehouse import PendingWrite, StoredTable, Warehouse
 
 logger = logging.getLogger(__name__)
 
 UPDATE_REPORT = "update_checks"
 
 
+@dataclass(frozen=True)
+class DailyChanges:
+    """What a batch of updates changes, before anything is written.
+
+    ``restated`` are the winning spend rows and ``spend`` all rows of their ``spend_days`` afterwards. ``unseen`` are
+    the new events as sent, and ``arrived`` the same without tags that are not among the ``campaigns``. ``mart`` holds
+    the daily mart's new rows for ``days``, of which only the ``recounted_days`` needed their events read.
+    """
+
+    restated: DataFrame
+    spend: DataFrame
+    spend_days: list[str]
+    campaigns: DataFrame
+    unseen: DataFrame
+    arrived: DataFrame
+    mart: DataFrame
+    days: list[str]
+    recounted_days: list[str]
+
+    def all_spend(self, stored: StoredTable) -> DataFrame:
+        return union_all([stored.read(set(stored.partitions()) - set(self.spend_days)), self.spend])
+
+    def spend_and_mart_writes(self, warehouse: Warehouse) -> list[Callable[[], PendingWrite]]:
+        return [
+            partial(warehouse.table(DAILY_MART).prepare_change, self.mart, self.days),
+            partial(warehouse.table(AD_SPEND.cleaned).prepare_change, self.spend, self.spend_days),
+        ]
+
+    def log(self) -> None:
+        counts = len(self.days), len(self.recounted_days)
+        logger.info("%s: %d days rewritten, events recounted on %d", DAILY_MART, *counts)
+
+
 def publish_daily_mart(warehouse: Warehouse, spend: DataFrame, events: DataFrame) -> None:
     """Store clean spend, clean events and their daily mart by day: all that `update_daily_mart` builds on."""
-    for name, rows in {AD_SPEND.cleaned: spend, WEB_EVENTS.cleaned: events}.items():
-        warehouse.table(name).replace(rows, DAY_PARTITIONS[name])
+    warehouse.replace_tables({AD_SPEND.cleaned: spend, WEB_EVENTS.cleaned: events}, UPDATABLE_LAYOUTS)
     mart = channel_performance_daily(warehouse.read(AD_SPEND.cleaned), warehouse.read(WEB_EVENTS.cleaned))
-    warehouse.table(DAILY_MART).replace(mart, DAY_PARTITIONS[DAILY_MART])
+    warehouse.replace_tables({DAILY_MART: mart}, UPDATABLE_LAYOUTS)
 
 
 def update_daily_mart(warehouse: Warehouse, spend_updates: DataFrame, event_updates: DataFrame) -> list[str]:
-    """Apply both kinds of update to a warehouse that is stored by day, and return the days that changed.
+    """Apply both kinds of update to what `publish_daily_mart` stored, and return the days that changed.
 
     Those days are replaced whole, so the result equals a full rebuild. The blocking checks run on the changed data
-    before anything is written. The mart is written before the cleaned tables: until these hold an update it still
-    counts as a change, so a rerun after a stop finishes the work.
+    before anything is written, and the mart and the cleaned tables change at the same moment.
     """
+    if warehouse.table(FUNNEL_MART).exists():
+        raise ValueError("this would leave the warehouse's other marts behind; use update_warehouse")
+    changes = plan_daily_changes(warehouse, spend_updates, event_updates)
+    if changes.days:
+        gate_changes(warehouse, changes, {WEB_EVENTS.cleaned: changes.arrived})
+        add_events = partial(warehouse.table(WEB_EVENTS.cleaned).prepare_change, changes.arrived)
+        warehouse.change_together([*changes.spend_and_mart_writes(warehouse), add_events])
+        changes.log()
+    return changes.days
+
+
+def plan_daily_changes(warehouse: Warehouse, spend_updates: DataFrame, event_updates: DataFrame) -> DailyChanges:
     spend, events = _stored_by_day(warehouse, AD_SPEND.cleaned), _stored_by_day(warehouse, WEB_EVENTS.cleaned)
     mart = _stored_by_day(warehouse, DAILY_MART)
     restated = winning_updates(spend, valid_spend(spend_updates), AD_SPEND.key).drop("is_new")
-    campaigns = union_all([spend.read(), restated])
+    campaigns = materialize(union_all([spend.read(), restated]).select("campaign_id").distinct())
     unseen = materialize(new_events(events.read(), event_updates).select(WEB_EVENTS.columns))
     spend_days, event_days = spend.partitions_of(restated), events.partitions_of(unseen)
     days = sorted({*spend_days, *event_days})
-    if not days:
-        return days
 
-    arrived = null_unknown_campaigns(unseen, campaigns)
     old_spend = spend.read(days)
-    new_spend = overlay(old_spend, restated, AD_SPEND.key)
-    spend_totals = materialize(daily_spend(new_spend))
+    spend_totals = materialize(daily_spend(overlay(old_spend, restated, AD_SPEND.key)))
     # Restatements reach far back, and events are by far the largest table. So where only spend changed, the event
     # totals are taken from the mart, unless a channel lost its last spend and only its events can keep its row.
     vanished = daily_spend(old_spend).join(spend_totals, DAILY_KEY, "left_anti")
     recounted = {*event_days, *mart.partitions_of(vanished)}
-    changed = {spend.name: new_spend, events.name: events.read(recounted).unionByName(arrived)}
-    checks = [check for check in blocking_suite(campaigns="campaigns") if check.table in changed]
-    enforce_gate(warehouse, UPDATE_REPORT, run_checks(changed | {"campaigns": campaigns}, checks))
-
     reused = mart.read(set(days) - recounted).select(*DAILY_KEY, *EVENT_MEASURES)
-    event_totals = daily_events(changed[events.name]).unionByName(reused)
-    mart.replace_partitions(with_roas(spend_events_full_join(spend_totals, event_totals)), days)
-    writes = [lambda: upsert(spend, restated, AD_SPEND.key), lambda: events.append(arrived)]
-    concurrently(warehouse.spark, lambda write: write(), writes)
-    logger.info("%s: %d days rewritten, events recounted on %d", mart.name, len(days), len(recounted))
-    return days
+    event_totals = daily_events(events.read(recounted).unionByName(unseen)).unionByName(reused)
+    return DailyChanges(
+        restated=restated,
+        spend=overlay(spend.read(spend_days), restated, AD_SPEND.key),
+        spend_days=spend_days,
+        campaigns=campaigns,
+        unseen=unseen,
+        arrived=null_unknown_campaigns(unseen, campaigns),
+        mart=with_roas(spend_events_full_join(spend_totals, event_totals)),
+        days=days,
+        recounted_days=sorted(recounted),
+    )
+
+
+def gate_changes(warehouse: Warehouse, changes: DailyChanges, others: Mapping[str, DataFrame]) -> None:
+    """Run the blocking checks on the spend that is about to be written, and on the ``others``, given by table name."""
+    written = {AD_SPEND.cleaned: changes.spend, **others}
+    checks = [check for check in blocking_suite(campaigns="campaigns") if check.table in written]
+    enforce_gate(warehouse, UPDATE_REPORT, run_checks(written | {"campaigns": changes.campaigns}, checks))
 
 
 def _stored_by_day(warehouse: Warehouse, name: str) -> StoredTable:
     table = warehouse.table(name)
-    if table.partitioning() != DAY_PARTITIONS[name]:
+    if table.layout().partition_by != UPDATABLE_LAYOUTS[name].partition_by:
         raise ValueError(f"{name} is not stored by day; refresh the warehouse with by_day first")
     return table

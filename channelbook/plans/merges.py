@@ -1,6 +1,7 @@
-"""Merging later exports into stored tables, rewriting only the partitions that change.
+"""Merging later exports into stored tables, writing only what changes.
 
-A table's key must determine its partition. Each merge is one atomic write, so a stop loses no stored row.
+A table stored with a key gets just the changed rows. In any other the partitions that hold them are rewritten, so its
+key must determine its partition. Each merge is one atomic write, so a stop loses no stored row.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 
 from channelbook.marts.cleaning import flag_open_deals, valid_spend
 from channelbook.operators.changes import newer_versions, overlay
+from channelbook.operators.dedup import keep_last
+from channelbook.operators.stacking import union_all
 from channelbook.schemas import AD_SPEND, CRM_SALES, EXPORT_VERSION
 from channelbook.session import materialize
 from channelbook.sources.warehouse import StoredTable
@@ -32,14 +35,17 @@ class MergeCounts(NamedTuple):
 
 
 def upsert(table: StoredTable, changes: DataFrame, key: Sequence[str], batch_id: int | None = None) -> None:
-    """Put each changed row in place of the stored one with its key, or add it. ``changes`` is read three times."""
-    partitions = table.partitions_of(changes)
-    table.replace_partitions(overlay(table.read(partitions), changes, key), partitions, batch_id)
+    """Put each changed row in place of the stored one with its key, or add it. ``changes`` may be read thrice."""
+    if table.layout().key:
+        table.append(changes, batch_id)
+    else:
+        partitions = table.partitions_of(changes)
+        table.replace_partitions(overlay(table.read(partitions), changes, key), partitions, batch_id)
 
 
 def winning_updates(table: StoredTable, updates: DataFrame, key: Sequence[str]) -> DataFrame:
     """The updates that are newer than both the other updates and the stored row, marked whether each ``is_new``."""
-    stored = table.read(table.partitions_of(updates))
+    stored = table.read_matching(updates, key[0]) if table.layout().key else table.read(table.partitions_of(updates))
     return materialize(newer_versions(stored, updates, key, EXPORT_VERSION))
 
 
@@ -67,6 +73,19 @@ def live_deals(stored: DataFrame) -> DataFrame:
     return stored.where(~F.col("is_deleted").eqNullSafe(True)).drop("is_deleted")
 
 
+def affected_customers(deals: StoredTable, synced: DataFrame, *buyers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The users who had or now have a ``synced`` deal or are among the ``buyers``, and all their stored live deals."""
+    mentions = [deals.read_matching(synced, "deal_id"), synced, *buyers]
+    users = materialize(union_all(rows.select("user_id") for rows in mentions).dropna().distinct())
+    return users, materialize(live_deals(deals.read_matching(users, "user_id")))
+
+
+def with_spend_updates(clean_spend: DataFrame, updates: DataFrame) -> DataFrame:
+    """What `merge_spend` leaves in a table, computed without storing anything."""
+    winners = keep_last(valid_spend(updates), AD_SPEND.key, EXPORT_VERSION)
+    return overlay(clean_spend, winners, AD_SPEND.key).select(AD_SPEND.columns)
+
+
 def landing_batches(updates: DataFrame, batches: int) -> Iterator[DataFrame]:
     """A backlog of updates cut into consecutive ranges of ``update_id`` that together hold every row."""
     first, last = (bound or 0 for bound in updates.agg(F.min("update_id"), F.max("update_id")).first())

@@ -1,7 +1,7 @@
 """What the batch jobs leave in the warehouse, in plain DuckDB SQL."""
 
 from channelbook.marts import plain_sql as marts
-from channelbook.plain_sql import CLEANED, DEAL_COLUMNS, EVENT_COLUMNS, NEW_EVENTS, SPEND_COLUMNS, cleaned
+from channelbook.plain_sql import CLEANED, DEAL_COLUMNS, EVENT_COLUMNS, NEW_EVENTS, SPEND_COLUMNS, cleaned, total
 from channelbook.schemas import FEEDS
 
 ELT_END_TO_END = marts.CHANNEL_PERFORMANCE_DAILY
@@ -76,3 +76,65 @@ SELECT DISTINCT {EVENT_COLUMNS} FROM web_events
 WHERE utm_campaign_id IN (
     SELECT campaign_id FROM ad_spend_updates WHERE spend >= 0 EXCEPT SELECT campaign_id FROM ad_spend WHERE spend >= 0
 )"""
+
+# The cleaned tables after all later deliveries, for a WITH clause.
+UPDATED = f"""
+merged AS ({UPSERT_AD_SPEND}), appended AS ({APPEND_NEW_EVENTS}), synced AS ({MERGE_CRM_UPDATES}),
+{cleaned("merged", "appended", "synced")}"""
+
+ELT_INCREMENTAL_UPDATE = f"""
+WITH {UPDATED},
+daily AS (
+    SELECT channel, {total("spend")} AS spend, {total("revenue")} AS revenue FROM ({marts.DAILY_MART_BODY}) GROUP BY ALL
+)
+SELECT daily.*, coalesce(page_views, 0) AS page_views, coalesce(signups, 0) AS signups,
+       coalesce(purchases, 0) AS purchases, total_spend, new_customers, total_revenue, cac
+FROM daily
+LEFT JOIN ({marts.FUNNEL_MART_BODY}) funnel ON daily.channel IS NOT DISTINCT FROM funnel.channel
+LEFT JOIN ({marts.ACQUISITION_MART_BODY}) acquisition ON daily.channel = acquisition.channel"""
+
+PUBLISH_FOR_SQL_CLIENTS = f"WITH {CLEANED} " + " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS table_name, day AS date, count(*) AS n_rows
+    FROM (SELECT {day}::DATE AS day FROM {rows}) GROUP BY day"""
+    for name, rows, day in [
+        ("stg_ad_spend", "ad_spend", "date"),
+        ("stg_web_events", "web_events", "timestamp"),
+        ("stg_crm_sales", "crm_sales", "close_date"),
+        ("int_ad_spend", "spend", "date"),
+        ("int_web_events", "once", "timestamp"),
+        ("int_crm_sales", "deals", "close_date"),
+        ("mart_channel_performance_daily", f"({marts.DAILY_MART_BODY})", "date"),
+        ("mart_funnel_conversion", f"({marts.FUNNEL_MART_BODY})", "NULL"),
+        ("mart_customer_acquisition_cost", f"({marts.ACQUISITION_MART_BODY})", "NULL"),
+    ]
+)
+
+FRESHNESS_GATE = f"""
+WITH {CLEANED},
+runs(run, as_of) AS (VALUES (1, DATE '2026-05-04'), (2, DATE '2026-05-11'), (3, DATE '2026-05-11')),
+checked(table_name, severity) AS (
+    VALUES ('int_ad_spend', 'fail'), ('int_web_events', 'warn'), ('int_crm_sales', 'warn')
+),
+all_events AS (SELECT *, if(received_at IS NULL, 1, 2) AS since FROM ({APPEND_NEW_EVENTS})),
+dated(source, day, since) AS (
+    SELECT 'int_ad_spend', date, min(since)
+    FROM (SELECT *, 1 AS since FROM ad_spend UNION ALL BY NAME SELECT *, 3 AS since FROM ad_spend_updates)
+    WHERE spend >= 0 GROUP BY campaign_id, date
+    UNION ALL SELECT 'int_web_events', timestamp::DATE, since FROM all_events
+    UNION ALL SELECT 'int_crm_sales', close_date::DATE, 1 FROM deals
+),
+measured AS (
+    SELECT run, table_name, count(*) FILTER (day < '2026-02-02' OR day >= as_of) AS n_violations,
+           count(*) FILTER (day = as_of - 1) > 0 AS fresh, fresh AND n_violations = 0 AS passed, severity,
+           NOT passed AND severity = 'fail' AS fatal
+    FROM runs CROSS JOIN checked LEFT JOIN dated ON source = table_name AND since <= run
+    GROUP BY run, table_name, severity
+),
+judged AS (SELECT *, NOT bool_or(fatal) OVER (PARTITION BY run) AS published FROM measured),
+views AS (
+    SELECT run, count(since) AS n FROM runs LEFT JOIN all_events ON since <= run AND event_type = 'page_view'
+    GROUP BY run
+)
+SELECT judged.*, max(if(published, n, NULL)) OVER (ORDER BY run) AS mart_page_views
+FROM judged JOIN views USING (run)"""

@@ -5,15 +5,20 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelbook.dataset import Dataset
+from channelbook.functions.events import FUNNEL_STAGES
+from channelbook.functions.money import money_sum, sum_or_zero
 from channelbook.marts import deal_history as history
 from channelbook.marts.cleaning import null_unknown_campaigns, valid_spend
-from channelbook.operators.stacking import stack_tables
+from channelbook.operators.stacking import stack_tables, union_all
 from channelbook.plans import daily_update, late_tags, merges
-from channelbook.plans.deliveries import append_deliveries
+from channelbook.plans.deliveries import append_deliveries, new_events
 from channelbook.plans.refresh import (
     AUDIT_TABLE,
     RefreshOptions,
@@ -25,10 +30,25 @@ from channelbook.plans.refresh import (
 from channelbook.plans.report import run_report
 from channelbook.plans.staging import land_raw_files, stage_lines, stage_raw_files
 from channelbook.plans.steps import run_steps
+from channelbook.plans.update import update_warehouse
+from channelbook.quality.checks import STALE
 from channelbook.quality.profiling import exact_column_profile
-from channelbook.schemas import ACQUISITION_MART, AD_SPEND, CRM_SALES, DAILY_MART, FEEDS, WEB_EVENTS, Feed
+from channelbook.quality.suites import blocking_suite, freshness_suite
+from channelbook.quality.summary import BLOCKING_REPORT, QualityGateError, read_summary, summary_details
+from channelbook.schemas import (
+    ACQUISITION_MART,
+    AD_SPEND,
+    CRM_SALES,
+    DAILY_MART,
+    FEEDS,
+    FUNNEL_MART,
+    MARTS,
+    WEB_EVENTS,
+    Feed,
+)
 from channelbook.session import scratch_folder
-from channelbook.sources.warehouse import Warehouse, hash_buckets
+from channelbook.sources.clients import open_as_client
+from channelbook.sources.warehouse import Warehouse
 
 
 def _landed(spark: SparkSession, data_dir: str) -> str:
@@ -127,7 +147,7 @@ def upsert_ad_spend(spark: SparkSession, data_dir: str, location: str | None = N
 def merge_crm_updates(spark: SparkSession, data_dir: str, location: str | None = None, batches: int = 2) -> DataFrame:
     """Store the cleaned deals and merge the later syncs into them in landing order; returns the live deals."""
     data, table = Dataset(spark, data_dir), Warehouse(spark, location).table(merges.SYNCED_DEALS)
-    table.replace(data.deals(), partition_by=hash_buckets("deal_id"))
+    table.replace(data.deals(), key=CRM_SALES.key)
     for batch in merges.landing_batches(data.raw("crm_sales_updates"), batches):
         merges.merge_deals(table, batch)
     return merges.live_deals(table.read()).select(*CRM_SALES.columns, "is_open_deal", "update_id")
@@ -155,3 +175,78 @@ def restore_late_campaign_tags(spark: SparkSession, data_dir: str, location: str
     late_tags.store_with_withheld_tags(table, data.events(), data.spend())
     late_tags.restore_tags(table, valid_spend(data.raw("ad_spend_updates")))
     return late_tags.restored_events(table)
+
+
+def elt_incremental_update(
+    spark: SparkSession, data_dir: str, location: str | None = None, second_run_from: datetime = datetime(2026, 5, 8)
+) -> DataFrame:
+    """Publish the warehouse, then apply the later deliveries in two runs; returns all three marts' channel totals."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, location)
+    run_transform(warehouse, RefreshOptions(by_day=True), data.feeds())
+    cut = F.lit(second_run_from.isoformat()).cast("timestamp_ntz")
+    for is_second_run in (False, True):
+        deliveries = zip(data.updates(), ("exported_at", "received_at", "exported_at"), strict=True)
+        update_warehouse(warehouse, *(rows.where((F.col(sent) >= cut) == is_second_run) for rows, sent in deliveries))
+
+    daily, funnel, acquisition = warehouse.read_together(MARTS)
+    return union_all([daily.select("channel", "spend", "revenue"), funnel, acquisition]).groupBy("channel").agg(
+        *(money_sum(name).alias(name) for name in ("spend", "revenue")),
+        *(sum_or_zero(name).alias(name) for name in FUNNEL_STAGES),
+        *(F.max(name).alias(name) for name in ("total_spend", "new_customers", "total_revenue", "cac")),
+    )
+
+
+def publish_for_sql_clients(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Publish the warehouse twice; returns the rows per table and day that a plain SQL client then sees."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, location)
+    for _ in range(2):
+        warehouse.replace_tables(data.staged())
+        run_transform(warehouse)
+    dated_by = {name: feed.dated_by for feed in FEEDS for name in (feed.staged, feed.cleaned)}
+    dated_by |= dict.fromkeys(MARTS, "NULL") | {DAILY_MART: "date"}
+    counts = [
+        f"SELECT '{name}' AS table_name, CAST({column} AS date) AS date, count(*) AS n_rows FROM {name} GROUP BY 1, 2"
+        for name, column in dated_by.items()
+    ]
+    return open_as_client(spark, warehouse.location).sql(" UNION ALL ".join(counts))
+
+
+def freshness_gate(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    first_day: date = date(2026, 2, 2),
+    as_of: date = date(2026, 5, 4),
+    later_as_of: date = date(2026, 5, 11),
+) -> DataFrame:
+    """Refresh with the original feeds, then with later events only, then with later spend too.
+
+    Stale spend holds back the second run's marts. Returns each run's freshness checks and what it left published.
+    """
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, location)
+    original, (spend_updates, event_updates, _) = data.feeds(), data.updates()
+    events = original[WEB_EVENTS.name]
+    with_events = original | {WEB_EVENTS.name: union_all([events, new_events(events, event_updates)])}
+    complete = with_events | {AD_SPEND.name: merges.with_spend_updates(data.spend(), spend_updates)}
+
+    outcomes = []
+    for run, (feeds, day) in enumerate([(original, as_of), (with_events, later_as_of), (complete, later_as_of)], 1):
+        with suppress(QualityGateError):
+            run_transform(warehouse, RefreshOptions(blocking=blocking_suite() + freshness_suite(first_day, day)), feeds)
+        funnel = warehouse.table(FUNNEL_MART)
+        page_views = funnel.read().agg(sum_or_zero("page_views")).first()[0] if funnel.exists() else None
+        checks = summary_details(read_summary(warehouse, BLOCKING_REPORT))
+        outcomes.append(
+            checks.where(F.col("check_name").startswith("freshness")).select(
+                F.lit(run).alias("run"),
+                "table_name",
+                "n_violations",
+                (~F.col("detail").startswith(STALE)).alias("fresh"),
+                F.col("check_passed").alias("passed"),
+                "severity",
+                (~F.col("check_passed") & (F.col("severity") == "fail")).alias("fatal"),
+                (F.col("fatal_failures") == 0).alias("published"),
+                F.lit(page_views).cast("long").alias("mart_page_views"),
+            )
+        )
+    return union_all(outcomes)

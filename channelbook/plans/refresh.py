@@ -12,14 +12,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from channelbook.functions.events import event_channel
 from channelbook.functions.money import sum_or_zero
 from channelbook.marts import acquisition, cleaning, performance
+from channelbook.operators.dedup import dedup_by_key
+from channelbook.plans.merges import SYNCED_DEALS
 from channelbook.plans.staging import fingerprint_raw_files, stage_lines, stage_raw_files
-from channelbook.plans.steps import RunOptions, Step, StepRecord, run_steps
+from channelbook.plans.steps import RUN_LOG, RunOptions, Step, StepRecord, run_steps
 from channelbook.quality.checks import Check, run_checks
 from channelbook.quality.suites import blocking_suite, staging_suite
 from channelbook.quality.summary import BLOCKING_REPORT, STAGING_REPORT, enforce_gate, save_summary
-from channelbook.quality.tags import unattributed_paid_events
 from channelbook.schemas import (
     ACQUISITION_MART,
     AD_SPEND,
@@ -31,13 +33,27 @@ from channelbook.schemas import (
     WEB_EVENTS,
     Feed,
 )
-from channelbook.session import concurrently
-from channelbook.sources.warehouse import Warehouse
+from channelbook.session import cached, concurrently, local_frame, materialize
+from channelbook.sources.clients import write_client_scripts
+from channelbook.sources.warehouse import Layout, Warehouse
 
 logger = logging.getLogger(__name__)
 
 AUDIT_TABLE = "transform_audit"
-DAY_PARTITIONS = {AD_SPEND.cleaned: "date", WEB_EVENTS.cleaned: "to_date(timestamp)", DAILY_MART: "date"}
+
+# What later updates build on: the events that lost their tag, with it; purchases per user; customers per channel.
+WITHHELD_EVENTS = "withheld_web_events"
+BUYERS = "buyer_channels"
+CUSTOMERS = "channel_customers"
+
+UPDATABLE_LAYOUTS = {
+    AD_SPEND.cleaned: Layout("date"),
+    WEB_EVENTS.cleaned: Layout("to_date(timestamp)"),
+    WITHHELD_EVENTS: Layout("to_date(timestamp)"),
+    DAILY_MART: Layout("date"),
+    CRM_SALES.cleaned: Layout(key=CRM_SALES.key),
+    SYNCED_DEALS: Layout(key=CRM_SALES.key),
+}
 _STAGED = [feed.staged for feed in FEEDS]
 
 
@@ -46,7 +62,7 @@ class RefreshOptions(RunOptions):
     """The checks that warn and block, and how the tables are laid out.
 
     With ``by_day``, cleaned spend, cleaned events and the daily mart are partitioned by day. That costs a shuffle
-    now and lets incremental loads read and rewrite single days later.
+    now and lets `channelbook.plans.update` read and rewrite single days later. It also stores what that job builds on.
     """
 
     by_day: bool = False
@@ -89,8 +105,13 @@ class Transform:
         self._store_cleaned(AD_SPEND, cleaning.clean_ad_spend(self._staged(AD_SPEND)))
 
     def clean_events(self) -> None:
-        spend = self.warehouse.read(AD_SPEND.cleaned)
-        self._store_cleaned(WEB_EVENTS, cleaning.clean_web_events(self._staged(WEB_EVENTS), spend))
+        staged, spend = self._staged(WEB_EVENTS), self.warehouse.read(AD_SPEND.cleaned)
+        if self.options.by_day:
+            with cached(dedup_by_key(staged, WEB_EVENTS.key)) as events:
+                withheld = {WITHHELD_EVENTS: cleaning.unknown_campaign_events(events, spend)}
+                self._store_cleaned(WEB_EVENTS, cleaning.null_unknown_campaigns(events, spend), **withheld)
+        else:
+            self._store_cleaned(WEB_EVENTS, cleaning.clean_web_events(staged, spend))
 
     def clean_deals(self) -> None:
         self._store_cleaned(CRM_SALES, cleaning.clean_crm_sales(self._staged(CRM_SALES)))
@@ -100,24 +121,33 @@ class Transform:
 
     def publish(self) -> None:
         spend, events, deals = self._cleaned().values()
-        marts = {
-            DAILY_MART: performance.channel_performance_daily(spend, events),
-            FUNNEL_MART: performance.funnel_conversion(events),
-            ACQUISITION_MART: acquisition.customer_acquisition_cost(spend, events, deals),
+        event_totals, buyers = materialize(performance.daily_events(events)), acquisition.buyer_channels(events)
+        customers = acquisition.channel_customers(deals, buyers)
+        daily = performance.spend_events_full_join(performance.daily_spend(spend), event_totals)
+        channels = acquisition.spend_customers_left_join(acquisition.channel_spend(spend), customers)
+        tables = {
+            DAILY_MART: performance.with_roas(daily),
+            FUNNEL_MART: performance.funnel_from_totals(event_totals),
+            ACQUISITION_MART: acquisition.with_cac(channels),
         }
-        self._replace(marts)
+        if self.options.by_day:
+            tables |= {BUYERS: buyers, CUSTOMERS: customers, SYNCED_DEALS: deals.limit(0)}
+        self._replace(tables)
+        write_client_scripts(self.warehouse)
 
     def audit(self) -> None:
         """Store how many rows each table has, and how many of its input cleaning removed."""
-        cleaned = self._cleaned()
-        before = {feed.cleaned: self._staged(feed) for feed in FEEDS}
-        after = cleaned | {name: self.warehouse.read(name) for name in MARTS}
-        self._replace({AUDIT_TABLE: cleaning.row_audit(before, after)})
-        for mart in self.warehouse.read(AUDIT_TABLE).where("rows_before IS NULL").collect():
-            logger.info("%s: %d rows", mart.table_name, mart.rows_after)
-        untagged = cleaned[WEB_EVENTS.cleaned].where("utm_campaign_id IS NULL")
-        channels = unattributed_paid_events(untagged, cleaned[AD_SPEND.cleaned])
-        logger.info("%d events on paid channels have no campaign", channels.agg(sum_or_zero("unattributed")).first()[0])
+        counts = [(feed.cleaned, *self._cleaning_counts(feed)) for feed in FEEDS]
+        for name in MARTS:
+            counts.append((name, None, n_rows := self.warehouse.table(name).count(), None))
+            logger.info("%s: %d rows", name, n_rows)
+        schema = "table_name string, rows_before long, rows_after long, rows_removed long"
+        self.warehouse.table(AUDIT_TABLE).replace(local_frame(self.warehouse.spark, counts, schema).coalesce(1))
+
+        events = self.warehouse.read(WEB_EVENTS.cleaned)
+        untagged = events.where("utm_campaign_id IS NULL").groupBy(event_channel()).count()
+        paid = untagged.join(self.warehouse.read(AD_SPEND.cleaned).select("channel").distinct(), "channel")
+        logger.info("%d events on paid channels have no campaign", paid.agg(sum_or_zero("count")).first()[0])
 
     def _staged(self, feed: Feed) -> DataFrame:
         return (self.feeds[feed.name] if self.feeds else self.warehouse.read(feed.staged)).select(feed.columns)
@@ -125,13 +155,25 @@ class Transform:
     def _cleaned(self) -> dict[str, DataFrame]:
         return {feed.cleaned: self.warehouse.read(feed.cleaned) for feed in FEEDS}
 
-    def _store_cleaned(self, feed: Feed, rows: DataFrame) -> None:
-        self._replace({feed.cleaned: rows})
-        before, after = self._staged(feed).count(), self.warehouse.read(feed.cleaned).count()
-        logger.info("%s: %d rows before, %d after, %d removed", feed.cleaned, before, after, before - after)
+    def _store_cleaned(self, feed: Feed, rows: DataFrame, **companions: DataFrame) -> None:
+        self._replace({feed.cleaned: rows, **companions})
+        logger.info("%s: %d rows before, %d after, %d removed", feed.cleaned, *self._cleaning_counts(feed))
+
+    def _cleaning_counts(self, feed: Feed) -> tuple[int, int, int]:
+        before = (self.feeds[feed.name] if self.feeds else self.warehouse.table(feed.staged)).count()
+        after = self.warehouse.table(feed.cleaned).count()
+        return before, after, before - after
 
     def _replace(self, tables: Mapping[str, DataFrame]) -> None:
-        self.warehouse.replace_tables(tables, DAY_PARTITIONS if self.options.by_day else None)
+        self.warehouse.replace_tables(tables, UPDATABLE_LAYOUTS if self.options.by_day else None)
+
+
+def require_published(warehouse: Warehouse) -> None:
+    """Raise if the last run replaced cleaned tables but not the marts, so that the two no longer agree."""
+    last_run = warehouse.report(RUN_LOG).load()
+    done = {line["step"] for line in last_run["steps"] if line["status"] in ("succeeded", "skipped")}
+    if "clean_ad_spend" in done and "publish_marts" not in done:
+        raise ValueError("the last refresh stopped before it published; let one finish first")
 
 
 def run_full_refresh(warehouse: Warehouse, raw_dir: str, options: RefreshOptions = _DEFAULTS) -> list[StepRecord]:

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelbook.operators.stacking import table_row_counts
 from channelbook.schemas import FEEDS, Feed
 from channelbook.session import cached, concurrently
 from channelbook.sources.exports import read_feed, write_feed
 from channelbook.sources.lines import accepted_rows, parse_lines, rejected_lines
-from channelbook.sources.warehouse import Warehouse
+from channelbook.sources.warehouse import PendingWrite, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -36,10 +36,13 @@ def fingerprint_raw_files(spark: SparkSession, raw_dir: str) -> str:
 
 def stage_raw_files(warehouse: Warehouse, raw_dir: str) -> None:
     """Replace the staging tables from the raw files. A missing column or failed cast raises and replaces none."""
-    feeds = {feed.staged: read_feed(warehouse.spark, feed, raw_dir) for feed in FEEDS}
-    warehouse.replace_tables(feeds)
-    for table in table_row_counts({name: warehouse.read(name) for name in feeds}).collect():
-        logger.info("%s: %d rows", *table)
+
+    def load(feed: Feed) -> PendingWrite:
+        return warehouse.table(feed.staged).prepare_replacement(read_feed(warehouse.spark, feed, raw_dir))
+
+    warehouse.change_together(partial(load, feed) for feed in FEEDS)
+    for feed in FEEDS:
+        logger.info("%s: %d rows", feed.staged, warehouse.table(feed.staged).count())
 
 
 def stage_lines(warehouse: Warehouse, feed: Feed, lines: DataFrame, strict: bool = False) -> None:
@@ -51,11 +54,11 @@ def stage_lines(warehouse: Warehouse, feed: Feed, lines: DataFrame, strict: bool
     staging, quarantine = warehouse.table(feed.staged), warehouse.table(feed.quarantine)
     with cached(parse_lines(lines, feed)) as parsed:
         quarantine.replace(rejected_lines(parsed))
-        n_lines, n_rejected = parsed.count(), quarantine.read().count()
+        n_lines, n_rejected = parsed.count(), quarantine.count()
         if strict and n_rejected:
             raise UnreadableLinesError(f"{n_rejected} of {n_lines} lines are unreadable; see {feed.quarantine}")
         staging.replace(accepted_rows(parsed).drop("file_name"))
-    n_staged = staging.read().count()
+    n_staged = staging.count()
     logger.info("%s: %d lines read, %d staged, %d quarantined", feed.name, n_lines, n_staged, n_rejected)
     if n_staged + n_rejected != n_lines:
         raise RuntimeError(f"the stored rows of {feed.name} do not add up to its lines; did its files change?")

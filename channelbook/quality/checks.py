@@ -1,7 +1,7 @@
 """Declarative data quality checks for any table.
 
 A check is a value, and `run_checks` turns a list of them into one lazy table of results. Uniqueness,
-completeness and range checks on a table share a single scan. A check's target is a column name, a SQL
+completeness, range and freshness checks on a table share a single scan. A check's target is a column name, a SQL
 expression or a `Column`. A failed check of severity ``"fail"`` is fatal; one of severity ``"warn"`` never is.
 """
 
@@ -11,6 +11,7 @@ import json
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date, timedelta
 from decimal import Decimal
 from typing import Literal, NamedTuple, get_args
 
@@ -19,12 +20,14 @@ from pyspark.sql import functions as F
 
 from channelbook.functions.money import sum_or_zero
 from channelbook.functions.text import percent_text
+from channelbook.functions.times import day_of
 from channelbook.operators.stacking import union_all
 
 Severity = Literal["fail", "warn"]
 Target = str | Column
 
 RESULT_COLUMNS = ["position", "check_name", "table_name", "passed", "severity", "n_violations", "detail", "fatal"]
+STALE = "no data for the last expected day; "
 
 
 class Wording(NamedTuple):
@@ -93,6 +96,35 @@ class ValueRange:
         return Wording(f"value_range({_label(self.column)})", "all values in range", outside)
 
 
+@dataclass(frozen=True, eq=False)
+class Freshness:
+    """Some row is dated the day before ``as_of``, and none is dated later or before ``first_day``.
+
+    Violations are the rows out of that range; undated rows are ignored. A table without a row for that last day fails
+    even with no violation, and its detail starts with `STALE`.
+    """
+
+    table: str
+    column: Target
+    first_day: date
+    as_of: date
+    severity: Severity = "warn"
+
+    @property
+    def last_day(self) -> date:
+        return self.as_of - timedelta(days=1)
+
+    def violations(self) -> Column:
+        return F.count_if(~day_of(_expression(self.column)).between(self.first_day, self.last_day))
+
+    def is_stale(self) -> Column:
+        return F.count_if(day_of(_expression(self.column)) == self.last_day) == 0
+
+    def wording(self) -> Wording:
+        outside = f"{{violations}} row(s) dated outside [{self.first_day}, {self.last_day}]"
+        return Wording(f"freshness({_label(self.column)})", f"data up to {self.last_day}", outside)
+
+
 @dataclass(frozen=True, eq=False)
 class ReferentialIntegrity:
     """Every key matches a parent row. Violations are the orphans of `channelbook.operators.references`.
@@ -116,7 +148,7 @@ class ReferentialIntegrity:
         )
 
 
-TableCheck = Uniqueness | Completeness | ValueRange
+TableCheck = Uniqueness | Completeness | ValueRange | Freshness
 Check = TableCheck | ReferentialIntegrity
 
 
@@ -139,7 +171,11 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
 
 def _measure_table(table: DataFrame, checks: Mapping[int, TableCheck]) -> DataFrame:
     counts = [
-        F.struct(F.lit(position).alias("position"), check.violations().alias("n_violations"))
+        F.struct(
+            F.lit(position).alias("position"),
+            check.violations().alias("n_violations"),
+            (check.is_stale() if isinstance(check, Freshness) else F.lit(False)).alias("is_stale"),
+        )
         for position, check in checks.items()
     ]
     totals = table.agg(F.array(*counts).alias("counts"), F.count("*").alias("rows_checked"))
@@ -160,6 +196,7 @@ def _count_orphans(tables: Mapping[str, DataFrame], check: ReferentialIntegrity,
     return keys.agg(
         F.lit(position).alias("position"),
         F.when(F.bool_or(is_null & (n_parents > 0)), 0).otherwise(orphans).alias("n_violations"),
+        F.lit(False).alias("is_stale"),
         sum_or_zero(n_children).alias("rows_checked"),
     )
 
@@ -175,8 +212,9 @@ def _with_verdicts(measurements: DataFrame, checks: Sequence[Check]) -> DataFram
         "array<struct<table_name: string, severity: string, tolerated_rate: double, "
         "check_name: string, on_pass: string, on_failure: string>>",
     )
-    passed = F.coalesce(F.try_divide("n_violations", "rows_checked"), F.lit(0.0)) <= F.col("tolerated_rate")
-    detail = F.when(passed, F.col("on_pass")).otherwise(F.col("on_failure"))
+    is_tolerated = F.coalesce(F.try_divide("n_violations", "rows_checked"), F.lit(0.0)) <= F.col("tolerated_rate")
+    passed = is_tolerated & ~F.col("is_stale")
+    detail = F.when(passed, F.col("on_pass")).otherwise(F.concat_ws("", F.when(F.col("is_stale"), STALE), "on_failure"))
     for placeholder, value in {
         "{violations}": F.col("n_violations").cast("string"),
         "{rows}": F.col("rows_checked").cast("string"),

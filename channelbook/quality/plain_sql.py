@@ -2,6 +2,7 @@
 
 from channelbook.marts import plain_sql as marts
 from channelbook.plain_sql import CLEANED, NEW_EVENTS, PURCHASE_REVENUE, SPEND_COLUMNS, total
+from channelbook.plans.plain_sql import REFRESH_DAILY_MART
 from channelbook.schemas import AD_SPEND, CRM_SALES, FEEDS, Feed
 
 
@@ -334,3 +335,36 @@ SELECT rule_id, runnable, if(runnable, coalesce(n, 0), NULL) AS n_violations,
        runnable AND coalesce(n / n_rows, 0) <= if(kind = 'completeness', coalesce(max_null_rate, 0), 0) AS passed,
        NOT passed AND severity IS NOT DISTINCT FROM 'fail' AS fatal
 FROM rules LEFT JOIN counts USING (rule_id)"""
+
+TRAFFIC_OUTAGES = f"""
+WITH {CLEANED},
+counts AS (SELECT timestamp::DATE AS day, utm_channel, count(*) AS n FROM once GROUP BY ALL),
+ages AS (SELECT range::INT AS age FROM range(15)),
+days AS (
+    SELECT DISTINCT day + age AS date, utm_channel AS channel FROM counts, ages
+    WHERE day + age <= (SELECT max(day) FROM counts)
+),
+levels AS (
+    SELECT date, channel, max(coalesce(n, 0)) FILTER (age = 0) AS events,
+           median(coalesce(n, 0)) FILTER (age > 0) AS baseline
+    FROM days CROSS JOIN ages LEFT JOIN counts ON day = date - age AND utm_channel IS NOT DISTINCT FROM channel
+    GROUP BY date, channel
+)
+SELECT *, events / nullif(baseline, 0) AS ratio, baseline >= 10 AND events < baseline / 2 AS is_outage FROM levels"""
+
+_DAILY_MEASURES = ("spend", "impressions", "clicks", "page_views", "signups", "purchases", "revenue", "roas")
+
+
+def _compared_measure(name: str) -> str:
+    old, new = (f"{side}.roas" if name == "roas" else f"round(coalesce({side}.{name}, 0)::DOUBLE, 2)" for side in "ab")
+    return f"""
+    SELECT coalesce(a.date, b.date) AS date, coalesce(a.channel, b.channel) AS channel, '{name}' AS measure,
+           {old} AS old_value, {new} AS new_value
+    FROM earlier a FULL JOIN later b ON a.date = b.date AND a.channel IS NOT DISTINCT FROM b.channel"""
+
+
+MART_RESTATEMENTS = f"""
+WITH earlier AS ({marts.CHANNEL_PERFORMANCE_DAILY}), later AS ({REFRESH_DAILY_MART}),
+compared AS ({" UNION ALL ".join(map(_compared_measure, _DAILY_MEASURES))})
+SELECT *, round(new_value - old_value, 3) AS difference FROM compared
+WHERE old_value IS DISTINCT FROM new_value AND date IN (SELECT date FROM earlier)"""

@@ -9,10 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelbook.dataset import Dataset
+from channelbook.functions.events import regrouped_measures
 from channelbook.marts import acquisition, performance
 from channelbook.operators.sampling import Sample
 from channelbook.operators.stacking import stack_tables
-from channelbook.quality import audits, defects, drill, profiling, reconciliation, summary, tags, timeliness
+from channelbook.plans.deliveries import new_events
+from channelbook.plans.merges import with_spend_updates
+from channelbook.quality import (
+    audits,
+    defects,
+    drill,
+    profiling,
+    reconciliation,
+    restatements,
+    summary,
+    tags,
+    timeliness,
+)
 from channelbook.quality.checks import (
     RESULT_COLUMNS,
     Check,
@@ -267,3 +280,23 @@ def defect_detection_drill(spark: SparkSession, data_dir: str, seed: int = 42) -
     """Whether each check counts exactly the defects planted for it."""
     data = Dataset(spark, data_dir)
     return drill.defect_detection_drill(data.spend(), data.events("utm_campaign_id"), data.deals(), seed)
+
+
+def traffic_outages(spark: SparkSession, data_dir: str, baseline_days: int = 14) -> DataFrame:
+    """Each channel's daily events against their recent level, flagging the days that look like broken tracking."""
+    return timeliness.traffic_outages(Dataset(spark, data_dir).events("timestamp", "utm_channel"), baseline_days)
+
+
+def mart_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published daily figures that the later deliveries change, and by how much."""
+    data = Dataset(spark, data_dir)
+    spend_updates, event_updates, _ = data.updates()
+    spend, events = data.spend(), data.events("timestamp", "event_type", "utm_channel", "revenue")
+    published = materialize(performance.daily_events(events))
+    late = performance.daily_events(new_events(data.raw("web_events"), event_updates))
+    complete = published.unionByName(late).groupBy(performance.DAILY_KEY).agg(*regrouped_measures())
+    before, after = (
+        performance.with_roas(performance.spend_events_full_join(performance.daily_spend(rows), totals))
+        for rows, totals in ((spend, published), (with_spend_updates(spend, spend_updates), complete))
+    )
+    return restatements.mart_restatements(before, after)

@@ -1,8 +1,10 @@
-"""The two standard suites: warnings that measure the raw feeds, and the checks that guard publishing."""
+"""The standard suites: warnings that measure the raw feeds, and the checks that guard publishing."""
 
 from __future__ import annotations
 
-from channelbook.quality.checks import Check, Completeness, ReferentialIntegrity, Uniqueness, ValueRange
+from datetime import date
+
+from channelbook.quality.checks import Check, Completeness, Freshness, ReferentialIntegrity, Uniqueness, ValueRange
 from channelbook.schemas import AD_SPEND, CRM_SALES, FEEDS, WEB_EVENTS
 
 
@@ -30,3 +32,14 @@ def blocking_suite(campaigns: str = AD_SPEND.cleaned) -> list[Check]:
         ReferentialIntegrity(WEB_EVENTS.cleaned, "utm_campaign_id", campaigns, "campaign_id", "fail"),
         ValueRange(AD_SPEND.cleaned, "spend", 0, None, "fail"),
     ]
+
+
+def freshness_suite(first_day: date, as_of: date) -> list[Check]:
+    """A freshness check per cleaned table, to add to the `blocking_suite`.
+
+    Stale spend blocks, because revenue without its cost inflates every return. The other feeds only warn.
+    """
+    return [
+        Freshness(feed.cleaned, feed.dated_by, first_day, as_of, "fail" if feed is AD_SPEND else "warn")
+        for feed in FEEDS
+    ]

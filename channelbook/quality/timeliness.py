@@ -7,12 +7,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from channelbook.functions.events import purchase_count, purchase_revenue
+from channelbook.functions.events import event_channel, event_date, purchase_count, purchase_revenue
 from channelbook.functions.times import day_of, whole_units
 from channelbook.marts.cleaning import is_valid_spend
 from channelbook.operators.changes import unseen_rows
 from channelbook.operators.dedup import keep_first
 from channelbook.schemas import AD_SPEND, EXPORT_VERSION
+from channelbook.session import materialize
 
 
 def check_freshness(table: DataFrame, source: str, dated_by: str, first_day: date, as_of: date) -> DataFrame:
@@ -34,6 +35,32 @@ def check_freshness(table: DataFrame, source: str, dated_by: str, first_day: dat
     return sources.withColumns({"lag_days": lag_days, "fresh": fresh, "passed": fresh & in_range})
 
 
+def traffic_outages(
+    events: DataFrame, baseline_days: int = 14, least_baseline: float = 10, outage_share: float = 0.5
+) -> DataFrame:
+    """Per day and channel: its events against their median over the days before, to catch broken tracking.
+
+    A channel is reported until ``baseline_days`` after its last event, so wholly silent days show up, and they count
+    as 0 in later baselines. A day ``is_outage`` if it falls below ``outage_share`` of a large enough baseline.
+    """
+    counts = materialize(events.groupBy(event_date(), event_channel()).agg(F.count("*").alias("n")))
+    ages = counts.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(baseline_days))))
+    days = ages.groupBy(F.date_add("date", "age").alias("date"), "channel").agg(
+        F.max(F.when(F.col("age") == 0, F.col("n")).otherwise(0)).alias("events"),
+        F.sort_array(F.collect_list(F.when(F.col("age") > 0, F.col("n"))), asc=False).alias("earlier"),
+    )
+    lower, upper = (F.zeroifnull(F.get("earlier", at)) for at in (baseline_days // 2, (baseline_days - 1) // 2))
+    baseline = (lower + upper) / 2
+    return days.where(F.col("date") <= F.lit(counts.agg(F.max("date")).first()[0])).select(
+        "date",
+        "channel",
+        "events",
+        baseline.alias("baseline"),
+        F.try_divide("events", baseline).alias("ratio"),
+        ((baseline >= least_baseline) & (F.col("events") < outage_share * baseline)).alias("is_outage"),
+    )
+
+
 def spend_gaps(raw_spend: DataFrame) -> DataFrame:
     """Each run of days without valid spend between two days with it, so that it can be exported again.
 

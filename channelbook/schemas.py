@@ -51,6 +51,7 @@ class Feed:
     schema: T.StructType
     key: tuple[str, ...]
     required: tuple[str, ...]
+    dated_by: str
     line_table: str
 
     @property
@@ -91,6 +92,7 @@ AD_SPEND = Feed(
     ),
     key=("campaign_id", "date"),
     required=("date", "channel", "campaign_id"),
+    dated_by="date",
     line_table="ad_spend_lines",
 )
 
@@ -108,6 +110,7 @@ WEB_EVENTS = Feed(
     ),
     key=("event_id",),
     required=("event_id", "timestamp"),
+    dated_by="timestamp",
     line_table="web_event_lines",
 )
 
@@ -124,6 +127,7 @@ CRM_SALES = Feed(
     ),
     key=("deal_id",),
     required=("deal_id",),
+    dated_by="close_date",
     line_table="crm_sales_lines",
 )
 

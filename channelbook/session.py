@@ -21,8 +21,7 @@ Result = TypeVar("Result")
 # Session settings that choose between execution strategies. They never change a result.
 BROADCAST_BYTES = "spark.channelbook.broadcastBytes"
 MIN_SLICE_ROWS = "spark.channelbook.minSliceRows"
-CHAIN_MEMORY_BYTES = "spark.channelbook.chainMemoryBytes"
-_DEFAULTS = {BROADCAST_BYTES: 64 << 20, MIN_SLICE_ROWS: 50_000, CHAIN_MEMORY_BYTES: 256 << 20}
+_DEFAULTS = {BROADCAST_BYTES: 64 << 20, MIN_SLICE_ROWS: 50_000}
 
 
 def setting(spark: SparkSession, name: str) -> int:

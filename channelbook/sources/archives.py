@@ -7,35 +7,26 @@ from pyspark.sql import functions as F
 
 from channelbook.operators.joins import lookup_join
 from channelbook.schemas import Feed
-from channelbook.session import materialize
-
-_BYTE_ORDER_MARK = "\ufeff"
+from channelbook.sources.lines import csv_fields
+from channelbook.sources.records import read_records, split_records
 
 
 def read_archive(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
     """Every line of the files under ``path``, with its ``file_name`` and a ``line_id`` that is unique in this read.
 
     For a CSV feed, each file's first line becomes the ``header`` of its other lines, so files may differ in layout.
-    Large files are split among tasks. A quoted field that holds a line break shows as two broken lines.
+    Lines that together form a record as wide as the header count as one. Large files are split among tasks.
     """
-    lines = spark.read.text(path, recursiveFileLookup=True).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line"),
-    )
     if feed.file_format != "csv":
-        return lines.drop("block")
-    # The ids are matched between two reads of the lines, so they are fixed first.
-    lines = materialize(lines)
-    first = F.min(F.struct("line_id", "line"))
-    headers = (
-        lines.where(F.col("block") == 0)
-        .groupBy("file_name")
-        .agg(first["line_id"].alias("header_id"), F.ltrim(first["line"], F.lit(_BYTE_ORDER_MARK)).alias("header"))
-    )
-    headed = lookup_join(lines, headers, "file_name", "inner", identity=["line_id"])
-    return headed.where(F.col("line_id") != F.col("header_id")).select("line_id", "file_name", "header", "line")
+        return spark.read.text(path, recursiveFileLookup=True).select(
+            F.monotonically_increasing_id().alias("line_id"),
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("value").alias("line"),
+        )
+    headers, records = read_records(spark, path)
+    headed = lookup_join(records, headers, "file_name", "inner", identity=["line_id"])
+    is_accident = F.col("line").contains("\n") & (F.size(csv_fields("line")) != F.size(csv_fields("header")))
+    return split_records(headed, where=is_accident).select("line_id", "file_name", "header", "line")
 
 
 def stream_json_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:

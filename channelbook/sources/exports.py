@@ -6,9 +6,10 @@ damaged files line by line, use `channelbook.sources.lines`.
 
 from __future__ import annotations
 
+import csv
 import re
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +17,8 @@ from channelbook.functions.columns import to_column
 from channelbook.operators.conform import MissingColumnError, conform_schema
 from channelbook.schemas import Feed
 from channelbook.sources.files import list_names
+from channelbook.sources.lines import csv_fields, unquoted, with_json_object
+from channelbook.sources.records import read_records
 
 # RFC 4180 quoting, with outer spaces kept.
 _CSV_DIALECT = {
@@ -26,12 +29,6 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Spark's JSON parser accepts NaN and single quotes unless told not to.
-STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
-
-# A CSV file with line breaks inside fields can only be read by one task, so files are kept moderate.
-_ROWS_PER_FILE = 2_000_000
-
 
 def write_csv(df: DataFrame, folder: str) -> None:
     """Export as UTF-8 CSV files, each with a header, replacing an earlier export in ``folder``.
@@ -48,10 +45,23 @@ def write_csv(df: DataFrame, folder: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Load a headed CSV file, folder or glob, binding columns by name and dropping extra ones.
 
-    All files must have the same header; one that differs stops the job instead of being misread.
+    A large file is read by many tasks. All files must have the same header; one that differs stops the job instead of
+    being misread. Empty lines are skipped.
     """
-    reader = spark.read.options(**_CSV_DIALECT).options(multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return conform_schema(reader.csv(path), schema)
+    headers, records = read_records(spark, path)
+    header, other_header = headers.agg(F.min("header"), F.max("header")).first()
+    if header != other_header:
+        raise ValueError(f"the files in {path} have different headers: {header!r} and {other_header!r}")
+    names = next(csv.reader([header or ""], strict=True))
+    if repeated := [name for name in schema.names if names.count(name) > 1]:
+        raise ValueError(f"the header of {path} names {repeated[0]} more than once")
+
+    split = records.where(F.col("line") != "").withColumn("fields", csv_fields("line"))
+    is_whole = (F.size("fields") == len(names)) & (F.array_join("fields", ",") == F.col("line"))
+    checked = split.withColumn("fields", F.when(is_whole, F.col("fields")).otherwise(_stop("malformed record")))
+    wanted = {name: at for at, name in enumerate(names) if name in schema.names}
+    texts = [F.nullif(unquoted(F.col("fields")[at]), F.lit("")).alias(name) for name, at in wanted.items()]
+    return conform_schema(checked.select(texts), schema)
 
 
 def write_jsonl(df: DataFrame, folder: str) -> None:
@@ -72,15 +82,24 @@ def write_jsonl(df: DataFrame, folder: str) -> None:
 def read_jsonl(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Load a JSON Lines file, folder or glob, binding keys by name and dropping extra ones.
 
-    A record may leave out a key, which reads as null, but a key that no record has is a missing column.
+    Each line must be blank or exactly one JSON object. A record may leave out a key, which reads as null, but a key
+    that no record has is a missing column.
     """
-    _require_keys(spark.read.text(path), schema.names)
-    # Times are cast from text: the JSON reader would take a bare number for seconds since 1970.
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+    _require_keys(lines, schema.names)
+    # Times are cast from text: the JSON parser would take a bare number for seconds since 1970.
     times = (T.DateType, T.TimestampType, T.TimestampNTZType)
     as_read = T.StructType(
         [T.StructField(f.name, T.StringType() if isinstance(f.dataType, times) else f.dataType) for f in schema]
     )
-    return conform_schema(spark.read.options(**STRICT_JSON).json(path, as_read, mode="FAILFAST"), schema)
+    record = F.col("_object")
+    is_sound = record.isNotNull()
+    for field in schema:
+        if isinstance(field.dataType, T.FractionalType):
+            is_sound &= ~F.abs(record[field.name]).eqNullSafe(float("inf"))
+    parsed = with_json_object(lines.where(F.trim("line") != ""), as_read)
+    checked = parsed.select(F.when(is_sound, record).otherwise(_stop("malformed record")).alias("record"))
+    return conform_schema(checked.select("record.*"), schema)
 
 
 def write_feed(df: DataFrame, feed: Feed, raw_dir: str) -> None:
@@ -95,18 +114,22 @@ def read_feed(spark: SparkSession, feed: Feed, raw_dir: str) -> DataFrame:
     return read(spark, f"{raw_dir}/{feed.file_name}", feed.schema)
 
 
+def _stop(reason: str) -> Column:
+    return F.raise_error(F.format_string(f"{reason} in %s: %s", "file_name", F.substring("line", 1, 200)))
+
+
 def _replacing_export(df: DataFrame, folder: str, extension: str) -> DataFrameWriter:
     """A writer that replaces an earlier export, and refuses a path that holds anything else."""
     own = re.compile(rf"\.?(part-.*\.{extension}|_SUCCESS)(\.crc)?|_temporary")
     foreign = [name for name in list_names(df.sparkSession, folder) if not own.fullmatch(name)]
     if foreign:
         raise FileExistsError(f"{folder} holds {foreign[0]!r}, which is not part of an earlier export")
-    return df.write.mode("overwrite").option("maxRecordsPerFile", _ROWS_PER_FILE)
+    return df.write.mode("overwrite")
 
 
 def _require_keys(lines: DataFrame, names: list[str]) -> None:
     """Raise unless every name is a key of some record. The search ends as soon as all have been seen."""
-    keys = lines.select(F.json_object_keys("value").alias("keys"))
+    keys = lines.select(F.json_object_keys("line").alias("keys"))
     first = keys.where(F.isnotnull("keys")).first()
     missing = [name for name in names if first and name not in first["keys"]]
     while missing:

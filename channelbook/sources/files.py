@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
-import re
 import uuid
+from bisect import bisect_left
+from collections.abc import Sequence
 from contextlib import closing
 from typing import Any
 
@@ -13,10 +14,21 @@ from pyspark.sql import SparkSession
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """Hadoop's file system and path objects, for which PySpark has no wrapper."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, located = _locate(spark, path)
+    return file_system.exists(located)
+
+
+def qualified(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """Absolute paths that name their file system."""
+    located = (_locate(spark, path) for path in paths)
+    return [file_system.makeQualified(path).toString() for file_system, path in located]
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if it does not exist. A file lists as its own name."""
     file_system, path = _locate(spark, folder)
@@ -31,6 +43,13 @@ def read_text(spark: SparkSession, file: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def write_text(spark: SparkSession, file: str, text: str) -> None:
+    """Give a file this content, whether or not it exists."""
+    file_system, path = _locate(spark, file)
+    with closing(file_system.create(path, True)) as stream:
+        stream.write(text.encode())
+
+
 def create_text(spark: SparkSession, file: str, text: str) -> None:
     """Create a file that appears complete or not at all. An existing file is never replaced."""
     file_system, path = _locate(spark, file)
@@ -47,11 +66,23 @@ class Document:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
+        self._known_version = 0
 
     def version(self) -> int:
-        """The current number, or 0 if the document was never saved."""
-        names = list_names(self._spark, self._folder)
-        return max((int(name[:-5]) for name in names if re.fullmatch(r"\d+\.json", name)), default=0)
+        """The current number, or 0 if the document was never saved.
+
+        The numbers have no gaps, so a few probes find the last one without listing the folder.
+        """
+        file_system, folder = _locate(self._spark, self._folder)
+
+        def is_free(version: int) -> bool:
+            return not file_system.exists(folder.suffix(f"/{version:08d}.json"))
+
+        taken, stride = self._known_version, 1
+        while not is_free(taken + stride):
+            taken, stride = taken + stride, 2 * stride
+        self._known_version = taken + bisect_left(range(taken + 1, taken + stride), True, key=is_free)
+        return self._known_version
 
     def path(self, version: int | None = None) -> str:
         version = self.version() if version is None else version

@@ -9,25 +9,27 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql import types as T
 
+from channelbook.functions.columns import ColumnOrName
+from channelbook.operators.conform import CLOCK, DAY
 from channelbook.schemas import Feed
-from channelbook.sources.exports import STRICT_JSON
 
 # How values must be spelled. Spark's casts alone would also take "12 ", "1e3" or "2026-1".
-_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
-_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
 _CSV_SPELLINGS = {
-    "date": _DAY,
-    "timestamp_ntz": f"{_DAY} {_CLOCK}",
+    "date": DAY,
+    "timestamp_ntz": f"{DAY} {CLOCK}",
     "bigint": r"-?\d+",
     "double": r"-?\d+(?:\.\d+)?",
 }
-_JSON_SPELLINGS = {"date": _DAY, "timestamp_ntz": f"{_DAY}T{_CLOCK}"}
+_JSON_SPELLINGS = {"date": DAY, "timestamp_ntz": f"{DAY}T{CLOCK}"}
 
 # The JSON value kinds that a numeric column accepts, as `schema_of_variant` names them.
 _JSON_NUMBERS = {"bigint": "^BIGINT", "double": "^(BIGINT|DECIMAL|DOUBLE)"}
 
+# Spark's JSON parser accepts NaN and single quotes unless told not to.
+_STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+
 # One RFC 4180 field and the comma after it. Possessive repeats keep long fields linear.
 _CSV_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+),'
 
@@ -60,13 +62,13 @@ def rejection_summary(parsed: DataFrame) -> DataFrame:
 
 
 def _parse_csv(lines: DataFrame, feed: Feed) -> DataFrame:
-    split = lines.withColumns({"_header": _csv_fields("header"), "_fields": _csv_fields("line")})
-    named = split.withColumn("_names", F.transform("_header", _unquoted))
+    split = lines.withColumns({"_header": csv_fields("header"), "_fields": csv_fields("line")})
+    named = split.withColumn("_names", F.transform("_header", unquoted))
     picked = named.withColumns(
         {f"_raw_{name}": F.get("_fields", F.array_position("_names", name).cast("int") - 1) for name in feed.columns}
     )
     texts = picked.withColumns(
-        {f"_raw_{name}": F.nullif(_unquoted(F.col(f"_raw_{name}")), F.lit("")) for name in feed.columns}
+        {f"_raw_{name}": F.nullif(unquoted(F.col(f"_raw_{name}")), F.lit("")) for name in feed.columns}
     )
     typed = texts.withColumns(
         {field.name: _spelled(F.col(f"_raw_{field.name}"), field, _CSV_SPELLINGS) for field in feed.schema}
@@ -87,46 +89,48 @@ def _parse_csv(lines: DataFrame, feed: Feed) -> DataFrame:
     return typed.withColumn("reason", _first_fault(faults, feed))
 
 
-def _csv_fields(record: str) -> Column:
+def csv_fields(record: ColumnOrName) -> Column:
     """The fields of a record, still quoted, up to the first broken one; whole if they join up to the record."""
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CSV_FIELD), 1)
 
 
-def _unquoted(field: Column) -> Column:
+def unquoted(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def _parse_json(lines: DataFrame, feed: Feed) -> DataFrame:
+def with_json_object(lines: DataFrame, members: T.StructType) -> DataFrame:
+    """Add ``_object``: the ``members`` of the line, or null unless it is one strict JSON object in which they fit."""
     # Spark stops reading after the first JSON value and would accept `{...} garbage`. So the line is put into
-    # an array between two seals made from its own hash. Both come back only if it is exactly one value.
-    seal = F.concat(F.lit('{"_seal":"'), "_hash", F.lit('"}'))
-    wrapped = F.concat(F.lit('{"items":['), seal, F.lit(","), "line", F.lit(","), seal, F.lit("]}"))
+    # an array before a seal made from its own hash, which comes back second and last only after exactly one value.
+    seal = F.xxhash64("line")
+    wrapped = F.concat(F.lit('{"items":['), "line", F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
+    items = T.ArrayType(T.StructType([*members, T.StructField("_seal", T.LongType())]))
+    options = {**_STRICT_JSON, "columnNameOfCorruptRecord": "error"}
+    decoded = F.from_json(wrapped, T.StructType().add("items", items).add("error", "string"), options)
+
+    record, last = (F.get("_json.items", index) for index in range(2))
+    is_sealed = F.isnull("_json.error") & (F.size("_json.items") == 2) & (last["_seal"] == seal)
+    return lines.withColumn("_json", decoded).withColumn("_object", F.when(is_sealed, record)).drop("_json")
+
+
+def _parse_json(lines: DataFrame, feed: Feed) -> DataFrame:
     # Variants keep a value's JSON kind, which tells the number 7 from the text "7".
-    members = ", ".join(f"`{name}`: variant" for name in feed.columns)
-    schema = f"items array<struct<_seal: string, {members}>>, error string"
-    options = {**STRICT_JSON, "columnNameOfCorruptRecord": "error"}
-    hashed = lines.withColumn("_hash", F.hex(F.xxhash64("line")))
-    decoded = hashed.withColumn("_json", F.from_json(wrapped, schema, options))
-
-    first, record, last = (F.get("_json.items", index) for index in range(3))
-    is_sealed = (F.size("_json.items") == 3) & (first["_seal"] == F.col("_hash")) & (last["_seal"] == F.col("_hash"))
-    picked = decoded.withColumns(
-        {
-            "_is_object": F.coalesce(F.isnull("_json.error") & is_sealed & record.isNotNull(), F.lit(False)),
-            **{f"_raw_{name}": F.when(~F.is_variant_null(record[name]), record[name]) for name in feed.columns},
-        }
+    members = T.StructType([T.StructField(name, T.VariantType()) for name in feed.columns])
+    record = F.col("_object")
+    picked = with_json_object(lines, members).withColumns(
+        {f"_raw_{name}": F.when(~F.is_variant_null(record[name]), record[name]) for name in feed.columns}
     )
     typed = picked.withColumns({field.name: _json_value(F.col(f"_raw_{field.name}"), field) for field in feed.schema})
     faults = [
         (F.trim("line") == "", "blank line"),
-        (~F.col("_is_object"), "not one strict JSON object"),
+        (F.isnull("_object"), "not one strict JSON object"),
         *[(F.isnotnull(f"_raw_{name}") & F.isnull(name), f"malformed {name}") for name in feed.columns],
     ]
     return typed.withColumn("reason", _first_fault(faults, feed))
 
 
-def _json_value(value: Column, field: StructField) -> Column:
+def _json_value(value: Column, field: T.StructField) -> Column:
     """The JSON value in the field's type, or null if it is of another kind."""
     kind, type_name = F.schema_of_variant(value), field.dataType.simpleString()
     if type_name in _JSON_NUMBERS:
@@ -134,7 +138,7 @@ def _json_value(value: Column, field: StructField) -> Column:
     return F.when(kind == "STRING", _spelled(value.try_cast("string"), field, _JSON_SPELLINGS))
 
 
-def _spelled(text: Column, field: StructField, spellings: dict[str, str]) -> Column:
+def _spelled(text: Column, field: T.StructField, spellings: dict[str, str]) -> Column:
     """The text in the field's type, or null if it is misspelled or no real value, like the 32nd of a month."""
     type_name = field.dataType.simpleString()
     if type_name == "string":

@@ -7,44 +7,69 @@ Nothing is ever deleted, so readers of an earlier version are not disturbed. A t
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from channelbook.functions.columns import to_column
+from channelbook.operators.dedup import keep_last
+from channelbook.operators.joins import narrow_to_keys
 from channelbook.session import concurrently, local_frame, scratch_folder
-from channelbook.sources.files import Document, list_names
+from channelbook.sources.files import Document, create_text, exists, list_names
 
+# Folder names hold these two columns. The name of a write sorts by its age.
+WRITE = "_write"
 _PARTITION = "_partition"
+# In a table with a key, marks a row that stands for the removal of its key.
+REMOVED = "_removed"
+
 _WHOLE_TABLE = "all"
+# This many appended folders of one tier are merged into one of the next, so a row is rewritten only a few times.
+_FOLDERS_PER_TIER = 8
+
 
+@dataclass(frozen=True)
+class Layout:
+    """How a table is stored.
 
-def hash_buckets(column: str, buckets: int = 16) -> str:
-    """A partitioning for tables that have no date in their key.
+    ``partition_by`` is a SQL expression with few values, like a day. Partitioned writes are rebalanced, which gives a
+    small partition one file and spreads a large one over many tasks. With only a handful of partitions that shuffle is
+    not worth its cost and can be switched off.
 
-    A large bucket is still read and written by many tasks. More buckets only let a small batch rewrite less.
+    In a table with a ``key``, an appended row takes the place of the earlier one with its key when the table is read.
+    So a change writes only the changed rows. The key must determine the partition.
     """
-    return f"pmod(xxhash64({column}), {buckets})"
+
+    partition_by: str | None = None
+    rebalance: bool = True
+    key: Sequence[str] = ()
+
+    def partition(self) -> Column:
+        if self.partition_by is None:
+            return F.lit(_WHOLE_TABLE)
+        return F.expr(f"coalesce(nullif(cast({self.partition_by} AS string), ''), 'none')")
 
 
 @dataclass
 class _Pointer:
-    """A version of a table: the folders that hold each partition and, if a stream writes it, its last batch."""
+    """A version of a table: the folders that hold each partition and, if a stream writes it, its last batch.
 
-    partition_by: str | None
-    rebalance: bool = True
+    A version that belongs to a ``release`` of several tables counts only once that release is marked as complete.
+    """
+
+    layout: Layout
     schema: dict = field(default_factory=dict)
     folders: dict[str, list[str]] = field(default_factory=dict)
     batch_id: int | None = None
-
-    def partition(self) -> Column:
-        if self.partition_by is None:
-            return F.lit(_WHOLE_TABLE)
-        return F.expr(f"coalesce(nullif(cast({self.partition_by} AS string), ''), 'none')")
+    n_rows: int | None = None
+    release: str | None = None
 
 
 @dataclass(frozen=True)
@@ -55,36 +80,40 @@ class PendingWrite:
     pointer: _Pointer
     follows_version: int
 
-    def commit(self) -> None:
-        self.pointers.save(asdict(self.pointer), after=self.follows_version)
+    def commit(self, release: str | None = None) -> None:
+        self.pointers.save(asdict(self.pointer) | {"release": release}, after=self.follows_version)
 
 
 class StoredTable:
     """One table of a warehouse. Partitions are named by the text of their value, as in ``2026-03-01``."""
 
-    def __init__(self, spark: SparkSession, name: str, folder: str):
+    def __init__(self, spark: SparkSession, name: str, folder: str, releases: str):
         self.spark = spark
         self.name = name
         self._folder = folder
+        self._releases = releases
         self._pointers = Document(spark, f"{folder}/versions")
 
     def version(self) -> int:
-        """The number of finished writes; 0 if the table does not exist."""
-        return self._pointers.version()
+        """A number that grows with every finished write; 0 if the table does not exist."""
+        return self._current(self._pointers.version())[0]
 
     def exists(self) -> bool:
         return self.version() > 0
 
-    def partitioning(self) -> str | None:
-        """The SQL expression that the table is partitioned by, if any."""
-        return self._pointer().partition_by
+    def layout(self) -> Layout:
+        return self._pointer().layout
+
+    def schema(self) -> StructType:
+        return StructType.fromJson(self._pointer().schema)
 
     def partitions(self) -> list[str]:
         return sorted(self._pointer().folders)
 
     def folders(self) -> list[str]:
-        """The Parquet folders of the current version, for other engines to read."""
-        return self._paths(self._pointer(), None)
+        """The Parquet folders of the current version."""
+        by_partition = self._pointer().folders
+        return [f"{self._folder}/{folder}" for name in sorted(by_partition) for folder in by_partition[name]]
 
     def unused_folders(self) -> list[str]:
         """What replaced versions and failed writes left behind, for a retention policy to remove while no job runs."""
@@ -95,106 +124,188 @@ class StoredTable:
             unused += self._partition_folders(write).values() if write in partly_used else [write]
         return sorted(f"{self._folder}/{folder}" for folder in unused if folder not in used)
 
+    def count(self) -> int:
+        """The number of rows. After a `replace` it is known without reading them."""
+        n_rows = self._pointer().n_rows
+        return self.read().count() if n_rows is None else n_rows
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the table, or of some partitions, as they are now. Later writes do not affect them."""
         pointer = self._pointer()
-        schema, paths = StructType.fromJson(pointer.schema), self._paths(pointer, partitions)
-        if not paths:
-            return local_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        return _current_rows(pointer, self._scan(pointer, partitions)).drop(_PARTITION)
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that the rows belong to: at most one per calendar period or bucket."""
-        return sorted(row[0] for row in rows.select(self._pointer().partition()).distinct().collect())
+    def read_dated(self) -> DataFrame:
+        """Like `read`, but a table stored by day has that day as ``date``, and a filter on it skips all other days."""
+        pointer = self._pointer()
+        rows, by = _current_rows(pointer, self._scan(pointer, None)), pointer.layout.partition_by or ""
+        date_type = dict(rows.dtypes).get("date")
+        is_by_day = by.startswith("to_date(") if date_type is None else by == "date" and date_type == "date"
+        return (rows.withColumn("date", F.col(_PARTITION).try_cast("date")) if is_by_day else rows).drop(_PARTITION)
 
-    def replace(self, rows: DataFrame, partition_by: str | None = None, rebalance: bool = True) -> None:
-        """Replace all rows and the schema. ``partition_by`` is a SQL expression with few values, like a day.
+    def read_matching(self, wanted: DataFrame, column: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows whose ``column`` has a value that occurs in ``wanted``. If those are few, no other is shuffled."""
+        pointer = self._pointer()
+        stored, key = self._scan(pointer, partitions), pointer.layout.key
+        versions = narrow_to_keys(stored, wanted, column)
+        if key and column not in key:
+            versions = narrow_to_keys(stored, versions, key[0])
+        rows = _current_rows(pointer, versions).drop(_PARTITION)
+        return rows.join(wanted.select(column).distinct(), column, "left_semi").select(rows.columns)
 
-        Partitioned writes are rebalanced, which gives a small partition one file and spreads a large one over many
-        tasks. With only a handful of partitions that shuffle is not worth its cost and can be switched off.
-        """
-        self.prepare_replacement(rows, partition_by, rebalance).commit()
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that the rows belong to: at most one per calendar period."""
+        return sorted(row[0] for row in rows.select(self.layout().partition()).distinct().collect())
 
-    def prepare_replacement(
-        self, rows: DataFrame, partition_by: str | None = None, rebalance: bool = True
-    ) -> PendingWrite:
-        """Write the files of a `replace`, leaving it to the caller to commit them."""
-        return self._write(rows, _Pointer(partition_by, rebalance), self.version())
+    def replace(
+        self, rows: DataFrame, partition_by: str | None = None, rebalance: bool = True, key: Sequence[str] = ()
+    ) -> None:
+        """Replace all rows, the schema and the `Layout`."""
+        self.prepare_replacement(rows, Layout(partition_by, rebalance, key)).commit()
 
-    def open_for_stream(self, initial: StructType | DataFrame, partition_by: str | None = None) -> None:
+    def prepare_replacement(self, rows: DataFrame, layout: Layout | None = None) -> PendingWrite:
+        """Write the files of a `replace`, leaving it to the caller to commit them."""
+        counted = Observation()
+        write = self._write(rows, _Pointer(layout or Layout()), self._pointers.version(), counted=counted)
+        write.pointer.n_rows = counted.get["n_rows"]
+        return write
+
+    def open_for_stream(
+        self, initial: StructType | DataFrame, partition_by: str | None = None, key: Sequence[str] = ()
+    ) -> None:
         """Create the table from a schema or from its first rows, unless an earlier run of the stream has.
 
         A table that a batch job wrote is refused, since the stream would add the same records to it again.
         """
-        pointer = _Pointer(partition_by, batch_id=-1)
+        pointer = _Pointer(Layout(partition_by, key=key), batch_id=-1)
         if self.exists():
-            self._last_batch(self._pointer())
+            self._last_batch()
         elif isinstance(initial, StructType):
             pointer.schema = initial.toNullable().jsonValue()
-            self._pointers.save(asdict(pointer), after=0)
+            PendingWrite(self._pointers, pointer, self._pointers.version()).commit()
         else:
-            self._write(initial, pointer, 0).commit()
+            self._write(initial, pointer, self._pointers.version()).commit()
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows without touching the stored ones."""
+        """Add rows without touching the stored ones. In a table with a key, those marked `REMOVED` remove theirs."""
         self.replace_partitions(rows, [], batch_id)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str], batch_id: int | None = None) -> None:
         """Drop ``partitions`` and add ``rows`` in one step; does nothing if ``batch_id`` is already in."""
-        version = self.version()
-        pointer = self._pointer(version)
+        if batch_id is not None and batch_id <= self._last_batch():
+            return
+        write = self.prepare_change(rows, partitions)
         if batch_id is not None:
-            if batch_id <= self._last_batch(pointer):
-                return
-            pointer.batch_id = batch_id
-        types = dict(rows.dtypes)
-        for column in StructType.fromJson(pointer.schema):
-            if types.get(column.name) != column.dataType.simpleString():
+            write.pointer.batch_id = batch_id
+        write.commit()
+
+    def prepare_change(self, rows: DataFrame, partitions: Collection[str] = ()) -> PendingWrite:
+        """Write the files of a `replace_partitions`, after merging the small folders that earlier ones have left."""
+        self._merge_full_tiers()
+        version = self._pointers.version()
+        pointer, added = self._pointer(version), dict(rows.dtypes)
+        stored = StructType.fromJson(pointer.schema)
+        for column in stored:
+            if added.pop(column.name, None) != column.dataType.simpleString():
                 raise ValueError(f"rows for {self.name} need the column {column.simpleString()}")
         for partition in partitions:
             pointer.folders.pop(partition, None)
-        self._write(rows, pointer, version).commit()
+        pointer.n_rows = None
+        return self._write(rows.select(*map(to_column, [*stored.names, *added])), pointer, version, tier=0)
 
     def compact(self) -> None:
         """Rewrite the partitions that appends have scattered over several folders. The rows stay the same."""
-        scattered = [name for name, folders in self._pointer().folders.items() if len(folders) > 1]
-        if scattered:
-            self.replace_partitions(self.read(scattered), scattered)
-
-    def _pointer(self, version: int | None = None) -> _Pointer:
-        return _Pointer(**self._pointers.load(version))
-
-    def _last_batch(self, pointer: _Pointer) -> int:
-        if pointer.batch_id is None:
+        version = self._pointers.version()
+        pointer = self._pointer(version)
+        if scattered := [name for name, folders in pointer.folders.items() if len(folders) > 1]:
+            pointer.folders = {name: folders for name, folders in pointer.folders.items() if len(folders) == 1}
+            self._write(self.read(scattered), pointer, version).commit()
+
+    def _merge_full_tiers(self) -> None:
+        while True:
+            version = self._pointers.version()
+            pointer = self._pointer(version)
+            tiers = {name: _full_tier(folders) for name, folders in pointer.folders.items()}
+            lowest = min(set(tiers.values()) - {None}, default=None)
+            if lowest is None:
+                return
+            full = [pointer.folders[name] for name, tier in tiers.items() if tier == lowest]
+            rows = self._scan_folders(pointer, [folders.pop() for folders in full for _ in range(_FOLDERS_PER_TIER)])
+            latest = keep_last(rows, pointer.layout.key, [WRITE]) if pointer.layout.key else rows.drop(REMOVED)
+            self._write(latest.drop(WRITE, _PARTITION).hint("rebalance"), pointer, version, tier=lowest + 1).commit()
+
+    def _current(self, latest: int) -> tuple[int, _Pointer | None]:
+        for version in range(latest, 0, -1):
+            saved = self._pointers.load(version)
+            if saved["release"] is None or exists(self.spark, f"{self._releases}/{saved['release']}"):
+                return version, _Pointer(**saved | {"layout": Layout(**saved["layout"])})
+        return 0, None
+
+    def _pointer(self, latest: int | None = None) -> _Pointer:
+        _, pointer = self._current(self._pointers.version() if latest is None else latest)
+        if pointer is None:
+            raise FileNotFoundError(f"there is no table {self.name} in {self._folder}")
+        return pointer
+
+    def _last_batch(self) -> int:
+        batch_id = self._pointer().batch_id
+        if batch_id is None:
             raise ValueError(f"{self.name} was written by a batch job; give the stream a warehouse of its own")
-        return pointer.batch_id
+        return batch_id
 
-    def _paths(self, pointer: _Pointer, partitions: Collection[str] | None) -> list[str]:
+    def _scan(self, pointer: _Pointer, partitions: Collection[str] | None) -> DataFrame:
         wanted = pointer.folders.keys() if partitions is None else pointer.folders.keys() & set(partitions)
-        return [f"{self._folder}/{folder}" for name in sorted(wanted) for folder in pointer.folders[name]]
+        return self._scan_folders(pointer, [folder for name in sorted(wanted) for folder in pointer.folders[name]])
+
+    def _scan_folders(self, pointer: _Pointer, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(pointer.schema)
+        schema.add(REMOVED, "boolean").add(WRITE, "string").add(_PARTITION, "string")
+        if not folders:
+            return local_frame(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self._folder}/data")
+        return reader.parquet(*(f"{self._folder}/{folder}" for folder in folders))
 
     def _partition_folders(self, write: str) -> dict[str, str]:
         prefix = f"{_PARTITION}="
         names = [name for name in list_names(self.spark, f"{self._folder}/{write}") if name.startswith(prefix)]
         return {unquote(name.removeprefix(prefix)): f"{write}/{name}" for name in names}
 
-    def _write(self, rows: DataFrame, pointer: _Pointer, version: int) -> PendingWrite:
-        folder = f"data/{uuid.uuid4().hex}"
-        path = f"{self._folder}/{folder}"
-        if pointer.partition_by is None:
-            rows.write.parquet(path)
-            written = {_WHOLE_TABLE: folder}
-        else:
-            labelled = rows.withColumn(_PARTITION, pointer.partition())
-            arranged = labelled.hint("rebalance", _PARTITION) if pointer.rebalance else labelled
-            arranged.write.partitionBy(_PARTITION).parquet(path)
-            written = self._partition_folders(folder)
+    def _write(
+        self,
+        rows: DataFrame,
+        pointer: _Pointer,
+        version: int,
+        tier: int | None = None,
+        counted: Observation | None = None,
+    ) -> PendingWrite:
+        kind = "whole" if tier is None else f"tier{tier}"
+        folder, layout = f"data/{WRITE}={version + 1:010d}-{kind}-{uuid.uuid4().hex}", pointer.layout
+        pointer.schema = rows.drop(REMOVED).schema.toNullable().jsonValue()
+        if layout.partition_by:
+            rows = rows.withColumn(_PARTITION, layout.partition())
+            rows = rows.hint("rebalance", _PARTITION) if layout.rebalance else rows
+        writer = (rows.observe(counted, F.count("*").alias("n_rows")) if counted else rows).write
+        writer.parquet(f"{self._folder}/{folder}", partitionBy=_PARTITION if layout.partition_by else None)
+        written = self._partition_folders(folder) if layout.partition_by else {_WHOLE_TABLE: folder}
         for partition, new_folder in written.items():
             pointer.folders.setdefault(partition, []).append(new_folder)
-        pointer.schema = rows.schema.toNullable().jsonValue()
         return PendingWrite(self._pointers, pointer, version)
 
 
+def _current_rows(pointer: _Pointer, stored: DataFrame) -> DataFrame:
+    if pointer.layout.key:
+        if any(len(folders) > 1 for folders in pointer.folders.values()):
+            stored = keep_last(stored, [*pointer.layout.key, _PARTITION], [WRITE])
+        stored = stored.where(~F.col(REMOVED).eqNullSafe(True))
+    return stored.drop(WRITE, REMOVED)
+
+
+def _full_tier(folders: Sequence[str]) -> int | None:
+    """The tier of a partition's newest folders, if there are enough of it to be merged."""
+    newest = folders[-_FOLDERS_PER_TIER:]
+    tiers = [int(found[1]) for folder in newest if (found := re.match(r"[^-]*-tier(\d+)", folder))]
+    return tiers[0] if tiers and tiers.count(tiers[0]) == _FOLDERS_PER_TIER else None
+
+
 class Warehouse:
     """A folder on shared storage that holds named tables and JSON reports.
 
@@ -204,9 +315,10 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
         self.location = str(location or scratch_folder(spark, "warehouse")).rstrip("/")
+        self._releases = f"{self.location}/releases"
 
     def table(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, name, self._folder("tables", name))
+        return StoredTable(self.spark, name, self._folder("tables", name), self._releases)
 
     def report(self, name: str) -> Document:
         return Document(self.spark, self._folder("reports", name))
@@ -214,24 +326,37 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
-    def replace_tables(self, tables: Mapping[str, DataFrame], partition_by: Mapping[str, str] | None = None) -> None:
-        """Replace tables that belong together. None of them changes before the files of all are written."""
-
-        def prepare(name: str) -> PendingWrite:
-            return self.table(name).prepare_replacement(tables[name], (partition_by or {}).get(name))
-
-        for write in concurrently(self.spark, prepare, tables):
-            write.commit()
+    def read_together(self, names: Sequence[str]) -> list[DataFrame]:
+        """The tables as they all were at one moment, even if a job is publishing them just now."""
+        tables = [self.table(name) for name in names]
+        while True:
+            versions, frames = [table.version() for table in tables], [table.read() for table in tables]
+            if versions == [table.version() for table in tables]:
+                return frames
+
+    def replace_tables(self, tables: Mapping[str, DataFrame], layouts: Mapping[str, Layout] | None = None) -> None:
+        """Replace tables that belong together: all of them or, if the job stops, none."""
+        self.change_together(
+            partial(self.table(name).prepare_replacement, rows, (layouts or {}).get(name))
+            for name, rows in tables.items()
+        )
+
+    def change_together(self, preparations: Iterable[Callable[[], PendingWrite]]) -> None:
+        """Prepare writes to different tables side by side, and make them all count at the same moment."""
+        release = uuid.uuid4().hex
+        for write in concurrently(self.spark, lambda prepare: prepare(), preparations):
+            write.commit(release)
+        create_text(self.spark, f"{self._releases}/{release}", "")
 
     def table_names(self) -> list[str]:
         names = list_names(self.spark, f"{self.location}/tables")
         return sorted(name for name in names if name.isidentifier() and self.table(name).exists())
 
     def sql(self, query: str) -> DataFrame:
-        """Answer SQL that names stored tables, by registering their current versions as session views."""
-        for name in self.table_names():
-            if name.lower() in query.lower():
-                self.read(name).createOrReplaceTempView(name)
+        """Answer SQL that names stored tables, by registering their `StoredTable.read_dated` as session views."""
+        names = [name for name in self.table_names() if name.lower() in query.lower()]
+        for name in names:
+            self.table(name).read_dated().createOrReplaceTempView(name)
         return self.spark.sql(query)
 
     def _folder(self, kind: str, name: str) -> str:

@@ -6,8 +6,6 @@ So a late event corrects its own day or window, however long ago that was.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,7 +23,7 @@ from channelbook.marts import performance
 from channelbook.plans.merges import upsert
 from channelbook.schemas import DAILY_MART
 from channelbook.session import local_frame
-from channelbook.sources.warehouse import Warehouse, hash_buckets
+from channelbook.sources.warehouse import Warehouse
 from channelbook.streaming.runner import first_deliveries, start_job
 
 SLIDING_FUNNEL = "sliding_funnel"
@@ -84,12 +82,12 @@ def running_deals(events: DataFrame, warehouse: Warehouse, interval: str | None
         to_cents(money_sum("revenue")).alias("deal_value"),
         latest["utm_channel"].alias("last_channel"),
     )
-    return _keep_current(totals, warehouse, RUNNING_DEALS, ["user_id"], hash_buckets("user_id"), interval)
+    return _keep_current(totals, warehouse, RUNNING_DEALS, ["user_id"], None, interval)
 
 
 def _keep_current(
-    totals: DataFrame, warehouse: Warehouse, name: str, key: Sequence[str], partition_by: str, interval: str | None
+    totals: DataFrame, warehouse: Warehouse, name: str, key: list[str], partition_by: str | None, interval: str | None
 ) -> StreamingQuery:
     table = warehouse.table(name)
-    table.open_for_stream(totals.schema, partition_by)
-    return start_job(totals, warehouse, name, lambda changed, batch_id: upsert(table, changed, key, batch_id), interval)
+    table.open_for_stream(totals.schema, partition_by, key)
+    return start_job(totals, warehouse, name, table.append, interval)

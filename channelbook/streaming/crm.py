@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from channelbook.marts import acquisition
-from channelbook.plans.merges import SYNCED_DEALS, live_deals, merge_deals
-from channelbook.schemas import ACQUISITION_MART
+from channelbook.marts.cleaning import flag_open_deals
+from channelbook.operators.changes import overlay
+from channelbook.operators.joins import narrow_to_keys
+from channelbook.plans.merges import SYNCED_DEALS, affected_customers, live_deals, winning_updates
+from channelbook.schemas import ACQUISITION_MART, CRM_SALES
 from channelbook.session import concurrently, materialize
-from channelbook.sources.warehouse import Warehouse, hash_buckets
+from channelbook.sources.warehouse import Warehouse
 from channelbook.streaming.runner import start_job
 
 
@@ -23,22 +26,28 @@ def acquisition_cost(
 ) -> StreamingQuery:
     """Merge a stream of CRM ``syncs`` into the cleaned ``deals``, and republish the acquisition mart after each batch.
 
-    Spend and events are static and are reduced once, at the start. The merge goes by version and the mart is derived
-    from its result, so neither a replay nor the order of arrival matters.
+    Spend and events are static and are reduced once, at the start. A batch writes only its winning deals and recounts
+    only their users. The merge goes by version, so neither a replay nor the order of arrival matters, and every start
+    derives the mart from the stored deals, so a stop between the two writes does no harm.
     """
     stored, mart = warehouse.table(SYNCED_DEALS), warehouse.table(ACQUISITION_MART)
     static_sides = [acquisition.channel_spend(spend), acquisition.buyer_channels(events)]
     costs, buyers = concurrently(warehouse.spark, materialize, static_sides)
 
-    def publish() -> None:
-        customers = acquisition.channel_customers(live_deals(stored.read()), buyers)
+    def publish(customers: DataFrame) -> None:
         mart.replace(acquisition.with_cac(acquisition.spend_customers_left_join(costs, customers)))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_deals(stored, batch)
-        publish()
+        synced = winning_updates(stored, flag_open_deals(batch), CRM_SALES.key).drop("is_new")
+        users, deals_before = affected_customers(stored, synced)
+        deals_after = live_deals(overlay(deals_before, synced, CRM_SALES.key))
+        purchases = narrow_to_keys(buyers, users, "user_id")
+        before, after = (acquisition.channel_customers(state, purchases) for state in (deals_before, deals_after))
+        stored.append(synced)
+        totals = mart.read().withColumnRenamed("new_customers", "n_customers")
+        publish(acquisition.corrected_customers(totals, before, after))
 
     if not stored.exists():
-        stored.replace(deals, partition_by=hash_buckets("deal_id"))
-    publish()
+        stored.replace(deals, key=CRM_SALES.key)
+    publish(acquisition.channel_customers(live_deals(stored.read()), buyers))
     return start_job(syncs, warehouse, ACQUISITION_MART, apply_batch, interval)

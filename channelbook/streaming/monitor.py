@@ -13,9 +13,8 @@ from channelbook.functions.events import event_campaign
 from channelbook.functions.money import sum_or_zero
 from channelbook.functions.times import period_start
 from channelbook.marts.cleaning import known_campaigns
-from channelbook.operators.joins import narrow_to_keys
 from channelbook.operators.stacking import union_all
-from channelbook.session import cached, materialize
+from channelbook.session import materialize
 from channelbook.sources.warehouse import Warehouse
 from channelbook.streaming.runner import start_job
 
@@ -34,46 +33,58 @@ def monitor_quality(
     An event's original is its earliest receipt, even if a later one was processed first.
     """
     campaigns = materialize(known_campaigns(spend))
-    arrivals = deliveries.select(
-        period_start("received_at", timedelta(hours=1)).alias("hour_start"), "event_id", "user_id", event_campaign()
-    )
-    hours, originals = warehouse.table(HOURLY_QUALITY), warehouse.table("first_receipts")
-    hours.open_for_stream(_totalled(_row_counts(arrivals, campaigns)).schema, "trunc(to_date(hour_start), 'month')")
-    originals.open_for_stream(arrivals.select("event_id", "hour_start").schema)
+    tallies, hours = _tally(deliveries), warehouse.table(HOURLY_QUALITY)
+    hours.open_for_stream(_totalled(_row_counts(tallies, campaigns)).schema, "trunc(to_date(hour_start), 'month')")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(_earlier_receipts(batch, originals.read())) as earlier:
-            # Every row counts as a redelivery, except that each event is excused once, in its earliest hour.
-            excused = earlier.select("hour_start", F.lit(-1).alias("redeliveries"))
-            displaced = earlier.select(F.col("previous").alias("hour_start"), F.lit(1).alias("redeliveries")).dropna()
-            changes = union_all([_row_counts(batch, campaigns), excused, displaced])
-            months = hours.partitions_of(changes)
-            # The counts go first: a replay must find the receipts as they were when the counts were worked out.
-            hours.replace_partitions(_totalled(union_all([hours.read(months), changes])), months, batch_id)
-            originals.append(earlier.drop("previous"), batch_id)
+        changes = union_all([_row_counts(batch, campaigns), _excused_rows(batch)])
+        months = hours.partitions_of(changes)
+        hours.replace_partitions(_totalled(union_all([hours.read(months), changes])), months, batch_id)
         failed = hours.read(months).where(~F.col("passed")).join(batch.select("hour_start").distinct(), "hour_start")
         n_failed, latest = failed.agg(F.count("*"), F.max("hour_start")).first()
         if n_failed:
             logger.warning("%d hour(s) up to %s have redeliveries or orphan campaigns", n_failed, latest)
 
-    return start_job(arrivals, warehouse, HOURLY_QUALITY, apply_batch, interval)
+    return start_job(tallies, warehouse, HOURLY_QUALITY, apply_batch, interval)
+
 
+def _tally(deliveries: DataFrame) -> DataFrame:
+    """Two kinds of row from one stateful aggregation, so that no batch has to search the history of event ids.
 
-def _row_counts(arrivals: DataFrame, campaigns: DataFrame) -> DataFrame:
-    tags = arrivals.groupBy("hour_start", "campaign_id").agg(
-        F.count("*").alias("n_rows"), F.count_if(F.isnull("user_id")).alias("null_users")
+    One counts the batch's rows per hour and campaign. The other, marked ``is_event``, has the ``earliest`` hour in
+    which an event of the batch was received, and the ``previous`` earliest one, from before this batch.
+    """
+    # In a stream this is a constant of the batch, and the same again if the batch is replayed.
+    this_batch = F.current_timestamp()
+    hour = period_start("received_at", timedelta(hours=1)).alias("hour_start")
+    arrivals = deliveries.select(hour, "event_id", "user_id", event_campaign(), this_batch.alias("batch"))
+    by_tag = ["hour_start", "campaign_id", "batch"]
+    tallies = (
+        arrivals.withColumn("receipt", F.struct("hour_start", "batch"))
+        .groupingSets([by_tag, ["event_id"]], *by_tag, "event_id")
+        .agg(
+            (F.grouping("event_id") == 0).alias("is_event"),
+            F.count("*").alias("n_rows"),
+            F.count_if(F.isnull("user_id")).alias("null_users"),
+            F.collect_set("receipt").alias("receipts"),
+        )
     )
+    before = F.filter("receipts", lambda receipt: receipt["batch"] != this_batch)
+    hours = {"earliest": F.array_min("receipts.hour_start"), "previous": F.array_min(before["hour_start"])}
+    return tallies.withColumns(hours).drop("event_id", "batch", "receipts")
+
+
+def _row_counts(tallies: DataFrame, campaigns: DataFrame) -> DataFrame:
     orphans = F.when(F.isnotnull("campaign_id") & F.isnull("is_known"), F.col("n_rows"))
-    looked_up = tags.join(campaigns, "campaign_id", "left")
+    looked_up = tallies.where(~F.col("is_event")).join(campaigns, "campaign_id", "left")
     return looked_up.withColumns({"redeliveries": F.col("n_rows"), "orphans": orphans})
 
 
-def _earlier_receipts(batch: DataFrame, originals: DataFrame) -> DataFrame:
-    """The batch's events that are new or were received in an earlier hour than the ``previous`` earliest one."""
-    earliest = batch.groupBy("event_id").agg(F.min("hour_start").alias("hour_start"))
-    known = narrow_to_keys(originals, batch, "event_id").groupBy("event_id").agg(F.min("hour_start").alias("previous"))
-    is_earlier = F.isnull("previous") | (F.col("hour_start") < F.col("previous"))
-    return earliest.join(known, "event_id", "left").where(is_earlier)
+def _excused_rows(tallies: DataFrame) -> DataFrame:
+    """Every row counts as a redelivery, except that each event is excused once, in its earliest hour."""
+    moved = tallies.where(F.col("is_event") & ~F.col("earliest").eqNullSafe(F.col("previous")))
+    corrections = F.stack(F.lit(2), "earliest", F.lit(-1), "previous", F.lit(1)).alias("hour_start", "redeliveries")
+    return moved.select(corrections).dropna()
 
 
 def _totalled(counts: DataFrame) -> DataFrame:

@@ -18,10 +18,11 @@ from channelbook.analytics.visitors import signup_conversions
 from channelbook.functions.events import has_user
 from channelbook.functions.times import day_of
 from channelbook.operators.joins import narrow_to_keys
+from channelbook.operators.stacking import union_all
 from channelbook.plans.merges import upsert
 from channelbook.schemas import PURCHASE, SIGNUP
-from channelbook.session import cached
-from channelbook.sources.warehouse import Warehouse
+from channelbook.session import cached, materialize
+from channelbook.sources.warehouse import REMOVED, Warehouse
 from channelbook.streaming.runner import first_deliveries, start_job
 
 SESSIONS = "sessions"
@@ -35,22 +36,29 @@ _SESSION_PARTITIONS = (
     f"if(session_end - session_start > INTERVAL {_LONG_SESSION_HOURS} HOURS, "
     f"'{_LONG_SESSIONS}', string(to_date(session_start)))"
 )
+_SESSION_KEY = ["user_id", "session_start", "session_end"]
 
 
 def track_sessions(
     events: DataFrame, warehouse: Warehouse, interval: str | None = None, gap: timedelta = SESSION_GAP
 ) -> StreamingQuery:
-    """Keep every visit, open ones included, in `SESSIONS`, replacing those that a late event extends or connects."""
+    """Keep every visit, open ones included, in `SESSIONS`, replacing those that a late event extends or connects.
+
+    A batch merges only the sessions of its own users, and writes only those that change.
+    """
     arrivals = first_deliveries(events.where(has_user()), "timestamp", "user_id", "event_type", "revenue")
     table = warehouse.table(SESSIONS)
-    table.open_for_stream(activity_spans(arrivals, gap).schema, _SESSION_PARTITIONS)
+    table.open_for_stream(activity_spans(arrivals, gap).schema, _SESSION_PARTITIONS, _SESSION_KEY)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         moment, reach_back = F.col("timestamp"), gap + timedelta(hours=_LONG_SESSION_HOURS)
         start_days = F.explode(F.sequence(day_of(moment - F.lit(reach_back)), day_of(moment + F.lit(gap))))
         nearby = [_LONG_SESSIONS, *(str(day) for (day,) in batch.select(start_days).distinct().collect())]
-        merged = merge_spans(table.read(nearby).unionByName(activity_spans(batch, gap)), gap)
-        table.replace_partitions(merged, nearby, batch_id)
+        stored = materialize(table.read_matching(batch, "user_id", nearby))
+        spans = union_all([stored, activity_spans(batch, gap).withColumn("is_changed", F.lit(True))])
+        with cached(merge_spans(spans, gap, F.bool_or("is_changed").alias("is_changed"))) as merged:
+            outgrown = stored.join(merged, _SESSION_KEY, "left_anti").withColumn(REMOVED, F.lit(True))
+            table.append(union_all([merged.where("is_changed").drop("is_changed"), outgrown]), batch_id)
 
     return start_job(arrivals, warehouse, SESSIONS, apply_batch, interval)
 

@@ -37,7 +37,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
-    """The folder that holds the sample datasets sf0.001, sf0.01 and sf0.1."""
+    """The folder that holds the sample datasets sf0.001, sf0.01 and sf0.1. Tests that need it skip without it."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder of sample datasets")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from channelbook.catalog import Query
 from channelbook.schemas import DATASET_TABLES
-from channelbook.session import BROADCAST_BYTES, CHAIN_MEMORY_BYTES, MIN_SLICE_ROWS, local_frame
+from channelbook.session import BROADCAST_BYTES, MIN_SLICE_ROWS, local_frame
 from channelbook.sources.files import Document
 
 Rows = Iterable[Sequence[Any]]
@@ -29,7 +29,6 @@ Rows = Iterable[Sequence[Any]]
 # also leaves ANSI mode and gets a time zone whose clocks change within the test data.
 AS_IF_HUGE = {
     BROADCAST_BYTES: -1,
-    CHAIN_MEMORY_BYTES: -1,
     MIN_SLICE_ROWS: 5,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.ansi.enabled": False,
@@ -153,3 +152,8 @@ def failing_commits(
 
     with mock.patch.object(Document, "save", interrupted):
         yield
+
+
+def rows_on_disk(location: str, table_name: str) -> int:
+    """The rows in all files that were ever written for a table."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(location, "tables", table_name).rglob("*.parquet"))

@@ -59,7 +59,7 @@ def numbered(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
 
 
 def with_decoys(docs: DataFrame, *names: str) -> DataFrame:
-    """Extra columns with the given names and awkward ones, each holding its own name, and a map that Spark cannot hash."""
+    """Extra columns with these and other awkward names, each holding its name, and a map that Spark cannot hash."""
     decoys = {name: F.lit(name) for name in ("row", "result", "key", "_salt", "a.b c", *names)}
     return docs.withColumns(decoys | {"tags": F.create_map(F.lit("k"), F.lit(None).cast("int"))})
 

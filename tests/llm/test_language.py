@@ -19,7 +19,8 @@ LABELLED = "text string, lang string"
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(prose(n, 100, lang), lang) for lang in SYLLABLES for n in range(40)]
-    return fit_language_model(local_frame(spark, [*rows, (None, "xx"), ("no label", None)], LABELLED), sample_bytes=15_000)
+    rows += [(None, "xx"), ("no label", None)]
+    return fit_language_model(local_frame(spark, rows, LABELLED), sample_bytes=15_000)
 
 
 def identified(spark, model, texts):

@@ -18,6 +18,7 @@ from channelbook.llm.semi_crf import N_FEATURES, Lattice, SemiCrf
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, decoys_survive, numbered, prose, sample_table, with_decoys
 
+FRAGMENTS = [*"@@..-+_ (aé0", "a.b", "1.2", "256", "0000", "4242", "+1"]
 PLANTED = {
     "secret": r'AKIA[A-Z0-9]{16}|(?<=password=)\w+|(?<=token = ")\w+',
     "phone": r"\+1 \(\d{3}\) \d{3}-\d{4}",
@@ -42,7 +43,7 @@ def plain_rule_spans(text):
 
 
 @settings(max_examples=1000, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"@@..-+_ (aé0", "a.b", "1.2", "256", "0000", "4242", "+1"]), max_size=25).map("".join))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join))
 def test_the_linear_searches_equal_the_plain_patterns(text):
     assert rule_spans(text) == plain_rule_spans(text)
 
@@ -91,15 +92,18 @@ def test_entities_are_masked_and_harmless_text_is_left_alone(spark):
         "Pay with 4242 4242 4242 4242 today": "Pay with [CARD] today",
         "1.2.3.4@example.org overlaps": "[EMAIL] overlaps",
         "Ask Dr. Jane Roe about it, or call 202-555-0143 now.": "Ask Dr. [NAME] about it, or call [PHONE] now.",
-        "They were born on 1984-03-09 and live near 12 Elm Street.": "They were born on [BIRTH_DATE] and live near [ADDRESS].",
+        "They were born on 1984-03-09 and live near 12 Elm Street.": (
+            "They were born on [BIRTH_DATE] and live near [ADDRESS]."
+        ),
         "login with password=0a1b2c3d4e5f6a7b8c please": "login with password=[SECRET] please",
         f"{long} SSN 000-12-3456": f"{long} SSN [NATIONAL_ID]",
     }
-    harmless = [*ODD_TEXTS, "Version 2.0 was released on 2021-05-04.", "See pages 10-12.", "7" * 50_000, "a" * 50_000 + "@"]
+    harmless = [*ODD_TEXTS, "Version 2.0 was released on 2021-05-04.", "See pages 10-12."]
+    harmless += ["7" * 50_000, "a" * 50_000 + "@"]
     texts = [*masked, *harmless] * 2
     result = find_personal_data(with_decoys(numbered(spark, texts), "kind", "redacted"))
     assert_same_rows(result.select("doc_id", "redacted"), enumerate(masked.get(text, text) for text in texts))
-    assert [tuple(span) for span in result.where("doc_id = 2").first().pii_spans] == [("email", 0, 19, True), ("ip", 0, 7, True)]
+    assert_same_rows(result.where("doc_id = 2").first().pii_spans, [("email", 0, 19, True), ("ip", 0, 7, True)])
     assert decoys_survive(result, "kind")
     assert find_personal_data(numbered(spark, [])).collect() == []
 
@@ -112,7 +116,7 @@ def test_the_query_keeps_all_rule_spans_and_adds_only_what_they_miss(spark, data
         ruled = sorted(plain_rule_spans(text) if re.search("[0-9@]", text) else [], key=lambda span: span[0])
         listed = [f"{kind}:{start}:{end}" for start, end, kind in ruled]
         assert row.base_sha256 == sha256(",".join(listed).encode()).hexdigest()
-        assert [row[f"n_{kind}"] for kind in RULE_KINDS] == [sum(span[2] == kind for span in ruled) for kind in RULE_KINDS]
+        assert all(row[f"n_{kind}"] == sum(span[2] == kind for span in ruled) for kind in RULE_KINDS)
         # The rules know no secrets, and lose a phone or card number that runs into other digits.
         planted = [
             f"{kind}:{match.start()}:{match.end()}"

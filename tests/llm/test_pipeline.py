@@ -14,7 +14,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, tokenizer_
     clean = {n: prose(n, 30_000 if n == 9 else 120, ("en", "de")[n % 2]) for n in range(60)}
     rows = [(n, f"home about\n{text}", ("en", "de")[n % 2], "a" if n < 50 else None, None) for n, text in clean.items()]
     rows += [rows[0], (60, edited(clean[2], 0, 1), None, "b", 0), (61, "home about", "en", "a", 0)]
-    rows += [(62, None, "en", "a", 0), (63, "", None, None, None), (None, "1 2 3", "en", "a", 0), (65, "東京", None, "a", 0)]
+    rows += [(62, None, "en", "a", 0), (63, "", None, None, None)]
+    rows += [(None, "1 2 3", "en", "a", 0), (65, "東京", None, "a", 0)]
     docs = with_decoys(local_frame(spark, rows, DOCUMENTS), *DECOYS)
     columns, results = docs.dtypes, []
     for name, stage in corpus_pipeline.STAGES:

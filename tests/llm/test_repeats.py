@@ -68,6 +68,7 @@ def test_the_query_matches_brute_force(spark, data_root):
     texts = [doc["text"] for doc in sorted(sample_table(data_dir, "documents"), key=lambda doc: doc["doc_id"])]
     sizes = [len(text.encode()) for text in texts]
     expected = [
-        (n, sizes[n], sizes[n] - len(kept), len(runs), sha256(kept).hexdigest()) for n, runs, kept in brute_force(texts, 400)
+        (n, sizes[n], sizes[n] - len(kept), len(runs), sha256(kept).hexdigest())
+        for n, runs, kept in brute_force(texts, 400)
     ]
     assert_same_rows(queries.repeated_string_removal(spark, data_dir), expected)

@@ -53,7 +53,8 @@ def test_chosen_widths_beat_fixed_ones_and_wrong_input_is_refused():
 @pytest.mark.parametrize("vocabulary", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_files_read_back_in_order_of_id(spark, tmp_path, tokenizer_dir, vocabulary):
     texts = [*ODD_TEXTS, prose(0, 40_000, "de"), *(prose(n, 100) for n in range(80))]
-    rows = [((n * 37) % 101 - 20, text) for n, text in enumerate(texts)] + [(None, "no id"), (5, "b"), (5, "a"), (5, "a")]
+    rows = [((n * 37) % 101 - 20, text) for n, text in enumerate(texts)]
+    rows += [(None, "no id"), (5, "b"), (5, "a"), (5, "a")]
     docs = with_decoys(local_frame(spark, rows, "doc_id long, text string"), "start", "ids", "file")
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         write_token_files(docs, str(tmp_path / "out"), f"{tokenizer_dir}/{vocabulary}", end_id=2, shard_tokens=1000)

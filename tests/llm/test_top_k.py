@@ -17,7 +17,7 @@ VECTORS = "vec_id long, vector array<long>"
 
 def brute_force(asked, offered, k):
     for query_id, query in asked:
-        scored = sorted((-sum(map(int.__mul__, query, vector)), other) for other, vector in offered if other != query_id)
+        scored = sorted((-sum(map(int.__mul__, query, vector)), n) for n, vector in offered if n != query_id)
         yield from ((query_id, rank, other, -score) for rank, (score, other) in enumerate(scored[:k], 1))
 
 
@@ -28,7 +28,8 @@ def test_blocks_of_any_size_give_the_brute_force_ranking(spark, largest):
     rows += [(n, rows[7][1]) for n in range(400, 600)] + rows[:20]
     asked = rows[:600:25]
     offered = with_decoys(local_frame(spark, rows, VECTORS), "id", "tag", "score", "rank")
-    result = top_k_inner_product(local_frame(spark, asked * 2, VECTORS), offered, 7, query_block=10, candidate_block=150)
+    twice = local_frame(spark, asked * 2, VECTORS)
+    result = top_k_inner_product(twice, offered, 7, query_block=10, candidate_block=150)
     assert_same_rows(result, brute_force(asked, rows, 7))
 
 
@@ -47,4 +48,5 @@ def test_an_empty_side_gives_no_rows(spark):
 
 
 def test_the_query_matches_plain_sql(spark, sample_dir):
-    assert_same_rows(queries.nearest_embeddings(spark, sample_dir), corpus_sql(sample_dir, plain_sql.NEAREST_EMBEDDINGS))
+    expected = corpus_sql(sample_dir, plain_sql.NEAREST_EMBEDDINGS)
+    assert_same_rows(queries.nearest_embeddings(spark, sample_dir), expected)

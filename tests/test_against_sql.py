@@ -1,10 +1,11 @@
 """Every query that plain SQL can state returns exactly what that SQL does, and the others survive empty tables.
 
-None may pair all rows with each other or call Python row by row.
+None may call Python row by row, or pair all rows with each other unless that is what it is for.
 """
 
 from __future__ import annotations
 
+import os
 import re
 from concurrent.futures import ThreadPoolExecutor
 
@@ -15,6 +16,7 @@ from channelbook.session import configured
 from tests.helpers import AS_IF_HUGE, assert_matches_sql, plain_sql_of, plan_of
 
 QUERIES = all_queries()
+LISTS_ALL_PAIRS = {"approx_audience_overlap"}
 CASES = [
     (name, dataset)
     for name, query in QUERIES.items()
@@ -23,15 +25,19 @@ CASES = [
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
+def comparisons(request, spark, awkward_dir, empty_dir):
     """The selected cases, running side by side in sessions of their own, as one alone leaves most cores idle."""
+    sample_dir = "TEST_DATA_DIR" in os.environ and request.getfixturevalue("sample_dir")
     datasets = {"sample": (sample_dir, {}), "awkward": (awkward_dir, AS_IF_HUGE), "empty": (empty_dir, {})}
 
     def compare(name: str, dataset: str) -> None:
         (data_dir, settings), query, session = datasets[dataset], QUERIES[name], spark.newSession()
+        if not data_dir:
+            pytest.skip("set TEST_DATA_DIR to the folder of sample datasets")
         with configured(session, settings):
             result = query(session, data_dir)
-            assert not re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+            assert "BatchEvalPython" not in plan_of(result)
+            assert name in LISTS_ALL_PAIRS or not re.findall("CartesianProduct|NestedLoopJoin", plan_of(result))
             if plain_sql_of(query):
                 assert_matches_sql(result, data_dir, plain_sql_of(query))
             else:

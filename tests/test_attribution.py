@@ -11,7 +11,7 @@ import pytest
 
 from channelbook.attribution import coalitions, markov, queries
 from channelbook.schemas import STANDARD_CHANNELS
-from tests.helpers import assert_same_rows, event_row, rows_of, run_sql, table
+from tests.helpers import assert_same_rows, event_row, rows_of, run_sql, spend_row, table
 
 START, WON, LOST = ("start",), ("won",), ("lost",)
 
@@ -105,3 +105,22 @@ def test_nothing_is_credited_if_no_journey_converts(spark):
     events = table(spark, "web_events", [event_row("a", "03-01 10:00"), event_row("b", "03-01 11:00", channel=None)])
     assert_same_rows(markov.markov_attribution(events), [("google_ads", None, None), (None, None, None)])
     assert {row.odds_ratio for row in coalitions.logistic_attribution(events).collect()} == {None}
+
+
+@pytest.mark.parametrize("n_campaigns", [2, 3_000, 3_001])
+def test_a_user_who_alternates_for_ages_is_solved_at_any_number_of_campaigns(spark, n_campaigns):
+    campaigns = [f"C{n}" for n in range(n_campaigns)]
+    events = [event_row(f"a{n:05}", "03-01 10:00", -1, campaign=campaigns[n % 2]) for n in range(10_000)]
+    events += [event_row(f"b{n}", "03-01 10:00", n, "purchase", campaign=campaigns[n]) for n in range(1, n_campaigns)]
+    spend = table(spark, "ad_spend", [spend_row("03-01", campaign) for campaign in campaigns])
+    # A walk leaves the first two campaigns in one of two ways, and only one of them is a purchase.
+    expected = [("C0", 5_000, 0.5), ("C1", 5_001, 0.5), *((campaign, 1, 1.0) for campaign in campaigns[2:])]
+    assert_same_rows(markov.campaign_conversion_chain(spend, table(spark, "web_events", events)), expected)
+
+
+def test_removal_effects_of_two_channels_that_alternate_for_ages(spark):
+    events = [event_row(f"a{n:05}", "03-01 10:00", 1, channel="ab"[n % 2]) for n in range(10_000)]
+    events += [event_row("b1", "03-01 11:00", 1, "purchase", "a"), event_row("b2", "03-01 11:00", 2, "purchase", "c")]
+    effects = {"a": 0.5, "b": 0.5 * 5_000 / 5_001, "c": 0.5}
+    expected = [(channel, effect, 2 * effect / sum(effects.values())) for channel, effect in effects.items()]
+    assert_same_rows(markov.markov_attribution(table(spark, "web_events", events)), expected)

@@ -4,12 +4,20 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from channelbook.quality.checks import Completeness, ReferentialIntegrity, Uniqueness, ValueRange, run_checks
+from channelbook.quality.checks import (
+    STALE,
+    Completeness,
+    Freshness,
+    ReferentialIntegrity,
+    Uniqueness,
+    ValueRange,
+    run_checks,
+)
 from channelbook.quality.rules import run_rules
 from channelbook.quality.summary import QualityGateError, enforce_gate, read_summary, summarize
 from channelbook.schemas import DATASET_TABLES
 from channelbook.session import local_frame
-from tests.helpers import assert_same_rows, table
+from tests.helpers import assert_same_rows, at, day, table
 
 
 def run_one(spark, check, values, parents=()) -> Row:
@@ -113,3 +121,20 @@ def test_rules_run_or_are_reported_as_broken(spark):
         rules.append([rule.get(name) for name in DATASET_TABLES["check_rules"].names])
         expected.append((rule_id, *outcome, severity == "fail" and not outcome[-1]))
     assert_same_rows(run_rules(table(spark, "check_rules", rules), tables), expected)
+
+
+@pytest.mark.parametrize(
+    ("moments", "passed", "violations", "is_stale"),
+    [
+        (["03-01 00:00", "03-09 23:59:59", None], True, 0, False),
+        (["03-08 23:59:59"], False, 0, True),
+        (["02-28 23:59:59", "03-09 12:00", "03-10 00:00"], False, 2, False),
+        (["03-10 00:00"], False, 1, True),
+        ([], False, 0, True),
+    ],
+)
+def test_freshness_needs_yesterday_and_nothing_out_of_range(spark, moments, passed, violations, is_stale):
+    rows = local_frame(spark, [(moment and at(moment),) for moment in moments], "seen timestamp_ntz")
+    result = run_checks({"t": rows}, [Freshness("t", "seen", day("03-01"), day("03-10"), "fail")]).first()
+    assert (result.passed, result.fatal, result.n_violations) == (passed, not passed, violations)
+    assert result.detail.startswith(STALE) == is_stale

@@ -12,7 +12,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from channelbook.operators.conform import MissingColumnError
-from channelbook.schemas import CRM_SALES, WEB_EVENTS
+from channelbook.plans.refresh import RefreshOptions, run_full_refresh
+from channelbook.schemas import AD_SPEND, CRM_SALES, WEB_EVENTS
 from channelbook.sources.exports import read_csv, read_jsonl, write_csv, write_jsonl
 from tests.helpers import assert_same_rows, at, deal_row, event_row, table
 
@@ -88,7 +89,7 @@ def test_a_bad_csv_file_stops_the_load(spark, tmp_path, text, error):
 def test_a_csv_file_with_another_header_stops_the_load_instead_of_being_misread(spark, tmp_path):
     (tmp_path / "a.csv").write_text(f"{HEADER}\nd1,1,,1,rep1,inbound\n")
     (tmp_path / "b.csv").write_text("deal_id,user_id,close_date,deal_value,lead_source,sales_rep\nd2,1,,1,web,rep1\n")
-    with pytest.raises(JOB_FAILURE):
+    with pytest.raises(ValueError, match="different headers"):
         read_csv(spark, str(tmp_path), CRM_SALES.schema).collect()
 
 
@@ -107,3 +108,33 @@ def test_a_json_key_is_missing_only_if_no_record_has_it(spark, tmp_path):
     file.write_text("\n".join(lines[:-1]))
     with pytest.raises(MissingColumnError, match="revenue"):
         read_jsonl(spark, str(file), WEB_EVENTS.schema)
+
+
+def event_line(**changes) -> str:
+    least = {"event_id": "e", "timestamp": "2026-03-01T10:00:00"}
+    return json.dumps(dict.fromkeys(WEB_EVENTS.columns) | least | changes)
+
+
+@pytest.mark.parametrize(
+    "damage",
+    [
+        {"event": event_line() + event_line(event_id="f")},
+        {"event": event_line() + " oops"},
+        {"event": event_line(timestamp=2026)},
+        {"event": event_line(timestamp="2026-03-01T23:30:00-05:00")},
+        {"event": event_line(user_id="7")},
+        {"event": event_line(revenue=7.5).replace("7.5", "1e999")},
+        *({"date": text} for text in ("2026", "2026-03", "2026-03-01 junk")),
+        *({"spend": text} for text in ("12d", "Infinity", "NaN", "1e999", '"12')),
+    ],
+    ids=str,
+)
+def test_a_damaged_value_stops_the_refresh_and_replaces_no_table(warehouse, tmp_path, damage):
+    values = {"event": event_line(), "date": "2026-03-01", "spend": "1.234567891E7"} | damage
+    spend_line = "{date},a,A-1,,{spend},1,1".format(**values)
+    (tmp_path / "ad_spend.csv").write_text(f"{','.join(AD_SPEND.columns)}\n{spend_line}\n")
+    (tmp_path / "crm_sales.csv").write_text(HEADER)
+    (tmp_path / "web_events.jsonl").write_text(f"{event_line()}\n\n{values['event']}\n")
+    with pytest.raises(JOB_FAILURE, match="USER_RAISED_EXCEPTION"):
+        run_full_refresh(warehouse, str(tmp_path), RefreshOptions(retries=0))
+    assert warehouse.table_names() == []

@@ -57,3 +57,9 @@ def test_time_arithmetic_ignores_clock_changes_in_the_session_zone(spark, as_if_
     skipped_hour, before_1970 = evaluate(spark, "a timestamp_ntz, b timestamp_ntz", rows, values)
     assert skipped_hour == {"seconds": 6300.000001, "period": at("03-08 02:30"), "week": day("03-02")}
     assert before_1970["period"] == datetime(1969, 1, 1, 0, 30)
+
+
+def test_amounts_that_are_not_finite_are_not_summed_away(spark):
+    for odd in ("inf", "-inf", "nan"):
+        (total,) = evaluate(spark, "amount double", [(1.0,), (float(odd),)], money_sum("amount"))
+        assert str(total) == odd

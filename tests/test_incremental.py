@@ -7,24 +7,29 @@ import logging
 import pytest
 
 from channelbook.dataset import Dataset
+from channelbook.marts import plain_sql as marts_sql
 from channelbook.marts.cleaning import clean_web_events, valid_spend
 from channelbook.operators.stacking import union_all
+from channelbook.plain_sql import KNOWN_TAG
 from channelbook.plans import late_tags, merges, plain_sql
 from channelbook.plans.daily_update import publish_daily_mart, update_daily_mart
 from channelbook.plans.deliveries import Delivery, append_deliveries
 from channelbook.plans.refresh import RefreshOptions, run_transform
+from channelbook.plans.update import update_warehouse
 from channelbook.quality.summary import QualityGateError
-from channelbook.schemas import DAILY_MART
+from channelbook.schemas import ACQUISITION_MART, AD_SPEND, DAILY_MART, FUNNEL_MART, MARTS
 from channelbook.session import configured
-from channelbook.sources.warehouse import hash_buckets
 from tests.helpers import (
     Crash,
     assert_matches_sql,
     assert_same_rows,
     at,
     day,
+    deal_row,
     event_row,
     failing_commits,
+    rows_of,
+    rows_on_disk,
     spend_row,
     table,
 )
@@ -49,7 +54,7 @@ def test_spend_merges_in_any_order(spark, awkward_dir, warehouse):
 
 def test_deals_merge_in_any_order_without_reviving_deleted_ones(spark, awkward_dir, warehouse):
     data, stored = Dataset(spark, awkward_dir), warehouse.table("deals")
-    stored.replace(data.deals(), hash_buckets("deal_id"))
+    stored.replace(data.deals(), key=["deal_id"])
     merge_backwards_with_a_crash_and_a_replay(merges.merge_deals, stored, data.raw("crm_sales_updates"))
     assert_matches_sql(merges.live_deals(stored.read()).drop("exported_at"), awkward_dir, plain_sql.MERGE_CRM_UPDATES)
 
@@ -87,7 +92,7 @@ def test_an_interrupted_or_repeated_delivery_doubles_nothing(spark, warehouse):
 def test_the_daily_mart_catches_up_after_a_stop_at_each_write(spark, awkward_dir, warehouse):
     data = Dataset(spark, awkward_dir)
     updates = data.raw("ad_spend_updates"), data.raw("web_event_updates")
-    run_transform(warehouse, RefreshOptions(by_day=True), data.feeds())
+    publish_daily_mart(warehouse, data.spend(), clean_web_events(data.raw("web_events"), data.spend()))
     for victim in (DAILY_MART, "int_ad_spend", "int_web_events"):
         with failing_commits(victim.__eq__), pytest.raises(Crash):
             update_daily_mart(warehouse, *updates)
@@ -154,3 +159,53 @@ def test_restoring_tags_twice_equals_cleaning_with_all_spend_known(spark, awkwar
     expected = clean_web_events(data.raw("web_events"), union_all([data.spend(), late_spend]))
     assert_same_rows(stored.read().drop(late_tags.WITHHELD_TAG), expected)
     assert settled_files in stored.folders()
+
+
+def test_a_hundred_deal_updates_write_a_hundred_rows(spark, warehouse):
+    stored = warehouse.table("deals")
+    stored.replace(table(spark, "crm_sales", [deal_row(f"d{n}") for n in range(5000)]), key=["deal_id"])
+    updates = [(n, at("03-04 08:00"), *deal_row(f"d{50 * n}", value=1.0), False) for n in range(100)]
+    merges.merge_deals(stored, table(spark, "crm_sales_updates", updates))
+    assert rows_on_disk(warehouse.location, "deals") == 5100
+    assert_same_rows(stored.read().groupBy("deal_value").count(), [(1.0, 100), (100.0, 4900)])
+
+
+def test_updates_keep_all_tables_equal_to_a_rebuild_and_a_stop_changes_none(spark, awkward_dir, warehouse):
+    data = Dataset(spark, awkward_dir)
+    spend, events, deals = data.updates()
+    run_transform(warehouse, RefreshOptions(by_day=True), data.feeds())
+    update_warehouse(warehouse, spend.where("update_id > 99"), events.limit(0), deals.where("update_id > 99"))
+
+    versions = {name: warehouse.table(name).version() for name in warehouse.table_names()}
+    with failing_commits(ACQUISITION_MART.__eq__, just_after=True), pytest.raises(Crash):
+        update_warehouse(warehouse, spend, events, deals)
+    assert versions == {name: warehouse.table(name).version() for name in warehouse.table_names()}
+
+    update_warehouse(warehouse, spend, events, deals)
+    rebuilt = {
+        "int_web_events": f"SELECT * REPLACE ({KNOWN_TAG} AS utm_campaign_id) FROM once",
+        "int_crm_sales": "FROM deals",
+        DAILY_MART: marts_sql.DAILY_MART_BODY,
+        FUNNEL_MART: marts_sql.FUNNEL_MART_BODY,
+        ACQUISITION_MART: marts_sql.ACQUISITION_MART_BODY,
+    }
+    for name, body in rebuilt.items():
+        assert_matches_sql(warehouse.read(name), awkward_dir, f"WITH {plain_sql.UPDATED} {body}")
+    stored_spend = warehouse.read(AD_SPEND.cleaned).select(AD_SPEND.columns)
+    assert_matches_sql(stored_spend, awkward_dir, f"WITH {plain_sql.UPDATED} FROM spend")
+
+
+def test_an_update_is_refused_by_the_gate_and_after_an_unfinished_refresh(spark, empty_dir, warehouse):
+    data = Dataset(spark, empty_dir)
+    spend, events, _ = data.updates()
+    visit = table(spark, "web_event_updates", [(*event_row("e", "03-02 10:00"), at("03-05 08:00"))])
+    without_id = table(spark, "crm_sales_updates", [(1, at("03-05 08:00"), *deal_row(None), False)])
+    run_transform(warehouse, RefreshOptions(by_day=True), data.feeds())
+    with pytest.raises(QualityGateError):
+        update_warehouse(warehouse, spend, visit, without_id)
+    assert [rows_of(mart) for mart in warehouse.read_together(MARTS)] == [[], [], []]
+    with pytest.raises(ValueError, match="other marts"):
+        update_daily_mart(warehouse, spend, events)
+    run_transform(warehouse, RefreshOptions(by_day=True, stop_after="clean_ad_spend"), data.feeds())
+    with pytest.raises(ValueError, match="stopped before it published"):
+        update_warehouse(warehouse, *data.updates())

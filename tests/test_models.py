@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from channelbook.dataset import Dataset
-from channelbook.models import clicks, propensity, queries, response
+from channelbook.models import clicks, media_mix, propensity, queries
 from channelbook.models.queries import HOLDOUT_START
 from tests.helpers import assert_same_rows, day, event_row, spend_row, table
 
@@ -65,24 +65,46 @@ def test_propensity_labels_cover_exactly_the_horizon(spark):
     assert_same_rows(result, [(1, 2, False, 0.5), (2, 1, True, 0.5), (3, 1, True, 0.5), (4, 1, False, 0.5)])
 
 
-def test_the_media_mix_recovers_planted_curves_and_moves_budget_to_the_better_channel(spark):
-    planted = {"strong": (0.5, 2.0, 9.0), "weak": (0.0, 0.5, 1.0), "untracked": (0.0, 1.0, 0.0)}
+def planted_mix(spark, planted, n_campaigns=3, noise=0.0):
+    """The mix by channel name, and the true incremental revenue, for planted (carry-over, half saturation, effect)."""
     draw, spend, events, incremental = random.Random(6), [], [], dict.fromkeys(planted, 0.0)
     for channel, (carry_over, half_saturation, effect) in planted.items():
-        for usual in (50.0, 100.0, 200.0):
+        for number in range(n_campaigns):
+            usual = 50.0 * 2 ** (number % 3)
             amounts = [usual * factor for factor in draw.sample([0.2, 0.5, 1, 1.5, 3] * 12, 60)]
             for n, amount in enumerate(amounts):
                 carried = (1 - carry_over) * sum(past * carry_over**lag for lag, past in enumerate(amounts[n::-1]))
                 extra = effect * usual * carried / (carried + half_saturation * usual)
                 incremental[channel] += extra
-                campaign, moment = f"{channel}-{usual}", datetime(2026, 3, 1) + timedelta(days=n)
+                campaign, moment = f"{channel}-{number}", datetime(2026, 3, 1) + timedelta(days=n)
                 spend.append((moment.date(), channel, campaign, None, amount, 1, 1.0))
-                if effect:
-                    revenue = round(2 * usual + extra, 2)
+                if channel != "untracked":
+                    revenue = round(2 * usual + extra + draw.gauss(0, noise * usual), 2)
                     events.append((f"{campaign}-{n}", moment, 1, "purchase", channel, campaign, revenue))
+    mix = media_mix.media_mix_budget(table(spark, "ad_spend", spend), table(spark, "web_events", events))
+    return mix.orderBy("channel").collect(), incremental
+
+
+def test_noisy_effects_off_the_grid_lie_in_their_intervals_and_no_effect_moves_no_money(spark):
+    planted = {"idle": (0.0, 1.0, 0.0), "strong": (0.42, 1.7, 9.0), "weak": (0.07, 0.85, 2.0)}
+    (idle, strong, weak), incremental = planted_mix(spark, planted, n_campaigns=45, noise=0.5)
+    for found in (idle, strong, weak):
+        assert found.incremental_low < incremental[found.channel] < found.incremental_high
+    for found in (strong, weak):
+        assert found.measurable and found.incremental_revenue == pytest.approx(incremental[found.channel], rel=0.2)
+        assert found.incremental_high - found.incremental_low < 0.7 * incremental[found.channel]
+    assert strong.proposed_budget > strong.current_budget
+    assert idle.tracked_revenue > 0 and (idle.measurable, idle.proposed_budget) == (False, idle.current_budget)
 
-    mix = response.media_mix_budget(table(spark, "ad_spend", spend), table(spark, "web_events", events))
-    strong, untracked, weak = mix.orderBy("channel").collect()
+
+def test_channels_that_differ_only_by_noise_keep_their_budgets(spark):
+    twins, _ = planted_mix(spark, dict.fromkeys("ab", (0.25, 2.0, 4.0)), n_campaigns=9, noise=1.0)
+    assert all(twin.measurable and twin.proposed_budget == twin.current_budget for twin in twins)
+
+
+def test_the_media_mix_recovers_planted_curves_and_moves_budget_to_the_better_channel(spark):
+    planted = {"strong": (0.5, 2.0, 9.0), "weak": (0.0, 0.5, 1.0), "untracked": (0.0, 1.0, 0.0)}
+    (strong, untracked, weak), incremental = planted_mix(spark, planted)
     for found in (strong, weak):
         assert (found.carry_over, found.half_saturation) == planted[found.channel][:2]
         assert found.r_squared > 0.99
@@ -98,5 +120,6 @@ def test_a_proposal_keeps_the_total_budget_and_stays_within_bounds_on_odd_data(s
     assert sum(row.proposed_budget - row.current_budget for row in channels) == pytest.approx(0, abs=0.05)
     assert sum(row.expected_revenue_change for row in channels) >= 0
     for row in channels:
-        assert abs(row.proposed_budget - row.current_budget) <= response.MAX_SHIFT * row.current_budget + 0.01
-        assert 0 <= row.incremental_revenue <= row.tracked_revenue
+        assert abs(row.proposed_budget - row.current_budget) <= media_mix.MAX_SHIFT * row.current_budget + 0.01
+        assert row.incremental_low <= row.incremental_revenue <= row.incremental_high
+        assert row.measurable or row.proposed_budget == row.current_budget

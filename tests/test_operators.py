@@ -20,7 +20,7 @@ from channelbook.operators.ordered import SLICE, Nearest, RunningSum, scan
 from channelbook.operators.references import null_orphan_refs, orphan_rows
 from channelbook.operators.sampling import Sample
 from channelbook.operators.skew import measure_skew
-from channelbook.session import CHAIN_MEMORY_BYTES, MIN_SLICE_ROWS, configured, local_frame
+from channelbook.session import MIN_SLICE_ROWS, configured, local_frame
 from tests.helpers import assert_same_rows, rows_of
 
 
@@ -130,6 +130,13 @@ def test_a_key_can_be_cut_into_as_many_slices_as_a_large_cluster_needs(spark):
     assert n_right == 50_000 and last_slice > 2**15
 
 
+def test_a_key_that_is_hot_only_by_its_pairs_is_spread_over_tasks(spark):
+    left, right = spark.range(2001).selectExpr("id a", "id > 0 key"), spark.range(501).selectExpr("id b", "id > 0 key")
+    pairs = many_to_many_join(left, right, "key", ["a"], ["b"]).withColumn("task", F.spark_partition_id()).toArrow()
+    assert len(pairs.group_by(["a", "b"]).aggregate([])) == len(pairs) == 1_000_001
+    assert np.bincount(pairs["task"]).max() < 350_000
+
+
 def test_a_large_group_of_copies_is_numbered_by_several_tasks(spark):
     bag = spark.range(45_002).select(F.greatest("id", F.lit(45_000)).alias("value"))
     groups = number_copies(bag).withColumn("task", F.spark_partition_id()).groupBy("value")
@@ -183,20 +190,26 @@ def test_fuzzy_matches_equal_comparing_every_pair(spark):
     assert_same_rows(nearest_within_one_edit(queries, vocabulary, "id"), expected)
 
 
-@pytest.mark.parametrize(
-    ("n_states", "memory"), [(40, 10**9), (3_100, 10**9), (40, 0)], ids=["dense", "sparse", "spark"]
-)
-def test_every_way_of_solving_a_chain_agrees_with_linear_algebra(spark, n_states, memory):
+def solved(spark, moves, rewards):
+    return expected_rewards(
+        local_frame(spark, moves, "state string, next_state string, probability double"),
+        local_frame(spark, rewards, "goal string, state string, value double"),
+    )
+
+
+@pytest.mark.parametrize(("n_states", "leak"), [(40, 0.5), (3_100, 0.5), (40, 1e-4)])
+def test_a_chain_of_any_size_or_pace_agrees_with_linear_algebra(spark, n_states, leak):
     draw = np.random.default_rng(3)
     transitions, reward = np.zeros((n_states, n_states)), draw.random(n_states)
     for state in range(n_states):
-        transitions[state, [0, state, *draw.integers(n_states, size=2)]] = draw.random(4) / 4
+        transitions[state, [0, state, *draw.integers(n_states, size=2)]] = draw.random(4)
+    transitions *= (1 - leak) / transitions.sum(axis=1, keepdims=True)
     moves = [(str(a), str(b), float(transitions[a, b])) for a, b in zip(*transitions.nonzero(), strict=True)]
-    rewards = [("goal", str(state), value) for state, value in enumerate(reward.tolist())]
-    with configured(spark, {CHAIN_MEMORY_BYTES: memory}):
-        values = expected_rewards(
-            local_frame(spark, moves, "state string, next_state string, probability double"),
-            local_frame(spark, rewards, "goal string, state string, value double"),
-        )
+    values = solved(spark, moves, [("goal", str(state), value) for state, value in enumerate(reward.tolist())])
     solution = np.linalg.solve(np.eye(n_states) - transitions, reward).tolist()
     assert_same_rows(values, [("goal", str(state), value) for state, value in enumerate(solution)])
+
+
+def test_a_chain_that_never_ends_is_refused(spark):
+    with pytest.raises(ArithmeticError, match="never end"):
+        solved(spark, [("a", "b", 1.0), ("b", "a", 1.0)], [("goal", "a", 1.0)])

@@ -15,7 +15,7 @@ from channelbook.dataset import Dataset
 from channelbook.schemas import DATASET_TABLES, WEB_EVENTS
 from channelbook.session import configured
 from channelbook.sources.archives import stream_json_lines
-from channelbook.streaming import ingest, plain_sql, queries, visits
+from channelbook.streaming import aggregates, ingest, plain_sql, queries, visits
 from tests.awkward_data import awkward_tables
 from tests.helpers import (
     assert_matches_sql,
@@ -24,6 +24,7 @@ from tests.helpers import (
     event_row,
     failing_commits,
     rows_of,
+    rows_on_disk,
     run_sql,
     write_table,
 )
@@ -140,3 +141,19 @@ def test_a_session_that_lasts_for_days_is_assembled_from_its_pieces(spark, wareh
 def test_a_failed_hour_warns(spark, awkward_dir, caplog):
     queries.stream_quality_monitor(spark, awkward_dir)
     assert any("redeliveries or orphan campaigns" in message for message in caplog.messages)
+
+
+@pytest.mark.parametrize(
+    ("query", "name", "rows_written"),
+    [
+        (queries.stream_deals_from_purchases, aggregates.RUNNING_DEALS, 10),
+        (queries.stream_sessions, visits.SESSIONS, 20),
+    ],
+)
+def test_a_small_batch_writes_only_what_it_changes(spark, warehouse, tmp_path, query, name, rows_written):
+    for number, n_users in enumerate([1000, 10]):
+        events = [event_row(f"{number}-{user}", f"03-01 10:0{number}", user, "purchase") for user in range(n_users)]
+        write_table(tmp_path / "web_events.parquet" / f"{number}.parquet", "web_events", events)
+        result = query(spark, str(tmp_path), warehouse.location)
+    assert_same_rows(result.groupBy("purchases").count(), [(1, 990), (2, 10)])
+    assert rows_on_disk(warehouse.location, name) == 1000 + rows_written

@@ -1,12 +1,16 @@
 from __future__ import annotations
 
+from pathlib import Path
+
+import duckdb
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from channelbook.session import local_frame
-from channelbook.sources.warehouse import Warehouse
-from tests.helpers import assert_same_rows
+from channelbook.sources.clients import DUCKDB_SCRIPT, open_as_client, write_client_scripts
+from channelbook.sources.warehouse import REMOVED, Warehouse
+from tests.helpers import Crash, assert_same_rows, event_row, failing_commits, rows_on_disk, spend_row, table
 
 
 def test_a_replaced_table_outlives_the_session_and_answers_sql(spark, warehouse):
@@ -95,3 +99,76 @@ def test_a_warehouse_without_a_location_lies_in_the_shared_folder(spark):
     first, second = Warehouse(spark), Warehouse(spark)
     assert first.location != second.location
     assert first.location.startswith(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_tables_that_belong_together_all_stay_if_the_job_stops_between_them(spark, warehouse):
+    def counts() -> list[int]:
+        return [rows.count() for rows in warehouse.read_together(["first", "second"])]
+
+    warehouse.replace_tables({"first": spark.range(1), "second": spark.range(1)})
+    with failing_commits("second".__eq__), pytest.raises(Crash):
+        warehouse.replace_tables({"first": spark.range(5), "second": spark.range(5)})
+    assert counts() == [1, 1]
+    warehouse.table("first").append(spark.range(1))
+    assert counts() == [2, 1] == [warehouse.table(name).count() for name in ("first", "second")]
+
+
+def test_changes_to_a_table_with_a_key_are_appended_and_merged_now_and_then(spark, warehouse):
+    stored, expected = warehouse.table("latest"), dict.fromkeys(range(100), -1)
+    stored.replace(local_frame(spark, expected.items(), "k int, v int"), key=["k"])
+    for step in range(18):
+        key, is_removed = step * step % 7, step % 4 == 1
+        stored.append(local_frame(spark, [(key, step, is_removed)], f"k int, v int, {REMOVED} boolean"))
+        expected[key] = None if is_removed else step
+    expected = [(key, value) for key, value in expected.items() if value is not None]
+    assert_same_rows(stored.read(), expected)
+    assert len(stored.folders()) == 5 and rows_on_disk(warehouse.location, "latest") < 130
+    assert_same_rows(stored.read_matching(spark.range(18).toDF("v"), "v"), [row for row in expected if row[1] >= 0])
+    stored.compact()
+    assert_same_rows(stored.read(), expected)
+    assert len(stored.folders()) == 1
+
+
+@pytest.mark.parametrize("n_versions", [0, 1, 2, 7, 8, 1000])
+def test_the_latest_of_many_versions_is_found(warehouse, n_versions):
+    for version in range(1, n_versions + 1):
+        file = Path(warehouse.report("busy").path(version))
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.touch()
+    assert warehouse.report("busy").version() == n_versions
+
+
+@pytest.mark.parametrize(
+    ("name", "partition_by", "rows"),
+    [
+        ("ad_spend", "date", [spend_row(f"03-0{n}") for n in (1, 2, 3)]),
+        ("web_events", "to_date(timestamp)", [event_row("e", f"03-0{n} 23:00") for n in (1, 2, 3)]),
+    ],
+)
+def test_sql_for_one_day_reads_only_that_days_files(spark, warehouse, name, partition_by, rows):
+    warehouse.table(name).replace(table(spark, name, rows), partition_by)
+    for folder in warehouse.table(name).folders()[::2]:
+        for file in Path(folder).glob("*.parquet"):
+            file.write_text("made unreadable for the test")
+    one_day = warehouse.sql(f"SELECT * FROM {name} WHERE date = '2026-03-02'")
+    assert_same_rows(one_day.select(one_day.columns[:7]), rows[1:2])
+
+
+def test_plain_clients_see_the_current_rows_by_name(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "the team's warehouse"))
+    for when in ("03-01 10:00", "03-08 02:30"):
+        warehouse.table("events").replace(table(spark, "web_events", [event_row("e", when)]), "to_date(timestamp)")
+    warehouse.table("no_days").replace(table(spark, "ad_spend", []), "date")
+    warehouse.table("latest").replace(local_frame(spark, [(1, 0), (2, 0), (3, 0)], "k int, v int"), key=["k"])
+    changes = local_frame(spark, [(1, 1, False), (2, 1, True)], f"k int, v int, {REMOVED} boolean")
+    warehouse.table("latest").append(changes)
+    write_client_scripts(warehouse)
+
+    spark_client = open_as_client(spark, warehouse.location)
+    with duckdb.connect() as duckdb_client:
+        duckdb_client.execute(Path(warehouse.location, DUCKDB_SCRIPT).read_text())
+        for name in warehouse.table_names():
+            expected = warehouse.read(name).toArrow()
+            for seen in (spark_client.table(name).toArrow(), duckdb_client.sql(f"FROM {name}").to_arrow_table()):
+                assert (seen.schema.names, seen.schema.types) == (expected.schema.names, expected.schema.types)
+                assert_same_rows(seen, expected)
