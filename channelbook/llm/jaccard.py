@@ -3,9 +3,9 @@
 1. Documents with the same set of shingles become one node, so exact copies cost nothing further.
 2. Each node gets keys, of which it shares at least one with every similar node. Most nodes share none and are done.
 3. The others are planted in signature trees of bounded size, close relatives together. A large group of near copies
-   fills many trees.
-4. Each tree is traversed against itself and against each tree with which it shares a key. A traversal reports how
-   many links each node has and a spanning forest of them, never the pairs themselves.
+   fills many trees, and its core (see `cores`) gets trees of its own.
+4. Each tree is traversed against itself and against each tree with which it shares a key, except within a core. A
+   traversal reports how many links each node has and a spanning forest of them, never the pairs themselves.
 5. The forests are merged into connected components.
 """
 
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from channelbook.functions.columns import to_column
 from channelbook.llm import ragged
 from channelbook.llm.components import connected_components
+from channelbook.llm.cores import find_cores
 from channelbook.llm.frames import (
     ROW,
     attach,
@@ -34,13 +35,16 @@ from channelbook.llm.frames import (
     unpack,
     with_shared_key,
 )
-from channelbook.llm.shingles import COMMON_TABLE_BITS, common_table_slots, meeting_keys, shingle_sets
+from channelbook.llm.shingles import COMMON_TABLE_BITS, meeting_keys, shingle_sets, shingles_of
 from channelbook.llm.signature_trees import similar_pairs
 from channelbook.operators.joins import salted_join
-from channelbook.session import materialize
+from channelbook.session import local_frame, materialize
 
 # A set weighs this many shingles more than it has, which also bounds the number of small sets in a tree.
 _SET_OVERHEAD = 256
+# A group with fewer trees is compared sooner than its core is found.
+_LEAST_CROWD_TREES = 4
+_NO_CORE = -1
 _STEERING_SAMPLE_ROWS = 2000
 _DESCRIPTION = "struct<digest:binary, size:long, keys:array<long>, votes:array<byte>>"
 
@@ -58,15 +62,16 @@ def jaccard_join(
 
     Two documents link if the similarity of their sets (see `shingles.shingle_sets`) is at least ``threshold``. The
     component is named by the least id that links lead to, and ``n_links`` counts the other rows a document links with.
-    Counting them takes time that grows with the square of the number of *different* texts in a group of near copies,
-    spread over tasks that each hold two trees of about ``tree_shingles``.
+    Exact copies and the core of a group of near copies take linear time. Only texts outside the core are compared with
+    the whole group, in tasks that each hold two trees of about ``tree_shingles``.
 
     - A text that is null or has no word has no shingles and links with nothing. Long texts are compared whole.
     - A similarity of exactly the threshold links. Repeated rows are each returned, and link with each other.
     - A row without an id links like any other, but cannot name a component.
     - Other columns are ignored. An empty table gives an empty table.
     """
-    return _join(docs, shingle_words, threshold, id_column, text, tree_shingles).drop("text_id", "root")
+    joined = _join(_texts(docs, id_column, text), shingle_words, threshold, tree_shingles, count_links=True)
+    return joined.drop("text_id", "root")
 
 
 def drop_near_duplicates(
@@ -82,15 +87,16 @@ def drop_near_duplicates(
 
     Rows without a word link with nothing, so they all stay.
     """
-    linked = _join(docs, shingle_words, threshold, id_column, text, tree_shingles).where(F.col("n_links") > 0)
     linked = materialize(
-        linked.groupBy(_identity(F.col("doc_id"), F.col("text_id")).alias("identity"), "root").agg(
-            F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("leads"), F.count("*").alias("rows")
-        )
+        _join(_texts(docs, id_column, text), shingle_words, threshold, tree_shingles, count_links=False)
+        .where(F.col("root").isNotNull())
+        .groupBy(_identity(F.col("doc_id"), F.col("text_id")).alias("identity"), "root")
+        .agg(F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("leads"), F.count("*").alias("rows"))
     )
     leaders = linked.where("leads").groupBy("root").agg(F.min("identity").alias("identity"))
     verdicts = linked.join(leaders.select("identity", F.lit(True).alias("stays")), "identity", "left")
-    verdicts = materialize(verdicts.select("identity", F.when(F.col("stays"), F.col("rows")).otherwise(0).alias("stays")))
+    stays = F.when(F.col("stays"), F.col("rows")).otherwise(0)
+    verdicts = materialize(verdicts.select("identity", stays.alias("stays")))
 
     packed = pack(docs, identity=_identity(to_column(id_column), fingerprint(to_column(text))))
     judged = attach(packed, verdicts, "identity", "left")
@@ -105,14 +111,16 @@ def _identity(doc_id: Column, text_id: Column) -> Column:
     return F.concat(text_id, group_label(doc_id).cast("binary"))
 
 
-def _join(
-    docs: DataFrame, shingle_words: int, similarity: float, id_column: str, text: str, tree_shingles: int
-) -> DataFrame:
+def _texts(docs: DataFrame, id_column: str, text: str) -> DataFrame:
+    texts = docs.select(to_column(id_column).alias("doc_id"), to_column(text).alias("text"))
+    return texts.withColumn("text_id", fingerprint(F.col("text")))
+
+
+def _join(texts: DataFrame, shingle_words: int, similarity: float, tree_shingles: int, count_links: bool) -> DataFrame:
+    """The rows of `jaccard_join` with their ``text_id``, and the ``root`` node of their component if they have a link."""
     if shingle_words < 1 or not 0 < similarity <= 1:
         raise ValueError("shingles need at least one word, and the threshold must be above 0 and at most 1")
     threshold = Fraction(similarity).limit_denominator(10**6)
-    texts = docs.select(to_column(id_column).alias("doc_id"), to_column(text).alias("text"))
-    texts = texts.withColumn("text_id", fingerprint(F.col("text")))
 
     described = materialize(_describe(texts, shingle_words, threshold))
     nodes = materialize(
@@ -131,21 +139,31 @@ def _join(
     keys = keys.where((F.col("serial") == F.col("node")) | (F.col("votes") > 1)).drop("serial")
     shared = materialize(with_shared_key(keys))
 
-    planted = materialize(_plant(shared, tree_shingles))
-    leaves = attach(texts, planted.join(nodes, "node").select("text_id", "tree", "node", "copies"), "text_id")
-    meetings = _meetings(shared.join(planted, "node"), leaves.select("tree", "node", "copies", "text"), threshold)
-    found = materialize(
-        meetings.mapInArrow(
-            lambda batches: _traverse_all(batches, shingle_words, threshold), "node long, root long, links long"
-        )
+    def with_texts(chosen: DataFrame) -> DataFrame:
+        wanted = chosen.join(nodes.select("node", "text_id", "copies"), "node")
+        return attach(texts.drop("doc_id"), wanted, "text_id").drop("text_id").distinct()
+
+    planted = _plant(_homes(shared).withColumn("core", F.lit(_NO_CORE).cast("long")), tree_shingles)
+    crowds = planted.where(F.col("n_trees") >= _LEAST_CROWD_TREES).select("home", "node")
+    cores = local_frame(texts.sparkSession, [], "node long, core long")
+    if not crowds.isEmpty():
+        cores = find_cores(materialize(with_texts(crowds)), shingle_words, threshold, all_pairs=count_links)
+        rehomed = planted.drop("core").join(cores, "node", "left").withColumn("home", F.coalesce("core", "home"))
+        planted = _plant(rehomed.fillna(_NO_CORE, "core"), tree_shingles)
+
+    meetings = _meetings(
+        _tree_pairs(shared.join(planted.select("node", "core", "tree"), "node"), threshold),
+        with_texts(planted.select("node", "tree")),
     )
-
-    classes = _classes(nodes, found)
+    traversed = meetings.mapInArrow(
+        lambda batches: _traverse_all(batches, shingle_words, threshold), "node long, root long, links long"
+    )
+    classes = _classes(nodes, materialize(traversed.union(_core_links(cores, nodes))))
     return attach(described.select("doc_id", "text_id", "digest", "size"), classes, "digest", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        *([F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []),
         "text_id",
         "root",
     )
@@ -178,53 +196,76 @@ def _common_shingles(texts: DataFrame, shingle_words: int) -> np.ndarray:
 
     It only steers the choice of keys away from them. The join's result is the same whatever the table holds.
     """
-
-    def slots(portion: pa.Array) -> pa.Array:
-        shingles, offsets = shingle_sets(portion, shingle_words)
-        return ragged.list_array(common_table_slots(shingles), offsets)
-
     sample = texts.select("text").sample(min(1.0, _STEERING_SAMPLE_ROWS / max(texts.count(), 1)), seed=0)
-    seen = sample.select(map_texts(slots, "array<int>", F.col("text")).alias("slots"))
-    common = seen.select(F.explode("slots").alias("slot")).groupBy("slot").count().where(F.col("count") >= 3)
+    seen = sample.select(shingles_of(F.col("text"), shingle_words).alias("set")).select(F.explode("set").alias("hash"))
+    slot = F.shiftrightunsigned("hash", 64 - COMMON_TABLE_BITS).alias("slot")
+    common = seen.groupBy(slot).count().where(F.col("count") >= 3)
     is_common = np.zeros(1 << COMMON_TABLE_BITS, bool)
     is_common[common.select("slot").toArrow()["slot"].to_numpy()] = True
     return is_common
 
 
-def _plant(shared: DataFrame, tree_shingles: int) -> DataFrame:
-    """The ``tree`` of each ``node``. Nodes gather at their most widely shared key, and a crowd is dealt over trees."""
+def _homes(shared: DataFrame) -> DataFrame:
+    """A ``home`` for each ``node``, such that close relatives have the same one.
+
+    A node first chooses its most widely shared key. A near copy may just lack its group's favourite, so it then follows
+    the best choice of any node that has the key it chose.
+    """
     popularity = shared.groupBy("key").agg(F.count("*").alias("sharers"))
-    homes = materialize(
+    choices = materialize(
         salted_join(shared, popularity, "key")
         .groupBy("node", "size")
-        .agg(F.max(F.struct("sharers", "key"))["key"].alias("home"))
+        .agg(F.max(F.struct("sharers", "key")).alias("choice"))
     )
+    onward = shared.join(choices, "node").groupBy("key").agg(F.max("choice")["key"].alias("home"))
+    return salted_join(choices.select("node", "size", "choice.key"), onward, "key", identity=["node"]).drop("key")
+
+
+def _plant(homes: DataFrame, tree_shingles: int) -> DataFrame:
+    """Deal the nodes of each home over as many trees as they fill, adding ``tree`` and ``n_trees``."""
+    homes = materialize(homes.select("node", "size", "home", "core"))
     n_trees = homes.groupBy("home").agg(F.ceil(F.sum(F.col("size") + _SET_OVERHEAD) / tree_shingles).alias("n_trees"))
     tree = F.xxhash64("home", F.pmod(F.xxhash64("node"), "n_trees"))
-    return salted_join(homes, n_trees, "home", identity=["node"]).select("node", tree.alias("tree"))
+    return materialize(salted_join(homes, n_trees, "home", identity=["node"]).withColumn("tree", tree))
 
 
-def _meetings(keys: DataFrame, leaves: DataFrame, threshold: Fraction) -> DataFrame:
-    """The leaves of the two trees, for all that share a key at compatible sizes. A tree alone has no ``right``."""
-    by_tree = keys.groupBy("key", "tree").agg(F.min("size").alias("least"), F.max("size").alias("most"))
+def _tree_pairs(keys: DataFrame, threshold: Fraction) -> DataFrame:
+    """The trees that share a key at compatible sizes, a tree and itself included, unless they are of one core."""
+    by_tree = keys.groupBy("key", "core", "tree").agg(F.min("size").alias("least"), F.max("size").alias("most"))
+    # Cores are paired before their trees are, so the pairs within a core are never formed.
+    others = by_tree.select("key", F.col("core").alias("other")).distinct()
+    left = by_tree.join(others, "key").where((F.col("core") < F.col("other")) | (F.col("core") == _NO_CORE))
+    right = by_tree.withColumnRenamed("core", "other")
 
     def large_enough(one: str, other: str) -> Column:
         return F.col(f"{one}.most") * threshold.denominator >= F.col(f"{other}.least") * threshold.numerator
 
-    pairs = (
-        by_tree.alias("a")
-        .join(by_tree.alias("b"), "key")
-        .where((F.col("a.tree") <= F.col("b.tree")) & large_enough("a", "b") & large_enough("b", "a"))
+    return (
+        left.alias("a")
+        .join(right.alias("b"), ["key", "other"])
+        .where((F.col("a.core") < F.col("other")) | (F.col("a.tree") <= F.col("b.tree")))
+        .where(large_enough("a", "b") & large_enough("b", "a"))
         .select(F.col("a.tree").alias("left_tree"), F.col("b.tree").alias("right_tree"))
         .distinct()
     )
-    trees = materialize(leaves.distinct().groupBy("tree").agg(F.collect_list(F.struct("node", "copies", "text"))))
+
+
+def _meetings(pairs: DataFrame, leaves: DataFrame) -> DataFrame:
+    """The leaves of each pair's ``left`` and ``right`` tree. A tree that meets itself has no ``right``."""
+    trees = materialize(leaves.groupBy("tree").agg(F.collect_list(F.struct("node", "copies", "text"))))
     # The trees grow with the corpus, so no estimate of their size may lead to a broadcast.
     lefts, rights = (trees.toDF(f"{side}_tree", side).hint("merge") for side in ("left", "right"))
     loaded = pairs.join(lefts, "left_tree").join(rights, "right_tree")
     return loaded.select("left", F.when(F.col("left_tree") != F.col("right_tree"), F.col("right")).alias("right"))
 
 
+def _core_links(cores: DataFrame, nodes: DataFrame) -> DataFrame:
+    """What a traversal would report if it found all pairs within each core."""
+    members = cores.join(nodes.select("node", "copies"), "node")
+    totals = members.groupBy("core").agg(F.sum("copies").alias("rows"))
+    return attach(members, totals, "core").select("node", "core", F.col("rows") - F.col("copies"))
+
+
 def _traverse_all(
     batches: Iterable[pa.RecordBatch], shingle_words: int, threshold: Fraction
 ) -> Iterator[pa.RecordBatch]:

@@ -6,9 +6,12 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
 
 from channelbook.llm import ragged
+from channelbook.llm.frames import map_texts
 
+# The table of common shingles is indexed by this many leading bits of their hashes.
 COMMON_TABLE_BITS = 23
 
 # A set is cut into at least this many parts per shingle that may differ, which leaves a choice among the parts.
@@ -43,8 +46,14 @@ def shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[kept], np.searchsorted(kept, offsets)
 
 
-def common_table_slots(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> (64 - COMMON_TABLE_BITS)).astype(np.int32)
+def shingles_of(texts: Column, n: int) -> Column:
+    """The result of `shingle_sets` as a column of arrays."""
+
+    def as_lists(portion: pa.Array) -> pa.Array:
+        shingles, offsets = shingle_sets(portion, n)
+        return ragged.list_array(shingles.view(np.int64), offsets)
+
+    return map_texts(as_lists, "array<long>", texts)
 
 
 def meeting_keys(
@@ -77,7 +86,7 @@ def meeting_keys(
     part_of = np.repeat(first_part[:-1], sizes) + (members.view(np.int64) & np.repeat(n_parts - 1, sizes))
     contents = ragged.scramble(ragged.ranges(n_parts, n_parts).astype(np.uint64))
     np.add.at(contents, part_of, members)
-    merit = np.bincount(part_of, np.where(is_common[common_table_slots(members)], 1.0, 16.0), len(contents))
+    merit = np.bincount(part_of, np.where(is_common[members >> (64 - COMMON_TABLE_BITS)], 1.0, 16.0), len(contents))
 
     demerit = 255 - np.minimum(merit, 255).astype(np.int64)
     in_order = np.sort(ragged.owners_of(first_part) << 40 | demerit << 32 | np.arange(len(contents))) & (2**32 - 1)

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from channelbook.llm import queries
+from channelbook.llm import jaccard, queries
 from channelbook.llm.components import connected_components
 from channelbook.llm.jaccard import drop_near_duplicates, jaccard_join
 from channelbook.llm.shingles import COMMON_TABLE_BITS, meeting_keys, shingle_sets
@@ -79,6 +79,32 @@ def test_large_groups_and_chains_spread_over_small_trees(spark, as_if_huge):
     assert_same_rows(result, brute_force(texts, 5, Fraction(4, 5)))
 
 
+@pytest.fixture
+def tree_pair_counts(monkeypatch):
+    """How many pairs of trees each join has had to traverse."""
+    counts, meetings = [], jaccard._meetings
+
+    def counted(pairs, leaves):
+        counts.append(pairs.count())
+        return meetings(pairs, leaves)
+
+    monkeypatch.setattr(jaccard, "_meetings", counted)
+    return counts
+
+
+def test_a_crowd_of_close_copies_is_counted_without_comparing_its_pairs(spark, tree_pair_counts):
+    texts = [edited(prose(1, 200), n, 1) for n in range(1000)]
+    result = jaccard_join(numbered(spark, texts + texts[:5]), tree_shingles=4000)
+    assert_same_rows(result, [(n, 196, 0, 1004) for n in range(1005)])
+    assert tree_pair_counts == [0]
+
+
+def test_copies_that_link_only_through_their_original_are_dropped_without_comparing_them(spark, tree_pair_counts):
+    texts = [*(edited(prose(1, 200), n, 4) for n in range(1000)), prose(1, 200), prose(2, 200)]
+    assert_same_rows(drop_near_duplicates(numbered(spark, texts), tree_shingles=4000).select("doc_id"), [[0], [1001]])
+    assert tree_pair_counts == [0]
+
+
 ODD_ROWS = [
     (7, "a b c d e"),
     (5, "a b c d"),
