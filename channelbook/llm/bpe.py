@@ -33,7 +33,7 @@ from channelbook.functions.columns import to_column
 from channelbook.llm import ragged
 from channelbook.llm.characters import class_table, pretokenize
 from channelbook.llm.frames import ROW, pack, unpack
-from channelbook.session import local_frame, shuffle_partitions
+from channelbook.session import shuffle_partitions
 
 Ranks = dict[bytes, int]
 
@@ -106,16 +106,16 @@ def encode_texts(docs: DataFrame, ranks: Ranks, *, text: str = "text", block_byt
 def decode_ids(docs: DataFrame, ranks: Ranks, *, ids: str = "ids") -> DataFrame:
     """Add ``decoded``, the bytes that the ids stand for, or replace a column of that name.
 
-    The ids are exploded and joined to the table of each token's bytes. That table is as large as the vocabulary, so it
-    is broadcast, and each document's tokens stay together and in order. A null list, null id or unknown id gives null.
+    Each id is joined to the table of token bytes. That table is only as large as the vocabulary and its keys are dense,
+    so every task gets it as an array, and the ids need not be exploded and gathered again.
+
+    An empty list gives no bytes. A null list, null id or unknown id gives null.
     """
-    token_bytes = local_frame(docs.sparkSession, ranks.items(), "token binary, id int")
-    packed = pack(docs, id=F.coalesce(to_column(ids), F.array()))
-    # Only the first token of a document carries its row.
-    tokens = packed.select(F.inline(F.arrays_zip(F.array(ROW).alias(ROW), "id")))
-    joined = tokens.join(F.broadcast(token_bytes), "id", "left").select(ROW, "token")
-    decoded = joined.mapInArrow(_concatenate, StructType([packed.schema[ROW]]).add("decoded", "binary"))
-    return unpack(decoded, {"decoded": F.when(F.size(F.col(ROW)[ids]) == 0, b"").otherwise(F.col("decoded"))})
+    # The bytes are spelled in hexadecimal, which can be joined as text. Any other character makes the result null.
+    missing, spelled = "?", {rank: token.hex() for token, rank in ranks.items()}
+    token_bytes = F.split(F.lit(" ".join(spelled.get(rank, missing) for rank in range(max(spelled) + 1))), " ")
+    tokens = F.transform(to_column(ids), lambda token_id: F.get(token_bytes, token_id))
+    return docs.withColumn("decoded", F.unhex(F.array_join(tokens, "", missing)))
 
 
 def _tiktoken_members(character_class: str, text: str) -> str:
@@ -125,26 +125,6 @@ def _tiktoken_members(character_class: str, text: str) -> str:
     return bytes(sieve.encode_ordinary(text)).decode()
 
 
-def _concatenate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each row with the bytes of the tokens from it up to the next row."""
-
-    def documents(whole: list[pa.RecordBatch]) -> pa.RecordBatch:
-        rows, tokens = pa.concat_batches(whole).columns
-        starts = np.flatnonzero(rows.is_valid())
-        texts = pc.binary_join(ragged.list_array(tokens, np.append(starts, len(tokens))), b"")
-        return pa.record_batch({ROW: rows.take(starts), "decoded": texts})
-
-    held, n_tokens = [], 0
-    for batch in batches:
-        if n_tokens >= _TOKENS_AT_ONCE and len(starts := np.flatnonzero(batch[ROW].is_valid())):
-            yield documents([*held, batch[: starts[0]]])
-            held, n_tokens, batch = [], 0, batch[starts[0] :]
-        held.append(batch)
-        n_tokens += len(batch)
-    if held:
-        yield documents(held)
-
-
 def _explode_words(
     batches: Iterable[pa.RecordBatch], classes: np.ndarray, buckets: int, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
