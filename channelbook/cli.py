@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from channelbook.catalog import all_queries
 from channelbook.dataset import Dataset
+from channelbook.plans.erasure import run_erasure
 from channelbook.plans.refresh import RefreshOptions, run_backfill, run_full_refresh, run_staging, run_transform
 from channelbook.plans.report import run_report
 from channelbook.plans.update import update_warehouse
@@ -73,6 +74,12 @@ def _update(arguments: Arguments) -> None:
     update_warehouse(warehouse, *data.updates())
 
 
+def _erase(arguments: Arguments) -> None:
+    """Erase users from all tables and their earlier versions, and republish the marts without them."""
+    warehouse = _warehouse(arguments)
+    run_erasure(warehouse, warehouse.spark.read.parquet(arguments.users))
+
+
 def _report(arguments: Arguments) -> None:
     """Build the five report datasets from the published marts, and print them."""
     warehouse = _warehouse(arguments)
@@ -143,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     add(_transform, warehouse, run)
     add(_backfill, raw, warehouse, run)
     add(_update, dataset, warehouse)
+    add(_erase, warehouse).add_argument("--users", required=True, help="Parquet table with a user_id column")
     add(_report, warehouse).add_argument("--paid", nargs="+", default=PAID_CHANNELS, help="the paid channels")
     add(_sql, warehouse, output).add_argument("statement")
     query = add(_query, dataset, output)

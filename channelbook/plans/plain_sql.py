@@ -1,7 +1,16 @@
 """What the batch jobs leave in the warehouse, in plain DuckDB SQL."""
 
 from channelbook.marts import plain_sql as marts
-from channelbook.plain_sql import CLEANED, DEAL_COLUMNS, EVENT_COLUMNS, NEW_EVENTS, SPEND_COLUMNS, cleaned, total
+from channelbook.plain_sql import (
+    CLEANED,
+    DEAL_COLUMNS,
+    EVENT_COLUMNS,
+    NEW_EVENTS,
+    PURCHASE_REVENUE,
+    SPEND_COLUMNS,
+    cleaned,
+    total,
+)
 from channelbook.schemas import FEEDS
 
 ELT_END_TO_END = marts.CHANNEL_PERFORMANCE_DAILY
@@ -110,6 +119,21 @@ PUBLISH_FOR_SQL_CLIENTS = f"WITH {CLEANED} " + " UNION ALL ".join(
     ]
 )
 
+ERASE_USERS = f"""
+WITH requests AS (SELECT user_id FROM crm_sales_updates WHERE is_deleted),
+other_events AS (FROM web_events ANTI JOIN requests USING (user_id)),
+other_deals AS (FROM crm_sales ANTI JOIN requests USING (user_id)),
+{cleaned(events="other_events", deals="other_deals")},
+staged AS (SELECT utm_channel, count(*) AS n FROM other_events GROUP BY ALL),
+channels AS (SELECT channel FROM spend UNION SELECT utm_channel FROM once)
+SELECT channels.channel, coalesce(n, 0) AS staged_events, count(event_id) AS events,
+       count(*) FILTER (event_type = 'purchase') AS purchases, {PURCHASE_REVENUE} AS revenue, new_customers
+FROM channels
+LEFT JOIN staged ON channels.channel IS NOT DISTINCT FROM staged.utm_channel
+LEFT JOIN once ON channels.channel IS NOT DISTINCT FROM once.utm_channel
+LEFT JOIN ({marts.ACQUISITION_MART_BODY}) acquisition ON channels.channel = acquisition.channel
+GROUP BY channels.channel, n, new_customers"""
+
 FRESHNESS_GATE = f"""
 WITH {CLEANED},
 runs(run, as_of) AS (VALUES (1, DATE '2026-05-04'), (2, DATE '2026-05-11'), (3, DATE '2026-05-11')),

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelbook.dataset import Dataset
-from channelbook.functions.events import FUNNEL_STAGES
+from channelbook.functions.events import FUNNEL_STAGES, event_channel
 from channelbook.functions.money import money_sum, sum_or_zero
 from channelbook.marts import deal_history as history
 from channelbook.marts.cleaning import null_unknown_campaigns, valid_spend
 from channelbook.operators.stacking import stack_tables, union_all
 from channelbook.plans import daily_update, late_tags, merges
 from channelbook.plans.deliveries import append_deliveries, new_events
+from channelbook.plans.erasure import run_erasure
 from channelbook.plans.refresh import (
     AUDIT_TABLE,
     RefreshOptions,
@@ -211,6 +212,25 @@ def publish_for_sql_clients(spark: SparkSession, data_dir: str, location: str |
     return open_as_client(spark, warehouse.location).sql(" UNION ALL ".join(counts))
 
 
+def erase_users(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Publish the warehouse, then forget every user who had a deal deleted; returns what remains per channel."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, location)
+    warehouse.replace_tables(data.staged())
+    run_transform(warehouse)
+    run_erasure(warehouse, data.raw("crm_sales_updates").where("is_deleted"))
+
+    daily, funnel, acquisition = warehouse.read_together(MARTS)
+    layers = [
+        warehouse.read(name).groupBy(event_channel()).agg(F.count("*").alias(column))
+        for name, column in ((WEB_EVENTS.staged, "staged_events"), (WEB_EVENTS.cleaned, "events"))
+    ]
+    return union_all([*layers, funnel, daily.select("channel", "revenue"), acquisition]).groupBy("channel").agg(
+        *(sum_or_zero(name).alias(name) for name in ("staged_events", "events", "purchases")),
+        money_sum("revenue").alias("revenue"),
+        F.max("new_customers").alias("new_customers"),
+    )
+
+
 def freshness_gate(
     spark: SparkSession,
     data_dir: str,

@@ -40,6 +40,7 @@ from channelbook.sources.warehouse import Layout, Warehouse
 logger = logging.getLogger(__name__)
 
 AUDIT_TABLE = "transform_audit"
+ERASE_STEP = "erase_rows"
 
 # What later updates build on: the events that lost their tag, with it; purchases per user; customers per channel.
 WITHHELD_EVENTS = "withheld_web_events"
@@ -92,6 +93,11 @@ class Transform:
             Step("clean_ad_spend", self.clean_spend, [AD_SPEND.cleaned]),
             Step("clean_web_events", self.clean_events, [WEB_EVENTS.cleaned]),
             Step("clean_crm_sales", self.clean_deals, [CRM_SALES.cleaned]),
+            *self.publishing_steps(),
+        ]
+
+    def publishing_steps(self) -> list[Step]:
+        return [
             Step("quality_gate", self.gate),
             Step("publish_marts", self.publish, MARTS),
             Step("audit", self.audit, [AUDIT_TABLE]),
@@ -114,7 +120,8 @@ class Transform:
             self._store_cleaned(WEB_EVENTS, cleaning.clean_web_events(staged, spend))
 
     def clean_deals(self) -> None:
-        self._store_cleaned(CRM_SALES, cleaning.clean_crm_sales(self._staged(CRM_SALES)))
+        deals = cleaning.clean_crm_sales(self._staged(CRM_SALES))
+        self._store_cleaned(CRM_SALES, deals, **({SYNCED_DEALS: deals.limit(0)} if self.options.by_day else {}))
 
     def gate(self) -> None:
         enforce_gate(self.warehouse, BLOCKING_REPORT, run_checks(self._cleaned(), self.options.blocking))
@@ -131,7 +138,7 @@ class Transform:
             ACQUISITION_MART: acquisition.with_cac(channels),
         }
         if self.options.by_day:
-            tables |= {BUYERS: buyers, CUSTOMERS: customers, SYNCED_DEALS: deals.limit(0)}
+            tables |= {BUYERS: buyers, CUSTOMERS: customers}
         self._replace(tables)
         write_client_scripts(self.warehouse)
 
@@ -172,8 +179,8 @@ def require_published(warehouse: Warehouse) -> None:
     """Raise if the last run replaced cleaned tables but not the marts, so that the two no longer agree."""
     last_run = warehouse.report(RUN_LOG).load()
     done = {line["step"] for line in last_run["steps"] if line["status"] in ("succeeded", "skipped")}
-    if "clean_ad_spend" in done and "publish_marts" not in done:
-        raise ValueError("the last refresh stopped before it published; let one finish first")
+    if done & {"clean_ad_spend", ERASE_STEP} and "publish_marts" not in done:
+        raise ValueError("the last run stopped before it published; let one finish first")
 
 
 def run_full_refresh(warehouse: Warehouse, raw_dir: str, options: RefreshOptions = _DEFAULTS) -> list[StepRecord]:
