@@ -42,6 +42,8 @@ _SENT = pa.schema([pa.field("address", pa.int64(), nullable=False), pa.field("pa
 _ANSWERED = pa.schema([*_SENT, pa.field("bucket", pa.int64())])
 _BUCKETS_PER_PARTITION = 2
 _TOKENS_AT_ONCE = 1 << 18
+# A task that meets more distinct words than this forgets them, and encodes those that come again a second time.
+_REMEMBERED_WORDS = 2_000_000
 
 
 def read_ranks(path: str) -> Ranks:
@@ -71,10 +73,13 @@ def encode_word(word: bytes, ranks: Ranks) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(end_of) if end]
 
 
-def encode_texts(docs: DataFrame, ranks: Ranks, *, text: str = "text", block_bytes: int = 16 << 20) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, ranks: Ranks, *, text: str = "text", block_bytes: int = 16 << 20, max_buckets: int = 2048
+) -> DataFrame:
     """Replace the text column by ``ids``, its token ids. There are no special tokens.
 
-    A task holds one block of texts, or the distinct words of one shuffle partition.
+    A task holds one block of texts, or the distinct words of one shuffle partition. ``max_buckets`` keeps a block from
+    being cut into parcels so small that their wrapping outweighs their words.
 
     - A null or empty text gets no ids. Texts and words of any length are encoded whole.
     - Every row is returned, repeated ones too, so no key is needed. An empty table gives an empty table.
@@ -83,7 +88,7 @@ def encode_texts(docs: DataFrame, ranks: Ranks, *, text: str = "text", block_byt
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
     spark = docs.sparkSession
-    buckets = _BUCKETS_PER_PARTITION * shuffle_partitions(spark)
+    buckets = min(_BUCKETS_PER_PARTITION * shuffle_partitions(spark), max_buckets)
     classes, vocabulary = map(spark.sparkContext.broadcast, (class_table(_tiktoken_members), ranks))
     rows = pack(docs, text=to_column(text)).withColumn(ROW, F.col(ROW).withField(f"`{text}`", F.lit(False)))
     encoded = StructType([rows.schema[ROW], StructField("ids", ArrayType(IntegerType()))])
@@ -163,6 +168,8 @@ def _encode_words(batches: Iterable[pa.RecordBatch], ranks: Ranks) -> Iterator[p
 
     def answer(bucket: int, asked: dict[str, pa.Array]) -> pa.RecordBatch:
         words = ragged.binary_array(asked["data"].to_numpy(), ragged.offsets_of(_numbers(asked["lengths"]))).to_pylist()
+        if len(ids_of) > _REMEMBERED_WORDS:
+            ids_of.clear()
         ids = [ids_of.get(word) or ids_of.setdefault(word, tuple(encode_word(word, ranks))) for word in words]
         flat = np.fromiter(chain.from_iterable(ids), np.uint32)
         narrow = flat.astype(np.min_scalar_type(flat.max(initial=0)))
