@@ -28,6 +28,7 @@ MIX_EXPONENT = 0.5
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents as they are: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 

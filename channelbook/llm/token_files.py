@@ -37,12 +37,15 @@ from channelbook.llm.addressable_codes import CodedSequence, ReadAt, encode
 from channelbook.llm.characters import class_table, pretokenize
 from channelbook.session import local_frame, materialize
 
+# Some documents as their ids, their numbers of tokens and these tokens.
+_Encoded = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 _MAGIC = b"TOKDAC01"
 _WRITTEN = "task int, file string, offset long, n_docs long, n_tokens long"
 _MANIFEST = "file string, start long, n_docs long, n_tokens long"
 _REMEMBERED_WORDS = 500_000
 
-# The character that stands for each byte in a byte-level vocabulary: itself if it is visible, else the next from U+0100.
+# The character that stands for each byte in a byte-level vocabulary: itself if visible, else the next from U+0100.
 _INVISIBLE = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
 _BYTE_ALPHABET = "".join(chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
 
@@ -57,7 +60,7 @@ def write_token_files(
     id_column: str = "doc_id",
     text: str = "text",
 ) -> None:
-    """Encode every text with a ``tokenizers`` file, append ``end_id``, and write the ids in ascending order of document.
+    """Encode every text with a ``tokenizers`` file, append ``end_id``, and write the ids in document order.
 
     ``folder`` must be new, and a path or URI that both Spark and Arrow can open on every machine.
 
@@ -149,15 +152,14 @@ def _documents(shard: TokenShard, start: int, packed: bool) -> Iterator[pa.Recor
         yield pa.record_batch({"doc_id": shard.doc_ids[portion], "start": start + edges[:-1], "ids": ids})
 
 
-def _encoded(batches: Iterable[pa.RecordBatch], encoder: _Encoder, end_id: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Portions of documents as their ids, their numbers of tokens and these tokens."""
+def _encoded(batches: Iterable[pa.RecordBatch], encoder: _Encoder, end_id: int) -> Iterator[_Encoded]:
     for batch in batches:
         for portion in ragged.portions(batch["text"]):
             ids, offsets = encoder.encode(batch["text"][portion])
             yield batch["doc_id"][portion].to_numpy(), np.diff(offsets) + 1, np.insert(ids, offsets[1:], end_id)
 
 
-def _write_shards(portions: Iterator[tuple[np.ndarray, ...]], folder: str, shard_tokens: int) -> Iterator[pa.RecordBatch]:
+def _write_shards(portions: Iterator[_Encoded], folder: str, shard_tokens: int) -> Iterator[pa.RecordBatch]:
     files, root = FileSystem.from_uri(folder)
     files.create_dir(root)
     task, offset = TaskContext.get().partitionId(), 0
@@ -170,7 +172,7 @@ def _write_shards(portions: Iterator[tuple[np.ndarray, ...]], folder: str, shard
         offset += len(ids)
 
 
-def _shards(portions: Iterator[tuple[np.ndarray, ...]], shard_tokens: int) -> Iterator[list[np.ndarray]]:
+def _shards(portions: Iterator[_Encoded], shard_tokens: int) -> Iterator[list[np.ndarray]]:
     """Regroup the portions so that only a single longer document makes a shard exceed ``shard_tokens``."""
     held, size = [], 0
     for doc_ids, lengths, ids in portions:
