@@ -6,6 +6,8 @@ the columns that they were given. The operators' own docstrings say what becomes
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from channelbook.llm.jaccard import drop_near_duplicates
 from channelbook.llm.language import fit_language_model, identify_languages
 from channelbook.llm.mixing import mix_sources, tempered_weights
 from channelbook.llm.queries import MIX_EXPONENT, read_documents, vocabulary_file
-from channelbook.session import scratch_folder
+from channelbook.session import build_session, scratch_folder
 
 # Low enough for a text in two or three known languages to stay.
 MIN_LANGUAGE_SCORE = 0.3
@@ -79,11 +81,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the dataset's documents. Each result is stored as Parquet in the shared folder."""
-    docs, folder = read_documents(spark, sf_dir), scratch_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the dataset's documents, storing each result under ``output`` or in the shared folder."""
+    docs, folder = read_documents(spark, sf_dir), output or scratch_folder(spark, "corpus")
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help="folder with documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder that gets a Parquet table per stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir, arguments.output)
