@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from channelbook.functions.columns import to_column
 from channelbook.llm.frames import map_texts, with_fields
 from channelbook.llm.pii_examples import labelled_examples
-from channelbook.llm.pii_rules import RULE_KINDS, Span, rule_spans
+from channelbook.llm.pii_rules import RULE_KINDS, Span, rule_kind, rule_spans
 from channelbook.llm.semi_crf import N_FEATURES, Lattice, SemiCrf
 
 MAX_ENTITY_TOKENS = 6
@@ -177,8 +177,6 @@ def _lattice(text: str, tokens: list[re.Match]) -> Lattice:
     exact = [_shape(token[0]) for token in tokens]
     brief = [_ROLE_OF.get(word) or _outline(shape) for word, shape in zip(words, exact, strict=True)]
     solid = [len(word) > 1 or word.isalnum() for word in words]
-    origin = tokens[0].start()
-    ruled = {(origin + start, origin + end): kind for start, end, kind in rule_spans(text[origin : tokens[-1].end()])}
 
     starts, lengths, features = [], [], []
     for first in range(len(tokens)):
@@ -192,6 +190,8 @@ def _lattice(text: str, tokens: list[re.Match]) -> Lattice:
                 break
             outline, pattern = " ".join(brief[first:stop]), " ".join(exact[first:stop])
             following = brief[stop] if stop < len(tokens) else ""
+            may_meet_a_rule = "@" in pattern or pattern[0] in "+9" and pattern[-1] == "9"
+            ruled = rule_kind(text[tokens[first].start() : tokens[stop - 1].end()]) if may_meet_a_rule else None
             described = (
                 stop - first,
                 outline,
@@ -206,7 +206,7 @@ def _lattice(text: str, tokens: list[re.Match]) -> Lattice:
                 (brief[stop - 1], following),
                 (words[first][:3], min(len(pattern) // 8, 2), stop - first),
                 (tokens[first][0][:4], len(pattern)),
-                (ruled.get((tokens[first].start(), tokens[stop - 1].end())), min(pattern.count("9") // 4, 4)),
+                (ruled, min(pattern.count("9") // 4, 4)),
             )
             starts.append(first)
             lengths.append(stop - first)

@@ -38,7 +38,7 @@ ENTITY_TEMPLATES = {
         "<2001:db8:{x:1-4}:{x:1-4}:{x:4}:{x:4}:{x:1-4}:{x:4}>",
         "<fe80::{x:4}:{x:1-4}>",
     ),
-    "card": ("<{card}>", "{card|Visa|card number:} <{card}>"),
+    "card": ("<{card}>", "{card|Visa|card number:} <{card}>", "{9:5-11} <{card}>", "<{card}> {9:5-11}"),
     "phone": (
         "<+1 ({9:3}) {9:3}-{9:4}>",
         "<+{1:1-2} {9:2-3} {9:3-4} {9:4}>",

@@ -29,6 +29,11 @@ def rule_spans(text: str) -> list[Span]:
     return spans
 
 
+def rule_kind(span: str) -> str | None:
+    """The kind of rule that this text meets as a whole, whatever stands beside it."""
+    return next((kind for start, end, kind in rule_spans(span) if end - start == len(span)), None)
+
+
 def luhn_sum(digits: str) -> int:
     """The checksum of card numbers, which is 0 for a valid one."""
     return (sum(map(int, digits[-1::-2])) + sum(sum(divmod(2 * int(digit), 10)) for digit in digits[-2::-2])) % 10

@@ -20,7 +20,7 @@ from tests.llm.corpus import ODD_TEXTS, decoys_survive, numbered, prose, sample_
 
 FRAGMENTS = [*"@@..-+_ (aé0", "a.b", "1.2", "256", "0000", "4242", "+1"]
 PLANTED = {
-    "secret": r'AKIA[A-Z0-9]{16}|(?<=password=)\w+|(?<=token = ")\w+',
+    "secret": r'AKIA[A-Z0-9]{16}|(?i:(?<=password=)|(?<=token = "))\w+',
     "phone": r"\+1 \(\d{3}\) \d{3}-\d{4}",
     "card": r"\b\d{16}\b",
 }
@@ -117,11 +117,13 @@ def test_the_query_keeps_all_rule_spans_and_adds_only_what_they_miss(spark, data
         listed = [f"{kind}:{start}:{end}" for start, end, kind in ruled]
         assert row.base_sha256 == sha256(",".join(listed).encode()).hexdigest()
         assert all(row[f"n_{kind}"] == sum(span[2] == kind for span in ruled) for kind in RULE_KINDS)
-        # The rules know no secrets, and lose a phone or card number that runs into other digits.
+        # The rules know no secrets, and lose a phone or card number that runs into other digits. Sixteen digits that
+        # fail the checksum are no card, and must be left alone.
         planted = [
             f"{kind}:{match.start()}:{match.end()}"
             for kind, pattern in PLANTED.items()
             for match in re.finditer(pattern, text)
+            if kind != "card" or plain_rule_spans(match[0])
             if not any(start < match.end() and match.start() < end for start, end, _ in ruled)
         ]
         assert set(filter(None, row.spans.split(","))) == {*listed, *planted}
