@@ -103,9 +103,9 @@ def with_json_object(lines: DataFrame, members: T.StructType) -> DataFrame:
     """Add ``_object``: the ``members`` of the line, or null unless it is one strict JSON object in which they fit."""
     # Spark stops reading after the first JSON value and would accept `{...} garbage`. So the line is put into
     # an array before a seal made from its own hash, which comes back second and last only after exactly one value.
-    seal = F.xxhash64("line")
-    wrapped = F.concat(F.lit('{"items":['), "line", F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
-    items = T.ArrayType(T.StructType([*members, T.StructField("_seal", T.LongType())]))
+    seal = F.xxhash64("line").cast("string")
+    wrapped = F.concat(F.lit('{"items":['), "line", F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    items = T.ArrayType(T.StructType([*members, T.StructField("_seal", T.StringType())]))
     options = {**_STRICT_JSON, "columnNameOfCorruptRecord": "error"}
     decoded = F.from_json(wrapped, T.StructType().add("items", items).add("error", "string"), options)
 
