@@ -102,15 +102,17 @@ def unquoted(field: Column) -> Column:
 def with_json_object(lines: DataFrame, members: T.StructType) -> DataFrame:
     """Add ``_object``: the ``members`` of the line, or null unless it is one strict JSON object in which they fit."""
     # Spark stops reading after the first JSON value and would accept `{...} garbage`. So the line is put into
-    # an array before a seal made from its own hash, which comes back second and last only after exactly one value.
-    seal = F.xxhash64("line").cast("string")
-    wrapped = F.concat(F.lit('{"items":['), "line", F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    # an array between two seals made from its own hash. Both come back only if it is exactly one value.
+    digest = F.xxhash64("line").cast("string")
+    seal = F.concat(F.lit('{"_seal":"'), digest, F.lit('"}'))
+    wrapped = F.concat(F.lit('{"items":['), seal, F.lit(","), "line", F.lit(","), seal, F.lit("]}"))
     items = T.ArrayType(T.StructType([*members, T.StructField("_seal", T.StringType())]))
     options = {**_STRICT_JSON, "columnNameOfCorruptRecord": "error"}
     decoded = F.from_json(wrapped, T.StructType().add("items", items).add("error", "string"), options)
 
-    record, last = (F.get("_json.items", index) for index in range(2))
-    is_sealed = F.isnull("_json.error") & (F.size("_json.items") == 2) & (last["_seal"] == seal)
+    first, record, last = (F.get("_json.items", index) for index in range(3))
+    has_seals = (first["_seal"] == digest) & (last["_seal"] == digest)
+    is_sealed = F.isnull("_json.error") & (F.size("_json.items") == 3) & has_seals
     return lines.withColumn("_json", decoded).withColumn("_object", F.when(is_sealed, record)).drop("_json")
 
 
