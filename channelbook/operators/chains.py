@@ -1,7 +1,7 @@
 """Expected rewards in an absorbing Markov chain that is given as a table of moves.
 
 The values solve ``(I - P) v = r``. That system is solved by GMRES (Saad and Schultz, 1986) at every size: the vectors
-stay in a Spark table, each step is one join with the moves, and only a handful of dot products reach the driver. Unlike
+stay in a Spark table, each step is one join with the moves, and only a handful of dot products are collected. Unlike
 summing walks step by step, it is not slowed down by walks that go back and forth for a long time.
 """
 

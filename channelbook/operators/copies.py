@@ -6,6 +6,8 @@ copies is dealt out in chunks first, so no task has to read or write all of it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +18,12 @@ COPY = "_copy"
 _COPIES_PER_CHUNK = 10_000
 
 
-def number_copies(df: DataFrame) -> DataFrame:
-    """The same rows, with equal ones numbered from 1 in the column `COPY`."""
-    return _repeat(df.withColumn("_weight", F.lit(1)))
+def number_copies(df: DataFrame, implied: Sequence[str] = ()) -> DataFrame:
+    """The same rows, with equal ones numbered from 1 in the column `COPY`.
+
+    The ``implied`` columns follow from the others, as a value does from its fingerprint, and are not compared.
+    """
+    return _repeat(df.withColumn("_weight", F.lit(1)), implied)
 
 
 def subtract_rows(df: DataFrame, taken: DataFrame) -> DataFrame:
@@ -26,16 +31,18 @@ def subtract_rows(df: DataFrame, taken: DataFrame) -> DataFrame:
     return _repeat(df.withColumn("_weight", F.lit(1)).unionByName(taken.withColumn("_weight", F.lit(-1)))).drop(COPY)
 
 
-def _repeat(weighted: DataFrame) -> DataFrame:
+def _repeat(weighted: DataFrame, implied: Sequence[str] = ()) -> DataFrame:
     """Each distinct row as often as its weights add up to."""
     columns = [to_column(name) for name in weighted.columns if name != "_weight"]
+    compared = [to_column(name) for name in weighted.columns if name not in ("_weight", *implied)]
+    carried = [F.first(to_column(name)).alias(name) for name in implied]
     copies, first = F.col("_copies"), F.col("_first")
-    groups = weighted.groupBy(*columns).agg(F.sum("_weight").alias("_copies"))
+    groups = weighted.groupBy(*compared).agg(F.sum("_weight").alias("_copies"), *carried)
     small = groups.where(copies.between(1, _COPIES_PER_CHUNK)).withColumn("_first", F.lit(1))
     chunks = (
         groups.where(copies > _COPIES_PER_CHUNK)
         .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_CHUNK))))
-        .repartition(shuffle_partitions(weighted.sparkSession), *columns, first)
+        .repartition(shuffle_partitions(weighted.sparkSession), *compared, first)
     )
     numbers = F.sequence(first, F.least(first + (_COPIES_PER_CHUNK - 1), copies))
     return small.unionByName(chunks).select(*columns, F.explode(numbers).alias(COPY))
