@@ -13,7 +13,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the least node it can reach, for each node that is not itself a root.
 
     ``edges`` has two columns of node ids. Both steps keep the components as they are and pull edges towards the least
-    node. The number of rounds grows with a power of the logarithm of a component's size, not with its diameter.
+    node. The number of steps grows with a power of the logarithm of a component's size, not with its diameter.
     """
     ends = edges.columns
     graph = _tidy(edges.select(F.greatest(*ends), F.least(*ends)))

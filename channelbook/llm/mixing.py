@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelbook.functions.columns import to_column
-from channelbook.llm.frames import attach, group_label, pack, unpack
+from channelbook.llm.frames import ROW, attach, fingerprint, group_label, pack, unpack
 from channelbook.llm.ragged import run_starts
+from channelbook.operators.copies import COPY, number_copies
 from channelbook.session import local_frame, materialize, shuffle_partitions
 
 # Counts further from the mean than this many standard deviations are less likely than any 53-bit draw.
@@ -45,8 +46,8 @@ def mix_sources(
 
     - Null is a source like any other. A source without a positive weight is dropped, and the weight of a source
       without documents goes to the others. A null or negative size counts as 0.
-    - Rows that agree in source and id, null ids included, get the same number of copies.
-    - Texts are never read. Other columns pass through, unless they have the name of a result.
+    - Repeated rows, and rows with the same id or none, are each drawn on their own.
+    - Texts may be null or of any length. Other columns pass through, unless they have the name of a result.
     - An empty table gives an empty table.
     """
     spark = docs.sparkSession
@@ -72,7 +73,7 @@ def mix_sources(
     ticket = F.xxhash64(F.lit(seed), label, to_column(id_column))
     partitions = shuffle_partitions(spark)
     mixed = (
-        attach(pack(docs, label=label, ticket=ticket), rates, "label")
+        attach(_with_own_tickets(pack(docs, label=label, ticket=ticket)), rates, "label")
         .withColumn("copies", F.arrow_udf(count_copies, "long")("rate", _uniform(F.col("ticket"))))
         .withColumn("copy", F.explode(F.when(F.col("copies") > 0, F.sequence(F.lit(0), F.col("copies") - 1))))
         .withColumn("shuffle_key", _uniform(F.xxhash64("ticket", "copy")))
@@ -98,5 +99,17 @@ def poisson_quantiles(means: np.ndarray, draws: np.ndarray) -> np.ndarray:
     return counts
 
 
+def _with_own_tickets(rows: DataFrame) -> DataFrame:
+    """Tell rows with one ticket apart. They would otherwise all get the same count and meet in one partition."""
+    shared = materialize(rows.groupBy("ticket").count().where(F.col("count") > 1).select("ticket"))
+    if shared.isEmpty():
+        return rows
+    # JSON tells null from the text "null", and the cast keeps a time's microseconds.
+    content = fingerprint(F.concat(F.to_json(ROW), F.col(ROW).cast("string")))
+    numbered = number_copies(attach(rows, shared, "ticket", "left_semi").withColumn("content", content), implied=[ROW])
+    reissued = numbered.withColumn("ticket", F.xxhash64("ticket", "content", COPY)).drop("content", COPY)
+    return attach(rows, shared, "ticket", "left_anti").unionByName(reissued)
+
+
 def _uniform(hashed: Column) -> Column:
     return F.shiftrightunsigned(hashed, 11) / float(2**53)

@@ -63,10 +63,20 @@ def test_odd_rows_are_copied_whole(spark, as_if_huge):
     docs = with_decoys(local_frame(spark, rows, DOCS), "rate", "label", "copies", "copy")
     result = mix_sources(docs, {None: 1}, epochs=20, size="size")
     copies = Counter(text for (text,) in rows_of(result.select("text")))
-    assert copies[None] == copies[""] > 0 and copies["same id"] == copies["x" * 200_000] > 0
+    assert copies == pytest.approx({text: 20 for _, _, text, _ in rows}, abs=14)
     assert decoys_survive(result, "rate", "label", "copies")
 
 
+def test_rows_with_one_id_are_drawn_on_their_own_and_spread_over_tasks(spark):
+    rows = [(7, "a", "same", 1)] * 3000 + [(None, "a", str(n), 1) for n in range(3000)]
+    docs = local_frame(spark, rows + [(n, "a", "own", 1) for n in range(10, 3010)], DOCS)
+    mixed = mix_sources(docs, {"a": 1})
+    drawn = rows_of(mixed.selectExpr("if(doc_id >= 10, 0, doc_id)", "spark_partition_id()"))
+    assert Counter(doc_id for doc_id, _ in drawn) == pytest.approx({7: 3000, None: 3000, 0: 3000}, rel=0.06)
+    assert max(Counter(task for _, task in drawn).values()) < 1.2 * len(drawn) / 8
+    assert rows_of(mix_sources(docs.repartition(3), {"a": 1})) == rows_of(mixed)
+
+
 def test_no_rows_or_no_weights_give_no_rows(spark, docs):
     assert mix_sources(local_frame(spark, [], DOCS), {"hot": 1}).collect() == []
     assert mix_sources(docs, {"hot": 0}).collect() == []
