@@ -31,7 +31,8 @@ def run_erasure(warehouse: Warehouse, requests: DataFrame, options: RefreshOptio
 
     The tables first get new versions, all at the same moment. Then the rows are taken out of the files of earlier
     versions, and last the marts are rebuilt. The gate can hold back the marts but not the erasure. After a stop, run
-    it again with the same requests. Raw exports and quarantined lines are text, and are not searched.
+    it again with the same requests. The warehouse must have its staging tables. Raw exports and quarantined lines are
+    text, and are not searched.
     """
     users = materialize(requests.select(F.col(_USER).cast("long")).dropna().distinct())
     by_day = warehouse.table(WEB_EVENTS.cleaned).layout().partition_by is not None

@@ -9,7 +9,7 @@ import pytest
 from channelbook.catalog import all_queries
 from channelbook.cli import EXIT_BLOCKED, main
 from channelbook.schemas import ACQUISITION_MART, WEB_EVENTS
-from tests.helpers import rows_of
+from tests.helpers import deal_row, rows_of, write_table
 
 
 def purchase_line(event_id: str | None) -> str:
@@ -31,13 +31,16 @@ def raw_dir(tmp_path):
     return tmp_path
 
 
-def test_refresh_then_report_and_sql(raw_dir, warehouse, capsys):
+def test_refresh_then_report_sql_and_erase(raw_dir, warehouse, capsys):
     place = ["--warehouse", warehouse.location]
     assert main(["refresh", "--raw-dir", str(raw_dir), *place]) == 0
     main(["report", *place])
     assert "$1,200.00" in capsys.readouterr().out
     main(["sql", *place, "SELECT roas FROM mart_channel_performance_daily"])
     assert "0.075" in capsys.readouterr().out
+    write_table(raw_dir / "requests.parquet", "crm_sales", [deal_row("d1", user=1)])
+    assert main(["erase", *place, "--users", str(raw_dir / "requests.parquet")]) == 0
+    assert rows_of(warehouse.read(ACQUISITION_MART)) == [("google_ads", 1200.0, 0, 0.0, None)]
 
 
 def test_a_blocked_run_has_its_own_exit_code(raw_dir, warehouse):
