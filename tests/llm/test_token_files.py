@@ -58,6 +58,7 @@ def test_files_read_back_in_order_of_id(spark, tmp_path, tokenizer_dir, vocabula
     docs = with_decoys(local_frame(spark, rows, "doc_id long, text string"), "start", "ids", "file")
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         write_token_files(docs, str(tmp_path / "out"), f"{tokenizer_dir}/{vocabulary}", end_id=2, shard_tokens=1000)
+    # This broken file is made up for the test.
     (tmp_path / "out" / "shard-left-by-a-lost-task.dac").write_bytes(b"TOKDAC01")
     expected = expected_documents(rows, f"{tokenizer_dir}/{vocabulary}")
     assert_same_rows(read_token_files(spark, (tmp_path / "out").as_uri()), expected)
