@@ -133,7 +133,8 @@ def _join(texts: DataFrame, shingle_words: int, similarity: float, tree_shingles
             F.count("*").alias("copies"),
         )
     )
-    members = attach(described, nodes.select("digest", "node"), "digest")
+    copied = nodes.where(F.col("copies") > 1).select("digest", "node")
+    members = attach(described, copied, "digest", "left").withColumn("node", F.coalesce("node", "serial"))
     keys = members.select("node", "serial", "size", F.inline(F.arrays_zip(F.col("keys").alias("key"), "votes")))
     # One copy speaks for a node. Other copies matter only where they have seen a second node with the key.
     keys = keys.where((F.col("serial") == F.col("node")) | (F.col("votes") > 1)).drop("serial")
@@ -226,7 +227,7 @@ def _plant(homes: DataFrame, tree_shingles: int) -> DataFrame:
     homes = materialize(homes.select("node", "size", "home", "core"))
     n_trees = homes.groupBy("home").agg(F.ceil(F.sum(F.col("size") + _SET_OVERHEAD) / tree_shingles).alias("n_trees"))
     tree = F.xxhash64("home", F.pmod(F.xxhash64("node"), "n_trees"))
-    return materialize(salted_join(homes, n_trees, "home", identity=["node"]).withColumn("tree", tree))
+    return materialize(attach(homes, n_trees, "home").withColumn("tree", tree))
 
 
 def _tree_pairs(keys: DataFrame, threshold: Fraction) -> DataFrame:
