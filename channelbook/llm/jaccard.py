@@ -38,7 +38,7 @@ from channelbook.llm.frames import (
 from channelbook.llm.shingles import COMMON_TABLE_BITS, meeting_keys, shingle_sets, shingles_of
 from channelbook.llm.signature_trees import similar_pairs
 from channelbook.operators.joins import salted_join
-from channelbook.session import local_frame, materialize
+from channelbook.session import configured, local_frame, materialize
 
 # A set weighs this many shingles more than it has, which also bounds the number of small sets in a tree.
 _SET_OVERHEAD = 256
@@ -46,6 +46,8 @@ _SET_OVERHEAD = 256
 _LEAST_CROWD_TREES = 4
 _NO_CORE = -1
 _STEERING_SAMPLE_ROWS = 2000
+# Every step is stored before the next begins, so its shuffle files need not wait for the garbage collector.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
 _DESCRIPTION = "struct<digest:binary, size:long, keys:array<long>, votes:array<byte>>"
 
 
@@ -70,7 +72,8 @@ def jaccard_join(
     - A row without an id links like any other, but cannot name a component.
     - Other columns are ignored. An empty table gives an empty table.
     """
-    joined = _join(_texts(docs, id_column, text), shingle_words, threshold, tree_shingles, count_links=True)
+    with configured(docs.sparkSession, _RELEASE_SHUFFLES):
+        joined = _join(_texts(docs, id_column, text), shingle_words, threshold, tree_shingles, count_links=True)
     return joined.drop("text_id", "root")
 
 
@@ -87,9 +90,10 @@ def drop_near_duplicates(
 
     Rows without a word link with nothing, so they all stay.
     """
+    with configured(docs.sparkSession, _RELEASE_SHUFFLES):
+        joined = _join(_texts(docs, id_column, text), shingle_words, threshold, tree_shingles, count_links=False)
     linked = materialize(
-        _join(_texts(docs, id_column, text), shingle_words, threshold, tree_shingles, count_links=False)
-        .where(F.col("root").isNotNull())
+        joined.where(F.col("root").isNotNull())
         .groupBy(_identity(F.col("doc_id"), F.col("text_id")).alias("identity"), "root")
         .agg(F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("leads"), F.count("*").alias("rows"))
     )
@@ -117,7 +121,7 @@ def _texts(docs: DataFrame, id_column: str, text: str) -> DataFrame:
 
 
 def _join(texts: DataFrame, shingle_words: int, similarity: float, tree_shingles: int, count_links: bool) -> DataFrame:
-    """The rows of `jaccard_join` with their ``text_id``, and the ``root`` node of their component if they have a link."""
+    """The rows of `jaccard_join` with their ``text_id``, and their component's ``root`` node if they have a link."""
     if shingle_words < 1 or not 0 < similarity <= 1:
         raise ValueError("shingles need at least one word, and the threshold must be above 0 and at most 1")
     threshold = Fraction(similarity).limit_denominator(10**6)
@@ -142,13 +146,13 @@ def _join(texts: DataFrame, shingle_words: int, similarity: float, tree_shingles
 
     def with_texts(chosen: DataFrame) -> DataFrame:
         wanted = chosen.join(nodes.select("node", "text_id", "copies"), "node")
-        return attach(texts.drop("doc_id"), wanted, "text_id").drop("text_id").distinct()
+        return attach(texts.drop("doc_id"), wanted, "text_id").drop("text_id")
 
     planted = _plant(_homes(shared).withColumn("core", F.lit(_NO_CORE).cast("long")), tree_shingles)
     crowds = planted.where(F.col("n_trees") >= _LEAST_CROWD_TREES).select("home", "node")
     cores = local_frame(texts.sparkSession, [], "node long, core long")
     if not crowds.isEmpty():
-        cores = find_cores(materialize(with_texts(crowds)), shingle_words, threshold, all_pairs=count_links)
+        cores = find_cores(materialize(with_texts(crowds).distinct()), shingle_words, threshold, all_pairs=count_links)
         rehomed = planted.drop("core").join(cores, "node", "left").withColumn("home", F.coalesce("core", "home"))
         planted = _plant(rehomed.fillna(_NO_CORE, "core"), tree_shingles)
 
@@ -253,7 +257,7 @@ def _tree_pairs(keys: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _meetings(pairs: DataFrame, leaves: DataFrame) -> DataFrame:
     """The leaves of each pair's ``left`` and ``right`` tree. A tree that meets itself has no ``right``."""
-    trees = materialize(leaves.groupBy("tree").agg(F.collect_list(F.struct("node", "copies", "text"))))
+    trees = materialize(leaves.groupBy("tree").agg(F.collect_set(F.struct("node", "copies", "text"))))
     # The trees grow with the corpus, so no estimate of their size may lead to a broadcast.
     lefts, rights = (trees.toDF(f"{side}_tree", side).hint("merge") for side in ("left", "right"))
     loaded = pairs.join(lefts, "left_tree").join(rights, "right_tree")
