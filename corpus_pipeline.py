@@ -25,12 +25,18 @@ from channelbook.session import build_session, scratch_folder
 MIN_LANGUAGE_SCORE = 0.3
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 8 MB at a time from now on. Both sides keep their largest buffers from stage to stage."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and set ``lang`` to the one that each text is found to be in.
 
     A text goes if it is null, has no letter or is mostly in no known language. If no document has a label there is
     nothing to learn from, and every text with a letter stays as it is.
     """
+    _use_small_batches(spark)
     model = fit_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -47,6 +53,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by sharing 80% of their five-word shingles, keep the one with the least id."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
@@ -58,6 +65,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its ``ids`` and ``n_tokens``. ``round_trip_ok`` says that they decode to the text."""
+    _use_small_batches(spark)
     ranks = bpe.read_ranks(vocabulary_file("byte_bpe_50k.tiktoken"))
     others = F.struct(*map(to_column, docs.drop("text").columns))
     rows = docs.select(others.alias(ROW), "text", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
