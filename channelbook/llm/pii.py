@@ -1,55 +1,30 @@
 """Finding and masking personal data with a semi-Markov conditional random field on top of fixed rules.
 
-Every kind of entity holds or follows a *trigger*: a digit, an at sign, a long run of capitals or a cue such as a title.
-Text far from any trigger can only be outside an entity, so the model decodes just the passages around the triggers.
+Every candidate segment of every text is scored. Those whose scores prove that they cannot be entities are left out of
+the search for the best segmentation, which gives the same result as decoding each text whole.
 """
 
 from __future__ import annotations
 
-import re
-import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelbook.functions.columns import to_column
 from channelbook.llm.frames import map_texts, with_fields
 from channelbook.llm.pii_examples import labelled_examples
-from channelbook.llm.pii_rules import RULE_KINDS, Span, rule_kind, rule_spans
-from channelbook.llm.semi_crf import N_FEATURES, Lattice, SemiCrf
-
-MAX_ENTITY_TOKENS = 6
-
-# Words that announce or belong to a kind of entity, by their role.
-_LEXICON = {
-    "title": "dr frau herr madame mme monsieur mr mrs ms prof sr sra",
-    "name": "name",
-    "secret": "access_token api_key apikey bearer passwd password pwd secret token",
-    "phone": "call fax mobile phone tel telefon",
-    "birth": "birth birthday born dob geboren",
-    "identity": "passport ssn",
-    "street": "avenue boulevard drive lane road street",
-    "month": "january february march april may june july august september october november december",
-}
-_ROLE_OF = {word: role for role, words in _LEXICON.items() for word in words.split()}
-
-_TRIGGER = (
-    r"[0-9@=]+|[\[(]at[\])]|[A-Z]{16,}|[Nn]ame(?: is|:)|Bearer |(?:assword|token|secret): |ghp_|sk[-_]|xoxb-"
-    r"|(?:Mrs?|Ms|Dr|Prof|Herr|Frau|Mme|Monsieur|Madame|Sra?)\.? "
-)
-_CONTEXT_CHARACTERS = 48
-_TOKEN = re.compile(r"[\[(](?:at|dot)[\])]|\(\d+\)|\+?\w+(?:(?:[-.@+%/]|::?)\w+)*|[^\w\s]|\n")
-_BLANK = re.compile(r"\s|\Z")
-_REPEATS = re.compile(r"(.)\1+")
+from channelbook.llm.pii_features import MAX_ENTITY_TOKENS, Tokens
+from channelbook.llm.pii_rules import RULE_KINDS, Span, rule_spans
+from channelbook.llm.semi_crf import Lattice, SemiCrf
+
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_rule": pa.bool_()})
 _RESULT = "struct<pii_spans:array<struct<kind:string, start:long, end:long, by_rule:boolean>>, redacted:string>"
-_PASSAGE_TOKENS_AT_ONCE = 50_000
+_TOKENS_AT_ONCE = 50_000
 
 
 @dataclass(frozen=True)
@@ -67,13 +42,13 @@ def fit_pii_model(examples: Sequence[tuple[str, Sequence[Span]]], *, max_example
     """
     examples = examples[:max_examples]
     kinds = sorted({kind for _, spans in examples for _, _, kind in spans})
+    tokens = Tokens([text for text, _ in examples])
     lattices, entities = [], []
-    for text, spans in examples:
-        if not (tokens := list(_TOKEN.finditer(text))):
-            continue
-        lattice = _lattice(text, tokens)
-        segments = zip(lattice.starts.tolist(), (lattice.starts + lattice.lengths).tolist(), strict=True)
-        candidates = {(tokens[start].start(), tokens[stop - 1].end()): (start, stop) for start, stop in segments}
+    for first, lattice in tokens.lattice(0, len(tokens)).stretches():
+        stops = lattice.starts + lattice.lengths
+        rows, *extents = tokens.locate(first + lattice.starts, first + stops).T.tolist()
+        segments = zip(lattice.starts.tolist(), stops.tolist(), strict=True)
+        candidates, (_, spans) = dict(zip(zip(*extents, strict=True), segments, strict=True)), examples[rows[0]]
         if all((start, end) in candidates for start, end, _ in spans):
             lattices.append(lattice)
             entities.append([(*candidates[start, end], kinds.index(kind) + 1) for start, end, kind in spans])
@@ -110,20 +85,33 @@ def find_personal_data(docs: DataFrame, model: PiiModel | None = None, *, text:
 def model_spans(texts: Sequence[str], model: PiiModel) -> list[list[Span]]:
     """The entities that the model alone finds in each text."""
     found: list[list[Span]] = [[] for _ in texts]
-    for passages in _passage_batches(texts):
-        decoded = model.field.best_entities([_lattice(texts[row], tokens) for row, tokens in passages])
-        for (row, tokens), entities in zip(passages, decoded, strict=True):
-            for start, stop, label in entities:
-                found[row].append((tokens[start].start(), tokens[stop - 1].end(), model.kinds[label - 1]))
+    tokens = Tokens(texts)
+    stretches = _contenders(tokens, model.field).stretches()
+    decoded = model.field.best_entities([lattice for _, lattice in stretches])
+    entities = [
+        (first + start, first + stop, label)
+        for (first, _), segments in zip(stretches, decoded, strict=True)
+        for start, stop, label in segments
+    ]
+    starts, stops, labels = np.array(entities, np.intp).reshape(-1, 3).T
+    for (row, start, end), label in zip(tokens.locate(starts, stops).tolist(), labels, strict=True):
+        found[row].append((start, end, model.kinds[label - 1]))
     return found
 
 
+def _contenders(tokens: Tokens, field: SemiCrf) -> Lattice:
+    """The segments that decoding needs. The windows overlap, so one of them holds a segment and the token after it."""
+    firsts, width = range(0, len(tokens), _TOKENS_AT_ONCE), _TOKENS_AT_ONCE + MAX_ENTITY_TOKENS
+    windows = field.contenders(tokens.lattice(first, min(first + width, len(tokens))) for first in firsts)
+    kept = [(first + part.starts, part.lengths, part.features) for first, part in zip(firsts, windows, strict=True)]
+    return Lattice(len(tokens), *map(np.concatenate, zip(*kept, strict=True)))
+
+
 def _find(texts: pa.Array, model: PiiModel) -> pa.Array:
     """The spans of each text, and its redacted form if it has any."""
-    rows = np.flatnonzero(pc.match_substring_regex(texts, _TRIGGER).fill_null(False))
-    suspects = [text.decode(errors="replace") for text in texts.take(rows).cast(pa.large_binary()).to_pylist()]
+    decoded = [(text or b"").decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()]
     spans, redacted = [[]] * len(texts), [None] * len(texts)
-    for row, text, learned in zip(rows, suspects, model_spans(suspects, model), strict=True):
+    for row, (text, learned) in enumerate(zip(decoded, model_spans(decoded, model), strict=True)):
         ruled, taken = rule_spans(text), np.zeros(len(text), bool)
         for start, end, _ in ruled:
             taken[start:end] = True
@@ -143,85 +131,3 @@ def _redact(text: str, spans: list[tuple[str, int, int, bool]]) -> str:
             parts += [text[done:start], f"[{kind.upper()}]"]
         done = max(done, end)
     return "".join([*parts, text[done:]])
-
-
-def _passage_batches(texts: Sequence[str]) -> Iterator[list[tuple[int, list[re.Match]]]]:
-    batch, size = [], 0
-    for row, text in enumerate(texts):
-        for start, end in _passages(text):
-            batch.append((row, list(_TOKEN.finditer(text, start, end))))
-            size += len(batch[-1][1])
-            if size >= _PASSAGE_TOKENS_AT_ONCE:
-                yield batch
-                batch, size = [], 0
-    yield batch
-
-
-def _passages(text: str) -> list[list[int]]:
-    """The stretches around the triggers, widened to whole words and joined where they meet."""
-    passages: list[list[int]] = []
-    end = 0
-    for trigger in re.finditer(_TRIGGER, text):
-        start = max(0, trigger.start() - _CONTEXT_CHARACTERS)
-        if not passages or start > end:
-            passages.append([max(end, text.rfind(" ", end, start), text.rfind("\n", end, start)), end])
-        if trigger.end() + _CONTEXT_CHARACTERS > end:
-            end = _BLANK.search(text, trigger.end() + _CONTEXT_CHARACTERS).start()
-        passages[-1][1] = end
-    return passages
-
-
-def _lattice(text: str, tokens: list[re.Match]) -> Lattice:
-    """Single tokens, and runs within a line from one word or number to another, with features of the whole run."""
-    words = [token[0].lower() for token in tokens]
-    exact = [_shape(token[0]) for token in tokens]
-    brief = [_ROLE_OF.get(word) or _outline(shape) for word, shape in zip(words, exact, strict=True)]
-    solid = [len(word) > 1 or word.isalnum() for word in words]
-
-    starts, lengths, features = [], [], []
-    for first in range(len(tokens)):
-        before = brief[max(0, first - 3) : first]
-        cue = next((" ".join(before[at:]) for at in reversed(range(len(before))) if before[at] in _LEXICON), "")
-        previous = words[first - 1] if first else ""
-        for stop in range(first + 1, min(first + (MAX_ENTITY_TOKENS if solid[first] else 1), len(tokens)) + 1):
-            if stop > first + 1 and not solid[stop - 1]:
-                if words[stop - 1] == ",":
-                    continue
-                break
-            outline, pattern = " ".join(brief[first:stop]), " ".join(exact[first:stop])
-            following = brief[stop] if stop < len(tokens) else ""
-            may_meet_a_rule = "@" in pattern or pattern[0] in "+9" and pattern[-1] == "9"
-            ruled = rule_kind(text[tokens[first].start() : tokens[stop - 1].end()]) if may_meet_a_rule else None
-            described = (
-                stop - first,
-                outline,
-                pattern if len(pattern) < 32 else "",
-                (outline, pattern.count("9") if "mixed" not in outline else 0),
-                (outline, cue),
-                (outline, cue.partition(" ")[0]),
-                (outline, previous),
-                (outline, following),
-                (brief[first], before[-1:]),
-                (brief[first], cue),
-                (brief[stop - 1], following),
-                (words[first][:3], min(len(pattern) // 8, 2), stop - first),
-                (tokens[first][0][:4], len(pattern)),
-                (ruled, min(pattern.count("9") // 4, 4)),
-            )
-            starts.append(first)
-            lengths.append(stop - first)
-            features.append([zlib.crc32(str(value).encode(), slot) for slot, value in enumerate(described)])
-    return Lattice(len(tokens), np.array(starts), np.array(lengths), np.array(features) % N_FEATURES)
-
-
-def _shape(token: str) -> str:
-    """The token with A for each capital, a for each other letter and 9 for each digit."""
-    return "".join("9" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c for c in token)
-
-
-def _outline(shape: str) -> str:
-    """The shape without repeats. Letters and digits that alternate often, as in keys and hashes, are just mixed."""
-    outline = _REPEATS.sub(r"\1", shape)
-    if len(outline) > 3 and re.search("[Aa]9|9[Aa]|aAaA", outline):
-        return "mixed" + "".join(sorted(set(outline) - set("Aa9")))
-    return outline

@@ -6,7 +6,7 @@ single tokens outside any entity. Dynamic programming over the ends of segments
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,18 +20,33 @@ N_FEATURES = 1 << 17
 Segment = tuple[int, int, int]
 
 _IMPOSSIBLE = -1e9
+# Far more than the rounding error of a segment's score.
+_ROUNDING = 1e-2
 _TOKENS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
 class Lattice:
-    """A sequence's candidate segments, each with the same number of hashed features. Every single token is one."""
+    """A sequence's candidate segments, each with the same number of hashed features.
+
+    For fitting and decoding, every single token must be one.
+    """
 
     n_tokens: int
     starts: np.ndarray
     lengths: np.ndarray
     features: np.ndarray
 
+    def stretches(self) -> list[tuple[int, Lattice]]:
+        """Cut at the tokens that have no candidate: the first token of each part, and its own lattice."""
+        order = np.lexsort((self.lengths, self.starts))
+        parts = []
+        for part in filter(len, np.split(order, np.flatnonzero(np.diff(self.starts[order]) > 1) + 1)):
+            first = int(self.starts[part[0]])
+            starts = self.starts[part] - first
+            parts.append((first, Lattice(int(starts[-1]) + 1, starts, self.lengths[part], self.features[part])))
+        return parts
+
 
 @dataclass(frozen=True)
 class SemiCrf:
@@ -75,6 +90,33 @@ class SemiCrf:
                 found[at] = entities
         return found
 
+    def contenders(self, lattices: Iterable[Lattice]) -> Iterator[Lattice]:
+        """The candidates that may be entities of the best segmentation, and the single tokens in and just after them.
+
+        A segment is ruled out if labelling its tokens as outside scores more, whatever stands on either side. So
+        decoding the `Lattice.stretches` of the contenders finds the same entities as decoding the whole sequence.
+        """
+        steps, by_label = self.transitions, self.weights.T.copy()
+        best = by_label[1:].max(axis=0, initial=_IMPOSSIBLE)
+        # The most that each label can gain from the label before it, and from the label or the end after it.
+        gains = ((steps - steps[:, [OUTSIDE]]).max(axis=0) + (steps - steps[OUTSIDE]).max(axis=1, initial=0))[1:]
+        for lattice in lattices:
+            starts, lengths, features = lattice.starts, lattice.lengths, lattice.features
+            stops, singles, size = starts + lengths, np.flatnonzero(lengths == 1), lattice.n_tokens + 2
+            outside = np.zeros(size)
+            outside[stops[singles]] = sum(by_label[OUTSIDE].take(column[singles]) for column in features.T)
+            outside = (outside + steps[OUTSIDE, OUTSIDE]).cumsum()
+            to_beat = outside[stops] - outside[starts] - (steps[OUTSIDE, OUTSIDE] + _ROUNDING)
+
+            # Giving each feature its best label overrates a segment, and rules out most with one number per feature.
+            left = np.flatnonzero(sum(best.take(column) for column in features.T) + gains.max(initial=0) >= to_beat)
+            scores = sum(self.weights.take(column[left], axis=0) for column in features.T)
+            left = left[(scores[:, 1:] + gains >= to_beat[left, None]).any(axis=1)]
+
+            depth = (np.bincount(starts[left], minlength=size) - np.bincount(stops[left] + 1, minlength=size)).cumsum()
+            kept = np.union1d(left, singles[depth[starts[singles]] > 0])
+            yield Lattice(lattice.n_tokens, starts[kept], lengths[kept], features[kept])
+
     def gradient(
         self, lattices: Sequence[Lattice], entities: Sequence[Sequence[Segment]]
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import zlib
 from hashlib import sha256
 
 import numpy as np
@@ -10,15 +11,17 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from channelbook.llm import queries
+from channelbook.llm import pii, queries
 from channelbook.llm.pii import default_pii_model, find_personal_data, model_spans
 from channelbook.llm.pii_examples import labelled_examples
-from channelbook.llm.pii_rules import RULE_KINDS, rule_spans
+from channelbook.llm.pii_features import LEXICON, MAX_ENTITY_TOKENS, ROLE_OF, TOKEN, Tokens, outline_of, shape_of
+from channelbook.llm.pii_rules import RULE_KINDS, rule_kind, rule_spans
 from channelbook.llm.semi_crf import N_FEATURES, Lattice, SemiCrf
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, decoys_survive, numbered, prose, sample_table, with_decoys
 
 FRAGMENTS = [*"@@..-+_ (aé0", "a.b", "1.2", "256", "0000", "4242", "+1"]
+WORDS = [*",.'\"\\@\n\t İ²🙂", " ", "DR", " Jane", " roe", " pwd", " May", "(at)", "+1 ", "4242 ", "a@b.c", "x9Y8z7"]
 PLANTED = {
     "secret": r'AKIA[A-Z0-9]{16}|(?i:(?<=password=)|(?<=token = "))\w+',
     "phone": r"\+1 \(\d{3}\) \d{3}-\d{4}",
@@ -85,6 +88,83 @@ def test_the_model_is_accurate_on_sentences_that_it_has_not_seen():
     assert len(wanted & found) >= 0.95 * max(len(wanted), len(found))
 
 
+def plain_lattice(text, tokens):
+    """Every candidate of a whole text, described one by one."""
+    words = [token[0].lower() for token in tokens]
+    exact = [shape_of(token[0]) for token in tokens]
+    brief = [ROLE_OF.get(word) or outline_of(shape) for word, shape in zip(words, exact, strict=True)]
+    solid = [len(word) > 1 or word.isalnum() for word in words]
+
+    starts, lengths, features = [], [], []
+    for first in range(len(tokens)):
+        before = brief[max(0, first - 3) : first]
+        cue = next((" ".join(before[at:]) for at in reversed(range(len(before))) if before[at] in LEXICON), "")
+        previous = words[first - 1] if first else ""
+        for stop in range(first + 1, min(first + (MAX_ENTITY_TOKENS if solid[first] else 1), len(tokens)) + 1):
+            if stop > first + 1 and not solid[stop - 1]:
+                if words[stop - 1] == ",":
+                    continue
+                break
+            outline, pattern = " ".join(brief[first:stop]), " ".join(exact[first:stop])
+            following = brief[stop] if stop < len(tokens) else ""
+            may_meet_a_rule = "@" in pattern or pattern[0] in "+9" and pattern[-1] == "9"
+            ruled = rule_kind(text[tokens[first].start() : tokens[stop - 1].end()]) if may_meet_a_rule else None
+            described = (
+                stop - first,
+                outline,
+                pattern if len(pattern) < 32 else "",
+                (outline, pattern.count("9") if "mixed" not in outline else 0),
+                (outline, cue),
+                (outline, cue.partition(" ")[0]),
+                (outline, previous),
+                (outline, following),
+                (brief[first], before[-1:]),
+                (brief[first], cue),
+                (brief[stop - 1], following),
+                (words[first][:3], min(len(pattern) // 8, 2), stop - first),
+                (tokens[first][0][:4], len(pattern)),
+                (ruled, min(pattern.count("9") // 4, 4)),
+            )
+            starts.append(first)
+            lengths.append(stop - first)
+            features.append([zlib.crc32(str(value).encode(), slot) for slot, value in enumerate(described)])
+    return Lattice(len(tokens), np.array(starts), np.array(lengths), np.array(features) % N_FEATURES)
+
+
+def plain_model_spans(text, model):
+    if not (tokens := list(TOKEN.finditer(text))):
+        return []
+    (entities,) = model.field.best_entities([plain_lattice(text, tokens)])
+    return [(tokens[start].start(), tokens[stop - 1].end(), model.kinds[label - 1]) for start, stop, label in entities]
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from(WORDS), max_size=25).map("".join), max_size=4))
+def test_the_features_equal_those_of_each_segment_described_alone(texts):
+    tokens = Tokens(texts)
+    wanted = [plain_lattice(text, found) for text in texts if (found := list(TOKEN.finditer(text)))]
+    for (_, lattice), plain in zip(tokens.lattice(0, len(tokens)).stretches(), wanted, strict=True):
+        np.testing.assert_equal(vars(lattice), vars(plain))
+
+
+@pytest.mark.parametrize(("noise", "window"), [(0, 50_000), (0, 23), (0.5, 23)])
+def test_leaving_out_hopeless_segments_equals_decoding_whole_texts(monkeypatch, noise, window):
+    monkeypatch.setattr(pii, "_TOKENS_AT_ONCE", window)
+    luck, fitted = np.random.default_rng(0), default_pii_model()
+    field = SemiCrf(*(part + luck.normal(0, noise, part.shape) for part in vars(fitted.field).values()))
+    model, texts = pii.PiiModel(fitted.kinds, field), [text for text, _ in labelled_examples(100, seed=2)]
+    texts += [*map(str.swapcase, texts), " ".join(texts), prose(0, 500), "", " "]
+    assert model_spans(texts, model) == [plain_model_spans(text, model) for text in texts]
+
+
+def test_entities_are_found_without_a_digit_and_after_cues_in_any_case(spark):
+    masked = {f"{cue} Jane Roe": f"{cue} [NAME]" for cue in ("Ask DR.", "ask dr.", "NAME:", "avec madame")}
+    masked |= {f"{cue}: xKqTbWmZrLpVnHsd": f"{cue}: [SECRET]" for cue in ("pwd", "api_key")}
+    masked |= {f"7 {prose(0, 200)}\n{text}": f"7 {prose(0, 200)}\n{result}" for text, result in masked.items()}
+    result = find_personal_data(numbered(spark, list(masked)))
+    assert_same_rows(result.select("doc_id", "redacted"), enumerate(masked.values()))
+
+
 def test_entities_are_masked_and_harmless_text_is_left_alone(spark):
     long = prose(0, 100_000)
     masked = {
