@@ -45,10 +45,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's recurring lines and update ``n_chars``. A document that this leaves blank goes."""
+    """Remove each source's recurring lines and update ``n_chars``.
+
+    A document that this would leave blank stays as it is. Every line of a much-copied text recurs, and it is for the
+    next stage to keep one of the copies.
+    """
     stripped = drop_boilerplate_lines(pack(docs, text=F.col("text"), site=F.col("source")), "site")
-    kept = stripped.where((F.col("n_dropped_lines") == 0) | F.col("text").rlike(r"\S"))
-    return unpack(kept, {"text": F.col("text"), "n_chars": F.length("text").cast("long")})
+    text = F.when(F.col("text").rlike(r"\S"), F.col("text")).otherwise(F.col(ROW)["text"])
+    return unpack(stripped, {"text": text, "n_chars": F.length(text).cast("long")})
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

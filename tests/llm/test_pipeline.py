@@ -27,9 +27,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, tokenizer_
 
     assert sorted(row.doc_id for row in known) == [0, *range(62)]
     assert {row.lang for row in known if row.doc_id == 60} == {"en"}
+    clean[61] = "home about"
     assert {row.doc_id: row.text for row in stripped} == clean | {60: edited(clean[2], 0, 1)}
     assert all(row.n_chars == len(row.text) for row in stripped)
-    assert sorted(row.doc_id for row in unique) == list(range(60))
+    assert sorted(row.doc_id for row in unique) == [*range(60), 61]
     assert len({row.doc_id for row in mixed}) < len(mixed)
     assert sorted(row.doc_id for row in encoded) == sorted(row.doc_id for row in mixed)
     token_of = {rank: token for token, rank in bpe.read_ranks(f"{tokenizer_dir}/byte_bpe_50k.tiktoken").items()}
@@ -37,6 +38,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, tokenizer_
     assert all(row.round_trip_ok for row in encoded) and decoys_survive(docs, *DECOYS)
 
 
+def test_a_much_copied_text_keeps_one_of_its_copies(spark):
+    copied, other = f"{prose(0, 60)}\n\n{prose(1, 60)}", prose(2, 60)
+    rows = [(n, text, "en", "a", len(text)) for n, text in enumerate([*[copied] * 6, other])]
+    stripped = corpus_pipeline.strip_boilerplate(spark, local_frame(spark, rows, DOCUMENTS), "").collect()
+    unique = corpus_pipeline.keep_one_of_each_group(spark, local_frame(spark, stripped, DOCUMENTS), "")
+    assert sorted(map(tuple, unique.collect())) == [rows[0], rows[6]]
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None, None, None, None)]])
 def test_a_corpus_without_text_gives_no_rows(spark, tmp_path, tokenizer_dir, rows):
     local_frame(spark, rows, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
