@@ -1,16 +1,20 @@
-"""Small files on whatever file system Spark is configured to reach, such as HDFS or an object store."""
+"""Files on whatever file system Spark is configured to reach, such as HDFS or an object store."""
 
 from __future__ import annotations
 
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Sequence
-from contextlib import closing
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 from typing import Any
 
+from py4j.java_gateway import is_instance_of
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+from channelbook.session import scratch_folder
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """Hadoop's file system and path objects, for which PySpark has no wrapper."""
@@ -37,6 +41,55 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(path)]
 
 
+def list_files(spark: SparkSession, folder: str) -> list[str]:
+    """The full paths of the files in a folder and all its subfolders; none if it does not exist."""
+    file_system, path = _locate(spark, folder)
+    files = []
+    for status in file_system.listStatus(path) if file_system.exists(path) else []:
+        name = status.getPath().toString()
+        files += list_files(spark, name) if status.isDirectory() else [name]
+    return files
+
+
+def ends_with(spark: SparkSession, file: str, mark: bytes) -> bool:
+    """Whether the file has some content and then this mark."""
+    file_system, path = _locate(spark, file)
+    start = file_system.getFileStatus(path).getLen() - len(mark)
+    if start <= 0:
+        return False
+    with closing(file_system.open(path)) as stream:
+        try:
+            stream.seek(start)
+            return bytes(stream.readAllBytes()) == mark
+        except Py4JJavaError as error:
+            # The last bytes of a file that is cut short need not match their checksum.
+            if error.java_exception.getClass().getSimpleName() != "ChecksumException":
+                raise
+            return False
+
+
+def copy_over(spark: SparkSession, source: str, file: str) -> None:
+    """Give a file the content of another, which stays. It has a checksum file afterwards only if it had one before."""
+    file_system, path = _locate(spark, file)
+    is_checksummed = is_instance_of(spark.sparkContext._gateway, file_system, "org.apache.hadoop.fs.ChecksumFileSystem")
+    if is_checksummed and not file_system.exists(file_system.getChecksumFile(path)):
+        file_system = file_system.getRawFileSystem()
+    file_util = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    file_util.copy(*_locate(spark, source), file_system, path, False, spark._jsc.hadoopConfiguration())
+
+
+@contextmanager
+def draft_folder(spark: SparkSession) -> Iterator[str]:
+    """A new shared folder that is removed again, so that no copy of the rows in it stays behind."""
+    folder = scratch_folder(spark, "drafts")
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+
+
 def read_text(spark: SparkSession, file: str) -> str:
     file_system, path = _locate(spark, file)
     with closing(file_system.open(path)) as stream:

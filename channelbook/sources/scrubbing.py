@@ -1,88 +1,72 @@
 """Taking chosen rows out of Parquet files in place. Every file stays, under its name and with all its other rows.
 
-A file that is being rewritten cannot be read, and stays cut short if its task is lost just then. So this is for the
-files of earlier table versions only. The helpers are local so that executors need not import this library.
+Spark writes the remaining rows to drafts, which are then copied over the files. A file that is being copied over cannot
+be read, and stays cut short if the job stops just then. So this is for the files of earlier table versions only.
 """
 
 from __future__ import annotations
 
 import logging
-import struct
-import zlib
-from collections.abc import Iterable, Iterator, Sequence
-
-import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.parquet as pq
-from pyarrow.fs import FileSelector, FileSystem
-from pyspark.sql import DataFrame
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from functools import partial
+from hashlib import sha256
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from channelbook.functions.columns import to_column
 from channelbook.operators.joins import lookup_join
-from channelbook.session import local_frame, materialize, shuffle_partitions
-from channelbook.sources.files import qualified
+from channelbook.session import concurrently
+from channelbook.sources.files import copy_over, draft_folder, ends_with, list_files
 
 logger = logging.getLogger(__name__)
 
-# Hadoop's checksum files on local disks: this mark, the chunk size, then a CRC-32 per chunk, all big-endian.
-_CHECKSUM_MARK = b"crc\0"
-_CHECKSUM_CHUNK = 512
+_FILE = "_scrubbed_file"
+_PARQUET_MARK = b"PAR1"
 
 
 def scrub_files(folders: Sequence[str], unwanted: DataFrame, column: str) -> int:
     """Take out the rows whose integer ``column`` has a value in ``unwanted``, and return how many files had any.
 
-    Hidden subfolders of failed writes are searched too. Files that no reader can open are counted in a warning.
+    Each folder holds the files of one write. Hidden subfolders of failed writes are searched too. Files that are cut
+    short are counted in a warning, and any other damage stops the job.
     """
     spark = unwanted.sparkSession
-
-    def locate(path: str) -> tuple[FileSystem, str, str]:
-        """The file system, and the path split into the part that names it and the part within it."""
-        files, inner = FileSystem.from_uri(path.removeprefix("file:"))
-        return files, path.removesuffix(inner), inner
-
-    def list_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for files, prefix, folder in (locate(path) for batch in batches for path in batch["path"].to_pylist()):
-            listed = files.get_file_info(FileSelector(folder, recursive=True))
-            paths = [prefix + file.path for file in listed if file.is_file and file.extension == "parquet"]
-            yield pa.record_batch({"path": pa.array(paths, pa.string())})
-
-    def distinct_values(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A file that is cut short has the one value null."""
-        for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            files, _, name = locate(path)
-            try:
-                with pq.ParquetFile(name, filesystem=files) as file:
-                    stored = file.read([column], use_threads=False)
-                values = pa.chunked_array(stored[0].chunks if stored.columns else [], pa.int64()).drop_null().unique()
-            except pa.ArrowInvalid:
-                values = pa.nulls(1, pa.int64())
-            yield pa.record_batch({"path": pa.repeat(path, len(values)), column: values})
-
-    def write_over(files: FileSystem, name: str, content: pa.Buffer) -> None:
-        with files.open_output_stream(name) as stream:
-            stream.write(content)
-        checksums = "/.".join(name.rsplit("/", 1)) + ".crc"
-        if files.get_file_info(checksums).is_file:
-            sums = [zlib.crc32(content[at : at + _CHECKSUM_CHUNK]) for at in range(0, len(content), _CHECKSUM_CHUNK)]
-            with files.open_output_stream(checksums) as stream:
-                stream.write(_CHECKSUM_MARK + struct.pack(f">{len(sums) + 1}I", _CHECKSUM_CHUNK, *sums))
-
-    def rewrite(found: pa.Table) -> pa.Table:
-        (files, _, name), values = locate(found["path"][0].as_py()), found[column].combine_chunks()
-        sink = pa.BufferOutputStream()
-        with pq.ParquetFile(name, filesystem=files, coerce_int96_timestamp_unit="us") as source:
-            with pq.ParquetWriter(sink, source.schema_arrow) as writer:
-                for batch in source.iter_batches(use_threads=False):
-                    writer.write_batch(batch.filter(pc.invert(pc.is_in(batch[column], values))))
-        write_over(files, name, sink.getvalue())
-        return found.select(["path"])[:1]
-
-    roots = local_frame(spark, ([folder] for folder in qualified(spark, folders)), "path string")
-    paths = roots.mapInArrow(list_files, "path string").repartition(shuffle_partitions(spark), "path")
-    contents = materialize(paths.mapInArrow(distinct_values, f"path string, `{column}` long"))
-    n_broken, example = contents.where(F.isnull(column)).agg(F.count("*"), F.min("path")).first()
-    if n_broken:
-        logger.warning("%d unused files, such as %s, are cut short and could not be searched", n_broken, example)
-    by_file = lookup_join(contents, unwanted, column, "left_semi").groupBy("path")
-    return by_file.applyInArrow(rewrite, "path string").count()
+    folder_of = {file: folder for folder in folders for file in _parquet_files(spark, folder)}
+    if broken := {file for file in folder_of if not ends_with(spark, file, _PARQUET_MARK)}:
+        logger.warning("%d unused files, such as %s, are cut short and could not be searched", len(broken), min(broken))
+    if not (whole := folder_of.keys() - broken):
+        return 0
+    found = lookup_join(_read(spark.read.schema(f"`{column}` long"), whole), unwanted, column, "left_semi")
+    by_folder = defaultdict(list)
+    for (uri,) in found.select(_FILE).distinct().collect():
+        by_folder[folder_of[unquote(uri)]].append(uri)
+    concurrently(spark, partial(_rewrite, unwanted, column), by_folder.values())
+    return sum(map(len, by_folder.values()))
+
+
+def _rewrite(unwanted: DataFrame, column: str, uris: Sequence[str]) -> None:
+    spark = unwanted.sparkSession
+    stored = _read(spark.read.option("mergeSchema", True), map(unquote, uris)).withColumn(_FILE, F.sha2(_FILE, 256))
+    kept = lookup_join(stored, unwanted, column, "left_anti").select(*map(to_column, stored.columns))
+    with draft_folder(spark) as folder:
+        kept.repartition(_FILE).write.option("maxRecordsPerFile", 0).parquet(f"{folder}/kept", partitionBy=_FILE)
+        drafts = [_parquet_files(spark, f"{folder}/kept/{_FILE}={sha256(uri.encode()).hexdigest()}") for uri in uris]
+        if not all(drafts):
+            stored.drop(_FILE).limit(0).write.parquet(f"{folder}/empty")
+        for uri, written in zip(uris, drafts, strict=True):
+            (draft,) = written or _parquet_files(spark, f"{folder}/empty")
+            copy_over(spark, draft, unquote(uri))
+
+
+def _read(reader: DataFrameReader, files: Iterable[str]) -> DataFrame:
+    """The rows of exactly these files, each with its file's URI. Folder names give no columns and are no patterns."""
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for file in files]
+    return reader.parquet(*paths, recursiveFileLookup=True).withColumn(_FILE, F.col("_metadata.file_path"))
+
+
+def _parquet_files(spark: SparkSession, folder: str) -> list[str]:
+    return [file for file in list_files(spark, folder) if file.endswith(".parquet")]

@@ -94,3 +94,14 @@ def test_scrubbing_keeps_every_file_readable_and_reports_those_cut_short(spark,
     (folder / "_temporary" / "torn.parquet").write_bytes(b"PAR1 and no footer")
     assert scrub_files([str(folder)], requests(spark, 1), "user_id") == 0
     assert "torn.parquet" in caplog.text
+
+
+def test_scrubbing_reaches_any_file_system_that_spark_can(spark, tmp_path):
+    folder = tmp_path / "50% [old]" / "day=1"
+    table(spark, "web_events", ROWS["web_events"]).coalesce(1).write.parquet(str(folder))
+    (file,) = folder.glob("*.parquet")
+    columns = pq.read_schema(file).names
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.archive.link./versions", tmp_path.as_uri())
+    assert scrub_files(["viewfs://archive/versions"], requests(spark, 1), "user_id") == 1
+    assert_same_rows(spark.read.parquet(str(tmp_path), recursiveFileLookup=True), OTHERS)
+    assert pq.read_schema(file).names == columns
