@@ -54,9 +54,12 @@ def unknown_campaign_events(events: DataFrame, spend: DataFrame) -> DataFrame:
     return orphan_rows(events, "utm_campaign_id", spend, "campaign_id", identity=WEB_EVENTS.key)
 
 
-def clean_web_events(events: DataFrame, clean_spend: DataFrame) -> DataFrame:
-    """One row per event id, even where copies disagree, with unknown campaign tags nulled."""
-    return null_unknown_campaigns(dedup_by_key(events, WEB_EVENTS.key), clean_spend)
+def clean_web_events(events: DataFrame, clean_spend: DataFrame, *, screen: bool = False) -> DataFrame:
+    """One row per event id, even where copies disagree, with unknown campaign tags nulled.
+
+    ``screen`` is as in `dedup_by_key`.
+    """
+    return null_unknown_campaigns(dedup_by_key(events, WEB_EVENTS.key, screen=screen), clean_spend)
 
 
 def flag_open_deals(deals: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from functools import reduce
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from channelbook.functions.columns import to_column
 from channelbook.functions.money import sum_or_zero
 from channelbook.operators.sampling import ticket
 from channelbook.operators.skew import measure_pair_grids, measure_skew
-from channelbook.session import BROADCAST_BYTES, setting, shuffle_partitions
+from channelbook.session import BROADCAST_BYTES, materialize, setting, shuffle_partitions
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
@@ -23,6 +23,13 @@ _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
 
 
+class Split(NamedTuple):
+    """A table in two parts: the ``candidates`` for a match, and the ``others``, which surely have none."""
+
+    candidates: DataFrame
+    others: DataFrame
+
+
 def size_in_bytes(df: DataFrame) -> Column:
     """An aggregate for the memory that a flat table would take as a broadcast hash table."""
     lengths = [
@@ -114,10 +121,42 @@ def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: J
 def narrow_to_keys(history: DataFrame, recent: DataFrame, key: str) -> DataFrame:
     """Drop the rows of a long history that cannot match a small recent table, before anything shuffles them.
 
-    If the recent keys are too many to broadcast, the history is returned whole.
+    If the recent keys are too many to broadcast, some rows without a match stay, as in `split_by_keys`.
     """
     keys = recent.select(key)
-    return history.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else history
+    if fits_broadcast(keys):
+        return history.join(F.broadcast(keys), key, "left_semi")
+    return split_by_keys(history, keys, [key]).candidates
+
+
+def split_by_keys(df: DataFrame, wanted: DataFrame, key: Sequence[str]) -> Split:
+    """Set apart the rows whose key may occur in ``wanted``, without shuffling any. Null is a value like any other."""
+    columns = list(map(to_column, key))
+    # Equal values of different types do not hash alike.
+    if df.select(columns).dtypes != wanted.select(columns).dtypes:
+        return Split(df, df.limit(0))
+    return split_by_hashes(df, F.xxhash64(*columns), wanted.select(F.xxhash64(*columns)))
+
+
+def split_by_hashes(df: DataFrame, row_hash: Column, hashes: DataFrame) -> Split:
+    """Set apart the rows whose 64-bit ``row_hash`` may be in the only column of ``hashes``.
+
+    The hashes are folded into bit masks that always fit the broadcast limit. So no match is missed, and more hashes
+    only let more other rows through: about 1% for every million at the default limit.
+    """
+    n_masks = max(1, setting(df.sparkSession, BROADCAST_BYTES) // (_ROW_OVERHEAD_BYTES + 2 * _FIELD_BYTES))
+
+    def slot(value: Column) -> Column:
+        return F.shiftrightunsigned(value, 6) % n_masks
+
+    def bit(value: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), value.bitwiseAND(63).cast("int"))
+
+    known = F.col("_hash")
+    masks = hashes.toDF("_hash").groupBy(slot(known).alias("_slot")).agg(F.bit_or(bit(known)).alias("_mask"))
+    joined = df.join(F.broadcast(materialize(masks)), slot(row_hash) == F.col("_slot"), "left")
+    may_match = F.coalesce("_mask", F.lit(0)).bitwiseAND(bit(row_hash)) != 0
+    return Split(*(joined.where(side).drop("_slot", "_mask") for side in (may_match, ~may_match)))
 
 
 def _one_slice(slices: str, draw: Column) -> Column:

@@ -47,7 +47,7 @@ from channelbook.schemas import (
     WEB_EVENTS,
     Feed,
 )
-from channelbook.session import scratch_folder
+from channelbook.session import materialize, scratch_folder
 from channelbook.sources.clients import open_as_client
 from channelbook.sources.warehouse import Warehouse
 
@@ -246,7 +246,7 @@ def freshness_gate(
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, location)
     original, (spend_updates, event_updates, _) = data.feeds(), data.updates()
     events = original[WEB_EVENTS.name]
-    with_events = original | {WEB_EVENTS.name: union_all([events, new_events(events, event_updates)])}
+    with_events = original | {WEB_EVENTS.name: union_all([events, materialize(new_events(events, event_updates))])}
     complete = with_events | {AD_SPEND.name: merges.with_spend_updates(data.spend(), spend_updates)}
 
     outcomes = []

@@ -33,7 +33,7 @@ from channelbook.schemas import (
     WEB_EVENTS,
     Feed,
 )
-from channelbook.session import cached, concurrently, local_frame, materialize
+from channelbook.session import concurrently, local_frame, materialize
 from channelbook.sources.clients import write_client_scripts
 from channelbook.sources.warehouse import Layout, Warehouse
 
@@ -113,11 +113,11 @@ class Transform:
     def clean_events(self) -> None:
         staged, spend = self._staged(WEB_EVENTS), self.warehouse.read(AD_SPEND.cleaned)
         if self.options.by_day:
-            with cached(dedup_by_key(staged, WEB_EVENTS.key)) as events:
-                withheld = {WITHHELD_EVENTS: cleaning.unknown_campaign_events(events, spend)}
-                self._store_cleaned(WEB_EVENTS, cleaning.null_unknown_campaigns(events, spend), **withheld)
+            events = dedup_by_key(staged, WEB_EVENTS.key, screen=True)
+            withheld = {WITHHELD_EVENTS: cleaning.unknown_campaign_events(events, spend)}
+            self._store_cleaned(WEB_EVENTS, cleaning.null_unknown_campaigns(events, spend), **withheld)
         else:
-            self._store_cleaned(WEB_EVENTS, cleaning.clean_web_events(staged, spend))
+            self._store_cleaned(WEB_EVENTS, cleaning.clean_web_events(staged, spend, screen=True))
 
     def clean_deals(self) -> None:
         deals = cleaning.clean_crm_sales(self._staged(CRM_SALES))

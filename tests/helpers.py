@@ -15,12 +15,12 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from channelbook.catalog import Query
 from channelbook.schemas import DATASET_TABLES
-from channelbook.session import BROADCAST_BYTES, MIN_SLICE_ROWS, local_frame
+from channelbook.session import BROADCAST_BYTES, MIN_SLICE_ROWS, configured, local_frame
 from channelbook.sources.files import Document
 
 Rows = Iterable[Sequence[Any]]
@@ -120,6 +120,34 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def plan_metrics(df: DataFrame, name: str) -> list[int]:
+    """Run the query and return one metric of each operator that has it."""
+    with configured(df.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        execution = df.select("*")._jdf.queryExecution()
+        execution.toRdd().count()
+    values, operators = [], [execution.executedPlan()]
+    while operators:
+        operator = operators.pop()
+        if operator.metrics().contains(name):
+            values.append(operator.metrics().apply(name).value())
+        operators += map(operator.children().apply, range(operator.children().size()))
+    return values
+
+
+@contextmanager
+def shuffles_of_writes(path_part: str) -> Iterator[list[int]]:
+    """Record how many rows are shuffled for each Parquet write whose path has this part."""
+    write, shuffled = DataFrameWriter.parquet, []
+
+    def recorded(writer: DataFrameWriter, path: str, **options: Any) -> None:
+        if path_part in path:
+            shuffled.append(sum(plan_metrics(writer._df, "shuffleRecordsWritten")))
+        write(writer, path, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", recorded):
+        yield shuffled
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [repr(round(value, 5) + 0.0 if isinstance(value, float) else value) for value in row]

@@ -16,7 +16,7 @@ from channelbook.quality.suites import blocking_suite
 from channelbook.quality.summary import BLOCKING_REPORT, QualityGateError
 from channelbook.schemas import MARTS
 from channelbook.sources.plain_sql import CSV_SINK
-from tests.helpers import Crash, assert_matches_sql, event_row, failing_commits, table
+from tests.helpers import Crash, assert_matches_sql, event_row, failing_commits, shuffles_of_writes, table
 
 NO_WAIT = RunOptions(retry_delay_seconds=0)
 
@@ -79,6 +79,15 @@ def test_a_team_can_add_its_own_blocking_check(spark, awkward_dir, warehouse):
         run_transform(warehouse, options, Dataset(spark, awkward_dir).feeds())
 
 
+def test_cleaning_shuffles_only_the_events_that_repeat(spark, empty_dir, warehouse):
+    events = [event_row(f"e{n % 2000}", "03-01 10:00", n) for n in range(2020)]
+    feeds = Dataset(spark, empty_dir).feeds() | {"web_events": table(spark, "web_events", events)}
+    with shuffles_of_writes("/int_web_events/") as shuffled:
+        run_transform(warehouse, RefreshOptions(stop_after="clean_web_events"), feeds)
+    assert sorted(row.user_id for row in warehouse.read("int_web_events").collect()) == list(range(2000))
+    assert max(shuffled) <= 40
+
+
 def flaky_step(failures: int) -> Step:
     remaining = [OSError("simulated outage")] * failures
 
