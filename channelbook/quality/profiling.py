@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from channelbook.functions.columns import to_column
 from channelbook.functions.events import event_channel, is_purchase
+from channelbook.functions.money import sum_or_zero
 from channelbook.functions.sketches import distinct_sketch, merge_group
+from channelbook.operators.stacking import union_all
 from channelbook.session import local_frame
 
 # Quantiles are off by at most one rank in this many.
@@ -36,8 +38,22 @@ def approx_column_profile(table: DataFrame) -> DataFrame:
 
 
 def exact_column_profile(table: DataFrame) -> DataFrame:
-    """Per column: exact rows, nulls and distinct values. One scan, but every distinct value is shuffled."""
-    return _profile(table.groupBy(), table.columns, lambda value: F.count_distinct(value).alias("n_distinct"))
+    """Per column: exact rows, nulls and distinct values. Every distinct value is shuffled.
+
+    Each column is scanned and counted on its own, so a task holds the values of just one. Give it a table that is
+    stored by column, of which this reads every byte once.
+    """
+
+    def profile(name: str) -> DataFrame:
+        values = table.groupBy(to_column(name).alias("value")).count()
+        return values.agg(
+            F.lit(name).alias("column_name"),
+            sum_or_zero("count").alias("n_rows"),
+            sum_or_zero(F.when(F.isnull("value"), F.col("count"))).alias("n_nulls"),
+            F.count("value").alias("n_distinct"),
+        )
+
+    return union_all(map(profile, table.columns))
 
 
 def dominant_values(table: DataFrame, columns: Sequence[str], min_share: float = 0.002) -> DataFrame:
