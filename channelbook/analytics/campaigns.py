@@ -24,7 +24,7 @@ from channelbook.marts.cleaning import known_campaigns
 from channelbook.marts.performance import EVENT_MEASURES, SPEND_MEASURES
 from channelbook.operators.ordered import SLICE, RunningSum, scan
 from channelbook.operators.stacking import union_all
-from channelbook.session import materialize
+from channelbook.session import materialize, shuffle_partitions
 
 _CAMPAIGN_DAY = ["date", "campaign_id"]
 
@@ -98,8 +98,11 @@ def rolling_roas(spend: DataFrame, events: DataFrame, days: int = 7) -> DataFram
     Days without a report are included. The windows see one row per campaign and day, so their size is
     bounded by the calendar.
     """
-    life = spend.groupBy("campaign_id").agg(F.sequence(F.min("date"), F.max("date")).alias("dates"))
-    calendar = life.select("campaign_id", F.explode("dates").alias("date"), F.lit(True).alias("is_live"))
+    life = spend.groupBy("campaign_id").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    # A row per campaign is so little that Spark would leave it to one task to unfold every calendar.
+    calendar = life.repartition(shuffle_partitions(spend.sparkSession)).select(
+        "campaign_id", F.explode(F.sequence("first", "last")).alias("date"), F.lit(True).alias("is_live")
+    )
     tagged_purchases = events.where(is_purchase() & F.isnotnull("utm_campaign_id"))
     sales = tagged_purchases.select(event_campaign(), event_date(), "revenue")
     daily = (

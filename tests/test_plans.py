@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from channelbook.analytics.queries import rolling_roas
 from channelbook.dataset import Dataset
 from channelbook.marts import queries as marts
 from channelbook.marts.performance import channel_performance_daily
@@ -57,3 +58,8 @@ def test_a_line_and_its_header_are_parsed_once_without_a_shuffle(spark, data, fe
     with configured(spark, {"spark.sql.debug.maxToStringFields": 1000}):
         plan = plan_of(parse_lines(data.raw(feed.line_table), feed))
     assert plan.count(parser) == calls and "Exchange" not in plan
+
+
+def test_campaigns_are_dealt_over_tasks_before_their_calendars_unfold(spark, data):
+    plan = plan_of(rolling_roas(spark, data.folder))
+    assert re.search(r"Generate explode.*\n.*Exchange RoundRobinPartitioning.*REPARTITION_BY_NUM", plan)
