@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from channelbook.marts import acquisition, performance
 from channelbook.marts.cleaning import flag_open_deals, unknown_campaign_events
 from channelbook.operators.changes import overlay
-from channelbook.operators.joins import lookup_join
+from channelbook.operators.joins import lookup_join, split_by_keys
 from channelbook.operators.stacking import union_all
 from channelbook.plans.daily_update import DailyChanges, gate_changes, plan_daily_changes
 from channelbook.plans.merges import SYNCED_DEALS, affected_customers, live_deals, winning_updates
@@ -42,20 +42,22 @@ def update_warehouse(
     reported = daily.restated.select(F.col("campaign_id").alias("utm_campaign_id")).distinct()
     retagged = materialize(lookup_join(withheld.read(), reported, "utm_campaign_id", "left_semi"))
     retagged_days = events.partitions_of(retagged)
-    changed_events = overlay(events.read(retagged_days), retagged, WEB_EVENTS.key).unionByName(daily.arrived)
+    candidates, kept_events = split_by_keys(events.read(retagged_days), retagged, WEB_EVENTS.key)
+    changed_events = overlay(candidates, retagged, WEB_EVENTS.key).unionByName(daily.arrived)
+    written_events = kept_events.unionByName(changed_events)
     still_withheld = withheld.read(retagged_days).join(retagged, list(WEB_EVENTS.key), "left_anti")
     newly_withheld = unknown_campaign_events(daily.unseen, daily.campaigns)
 
     synced = winning_updates(syncs, flag_open_deals(deal_updates), CRM_SALES.key).drop("is_new")
     changed_deals = synced.select(*deals.schema().names, F.col("is_deleted").alias(REMOVED))
-    gate_changes(warehouse, daily, {WEB_EVENTS.cleaned: changed_events, CRM_SALES.cleaned: live_deals(synced)})
+    gate_changes(warehouse, daily, {WEB_EVENTS.cleaned: written_events, CRM_SALES.cleaned: live_deals(synced)})
 
     new_purchases = materialize(acquisition.buyer_channels(daily.unseen))
     totals = _channel_totals(warehouse, daily, synced, new_purchases)
     warehouse.change_together(
         [
             *daily.spend_and_mart_writes(warehouse),
-            partial(events.prepare_change, changed_events, retagged_days),
+            partial(events.prepare_change, changed_events, retagged_days, kept_events),
             partial(withheld.prepare_change, still_withheld.unionByName(newly_withheld), retagged_days),
             partial(deals.prepare_change, changed_deals),
             partial(syncs.prepare_change, synced),

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from channelbook.functions.columns import to_column
 from channelbook.operators.dedup import keep_last
 from channelbook.operators.joins import narrow_to_keys
+from channelbook.operators.stacking import union_all
 from channelbook.session import concurrently, local_frame, scratch_folder
 from channelbook.sources.files import Document, create_text, exists, list_names
 
@@ -29,6 +30,8 @@ WRITE = "_write"
 _PARTITION = "_partition"
 # In a table with a key, marks a row that stands for the removal of its key.
 REMOVED = "_removed"
+# Opaque ids make up most of a table's bytes, and Spark's default codec hardly shrinks them.
+COMPRESSION = "zstd"
 
 _WHOLE_TABLE = "all"
 # This many appended folders of one tier are merged into one of the next, so a row is rewritten only a few times.
@@ -198,8 +201,13 @@ class StoredTable:
             write.pointer.batch_id = batch_id
         write.commit()
 
-    def prepare_change(self, rows: DataFrame, partitions: Collection[str] = ()) -> PendingWrite:
-        """Write the files of a `replace_partitions`, after merging the small folders that earlier ones have left."""
+    def prepare_change(
+        self, rows: DataFrame, partitions: Collection[str] = (), kept: DataFrame | None = None
+    ) -> PendingWrite:
+        """Write the files of a `replace_partitions`, after merging the small folders that earlier ones have left.
+
+        ``kept`` are rows read from those partitions that stay. They lie by partition already, and are not shuffled.
+        """
         self._merge_full_tiers()
         version = self._pointers.version()
         pointer, added = self._pointer(version), dict(rows.dtypes)
@@ -210,7 +218,7 @@ class StoredTable:
         for partition in partitions:
             pointer.folders.pop(partition, None)
         pointer.n_rows = None
-        return self._write(rows.select(*map(to_column, [*stored.names, *added])), pointer, version, tier=0)
+        return self._write(rows.select(*map(to_column, [*stored.names, *added])), pointer, version, tier=0, kept=kept)
 
     def compact(self) -> None:
         """Rewrite the partitions that appends have scattered over several folders. The rows stay the same."""
@@ -276,6 +284,7 @@ class StoredTable:
         version: int,
         tier: int | None = None,
         counted: Observation | None = None,
+        kept: DataFrame | None = None,
     ) -> PendingWrite:
         kind = "whole" if tier is None else f"tier{tier}"
         folder, layout = f"data/{WRITE}={version + 1:010d}-{kind}-{uuid.uuid4().hex}", pointer.layout
@@ -283,7 +292,10 @@ class StoredTable:
         if layout.partition_by:
             rows = rows.withColumn(_PARTITION, layout.partition())
             rows = rows.hint("rebalance", _PARTITION) if layout.rebalance else rows
+        if kept is not None:
+            rows = union_all([rows, kept.withColumn(_PARTITION, layout.partition()) if layout.partition_by else kept])
         writer = (rows.observe(counted, F.count("*").alias("n_rows")) if counted else rows).write
+        writer = writer.option("compression", COMPRESSION)
         writer.parquet(f"{self._folder}/{folder}", partitionBy=_PARTITION if layout.partition_by else None)
         written = self._partition_folders(folder) if layout.partition_by else {_WHOLE_TABLE: folder}
         for partition, new_folder in written.items():

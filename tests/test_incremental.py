@@ -30,6 +30,7 @@ from tests.helpers import (
     failing_commits,
     rows_of,
     rows_on_disk,
+    shuffles_of_writes,
     spend_row,
     table,
 )
@@ -209,3 +210,15 @@ def test_an_update_is_refused_by_the_gate_and_after_an_unfinished_refresh(spark,
     run_transform(warehouse, RefreshOptions(by_day=True, stop_after="clean_ad_spend"), data.feeds())
     with pytest.raises(ValueError, match="stopped before it published"):
         update_warehouse(warehouse, *data.updates())
+
+
+def test_restoring_a_tag_does_not_shuffle_the_rest_of_its_day(spark, empty_dir, warehouse):
+    data = Dataset(spark, empty_dir)
+    events = [event_row(f"e{n}", "03-01 10:00", campaign="GO-1" if n < 5 else None) for n in range(2000)]
+    feeds = data.feeds() | {"web_events": table(spark, "web_events", events)}
+    run_transform(warehouse, RefreshOptions(by_day=True), feeds)
+    late_spend = table(spark, "ad_spend_updates", [(1, at("03-05 08:00"), *spend_row("03-01"))])
+    with configured(spark, {"spark.sql.adaptive.enabled": False}), shuffles_of_writes("/int_web_events/") as shuffled:
+        update_warehouse(warehouse, late_spend, *data.updates()[1:])
+    assert_same_rows(warehouse.read("int_web_events"), events)
+    assert max(shuffled) < 50
