@@ -6,6 +6,8 @@ spend. The estimates are observational; confirm a large shift with an experiment
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ _BUDGET_STEPS = 20
 _FOLDS = 4
 # The half width of a 99% interval, in standard errors.
 _Z = 2.576
+# A task holds the sums of all curves for each of its campaigns, so it is given only about this many campaign days.
+_DAYS_PER_TASK = 50_000
 
 
 def media_mix_budget(
@@ -100,8 +104,10 @@ def _fit_curves(days: DataFrame, carry_over_days: int) -> DataFrame:
     )
     response = usual * _saturated(F.col("pressure"))
     curve = ["channel", "carry_over", "half_saturation"]
+    n_tasks = max(days.sparkSession.sparkContext.defaultParallelism, math.ceil(days.count() / _DAYS_PER_TASK))
     groups = (
-        days.withColumn("recent", F.collect_list(F.struct("date", "spend")).over(lately))
+        days.repartition(n_tasks, "campaign_id")
+        .withColumn("recent", F.collect_list(F.struct("date", "spend")).over(lately))
         .withColumn("carry_over", F.explode(F.lit(list(CARRY_OVERS))))
         .withColumn("pressure", carried * (1 - decay) / (1 - F.pow(decay, carry_over_days)) / usual)
         .withColumn("half_saturation", F.explode(F.lit(list(HALF_SATURATIONS))))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from datetime import datetime, timedelta
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from channelbook.dataset import Dataset
 from channelbook.models import clicks, media_mix, propensity, queries
 from channelbook.models.queries import HOLDOUT_START
-from tests.helpers import assert_same_rows, day, event_row, spend_row, table
+from tests.helpers import assert_same_rows, day, event_row, plan_of, spend_row, table
 
 
 def area_under_roc(scores, outcomes) -> float:
@@ -123,3 +124,17 @@ def test_a_proposal_keeps_the_total_budget_and_stays_within_bounds_on_odd_data(s
         assert abs(row.proposed_budget - row.current_budget) <= media_mix.MAX_SHIFT * row.current_budget + 0.01
         assert row.incremental_low <= row.incremental_revenue <= row.incremental_high
         assert row.measurable or row.proposed_budget == row.current_budget
+
+
+@pytest.mark.parametrize("n_days", [20_000_000, 200_000_000])
+def test_more_campaign_days_are_fitted_by_more_tasks(spark, n_days):
+    days = spark.range(n_days).selectExpr(
+        "id div 90 AS campaign_id",
+        "date_from_unix_date(int(id % 90)) AS date",
+        "'google_ads' AS channel",
+        "id % 4 AS fold",
+        *(f"double(id) AS {name}" for name in ("spend", "revenue", "usual")),
+    )
+    plan = plan_of(media_mix._fit_curves(days, 28))
+    (n_tasks,) = re.findall(r"hashpartitioning\(campaign_id#\w+, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert n_days / int(n_tasks) <= 50_000
