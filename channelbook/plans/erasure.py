@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from channelbook.marts import cleaning
 from channelbook.operators.dedup import dedup_by_key
-from channelbook.operators.joins import lookup_join
+from channelbook.operators.joins import lookup_join, narrow_to_keys
 from channelbook.operators.stacking import union_all
 from channelbook.plans.refresh import ERASE_STEP, WITHHELD_EVENTS, RefreshOptions, Transform
 from channelbook.plans.steps import Step, StepRecord, run_steps
@@ -77,5 +77,5 @@ def _successors(warehouse: Warehouse, feed: Feed, users: DataFrame) -> DataFrame
     """For each key whose cleaned row is to go, the least staged row of another user, if there is one."""
     (key,) = feed.key
     vacated = materialize(lookup_join(warehouse.read(feed.cleaned), users, _USER, "left_semi").select(key))
-    remaining = lookup_join(warehouse.read(feed.staged), users, _USER, "left_anti")
+    remaining = lookup_join(narrow_to_keys(warehouse.read(feed.staged), vacated, key), users, _USER, "left_anti")
     return materialize(dedup_by_key(lookup_join(remaining, vacated, key, "left_semi").select(feed.columns), feed.key))

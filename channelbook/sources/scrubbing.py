@@ -18,15 +18,23 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from channelbook.functions.columns import to_column
-from channelbook.operators.joins import lookup_join
-from channelbook.session import concurrently
+from channelbook.operators.joins import fits_broadcast, lookup_join
+from channelbook.session import concurrently, configured
 from channelbook.sources.files import copy_over, draft_folder, ends_with, list_files
+from channelbook.sources.warehouse import COMPRESSION
 
 logger = logging.getLogger(__name__)
 
 _FILE = "_scrubbed_file"
 _PARQUET_MARK = b"PAR1"
 
+# Every file is read whole by a task of its own, which passes its rows on to the draft without sorting them.
+_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": 1 << 40,
+    "spark.sql.files.openCostInBytes": 1 << 40,
+    "spark.sql.maxConcurrentOutputFileWriters": 4,
+}
+
 
 def scrub_files(folders: Sequence[str], unwanted: DataFrame, column: str) -> int:
     """Take out the rows whose integer ``column`` has a value in ``unwanted``, and return how many files had any.
@@ -44,7 +52,8 @@ def scrub_files(folders: Sequence[str], unwanted: DataFrame, column: str) -> int
     by_folder = defaultdict(list)
     for (uri,) in found.select(_FILE).distinct().collect():
         by_folder[folder_of[unquote(uri)]].append(uri)
-    concurrently(spark, partial(_rewrite, unwanted, column), by_folder.values())
+    with configured(spark, _TASK_PER_FILE):
+        concurrently(spark, partial(_rewrite, unwanted, column), by_folder.values())
     return sum(map(len, by_folder.values()))
 
 
@@ -52,8 +61,11 @@ def _rewrite(unwanted: DataFrame, column: str, uris: Sequence[str]) -> None:
     spark = unwanted.sparkSession
     stored = _read(spark.read.option("mergeSchema", True), map(unquote, uris)).withColumn(_FILE, F.sha2(_FILE, 256))
     kept = lookup_join(stored, unwanted, column, "left_anti").select(*map(to_column, stored.columns))
+    if not fits_broadcast(unwanted):
+        # The join has scattered the rows of each file.
+        kept = kept.repartition(_FILE)
     with draft_folder(spark) as folder:
-        kept.repartition(_FILE).write.option("maxRecordsPerFile", 0).parquet(f"{folder}/kept", partitionBy=_FILE)
+        kept.write.options(maxRecordsPerFile=0, compression=COMPRESSION).parquet(f"{folder}/kept", partitionBy=_FILE)
         drafts = [_parquet_files(spark, f"{folder}/kept/{_FILE}={sha256(uri.encode()).hexdigest()}") for uri in uris]
         if not all(drafts):
             stored.drop(_FILE).limit(0).write.parquet(f"{folder}/empty")

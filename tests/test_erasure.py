@@ -13,7 +13,7 @@ from channelbook.plans.update import update_warehouse
 from channelbook.quality.checks import ValueRange
 from channelbook.quality.summary import QualityGateError
 from channelbook.schemas import ACQUISITION_MART, FEEDS
-from channelbook.session import local_frame
+from channelbook.session import BROADCAST_BYTES, configured, local_frame
 from channelbook.sources.scrubbing import scrub_files
 from tests.helpers import (
     Crash,
@@ -22,6 +22,7 @@ from tests.helpers import (
     deal_row,
     event_row,
     failing_commits,
+    shuffles_of_writes,
     spend_row,
     table,
     write_table,
@@ -105,3 +106,14 @@ def test_scrubbing_reaches_any_file_system_that_spark_can(spark, tmp_path):
     assert scrub_files(["viewfs://archive/versions"], requests(spark, 1), "user_id") == 1
     assert_same_rows(spark.read.parquet(str(tmp_path), recursiveFileLookup=True), OTHERS)
     assert pq.read_schema(file).names == columns
+
+
+@pytest.mark.parametrize(("limit", "is_shuffled"), [(1 << 20, False), (-1, True)])
+def test_scrubbing_shuffles_rows_only_if_the_users_cannot_be_broadcast(spark, tmp_path, limit, is_shuffled):
+    folder = str(tmp_path / "old")
+    spark.range(0, 6000, 1, 2).toDF("user_id").write.option("parquet.block.size", 2048).parquet(folder)
+    settings = {BROADCAST_BYTES: limit, "spark.sql.files.maxPartitionBytes": 4096}
+    with configured(spark, settings), shuffles_of_writes("/kept") as shuffled:
+        assert scrub_files([folder], requests(spark, 0, 5999), "user_id") == 2
+    assert_same_rows(spark.read.parquet(folder), zip(range(1, 5999)))
+    assert [n_rows > 0 for n_rows in shuffled] == [is_shuffled]
