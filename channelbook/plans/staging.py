@@ -23,8 +23,8 @@ class UnreadableLinesError(ValueError):
 
 
 def land_raw_files(spark: SparkSession, tables: Mapping[str, DataFrame], raw_dir: str) -> None:
-    """Export the three feeds, given by name, to ``raw_dir`` in the formats that their source systems use."""
-    concurrently(spark, lambda feed: write_feed(tables[feed.name], feed, raw_dir), FEEDS)
+    """Export the three feeds, given by name, to ``raw_dir`` in the formats of their source systems, gzipped."""
+    concurrently(spark, lambda feed: write_feed(tables[feed.name], feed, raw_dir, gzip=True), FEEDS)
 
 
 def fingerprint_raw_files(spark: SparkSession, raw_dir: str) -> str:

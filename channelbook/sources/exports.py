@@ -1,7 +1,8 @@
 """Headed CSV and JSON Lines files that load back without loss.
 
 The readers are strict: a missing column or a value that does not fit its type stops the job. To salvage
-damaged files line by line, use `channelbook.sources.lines`.
+damaged files line by line, use `channelbook.sources.lines`. Files may be written with ``gzip``, which the readers
+know by their names.
 """
 
 from __future__ import annotations
@@ -29,13 +30,16 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A gzip file cannot be split between tasks, so each is kept short.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": 100_000}
 
-def write_csv(df: DataFrame, folder: str) -> None:
+
+def write_csv(df: DataFrame, folder: str, gzip: bool = False) -> None:
     """Export as UTF-8 CSV files, each with a header, replacing an earlier export in ``folder``.
 
     Null and empty text are both written as an empty field. Timestamps keep their microseconds.
     """
-    _replacing_export(df, folder, "csv").options(**_CSV_DIALECT).options(
+    _replacing_export(df, folder, "csv", gzip).options(**_CSV_DIALECT).options(
         emptyValue="",
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
@@ -64,7 +68,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return conform_schema(checked.select(texts), schema)
 
 
-def write_jsonl(df: DataFrame, folder: str) -> None:
+def write_jsonl(df: DataFrame, folder: str, gzip: bool = False) -> None:
     """Export as strict JSON Lines, replacing an earlier export in ``folder``.
 
     Every object has every key, and timestamps are ISO text with microseconds. NaN and the infinities,
@@ -72,7 +76,7 @@ def write_jsonl(df: DataFrame, folder: str) -> None:
     """
     floats = {name: to_column(name) for name, data_type in df.dtypes if data_type in ("double", "float")}
     finite = df.withColumns({name: F.when(F.abs(value) < float("inf"), value) for name, value in floats.items()})
-    _replacing_export(finite, folder, "json").options(
+    _replacing_export(finite, folder, "json", gzip).options(
         ignoreNullFields=False,
         timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
         timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -102,10 +106,10 @@ def read_jsonl(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return conform_schema(checked.select("record.*"), schema)
 
 
-def write_feed(df: DataFrame, feed: Feed, raw_dir: str) -> None:
+def write_feed(df: DataFrame, feed: Feed, raw_dir: str, gzip: bool = False) -> None:
     """Land a feed in the raw folder under its usual name and format."""
     write = write_csv if feed.file_format == "csv" else write_jsonl
-    write(df, f"{raw_dir}/{feed.file_name}")
+    write(df, f"{raw_dir}/{feed.file_name}", gzip)
 
 
 def read_feed(spark: SparkSession, feed: Feed, raw_dir: str) -> DataFrame:
@@ -118,13 +122,13 @@ def _stop(reason: str) -> Column:
     return F.raise_error(F.format_string(f"{reason} in %s: %s", "file_name", F.substring("line", 1, 200)))
 
 
-def _replacing_export(df: DataFrame, folder: str, extension: str) -> DataFrameWriter:
+def _replacing_export(df: DataFrame, folder: str, extension: str, gzip: bool) -> DataFrameWriter:
     """A writer that replaces an earlier export, and refuses a path that holds anything else."""
-    own = re.compile(rf"\.?(part-.*\.{extension}|_SUCCESS)(\.crc)?|_temporary")
+    own = re.compile(rf"\.?(part-.*\.{extension}(\.gz)?|_SUCCESS)(\.crc)?|_temporary")
     foreign = [name for name in list_names(df.sparkSession, folder) if not own.fullmatch(name)]
     if foreign:
         raise FileExistsError(f"{folder} holds {foreign[0]!r}, which is not part of an earlier export")
-    return df.write.mode("overwrite")
+    return df.write.mode("overwrite").options(**(_GZIP if gzip else {}))
 
 
 def _require_keys(lines: DataFrame, names: list[str]) -> None:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import gzip
+import json
+
 import pytest
 
 from channelbook.dataset import Dataset
@@ -14,7 +17,8 @@ from channelbook.quality.checks import ValueRange
 from channelbook.quality.plain_sql import QUALITY_BEFORE_AFTER
 from channelbook.quality.suites import blocking_suite
 from channelbook.quality.summary import BLOCKING_REPORT, QualityGateError
-from channelbook.schemas import MARTS
+from channelbook.schemas import MARTS, WEB_EVENTS
+from channelbook.sources.exports import read_feed
 from channelbook.sources.plain_sql import CSV_SINK
 from tests.helpers import Crash, assert_matches_sql, event_row, failing_commits, shuffles_of_writes, table
 
@@ -59,6 +63,18 @@ def test_a_refresh_killed_in_mid_write_resumes_to_the_same_warehouse(spark, awkw
     assert [row.channel for row in warehouse.read("overall_roas").collect()] == ["podcast_ads"]
 
 
+def test_feeds_land_as_short_gzip_files_that_replace_earlier_ones(spark, empty_dir, tmp_path):
+    event = table(spark, "web_events", [event_row("e", "03-01 10:00")])
+    events = event.selectExpr("*", "explode(sequence(0, 100000)) AS copy").drop("copy")
+    for rows in (event, events):
+        land_raw_files(spark, Dataset(spark, empty_dir).feeds() | {"web_events": rows}, str(tmp_path))
+    files = [gzip.decompress(file.read_bytes()).splitlines() for file in tmp_path.glob("web_events.jsonl/part-*")]
+    assert sorted(map(len, files)) == [1, 100_000]
+    assert list(json.loads(files[0][0])) == WEB_EVENTS.columns
+    loaded = read_feed(spark, WEB_EVENTS, str(tmp_path))
+    assert loaded.groupBy(WEB_EVENTS.columns).count().collect() == [(*event.first(), 100_001)]
+
+
 def test_a_failed_gate_is_not_retried_and_leaves_the_marts_untouched(spark, awkward_dir, warehouse):
     feeds = Dataset(spark, awkward_dir).feeds()
     run_transform(warehouse, feeds=feeds)
