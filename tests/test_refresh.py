@@ -20,7 +20,7 @@ from channelbook.quality.summary import BLOCKING_REPORT, QualityGateError
 from channelbook.schemas import MARTS, WEB_EVENTS
 from channelbook.sources.exports import read_feed
 from channelbook.sources.plain_sql import CSV_SINK
-from tests.helpers import Crash, assert_matches_sql, event_row, failing_commits, shuffles_of_writes, table
+from tests.helpers import Crash, assert_matches_sql, event_row, failing_commits, rows_on_disk, shuffles_of_writes, table
 
 NO_WAIT = RunOptions(retry_delay_seconds=0)
 
@@ -75,6 +75,17 @@ def test_feeds_land_as_short_gzip_files_that_replace_earlier_ones(spark, empty_d
     assert loaded.groupBy(WEB_EVENTS.columns).count().collect() == [(*event.first(), 100_001)]
 
 
+def test_a_restart_does_not_load_the_gzipped_feeds_again(spark, awkward_dir, warehouse, tmp_path):
+    raw_dir = tmp_path / "raw"
+    land_raw_files(spark, Dataset(spark, awkward_dir).feeds(), str(raw_dir))
+    assert {file.suffix for file in raw_dir.glob("*/part-*")} == {".gz"}
+    for step in ("clean_ad_spend", "clean_web_events"):
+        run_full_refresh(warehouse, str(raw_dir), RefreshOptions(stop_after=step))
+    for name in ("stg_web_events", "int_ad_spend", "int_web_events"):
+        assert_matches_sql(warehouse.read(name), awkward_dir, EXPECTED_TABLES[name])
+        assert rows_on_disk(warehouse.location, name) == warehouse.read(name).count()
+
+
 def test_a_failed_gate_is_not_retried_and_leaves_the_marts_untouched(spark, awkward_dir, warehouse):
     feeds = Dataset(spark, awkward_dir).feeds()
     run_transform(warehouse, feeds=feeds)
