@@ -110,13 +110,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in strings of 400 bytes that occur twice, and a digest of the rest."""
-    return remove_repeated_strings(read_documents(spark, data_dir).select("doc_id", "text"), min_bytes=400).select(
+    """Each document's bytes in repeats of 400 bytes, a digest of the rest, and its words in repeats of 50 words."""
+
+    def total(runs: str) -> Column:
+        return F.aggregate(runs, F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"])
+
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return remove_repeated_strings(docs, min_bytes=400, passage_words=50).select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"]).alias("n_removed"),
+        total("removed").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        total("passages").alias("n_repeated_words"),
     )
 
 

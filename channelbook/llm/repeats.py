@@ -6,10 +6,12 @@ No machine could hold the corpus's suffix array, so the suffixes are dealt into
    the least hash. Equal windows choose equal anchors. Neighbouring suffixes mostly agree, and travel together as one
    *piece* of text.
 2. A piece whose anchor occurs nowhere else holds no repeat, and its text is never shuffled. Equal pieces are combined
-   into one with a number of copies.
-3. The pieces are grouped into blocks by anchor, and `suffix_sort` finds the equal windows in each block.
+   into one with a number of copies. If all pieces of an anchor have copies, all their windows are known to repeat.
+3. The other pieces are grouped into blocks by anchor, and `suffix_sort` finds the equal windows in each block.
 4. If an anchor has too many different pieces for a block, they are cut again with longer anchors. At last an anchor
    is a whole window, so this always comes to an end and no suffix is left out.
+
+Repeated passages of a number of words are found in the same way, after each word is replaced by a hash of fixed width.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from xxhash import xxh3_64_intdigest
 
 from channelbook.functions.columns import to_column
 from channelbook.llm import ragged
-from channelbook.llm.frames import ROW, attach, count_votes, fingerprint, pack, unpack, with_shared_key
+from channelbook.llm.frames import ROW, attach, count_votes, fingerprint, map_texts, pack, unpack, with_shared_key
 from channelbook.llm.suffix_sort import PERIOD, repeated_suffixes
 from channelbook.operators.joins import salted_join
 from channelbook.session import materialize
@@ -33,11 +35,17 @@ from channelbook.session import materialize
 _MOST_PIECE_SUFFIXES = 1024
 _SUFFIXES_AT_ONCE = 1 << 16
 _RECUT_FACTOR = 8
+_WORD_BYTES = 5
 _PIECES = "struct<key:array<long>, piece:array<long>, start:array<int>, stop:array<int>, votes:array<byte>>"
 
 
 def remove_repeated_strings(
-    docs: DataFrame, *, min_bytes: int = 400, text: str = "text", block_bytes: int = 2 << 20
+    docs: DataFrame,
+    *,
+    min_bytes: int = 400,
+    passage_words: int | None = None,
+    text: str = "text",
+    block_bytes: int = 2 << 20,
 ) -> DataFrame:
     """Remove each byte covered by a string of ``min_bytes`` that also starts anywhere else in the table.
 
@@ -45,12 +53,19 @@ def remove_repeated_strings(
     are binary, because a run may end inside a character. Every occurrence goes, the first too. Strings may overlap or
     lie in one text, but never cross from one text into another.
 
+    A copied passage of many short words may have too few bytes to be removed. With ``passage_words``, the result also
+    has ``passages``: the maximal runs of words (start, end; counted in words) covered by that many words in a row that
+    also start anywhere else. They are only reported. Words are separated by any ASCII white space, and are compared by
+    40-bit hashes.
+
     - A null text counts as empty. A text shorter than ``min_bytes`` loses nothing, and a long one is searched whole.
     - Repeated rows are occurrences of each other, and each is returned. No key is needed.
     - Other columns pass through, unless they have the name of a result. An empty table gives an empty table.
     """
     if min_bytes < PERIOD:
         raise ValueError(f"min_bytes must be at least {PERIOD}, not {min_bytes}")
+    if passage_words is not None and passage_words * _WORD_BYTES < PERIOD:
+        raise ValueError(f"passage_words must be at least {math.ceil(PERIOD / _WORD_BYTES)}, not {passage_words}")
 
     def as_bytes(value: Column) -> Column:
         return F.coalesce(value.cast("binary"), F.lit(b""))
@@ -58,14 +73,38 @@ def remove_repeated_strings(
     body = as_bytes(to_column(text))
     texts = docs.select(fingerprint(body).alias("owner"), body.alias("body"), F.lit(1).cast("long").alias("copies"))
     starts = _repeat_starts(texts, min_bytes, 2 * min_bytes // 3, block_bytes)
-    covered = F.struct("start", (F.col("stop") - 1 + min_bytes).alias("end"))
+    findings = _covered(starts, min_bytes, "removed")
+    results = {"removed": F.col("removed"), "kept": _without(F.col("body"), F.col("removed"))}
+    if passage_words is not None:
+        passages = _covered(_passage_starts(texts, passage_words, block_bytes), passage_words, "passages")
+        findings, results["passages"] = findings.join(passages, "owner", "full"), F.col("passages")
+
+    marked = attach(pack(docs, owner=fingerprint(body)), findings, "owner", "left")
+    runs = [F.coalesce(name, F.array()).alias(name) for name in findings.drop("owner").columns]
+    return unpack(marked.select(ROW, as_bytes(F.col(ROW)[text]).alias("body"), *runs), results)
+
+
+def _covered(starts: DataFrame, length: int, name: str) -> DataFrame:
+    """For each ``owner``, the maximal runs that windows of ``length`` cover from its runs of starts."""
+    covered = F.struct("start", (F.col("stop") - 1 + length).alias("end"))
     by_text = starts.groupBy("owner").agg(F.sort_array(F.collect_set(covered)).alias("runs"))
-    removals = by_text.select("owner", _merged(F.col("runs")).alias("removed"))
+    return by_text.select("owner", _merged(F.col("runs")).alias(name))
+
+
+def _passage_starts(texts: DataFrame, n_words: int, block_bytes: int) -> DataFrame:
+    """As `_repeat_starts`, with windows and positions counted in words."""
+    hashed, length = texts.withColumn("body", map_texts(_hash_words, "binary", F.col("body"))), n_words * _WORD_BYTES
+    starts = _repeat_starts(hashed, length, 2 * length // 3, block_bytes)
+    # Windows that start inside a word's hash do not count.
+    in_words = [F.ceil(F.col(name) / _WORD_BYTES).cast("int").alias(name) for name in ("start", "stop")]
+    return starts.select("owner", *in_words).where(F.col("start") < F.col("stop"))
+
 
-    marked = attach(pack(docs, owner=fingerprint(body)), removals, "owner", "left")
-    body, removed = as_bytes(F.col(ROW)[text]), F.coalesce("removed", F.array())
-    marked = marked.select(ROW, body.alias("body"), removed.alias("removed"))
-    return unpack(marked, {"removed": F.col("removed"), "kept": _without(F.col("body"), F.col("removed"))})
+def _hash_words(bodies: pa.Array) -> pa.Array:
+    data, offsets = ragged.text_bytes(bodies)
+    starts, lengths = ragged.true_runs((data != 0x20) & ((data < 0x09) | (data > 0x0D)), offsets)
+    hashes = ragged.hash_stretches(data, starts, lengths).view(np.uint8).reshape(-1, 8)[:, :_WORD_BYTES]
+    return ragged.binary_array(hashes.ravel(), np.searchsorted(starts, offsets) * _WORD_BYTES)
 
 
 def _repeat_starts(texts: DataFrame, length: int, choices: int, block_bytes: int) -> DataFrame:
@@ -83,12 +122,15 @@ def _repeat_starts(texts: DataFrame, length: int, choices: int, block_bytes: int
         F.sum("copies").alias("copies"), F.min(F.struct("owner", "start", "stop")).alias("example")
     )
     distinct = materialize(distinct.select("key", "piece", "copies", "example.*"))
-    loads = distinct.groupBy("key").agg(F.sum(size).alias("load"))
+    anchors = distinct.groupBy("key").agg(F.sum(size).alias("load"), F.min("copies").alias("fewest_copies"))
+    loads = materialize(anchors.where(F.col("fewest_copies") == 1).select("key", "load"))
     is_crowded = (F.col("load") > 2 * block_bytes) & F.lit(choices > 1)
     total_bytes, any_crowded = loads.agg(F.sum("load"), F.bool_or(is_crowded)).first()
 
+    loaded, is_settled = attach(distinct, loads, "key", "left"), F.col("load").isNull()
+    settled = loaded.where(is_settled).select(_piece_id(), F.lit(0), F.col("stop") - F.col("start"))
     request = F.struct("key", "piece", "copies", "start", "stop")
-    wanted = distinct.groupBy("owner").agg(F.collect_list(request).alias("wanted"))
+    wanted = loaded.where(~is_settled).groupBy("owner").agg(F.collect_list(request).alias("wanted"))
     # Copies of a text all find their pieces. They are combined before the shuffle that gathers the blocks.
     examples = attach(texts.select("owner", "body"), wanted.select("owner"), "owner", "left_semi").distinct()
     bodies = (
@@ -106,7 +148,7 @@ def _repeat_starts(texts: DataFrame, length: int, choices: int, block_bytes: int
         found = _sort_blocks(bodies, length, n_blocks)
 
     places = pieces.select("owner", "start", _piece_id().alias("piece_id"))
-    return salted_join(places, found.toDF("piece_id", "first", "last"), "piece_id").select(
+    return salted_join(places, found.union(settled).toDF("piece_id", "first", "last"), "piece_id").select(
         "owner", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last")).alias("stop")
     )
 

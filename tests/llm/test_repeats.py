@@ -12,7 +12,7 @@ from channelbook.llm import queries
 from channelbook.llm.repeats import remove_repeated_strings
 from channelbook.llm.suffix_sort import COVER, PERIOD, sorted_buckets
 from tests.helpers import assert_same_rows
-from tests.llm.corpus import ODD_TEXTS, decoys_survive, edited, numbered, prose, sample_table, with_decoys
+from tests.llm.corpus import ODD_TEXTS, decoys_survive, edited, numbered, prose, sample_table, with_decoys, words
 
 
 def brute_force(texts, length):
@@ -27,6 +27,17 @@ def brute_force(texts, length):
         yield doc_id, runs, bytes(byte for byte, gone in zip(body, covered, strict=True) if not gone)
 
 
+def brute_force_passages(texts, length):
+    split = [tuple(words(text)) for text in texts]
+    seen = Counter(parts[at : at + length] for parts in split for at in range(len(parts) - length + 1))
+    for doc_id, parts in enumerate(split):
+        covered = bytearray(len(parts))
+        for at in range(len(parts) - length + 1):
+            if seen[parts[at : at + length]] > 1:
+                covered[at : at + length] = b"x" * length
+        yield doc_id, [{"start": run.start(), "end": run.end()} for run in re.finditer(b"x+", covered)]
+
+
 def test_the_cover_covers_every_difference():
     assert {(a - b) % PERIOD for a in COVER for b in COVER} == set(range(PERIOD))
 
@@ -59,16 +70,63 @@ def test_a_passage_in_more_texts_than_a_block_holds(spark, as_if_huge):
     assert decoys_survive(result, "owner", "body")
 
 
+def test_a_table_of_nothing_but_copies_loses_everything(spark):
+    texts = [prose(1, 300), prose(2, 100)] * 2
+    assert_same_rows(remove_repeated_strings(numbered(spark, texts)).drop("text"), brute_force(texts, 400))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_strings(numbered(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize("length", [7, 50])
+def test_passages_are_found_by_their_words(spark, length):
+    base, luck = prose(1, 600), random.Random(0)
+    exact, short, split = prose(2, length, "ru"), prose(3, length - 1), prose(4, length).split()
+    texts = [*ODD_TEXTS, *ODD_TEXTS, base, edited(base, 1, 4), f"< {exact} >", exact.replace(" ", "\r\n\t")]
+    texts += [f"<a {short} b>", f"[a {short} b]", " ".join(split), " ".join(split[:3]), " ".join(split[3:])]
+    texts += ["a " * length, "b " * (length + 1), "x y z " * 700, base.upper(), "c" * 5000]
+    texts += [prose(6, 20_000) + base[:900], prose(7, 90) * 2, " ".join(luck.choices("de", (30, 1), k=4000))]
+    result = remove_repeated_strings(numbered(spark, texts), passage_words=length)
+    expected = zip(brute_force(texts, 400), brute_force_passages(texts, length), strict=True)
+    assert_same_rows(result.drop("text"), [(*removal, passages) for removal, (_, passages) in expected])
+
+
+def test_words_shared_by_more_texts_than_a_block_holds(spark, as_if_huge):
+    passage = prose(0, 25)
+    texts = [f"{prose(n, 12)} {passage} {prose(n + 500, 12)}" for n in range(1, 150)] + [prose(200, 50)] * 80
+    docs = with_decoys(numbered(spark, texts), "owner", "body", "passages")
+    result = remove_repeated_strings(docs, passage_words=20, block_bytes=1000)
+    assert_same_rows(result.select("doc_id", "passages"), brute_force_passages(texts, 20))
+    assert decoys_survive(result, "owner", "body")
+
+
+@pytest.mark.parametrize("texts", [[], [None, "", " "]])
+def test_a_table_without_words_has_no_passages(spark, texts):
+    result = remove_repeated_strings(numbered(spark, texts), passage_words=50)
+    assert [row.passages for row in result.collect()] == [[]] * len(texts)
+
+
+def test_too_short_passages_are_refused(spark):
+    with pytest.raises(ValueError, match="passage_words must be at least 7"):
+        remove_repeated_strings(numbered(spark, []), passage_words=6)
+
+
+def test_the_query_reports_a_passage_that_is_too_short_to_remove(spark, tmp_path):
+    passage = " ".join(f"w{n}" for n in range(51))
+    texts = [f"{prose(1, 80)} {passage}", f"{passage} {prose(2, 80)}", prose(3, 200)]
+    numbered(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.repeated_string_removal(spark, str(tmp_path))
+    assert_same_rows(result.select("doc_id", "n_removed", "n_repeated_words"), [(0, 0, 51), (1, 0, 51), (2, 0, 0)])
+
+
 def test_the_query_matches_brute_force(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     texts = [doc["text"] for doc in sorted(sample_table(data_dir, "documents"), key=lambda doc: doc["doc_id"])]
     sizes = [len(text.encode()) for text in texts]
+    repeated = [sum(run["end"] - run["start"] for run in runs) for _, runs in brute_force_passages(texts, 50)]
     expected = [
-        (n, sizes[n], sizes[n] - len(kept), len(runs), sha256(kept).hexdigest())
+        (n, sizes[n], sizes[n] - len(kept), len(runs), sha256(kept).hexdigest(), repeated[n])
         for n, runs, kept in brute_force(texts, 400)
     ]
     assert_same_rows(queries.repeated_string_removal(spark, data_dir), expected)
