elt_incremental_update: compute shared results once

Symptom: Publishing by day and applying two updates scanned the raw events 7 times, the cleaned events 23 times and the cleaned spend 23 times.
Evidence: The event log shows every write and check re-running the same lazy frames: surviving copies, buyers, customers, restated spend and retagged events.
Fix: Checkpoint those frames once and let the gate, the totals and the writes share them. The bulk of the events is still read from Parquet, and the gate checks the same rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2953 -> 2335 s, shuffle 7.64 -> 6.83 GB, spill 0.00 -> 0.00 GB, read 11.23 -> 8.59 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 12468 -> 9650 s, shuffle 48.93 -> 43.82 GB, spill 14.82 -> 14.83 GB, read 69.36 -> 53.39 GB, longest task 30 -> 36 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2845 -> 3066 s, shuffle 7.14 -> 6.44 GB, spill 0.00 -> 0.00 GB, read 11.06 -> 8.48 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 
 from channelbook.functions.columns import to_column
 from channelbook.operators.joins import split_by_hashes
+from channelbook.session import materialize
 
 
-def dedup_by_key(df: DataFrame, key: Sequence[str], *, screen: bool = False) -> DataFrame:
+def dedup_by_key(df: DataFrame, key: Sequence[str], *, screen: bool = False, reused: bool = False) -> DataFrame:
     """One whole row per key: the least, comparing the other columns in order with nulls last.
 
     Copies may disagree, so the survivor is chosen by value and not by where it happened to lie.
 
     With ``screen``, a first pass over the hashes of the keys finds those that may repeat, and only their rows are
     sorted and shuffled. The result is the same. It reads ``df`` thrice, which pays for a large stored table.
+    If that result is ``reused``, their survivors are stored, so that each further action reads ``df`` only once more.
     """
     order = [to_column(name).asc_nulls_last() for name in _other_columns(df, key)]
     if not order:
@@ -30,7 +32,8 @@ def dedup_by_key(df: DataFrame, key: Sequence[str], *, screen: bool = False) ->
         key_hash = F.xxhash64(*map(to_column, key))
         repeated = df.groupBy(key_hash.alias("hash")).count().where(F.col("count") > 1).select("hash")
         candidates, single = split_by_hashes(df, key_hash, repeated)
-        return single.unionByName(dedup_by_key(candidates, key))
+        survivors = dedup_by_key(candidates, key)
+        return single.unionByName(materialize(survivors) if reused else survivors)
     rank = F.row_number().over(Window.partitionBy(*map(to_column, key)).orderBy(order))
     return df.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 

@@ -102,8 +102,8 @@ def plan_daily_changes(warehouse: Warehouse, spend_updates: DataFrame, event_upd
     spend_days, event_days = spend.partitions_of(restated), events.partitions_of(unseen)
     days = sorted({*spend_days, *event_days})
 
-    old_spend = spend.read(days)
-    spend_totals = materialize(daily_spend(overlay(old_spend, restated, AD_SPEND.key)))
+    old_spend, new_spend = spend.read(days), materialize(overlay(spend.read(spend_days), restated, AD_SPEND.key))
+    spend_totals = materialize(daily_spend(union_all([spend.read(set(days) - set(spend_days)), new_spend])))
     # Restatements reach far back, and events are by far the largest table. So where only spend changed, the event
     # totals are taken from the mart, unless a channel lost its last spend and only its events can keep its row.
     vanished = daily_spend(old_spend).join(spend_totals, DAILY_KEY, "left_anti")
@@ -112,7 +112,7 @@ def plan_daily_changes(warehouse: Warehouse, spend_updates: DataFrame, event_upd
     event_totals = daily_events(events.read(recounted).unionByName(unseen)).unionByName(reused)
     return DailyChanges(
         restated=restated,
-        spend=overlay(spend.read(spend_days), restated, AD_SPEND.key),
+        spend=new_spend,
         spend_days=spend_days,
         campaigns=campaigns,
         unseen=unseen,

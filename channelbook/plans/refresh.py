@@ -113,7 +113,7 @@ class Transform:
     def clean_events(self) -> None:
         staged, spend = self._staged(WEB_EVENTS), self.warehouse.read(AD_SPEND.cleaned)
         if self.options.by_day:
-            events = dedup_by_key(staged, WEB_EVENTS.key, screen=True)
+            events = dedup_by_key(staged, WEB_EVENTS.key, screen=True, reused=True)
             withheld = {WITHHELD_EVENTS: cleaning.unknown_campaign_events(events, spend)}
             self._store_cleaned(WEB_EVENTS, cleaning.null_unknown_campaigns(events, spend), **withheld)
         else:
@@ -129,7 +129,12 @@ class Transform:
     def publish(self) -> None:
         spend, events, deals = self._cleaned().values()
         event_totals, buyers = materialize(performance.daily_events(events)), acquisition.buyer_channels(events)
-        customers = acquisition.channel_customers(deals, buyers)
+        if self.options.by_day:
+            # Both also become tables of their own, and each write would go back to the events.
+            buyers = materialize(buyers)
+            customers = materialize(acquisition.channel_customers(deals, buyers))
+        else:
+            customers = acquisition.channel_customers(deals, buyers)
         daily = performance.spend_events_full_join(performance.daily_spend(spend), event_totals)
         channels = acquisition.spend_customers_left_join(acquisition.channel_spend(spend), customers)
         tables = {

@@ -43,7 +43,7 @@ def update_warehouse(
     retagged = materialize(lookup_join(withheld.read(), reported, "utm_campaign_id", "left_semi"))
     retagged_days = events.partitions_of(retagged)
     candidates, kept_events = split_by_keys(events.read(retagged_days), retagged, WEB_EVENTS.key)
-    changed_events = overlay(candidates, retagged, WEB_EVENTS.key).unionByName(daily.arrived)
+    changed_events = materialize(overlay(candidates, retagged, WEB_EVENTS.key)).unionByName(daily.arrived)
     written_events = kept_events.unionByName(changed_events)
     still_withheld = withheld.read(retagged_days).join(retagged, list(WEB_EVENTS.key), "left_anti")
     newly_withheld = unknown_campaign_events(daily.unseen, daily.campaigns)

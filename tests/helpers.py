@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import date, datetime
 from importlib import import_module
 from pathlib import Path
@@ -148,6 +148,29 @@ def shuffles_of_writes(path_part: str) -> Iterator[list[int]]:
         yield shuffled
 
 
+@contextmanager
+def recorded_scans(spark: SparkSession) -> Iterator[list[str]]:
+    """Record the name of a warehouse or dataset table for each scan of it in the plan of any action."""
+    scanned, frame = [], type(spark.range(0))
+
+    def recording(action: Callable[..., Any]) -> Callable[..., Any]:
+        def recorded(owner: DataFrame | DataFrameWriter, *args: Any, **kwargs: Any) -> Any:
+            df = owner._df if isinstance(owner, DataFrameWriter) else owner
+            leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+            for leaf in map(leaves.apply, range(leaves.size())):
+                if leaf.nodeName() == "LogicalRelation":
+                    path = leaf.relation().location().rootPaths().head().toString()
+                    scanned.append(re.search(r"(\w+)(/data/_write=|\.parquet$)", path)[1])
+            return action(owner, *args, **kwargs)
+
+        return recorded
+
+    with ExitStack() as patches:
+        for owner, name in [(frame, "checkpoint"), (frame, "collect"), (frame, "count"), (DataFrameWriter, "parquet")]:
+            patches.enter_context(mock.patch.object(owner, name, recording(getattr(owner, name))))
+        yield scanned
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [repr(round(value, 5) + 0.0 if isinstance(value, float) else value) for value in row]

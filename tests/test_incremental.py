@@ -14,7 +14,7 @@ from channelbook.plain_sql import KNOWN_TAG
 from channelbook.plans import late_tags, merges, plain_sql
 from channelbook.plans.daily_update import publish_daily_mart, update_daily_mart
 from channelbook.plans.deliveries import Delivery, append_deliveries
-from channelbook.plans.refresh import RefreshOptions, run_transform
+from channelbook.plans.refresh import BUYERS, CUSTOMERS, WITHHELD_EVENTS, RefreshOptions, Transform, run_transform
 from channelbook.plans.update import update_warehouse
 from channelbook.quality.summary import QualityGateError
 from channelbook.schemas import ACQUISITION_MART, AD_SPEND, DAILY_MART, FUNNEL_MART, MARTS
@@ -28,11 +28,13 @@ from tests.helpers import (
     deal_row,
     event_row,
     failing_commits,
+    recorded_scans,
     rows_of,
     rows_on_disk,
     shuffles_of_writes,
     spend_row,
     table,
+    write_dataset,
 )
 
 
@@ -222,3 +224,52 @@ def test_restoring_a_tag_does_not_shuffle_the_rest_of_its_day(spark, empty_dir,
         update_warehouse(warehouse, late_spend, *data.updates()[1:])
     assert_same_rows(warehouse.read("int_web_events"), events)
     assert max(shuffled) < 50
+
+
+def test_tables_stored_by_day_share_their_surviving_copies_and_buyers(spark, warehouse, tmp_path):
+    survivors = [
+        event_row("e1", "03-01 10:00", 1, "purchase", campaign="GO-1"),
+        event_row("e2", "03-01 10:00", 1, "purchase", campaign="GO-2"),
+        event_row(None, "03-01 10:00", None, "purchase", channel=None, campaign="GO-2"),
+    ]
+    copies = [
+        event_row("e1", "03-02 10:00", campaign="GO-2"),
+        event_row("e2", "03-02 10:00", campaign="GO-1"),
+        *survivors,
+    ]
+    rows = {
+        "ad_spend": [spend_row("03-01")],
+        "web_events": copies + survivors,
+        "crm_sales": [deal_row("d1", closed="03-02 09:00"), deal_row("d2", None, "03-02 09:00")],
+    }
+    transform = Transform(warehouse, RefreshOptions(by_day=True), Dataset(spark, write_dataset(tmp_path, rows)).feeds())
+    transform.clean_spend()
+    transform.clean_deals()
+    with recorded_scans(spark) as scanned:
+        transform.clean_events()
+        transform.publish()
+    assert_same_rows(warehouse.read(WITHHELD_EVENTS), survivors[1:])
+    assert_same_rows(warehouse.read(BUYERS), [(1, "google_ads", 2)])
+    assert_same_rows(warehouse.read(CUSTOMERS), [("google_ads", 1, 200.0)])
+    assert (scanned.count("web_events"), scanned.count("int_web_events")) == (5, 2)
+
+
+def test_an_update_overlays_restated_spend_and_restored_tags_once(spark, warehouse, tmp_path):
+    events = [event_row("e1", "03-01 10:00", campaign="GO-2"), event_row("e2", "03-01 11:00", None, channel=None)]
+    late_event, late_spend = event_row("e3", "03-02 10:00"), [spend_row("03-01", "GO-2"), spend_row("03-01", spend=4.0)]
+    rows = {
+        "ad_spend": [spend_row("03-01"), spend_row("03-02")],
+        "web_events": events,
+        "ad_spend_updates": [(n, at("03-05 08:00"), *row) for n, row in enumerate(late_spend)] * 2,
+        "web_event_updates": [(*late_event, at("03-05 08:00"))] * 2,
+    }
+    data = Dataset(spark, write_dataset(tmp_path, rows))
+    run_transform(warehouse, RefreshOptions(by_day=True), data.feeds())
+    with recorded_scans(spark) as scanned:
+        update_warehouse(warehouse, *data.updates())
+    assert_same_rows(warehouse.read("int_web_events"), [*events, late_event])
+    assert_same_rows(
+        warehouse.read(DAILY_MART).select("date", "channel", "spend", "page_views"),
+        [(day("03-01"), "google_ads", 14.0, 1), (day("03-01"), None, 0.0, 1), (day("03-02"), "google_ads", 10.0, 1)],
+    )
+    assert (scanned.count("int_web_events"), scanned.count("int_ad_spend")) == (5, 6)
