@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from channelbook.functions.events import FUNNEL_STAGES, event_channel, event_date, funnel_counts, purchase_revenue
@@ -22,9 +22,9 @@ def daily_spend(spend: DataFrame) -> DataFrame:
     )
 
 
-def daily_events(events: DataFrame) -> DataFrame:
-    """Funnel counts and purchase revenue per day and channel. Also works on a stream."""
-    return events.groupBy(event_date(), event_channel()).agg(*funnel_counts(), purchase_revenue())
+def daily_events(events: DataFrame, *extra: Column) -> DataFrame:
+    """Funnel counts, purchase revenue and the ``extra`` aggregates per day and channel. Also works on a stream."""
+    return events.groupBy(event_date(), event_channel()).agg(*funnel_counts(), purchase_revenue(), *extra)
 
 
 def spend_events_full_join(spend_by_day: DataFrame, events_by_day: DataFrame) -> DataFrame:

@@ -8,11 +8,11 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from channelbook.functions.events import event_channel
 from channelbook.functions.money import sum_or_zero
 from channelbook.marts import acquisition, cleaning, performance
 from channelbook.operators.dedup import dedup_by_key
@@ -84,6 +84,7 @@ class Transform:
     warehouse: Warehouse
     options: RefreshOptions = _DEFAULTS
     feeds: Mapping[str, DataFrame] | None = None
+    _counted: dict[str, tuple[int, int, int]] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def warning_step(self) -> Step:
         return Step("staging_checks", self.warn)
@@ -111,13 +112,14 @@ class Transform:
         self._store_cleaned(AD_SPEND, cleaning.clean_ad_spend(self._staged(AD_SPEND)))
 
     def clean_events(self) -> None:
-        staged, spend = self._staged(WEB_EVENTS), self.warehouse.read(AD_SPEND.cleaned)
+        staged = self._staged(WEB_EVENTS)
+        campaigns = materialize(self.warehouse.read(AD_SPEND.cleaned).select("campaign_id").distinct())
         if self.options.by_day:
             events = dedup_by_key(staged, WEB_EVENTS.key, screen=True, reused=True)
-            withheld = {WITHHELD_EVENTS: cleaning.unknown_campaign_events(events, spend)}
-            self._store_cleaned(WEB_EVENTS, cleaning.null_unknown_campaigns(events, spend), **withheld)
+            withheld = {WITHHELD_EVENTS: cleaning.unknown_campaign_events(events, campaigns)}
+            self._store_cleaned(WEB_EVENTS, cleaning.null_unknown_campaigns(events, campaigns), **withheld)
         else:
-            self._store_cleaned(WEB_EVENTS, cleaning.clean_web_events(staged, spend, screen=True))
+            self._store_cleaned(WEB_EVENTS, cleaning.clean_web_events(staged, campaigns, screen=True))
 
     def clean_deals(self) -> None:
         deals = cleaning.clean_crm_sales(self._staged(CRM_SALES))
@@ -128,7 +130,9 @@ class Transform:
 
     def publish(self) -> None:
         spend, events, deals = self._cleaned().values()
-        event_totals, buyers = materialize(performance.daily_events(events)), acquisition.buyer_channels(events)
+        untagged = F.count_if(F.isnull("utm_campaign_id")).alias("untagged")
+        totals = materialize(performance.daily_events(events, untagged))
+        event_totals, buyers = totals.drop("untagged"), acquisition.buyer_channels(events)
         if self.options.by_day:
             # Both also become tables of their own, and each write would go back to the events.
             buyers = materialize(buyers)
@@ -147,20 +151,20 @@ class Transform:
         self._replace(tables)
         write_client_scripts(self.warehouse)
 
+        # The acquisition mart has a row for every channel with spend.
+        paid = totals.join(self.warehouse.read(ACQUISITION_MART), "channel", "left_semi")
+        logger.info("%d events on paid channels have no campaign", paid.agg(sum_or_zero("untagged")).first()[0])
+
     def audit(self) -> None:
         """Store how many rows each table has, and how many of its input cleaning removed."""
-        counts = [(feed.cleaned, *self._cleaning_counts(feed)) for feed in FEEDS]
+        # A resumed run has no counts for the cleaning steps that it skipped.
+        counts = [(feed.cleaned, *(self._counted.get(feed.name) or self._cleaning_counts(feed))) for feed in FEEDS]
         for name in MARTS:
             counts.append((name, None, n_rows := self.warehouse.table(name).count(), None))
             logger.info("%s: %d rows", name, n_rows)
         schema = "table_name string, rows_before long, rows_after long, rows_removed long"
         self.warehouse.table(AUDIT_TABLE).replace(local_frame(self.warehouse.spark, counts, schema).coalesce(1))
 
-        events = self.warehouse.read(WEB_EVENTS.cleaned)
-        untagged = events.where("utm_campaign_id IS NULL").groupBy(event_channel()).count()
-        paid = untagged.join(self.warehouse.read(AD_SPEND.cleaned).select("channel").distinct(), "channel")
-        logger.info("%d events on paid channels have no campaign", paid.agg(sum_or_zero("count")).first()[0])
-
     def _staged(self, feed: Feed) -> DataFrame:
         return (self.feeds[feed.name] if self.feeds else self.warehouse.read(feed.staged)).select(feed.columns)
 
@@ -169,7 +173,8 @@ class Transform:
 
     def _store_cleaned(self, feed: Feed, rows: DataFrame, **companions: DataFrame) -> None:
         self._replace({feed.cleaned: rows, **companions})
-        logger.info("%s: %d rows before, %d after, %d removed", feed.cleaned, *self._cleaning_counts(feed))
+        self._counted[feed.name] = self._cleaning_counts(feed)
+        logger.info("%s: %d rows before, %d after, %d removed", feed.cleaned, *self._counted[feed.name])
 
     def _cleaning_counts(self, feed: Feed) -> tuple[int, int, int]:
         before = (self.feeds[feed.name] if self.feeds else self.warehouse.table(feed.staged)).count()

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import gzip
 import json
+import logging
 
 import pytest
 
 from channelbook.dataset import Dataset
 from channelbook.marts import plain_sql
-from channelbook.plans.refresh import RefreshOptions, run_full_refresh, run_transform
+from channelbook.plans.refresh import AUDIT_TABLE, RefreshOptions, Transform, run_full_refresh, run_transform
 from channelbook.plans.report import run_report
 from channelbook.plans.staging import land_raw_files
 from channelbook.plans.steps import RUN_LOG, RunOptions, Step, run_steps
@@ -20,7 +21,20 @@ from channelbook.quality.summary import BLOCKING_REPORT, QualityGateError
 from channelbook.schemas import MARTS, WEB_EVENTS
 from channelbook.sources.exports import read_feed
 from channelbook.sources.plain_sql import CSV_SINK
-from tests.helpers import Crash, assert_matches_sql, event_row, failing_commits, rows_on_disk, shuffles_of_writes, table
+from tests.helpers import (
+    Crash,
+    assert_matches_sql,
+    assert_same_rows,
+    deal_row,
+    event_row,
+    failing_commits,
+    recorded_scans,
+    rows_on_disk,
+    shuffles_of_writes,
+    spend_row,
+    table,
+    write_dataset,
+)
 
 NO_WAIT = RunOptions(retry_delay_seconds=0)
 
@@ -115,6 +129,31 @@ def test_cleaning_shuffles_only_the_events_that_repeat(spark, empty_dir, warehou
     assert max(shuffled) <= 40
 
 
+def test_the_audit_figures_need_no_scans_of_their_own(spark, warehouse, tmp_path, caplog):
+    caplog.set_level(logging.INFO, "channelbook")
+    events = [
+        event_row("tagged", "03-01 10:00", campaign="GO-1"),
+        event_row("orphan", "03-02 10:00", campaign="GO-9"),
+        ("undated", None, None, None, "google_ads", None, None),
+        event_row("unpaid", "03-01 10:00", channel="direct"),
+        event_row("no channel", "03-01 10:00", channel=None),
+    ]
+    spend = [spend_row("03-01"), spend_row("03-01", "X-1", channel=None), spend_row("03-01", "D-1", -1.0, "direct")]
+    rows = {"ad_spend": spend * 2, "web_events": events * 2, "crm_sales": [deal_row("d1", None)] * 2}
+    feeds = Dataset(spark, write_dataset(tmp_path, rows)).feeds()
+    with recorded_scans(spark) as scanned:
+        run_transform(warehouse, feeds=feeds)
+
+    audit = warehouse.read(AUDIT_TABLE)
+    cleaned = [("int_ad_spend", 6, 2, 4), ("int_web_events", 10, 5, 5), ("int_crm_sales", 2, 1, 1)]
+    assert_same_rows(audit.dropna(), cleaned)
+    assert "2 events on paid channels have no campaign" in caplog.messages
+    Transform(warehouse, feeds=feeds).audit()
+    assert_same_rows(warehouse.read(AUDIT_TABLE), audit)
+    scans = {"ad_spend": 2, "web_events": 4, "crm_sales": 2, "int_ad_spend": 5, "int_web_events": 4}
+    assert {name: scanned.count(name) for name in scans} == scans
+
+
 def flaky_step(failures: int) -> Step:
     remaining = [OSError("simulated outage")] * failures
 
