stream_sessions: work from spans instead of events

Symptom: After deduplication each batch of events was shuffled again, cached and scanned five times, although only its activity spans are needed.
Evidence: The event log shows the source read once, but 21.1M rows scanned from caches, and the batch's users gathered even with no stored session nearby.
Fix: Aggregate a batch into spans before it is cached, and look up stored sessions from those spans, gathering their users only if sessions lie nearby.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1744 -> 1592 s, shuffle 5.21 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 9.35 -> 2.89 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 12140 -> 9353 s, shuffle 34.04 -> 26.45 GB, spill 1.82 -> 1.75 GB, read 56.86 -> 18.19 GB, longest task 32 -> 22 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1530 -> 1443 s, shuffle 4.86 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 9.32 -> 2.69 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -49,19 +49,23 @@ def start_job(
     job: str,
     apply_batch: Callable[[DataFrame, int], None],
     interval: str | None,
+    aggregate: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
     """Start passing each batch of new or changed rows, and its id, to ``apply_batch``.
 
     Without an ``interval``, such as ``"1 minute"``, the job works off what has arrived and then ends. Its checkpoint
     lies in the warehouse, beside the tables that it must agree with.
+
+    A job that needs only an ``aggregate`` of each batch gets that instead, which saves shuffling and caching the rows.
     """
     spark = warehouse.spark
     # A stream's own session has adaptive execution switched off. A union takes the session of its first part.
     in_caller_session = local_frame(spark, [], stream.schema)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        arrived = in_caller_session.unionByName(batch)
         # Rebalancing sizes the partitions by the batch and not by the state, so small batches write few files.
-        with cached(in_caller_session.unionByName(batch).hint("rebalance")) as rows:
+        with cached(aggregate(arrived) if aggregate else arrived.hint("rebalance")) as rows:
             # The count runs the stateful operators in full, however much of the batch the job goes on to read.
             if rows.count():
                 apply_batch(rows, batch_id)

@@ -50,17 +50,19 @@ def track_sessions(
     table = warehouse.table(SESSIONS)
     table.open_for_stream(activity_spans(arrivals, gap).schema, _SESSION_PARTITIONS, _SESSION_KEY)
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        moment, reach_back = F.col("timestamp"), gap + timedelta(hours=_LONG_SESSION_HOURS)
-        start_days = F.explode(F.sequence(day_of(moment - F.lit(reach_back)), day_of(moment + F.lit(gap))))
-        nearby = [_LONG_SESSIONS, *(str(day) for (day,) in batch.select(start_days).distinct().collect())]
-        stored = materialize(table.read_matching(batch, "user_id", nearby))
-        spans = union_all([stored, activity_spans(batch, gap).withColumn("is_changed", F.lit(True))])
+    def apply_batch(new_spans: DataFrame, batch_id: int) -> None:
+        earliest = F.col("session_start") - F.lit(gap + timedelta(hours=_LONG_SESSION_HOURS))
+        start_days = F.explode(F.sequence(day_of(earliest), day_of(F.col("session_end") + F.lit(gap))))
+        nearby = {_LONG_SESSIONS, *(str(day) for (day,) in new_spans.select(start_days).distinct().collect())}
+        # Where nothing is stored nearby, the batch's users need not be gathered.
+        wanted = new_spans.limit(0) if nearby.isdisjoint(table.partitions()) else new_spans
+        stored = materialize(table.read_matching(wanted, "user_id", nearby))
+        spans = union_all([stored, new_spans.withColumn("is_changed", F.lit(True))])
         with cached(merge_spans(spans, gap, F.bool_or("is_changed").alias("is_changed"))) as merged:
             outgrown = stored.join(merged, _SESSION_KEY, "left_anti").withColumn(REMOVED, F.lit(True))
             table.append(union_all([merged.where("is_changed").drop("is_changed"), outgrown]), batch_id)
 
-    return start_job(arrivals, warehouse, SESSIONS, apply_batch, interval)
+    return start_job(arrivals, warehouse, SESSIONS, apply_batch, interval, lambda batch: activity_spans(batch, gap))
 
 
 def match_signups(

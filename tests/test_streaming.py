@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,6 +16,7 @@ from channelbook.dataset import Dataset
 from channelbook.schemas import DATASET_TABLES, WEB_EVENTS
 from channelbook.session import configured
 from channelbook.sources.archives import stream_json_lines
+from channelbook.sources.warehouse import StoredTable
 from channelbook.streaming import aggregates, ingest, plain_sql, queries, visits
 from tests.awkward_data import awkward_tables
 from tests.helpers import (
@@ -138,6 +140,24 @@ def test_a_session_that_lasts_for_days_is_assembled_from_its_pieces(spark, wareh
     assert rows_of(sessions) == [(1, start, start + 200 * step, 201, 0, 0.0)]
 
 
+def test_stored_sessions_are_looked_up_by_span_and_only_if_any_lie_nearby(spark, warehouse, tmp_path):
+    burst = [event_row(f"e{n}", f"03-01 23:{30 + n}") for n in range(20)]
+    odd = [event_row("no user", "03-01 23:40", None), ("undated", None, 2, "purchase", None, None, None)]
+    later = [event_row(f"later{n}", f"03-02 00:1{n}", kind="purchase", revenue=2.5) for n in range(4)]
+    read_matching, looked_up = StoredTable.read_matching, []
+
+    def recorded(stored: StoredTable, wanted: DataFrame, *args) -> DataFrame:
+        looked_up.append(wanted.count())
+        return read_matching(stored, wanted, *args)
+
+    with mock.patch.object(StoredTable, "read_matching", recorded):
+        for number, events in enumerate([(burst + odd) * 2, burst + later, odd]):
+            write_table(tmp_path / "web_events.parquet" / f"{number}.parquet", "web_events", events)
+            sessions = queries.stream_sessions(spark, str(tmp_path), warehouse.location)
+    assert_same_rows(sessions, [(1, at("03-01 23:30"), at("03-02 00:13"), 24, 4, 10.0)])
+    assert looked_up == [0, 1]
+
+
 def test_a_failed_hour_warns(spark, awkward_dir, caplog):
     queries.stream_quality_monitor(spark, awkward_dir)
     assert any("redeliveries or orphan campaigns" in message for message in caplog.messages)
